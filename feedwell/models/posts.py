@@ -15,6 +15,9 @@ from feedwell.session import checkpoint, counted
 
 _VOCABULARY_SIZE = 20_000
 _WORDS_PER_TOPIC = 5
+# Together the mini-batches make one pass over a large corpus, and several over a small one.
+_MINI_BATCHES = 30
+_LEAST_BATCH_POSTS = 2000
 
 
 def words(text: Column) -> Column:
@@ -81,7 +84,17 @@ def discover_topics(posts: DataFrame, topics: int = 12, seed: int = 0) -> DataFr
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     vectors = counter.transform(documents)
-    solver = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.2, learningOffset=1.0)
+    # Posts are short; with sparse priors each would stick to the topic that it drew first.
+    solver = LDA(
+        k=topics,
+        seed=seed,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+        learningOffset=1.0,
+        maxIter=_MINI_BATCHES,
+        subsamplingRate=min(1.0, max(_LEAST_BATCH_POSTS / post_count, 1 / _MINI_BATCHES)),
+    )
     model = solver.fit(vectors)
     names = [
         " ".join(vocabulary[index] for index in row.termIndices)

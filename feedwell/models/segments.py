@@ -34,18 +34,18 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 3)
     )
     idle_days = (F.lit(overall["last_day"]) - F.col("last_day")).cast("int").alias("idle_days")
     described = ["customer_id", idle_days, "purchases", "revenue"]
-    if overall["last_day"] is None:
-        return customers.select(*described, F.lit(1).alias("segment"))
-
     scaled = [
-        (axis - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        (axis - mean) / spread if (spread or 0) > _NO_SPREAD else F.lit(0.0)
         for axis, mean, spread in zip(axes, overall["means"], overall["spreads"], strict=True)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [
-        partial(KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit, points)
-        for seed in range(starts)
-    ]
+
+    # MLlib fails if it finds fewer distinct starting points than it was asked for.
+    k = points.select("features").distinct().limit(segments).count()
+    if k < 2:
+        return customers.select(*described, F.lit(1).alias("segment"))
+    solvers = (KMeans(k=k, initSteps=k, seed=seed, maxIter=30, tol=0.01) for seed in range(starts))
+    fits = [partial(solver.fit, points) for solver in solvers]
     best = min(side_by_side(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     revenues = [centre[-1] for centre in best.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=lambda cluster: -revenues[cluster])

@@ -130,7 +130,10 @@ def of_feed(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def encode_record(feed: Feed) -> Column:
-    """A raw row as JSON text that routes back to the same feed, id and fields."""
+    """A raw row as JSON text that routes back to the same feed, id and fields.
+
+    An id of 24 hex digits travels as an object id, and so comes back in lower case.
+    """
     exported_id = F.struct(F.col("_id").alias(OID_KEY)).alias("_id")
     return F.when(
         F.col("_id").rlike(OID_PATTERN), json_text.to_json(exported_id, *feed.fields.names)

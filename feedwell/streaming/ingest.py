@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.plans.publishing import as_messages, report_unreadable
+from feedwell.plans.publishing import Publisher, as_messages, report_unreadable
 from feedwell.plans.routing import store_messages
 from feedwell.session import cached
 from feedwell.sources.files import LandingFolders
@@ -36,3 +36,13 @@ def ingest_new_files(landing: LandingFolders, lake: Lake) -> StreamJob:
             report_unreadable(records, lake, batch.load)
 
     return StreamJob("ingest_new_files", lake, replace(landing, streaming=True).records(), store)
+
+
+def watch_folders(landing: LandingFolders, publisher: Publisher) -> StreamJob:
+    """Publish new and rewritten landing files at every trigger. Start it with ``follow``."""
+    ticks = landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    def look(_: Batch) -> None:
+        publisher.ingest_folders(landing)
+
+    return StreamJob("watch_folders", publisher.lake, ticks, look)

@@ -55,11 +55,15 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace(", tz=", "]").partition("]")[0]) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
+        for field in table.schema
+    ]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the DuckDB statement."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """The result has the columns, types and rows of the DuckDB statement; returns how many."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
+    return actual.num_rows

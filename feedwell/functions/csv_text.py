@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedwell.functions.text import unix_newlines
 
 # A quote only opens a field at its start. One that is never closed counts as plain text.
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED = r'"((?:[^"]+|"")*+)"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _ROW = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 

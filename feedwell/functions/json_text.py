@@ -2,12 +2,13 @@
 
 Spark's JSON functions ignore text after the first value and respell numbers: ``1e3`` comes back
 as ``1000.0`` and ``12345678.5`` as ``1.23456785E7``. Either would change a validation verdict.
-So before parsing, each number is wrapped in a marked string, and the text is placed in an array
-that must end with the mark. The marks are taken out again when a value is read.
+So text is parsed inside an array whose next element must be a mark, and numbers are wrapped in
+marked strings first. The marks are taken out again when a value is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,10 +18,12 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 # Two of the noncharacters that Unicode sets aside for use inside a program.
 _MARK = "\ufdd0\ufdef"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Only a well-formed number that ends a value is wrapped, so broken JSON stays broken.
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})(?=\s*(?:[,\]}}]|\z))'
+# Found in any text with a number that Spark might respell; plain integers are safe.
+_RESPELLED = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE])"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,29 +38,68 @@ def _unmark(text: Column) -> Column:
     return text
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a column that ``JsonValue`` can read any number of times."""
-    return F.try_parse_json(F.concat(F.lit("["), _mark_numbers(text), F.lit(f',"{_MARK}"]')))
+def _only_value(
+    text: Column, type_name: str, closing: str, is_closing: Callable[[Column], Column]
+) -> Column:
+    """The text as a value of the type, or null if it is anything but exactly one such value."""
+    closed = F.concat(F.lit("["), text, F.lit(f",{closing}]"))
+    both = F.from_json(closed, f"array<{type_name}>", _STRICT)
 
+    def checked(pair: Column) -> Column:
+        return F.when(is_closing(F.get(pair, 1)), F.get(pair, 0))
 
-def is_valid(parsed: Column) -> Column:
-    """Whether the text given to ``parse`` was exactly one JSON value."""
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_MARK)
+    # Passing through a lambda lets the parse be used twice but run once.
+    return F.transform(F.array(both), checked)[0]
+
+
+def is_valid(text: Column) -> Column:
+    """Whether the text is exactly one JSON value."""
+    value = _only_value(text, "string", f'"{_MARK}"', lambda last: last == _MARK)
+    return value.isNotNull() | text.rlike(r"\A[ \t\n\r]*null[ \t\n\r]*\z")
+
+
+def object_keys(text: Column) -> Column:
+    """The unescaped top-level keys if the text is exactly one JSON object, else null."""
+    closing = f'{{"{_MARK}":null}}'
+    return F.map_keys(
+        _only_value(text, "map<string,string>", closing, lambda last: F.map_contains_key(last, _MARK))
+    )
 
 
 def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, each readable by ``JsonValue``; null for any other text.
+    """The elements for ``JsonValue`` if the text is exactly one JSON array, else null.
 
     Every element is a variant of its own, so the size limit of a variant applies to one record
     and not to a whole file.
     """
-    closed = F.concat(F.lit("["), _mark_numbers(text), F.lit(f',["{_MARK}"]]'))
 
-    def checked(arrays: Column) -> Column:
-        closing = F.get(F.get(arrays, 1), 0).try_cast("string")
-        return F.when(closing == _MARK, F.get(arrays, 0))
+    def is_closing(last: Column) -> Column:
+        return F.get(last, 0).try_cast("string") == _MARK
+
+    return _only_value(_mark_numbers(text), "array<variant>", f'["{_MARK}"]', is_closing)
+
+
+def parse(text: Column, shape: str = "variant") -> Column:
+    """Parse valid JSON into variants for ``JsonValue``."""
+    return F.from_json(_mark_numbers(text), shape)
+
 
-    return F.transform(F.array(F.from_json(closed, "array<array<variant>>", _STRICT)), checked)[0]
+def parse_texts(text: Column, shape: StructType) -> Column:
+    """Parse a valid JSON object into a shape with text leaves, for ``as_text``."""
+    return F.from_json(F.when(text.rlike(_RESPELLED), _mark_numbers(text)).otherwise(text), shape)
+
+
+def as_text(parsed: Column, shape: DataType) -> Column:
+    """A parsed text, list of texts or struct of texts; null if the JSON had another shape.
+
+    A text is a string's content, null for null, and the JSON of anything else.
+    """
+    if isinstance(shape, ArrayType):
+        return F.transform(parsed, _unmark)
+    if isinstance(shape, StructType):
+        members = [as_text(parsed[field.name], field.dataType).alias(field.name) for field in shape]
+        return F.when(parsed.isNotNull(), F.struct(*members))
+    return _unmark(parsed)
 
 
 def to_json(*columns: Column | str) -> Column:
@@ -67,53 +109,35 @@ def to_json(*columns: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class JsonValue:
-    """A place in a parsed document. Reading a place that does not exist gives null."""
+    """A parsed value of unknown type. An absent value is null; a JSON null is not."""
 
     variant: Column
-    path: str = "$"
-
-    @classmethod
-    def root(cls, parsed: Column) -> JsonValue:
-        """The top-level value of a column made by ``parse``."""
-        return cls(parsed, "$[0]")
 
     def __getitem__(self, key: str) -> JsonValue:
-        return JsonValue(self.variant, f"{self.path}['{key}']")
-
-    def _get(self, type_name: str) -> Column:
-        return F.try_variant_get(self.variant, self.path, type_name)
+        return JsonValue(F.try_variant_get(self.variant, f"$['{key}']", "variant"))
 
     def exists(self) -> Column:
-        """Whether the place holds anything, an explicit null included."""
-        return self._get("variant").isNotNull()
+        """Whether there is a value, an explicit null included."""
+        return self.variant.isNotNull()
 
     def members(self) -> Column:
         """An object as a map from key to variant; null for other values."""
-        return self._get("map<string,variant>")
+        return self.variant.try_cast("map<string,variant>")
 
     def json(self) -> Column:
         """The value as JSON text."""
-        return _unmark(F.to_json(self._get("variant")))
+        return _unmark(F.to_json(self.variant))
 
     def text(self) -> Column:
         """A string's content, null for null, and the JSON of anything else."""
-        return _unmark(self._get("string"))
-
-    def text_as(self, shape: DataType) -> Column:
-        """The value as text, a list of texts or a struct of texts; null if it has another shape."""
-        if isinstance(shape, ArrayType):
-            return F.transform(self._get("array<string>"), _unmark)
-        if isinstance(shape, StructType):
-            members = [self[field.name].text_as(field.dataType).alias(field.name) for field in shape]
-            return F.when(self._get("struct<>").isNotNull(), F.struct(*members))
-        return self.text()
+        return _unmark(self.variant.try_cast("string"))
 
     def kind(self) -> Column:
         """One of string, integer, float, boolean, array, object and null."""
-        marked = F.to_json(self._get("variant"))
+        marked = F.to_json(self.variant)
+        is_whole = marked.rlike(f"{_MARK}-?[0-9]+{_MARK}")
         return (
-            F.when(marked.rlike(f'\\A"{_MARK}-?[0-9]++{_MARK}'), "integer")
-            .when(marked.startswith(f'"{_MARK}'), "float")
+            F.when(marked.startswith(f'"{_MARK}'), F.when(is_whole, "integer").otherwise("float"))
             .when(marked.startswith('"'), "string")
             .when(marked.startswith("{"), "object")
             .when(marked.startswith("["), "array")

@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal without exponent, with optional ASCII white space around it.
-PLAIN_DECIMAL = r"\A\s*+[+-]?[0-9]++(?:\.[0-9]*+)?\s*+\z"
+PLAIN_DECIMAL = r"\A\s*[+-]?[0-9]+(?:\.[0-9]*)?\s*\z"
 # A decimal with optional exponent, NaN or an infinity, in any case.
 NUMBER = (
-    r"(?i)\A\s*+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?"
-    r"|nan|[+-]?inf(?:inity)?)\s*+\z"
+    r"(?i)\A\s*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?"
+    r"|nan|[+-]?inf(?:inity)?)\s*\z"
 )
 
 

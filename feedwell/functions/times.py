@@ -11,12 +11,12 @@ WEEK = 7 * DAY
 
 # The three spellings of an event time. Years outside 1970 to 2099 are taken for mistakes.
 _YEAR = "(?:19[7-9][0-9]|20[0-9]{2})"
-_MONTH_NAME = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _OFFSET = "[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
 _PLAIN_TIME = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\z"
 _ISO_TIME = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}Z\z"
-_LOG_TIME = rf"\A[0-9]{{2}}/{_MONTH_NAME}/{_YEAR}:{_CLOCK} {_OFFSET}\z"
+_LOG_TIME = rf"\A[0-9]{{2}}/(?:{_MONTHS})/{_YEAR}:{_CLOCK} {_OFFSET}\z"
 
 
 def plain_time(text: Column) -> Column:
@@ -30,8 +30,17 @@ def iso_time(text: Column) -> Column:
 
 
 def log_time(text: Column) -> Column:
-    """Read ``09/Mar/2025:17:05:00 +0100``; null for any other form or an impossible date."""
-    return F.when(text.rlike(_LOG_TIME), F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    """Read ``09/Mar/2025:17:05:00 +0100``; null for any other form or an impossible date.
+
+    The pieces are rearranged for a plain cast, which is several times faster than a format.
+    """
+    day, year, clock = text.substr(1, 2), text.substr(8, 4), text.substr(13, 8)
+    month = F.find_in_set(text.substr(4, 3), F.lit(_MONTHS.replace("|", ",")))
+    written = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), clock, F.lit("Z"))
+    offset = text.substr(22, 5).try_cast("int")
+    offset_seconds = (offset / 100).cast("int") * HOUR + offset % 100 * 60
+    instant = F.timestamp_seconds(F.unix_seconds(written.try_cast("timestamp")) - offset_seconds)
+    return F.when(text.rlike(_LOG_TIME), instant)
 
 
 def period_number(time: Column, seconds: int) -> Column:

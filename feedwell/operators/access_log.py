@@ -14,8 +14,8 @@ from feedwell.operators.frames import computed_once
 
 # A well-formed line. The one group runs from the time to the byte count.
 _LINE = (
-    r'\A[^ ]++ [^ ]++ [^ ]++ \[([^\]]++\] "[A-Z]++ [^ "]++ [^ "]++" [^ ]++ [^ ]++)'
-    r' "[^"]*+" "[^"]*+"\z'
+    r'\A[^ ]+ [^ ]+ [^ ]+ \[([^\]]+\] "[A-Z]+ [^ "]+ [^ "]+" [^ ]+ [^ ]+)'
+    r' "[^"]*" "[^"]*"\z'
 )
 
 

@@ -38,12 +38,14 @@ def single_row(spark: SparkSession, **values: object) -> DataFrame:
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, such as a parse.
 
-    Catalyst copies a projected expression into every filter that uses it. It does not look
-    through a generator, so a one-row generator keeps the work to once per row. Filters on
-    other columns still reach the scan.
+    Catalyst copies a projected expression into every filter that uses it, but does not look
+    through a generator. Passing the results through a one-row generator therefore keeps the work
+    to once per row. Filters on other columns still reach the scan.
     """
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    held = {name: f"_held_{name}" for name in columns}
+    computed = rows.withColumns({held[name]: column for name, column in columns.items()})
+    results = F.struct(*[F.col(held[name]).alias(name) for name in columns])
+    return computed.select("*", F.inline(F.array(results))).drop(*held.values())
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

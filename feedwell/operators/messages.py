@@ -1,14 +1,15 @@
 """Screen, classify, identify and decode the messages of the mixed topic, and encode new ones.
 
 A message has a position (``partition_no``, ``msg_offset``), ``produced_at`` and a binary
-``value``. Each payload is parsed once. Everything here but ``flag_id_conflicts`` is free of
-shuffles and works on streams.
+``value``. A payload is parsed once to screen it and once to decode it. Everything here but
+``flag_id_conflicts`` is free of shuffles and works on streams.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedwell.feeds import FEEDS, Feed
 from feedwell.functions import json_text
@@ -25,48 +26,44 @@ OID_KEY = "$oid"
 OID_PATTERN = r"\A[0-9a-fA-F]{24}\z"
 
 
-def document() -> JsonValue:
-    """The parsed payload of a screened message."""
-    return JsonValue.root(F.col("document"))
+def has_key(key: str) -> Column:
+    """Whether a screened message has the top-level key, even with a null value."""
+    return F.array_contains("keys", key)
 
 
-def _has_dollar_key(payload: Column) -> Column:
-    worth_a_look = payload.contains("$") | payload.contains("\\u0024")
-    return worth_a_look & F.array_join(F.json_object_keys(payload), "").contains("$")
+def _given_id() -> JsonValue:
+    return JsonValue(F.col("given_id"))
 
 
 def _rejection(payload: Column) -> Column:
-    oid = document()["_id"][OID_KEY]
+    oid = _given_id()[OID_KEY]
     good_oid = (oid.kind() == "string") & oid.text().rlike(OID_PATTERN)
+    no_object = F.when(json_text.is_valid(payload), "not_object").otherwise("bad_json")
     return (
         F.when(payload.isNull(), "no_value")
         .when(~F.is_valid_utf8(payload), "bad_utf8")
-        .when(~json_text.is_valid(F.col("document")), "bad_json")
-        .when(~payload.rlike(r"\A\s*+\{"), "not_object")
-        .when(payload.rlike(r"\A\s*+\{\s*+\}"), "empty_object")
-        .when(_has_dollar_key(payload), "dollar_key")
+        .when(F.isnull("keys"), no_object)
+        .when(F.size("keys") == 0, "empty_object")
+        .when(F.array_join("keys", "").contains("$"), "dollar_key")
         .when(oid.exists() & ~good_oid, "bad_oid")
     )
 
 
-def _first_matching_feed(feeds: Sequence[Feed]) -> Column:
-    def matches(feed: Feed) -> Column:
-        return all_of(document()[key].exists() for key in feed.routing_keys)
-
-    return F.coalesce(*[F.when(matches(feed), feed.name) for feed in feeds])
-
-
 def screen(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Give every message either a ``reason`` for rejection or a ``feed``.
+    """Give every message either a ``reason`` for rejection or the first ``feed`` that it fits.
 
-    The feed goes by which top-level keys are present, even with a null value. Also adds
-    ``payload``, the value as text, and ``document``, its parsed form.
+    Also adds ``payload``, the value as text, its top-level ``keys`` and its parsed ``given_id``.
     """
     payload = F.col("payload")
-    texts = messages.withColumn("payload", F.col("value").cast("string"))
-    parsed = computed_once(texts, document=json_text.parse(payload))
-    checked = computed_once(parsed, reason=_rejection(payload))
-    return checked.withColumn("feed", F.when(F.isnull("reason"), _first_matching_feed(feeds)))
+    given_id = F.when(has_key("_id"), json_text.parse(payload, "_id variant")["_id"])
+    fits = [F.when(all_of(map(has_key, feed.routing_keys)), feed.name) for feed in feeds]
+    return (
+        messages.withColumn("payload", F.col("value").cast("string"))
+        .transform(computed_once, keys=json_text.object_keys(payload))
+        .transform(computed_once, given_id=given_id)
+        .transform(computed_once, reason=_rejection(payload))
+        .transform(computed_once, feed=F.when(F.isnull("reason"), F.coalesce(*fits)))
+    )
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def accepted(messages: DataFrame) -> DataFrame:
 
 def object_id() -> Column:
     """The exported object id of an accepted message in lower case, or null."""
-    return F.lower(document()["_id"][OID_KEY].text())
+    return F.lower(_given_id()[OID_KEY].text())
 
 
 def position_id() -> Column:
@@ -89,7 +86,7 @@ def position_id() -> Column:
 
 def with_record_ids(messages: DataFrame) -> DataFrame:
     """Add ``id_source``, ``supplied_id`` and ``record_id`` to accepted messages."""
-    given = document()["_id"]
+    given = _given_id()
     source = (
         F.when(~given.exists(), "generated")
         .when(given[OID_KEY].exists(), "oid")
@@ -115,13 +112,16 @@ def flag_id_conflicts(identified: DataFrame) -> DataFrame:
 
 def with_fields(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add the feeds' fields as text to screened messages; those of other feeds are null."""
-    shapes = {field.name: field.dataType for feed in feeds for field in feed.fields}
+    fields = {field.name: field for feed in feeds for field in feed.fields}
 
-    def decoded(name: str) -> Column:
-        owners = [feed.name for feed in feeds if name in feed.fields.names]
-        return F.when(F.col("feed").isin(owners), document()[name].text_as(shapes[name]))
+    def decoded(field: StructField) -> Column:
+        owners = [feed.name for feed in feeds if field.name in feed.fields.names]
+        text = json_text.as_text(F.col("_record")[field.name], field.dataType)
+        return F.when(F.col("feed").isin(owners), text).alias(field.name)
 
-    return computed_once(messages, **{name: decoded(name) for name in shapes})
+    record = json_text.parse_texts(F.col("payload"), StructType(list(fields.values())))
+    parsed = computed_once(messages, _record=F.when(F.isnotnull("feed"), record))
+    return parsed.select(*messages.columns, *map(decoded, fields.values()))
 
 
 def of_feed(messages: DataFrame, feed: Feed) -> DataFrame:

@@ -72,9 +72,10 @@ def json_records(files: DataFrame) -> DataFrame:
 def json_fields(files: DataFrame, feed: Feed) -> DataFrame:
     """Each object of a JSON array file with the feed's fields as text. Bad files give nothing."""
     elements = readable(_one_row_per_part(_parts(files, json_text.array_elements)))
-    decoded = computed_once(elements, _record=JsonValue(F.col("_part")).text_as(feed.fields))
-    objects = decoded.where(F.isnotnull("_record"))
-    return objects.select(*elements.drop("_part").columns, "_record.*")
+    shaped = computed_once(elements, _record=F.col("_part").try_cast(feed.fields))
+    record = F.col("_record")
+    texts = {field.name: json_text.as_text(record[field.name], field.dataType) for field in feed.fields}
+    return shaped.where(record.isNotNull()).withColumns(texts).drop("_part", "_record")
 
 
 def readable(records: DataFrame) -> DataFrame:

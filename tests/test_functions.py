@@ -35,7 +35,11 @@ def assert_maps(spark, function, expected: dict):
 
 
 def root(column):
-    return JsonValue.root(json_text.parse(column))
+    return JsonValue(json_text.parse(column))
+
+
+def as_post(column):
+    return json_text.as_text(json_text.parse_texts(column, POSTS.fields), POSTS.fields)
 
 
 def test_int_value_cuts_plain_decimals_and_refuses_the_rest(spark):
@@ -109,19 +113,21 @@ def test_json_validity_agrees_with_the_standard_library(spark, fragments):
     texts = [form % fragment for fragment in fragments for form in ("%s", "[%s]", '{"a":%s}')]
     texts += [one for one in awkward.BROKEN_MESSAGES if isinstance(one, str)]
     texts += [*awkward.BROKEN_JSON_FILES, "[NaN]"]
-    validity = evaluate(spark, lambda column: json_text.is_valid(json_text.parse(column)), texts)
+    validity = evaluate(spark, json_text.is_valid, texts)
     sizes = evaluate(spark, lambda column: F.array_size(json_text.array_elements(column)), texts)
-    for one, is_valid, size in zip(texts, validity, sizes):
+    key_lists = evaluate(spark, json_text.object_keys, texts)
+    for one, is_valid, size, keys in zip(texts, validity, sizes, key_lists):
         value = parsed(one)
         assert is_valid == (value is not None), one
         assert size == (len(value[0]) if value and isinstance(value[0], list) else None), one
+        assert keys == (list(value[0]) if value and isinstance(value[0], dict) else None), one
 
 
 def test_json_fields_as_text(spark):
     cases = {"1.50": "1.50", "1e3": "1e3", "-0": "-0", "12345678.5": "12345678.5", "true": "true"}
     cases |= {'"a\\"1"': 'a"1', "null": None, '[1.0, "2"]': '[1.0,"2"]'}
-    expected = {f'{{"a": {written}}}': value for written, value in cases.items()}
-    assert_maps(spark, lambda column: root(column)["a"].text(), expected | {'{"A": 1}': None})
+    expected = {f'{{"text": {written}}}': value for written, value in cases.items()}
+    assert_maps(spark, lambda column: as_post(column)["text"], expected | {'{"TEXT": 1}': None})
 
 
 def test_a_field_of_the_wrong_shape_spoils_no_other(spark):
@@ -129,7 +135,7 @@ def test_a_field_of_the_wrong_shape_spoils_no_other(spark):
         '{"text": "a", "hashtags": "[1]", "reactions": [{"likes": 1}]}',
         '{"text": 5, "hashtags": ["x", null, 1.10], "reactions": {"likes": 1E2}}',
     ]
-    first, second = evaluate(spark, lambda column: root(column).text_as(POSTS.fields), posts)
+    first, second = evaluate(spark, as_post, posts)
     assert (first["text"], first["hashtags"], first["reactions"]) == ("a", None, None)
     assert (second["text"], second["hashtags"]) == ("5", ["x", None, "1.10"])
     assert second["reactions"] == {"likes": "1E2", "shares": None, "comments": None}

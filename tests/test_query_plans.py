@@ -46,9 +46,10 @@ def test_judging_transactions_needs_no_shuffle(spark, awkward_data, plan):
     assert steps(plan(judged), "Exchange") == 0
 
 
-def test_a_message_is_parsed_once_without_shuffle_or_python(query_plan):
+def test_a_message_is_screened_once_and_decoded_once_without_shuffle_or_python(query_plan):
     explained = query_plan("decode_messages")
-    assert explained.count("parseJson") == 1
+    assert explained.count("from_json(ArrayType(MapType") == 1
+    assert explained.count("from_json(StructField(transaction_id") == 1
     assert steps(explained, "Exchange") == 0 and "Python" not in explained
 
 

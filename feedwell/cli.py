@@ -126,7 +126,7 @@ def release(spark: SparkSession, args: Namespace) -> None:
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Search staging; the exit status is 4 if nothing matches."""
-    staging = StagingSearch(_lake(spark, args))
+    staging = StagingSearch(_lake(spark, args), merged=args.merged)
     if args.payment_method is not None:
         _print(staging.transactions(args.payment_method, args.limit))
     elif args.user is not None:
@@ -231,6 +231,7 @@ def build_parser() -> ArgumentParser:
 
     searching = command(search, _with_lake)
     searching.add_argument("--limit", type=_positive, default=DEFAULT_LIMIT, help="not for ads")
+    searching.add_argument("--merged", action="store_true", help="search what 'merge' keeps")
     option = searching.add_mutually_exclusive_group(required=True).add_argument
     option("--payment-method", help="find transactions")
     option("--user", help="find posts")
@@ -244,7 +245,7 @@ def build_parser() -> ArgumentParser:
     option("--day", type=date.fromisoformat, help="replace only this day of arrival")
 
     option = command(replay, _with_topic, _with_lake).add_argument
-    option("--name", required=True, help="names this replay, so that a retry can replace it")
+    option("--name", required=True, help="names this replay, so that a retry adds nothing")
 
     querying = command(query)
     querying.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -8,6 +8,7 @@ and missing differently, so they are split here instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedwell.functions.binding import using
 from feedwell.functions.text import unix_newlines
 
 # A quote only opens a field at its start. One that is never closed counts as plain text.
@@ -16,25 +17,17 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _ROW = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def rows(content: Column) -> Column:
-    """The non-empty rows of a file, header first. A quoted field may span lines."""
-    return F.regexp_extract_all(unix_newlines(content), F.lit(_ROW), 0)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf"\A{_QUOTED}", "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def fields(row: Column) -> Column:
-    """The fields of one row, unquoted and otherwise unchanged."""
+def _fields(row: Column) -> Column:
     written = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(row.contains('"'), F.transform(written, _unquote)).otherwise(F.split(row, ","))
 
 
-def column_places(names: Column) -> Column:
-    """A map from each header name to its place, from 0. Of a repeated name the last counts."""
-
+def _places(names: Column) -> Column:
     def last_place(name: Column) -> Column:
         return (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
 
@@ -42,6 +35,24 @@ def column_places(names: Column) -> Column:
     return F.map_from_arrays(distinct, F.transform(distinct, last_place))
 
 
-def record(places: Column, values: Column) -> Column:
-    """A map from header name to field. A short row gives nulls; surplus fields are dropped."""
-    return F.transform_values(places, lambda _, place: F.get(values, place))
+def header(content: Column) -> Column:
+    """A map from each column name of a file to its place. Of a repeated name the last counts."""
+    return using(_fields(F.regexp_extract(unix_newlines(content), _ROW, 0)), _places)
+
+
+def data_rows(content: Column) -> Column:
+    """The non-empty rows of a file after the header. A quoted field may span lines."""
+    rows = F.regexp_extract_all(unix_newlines(content), F.lit(_ROW), 0)
+    return F.filter(rows, lambda _, place: place > 0)
+
+
+def record(places: Column, row: Column) -> Column:
+    """A row as a map from the ``header``'s names to its fields, unquoted and otherwise unchanged.
+
+    A short row gives nulls; surplus fields are dropped.
+    """
+
+    def named(fields: Column) -> Column:
+        return F.transform_values(places, lambda _, place: F.get(fields, place))
+
+    return using(_fields(row), named)

@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from feedwell.functions.binding import using
+
 # Two of the noncharacters that Unicode sets aside for use inside a program.
 _MARK = "\ufdd0\ufdef"
 
@@ -44,12 +46,7 @@ def _only_value(
     """The text as a value of the type, or null if it is anything but exactly one such value."""
     closed = F.concat(F.lit("["), text, F.lit(f",{closing}]"))
     both = F.from_json(closed, f"array<{type_name}>", _STRICT)
-
-    def checked(pair: Column) -> Column:
-        return F.when(is_closing(F.get(pair, 1)), F.get(pair, 0))
-
-    # Passing through a lambda lets the parse be used twice but run once.
-    return F.transform(F.array(both), checked)[0]
+    return using(both, lambda pair: F.when(is_closing(F.get(pair, 1)), F.get(pair, 0)))
 
 
 def is_valid(text: Column) -> Column:
@@ -60,10 +57,11 @@ def is_valid(text: Column) -> Column:
 
 def object_keys(text: Column) -> Column:
     """The unescaped top-level keys if the text is exactly one JSON object, else null."""
-    closing = f'{{"{_MARK}":null}}'
-    return F.map_keys(
-        _only_value(text, "map<string,string>", closing, lambda last: F.map_contains_key(last, _MARK))
-    )
+
+    def is_closing(last: Column) -> Column:
+        return F.map_contains_key(last, _MARK)
+
+    return F.map_keys(_only_value(text, "map<string,string>", f'{{"{_MARK}":null}}', is_closing))
 
 
 def array_elements(text: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+MOST_BROADCAST_ROWS = 100_000
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition is, and so true for none."""
@@ -48,6 +50,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select("*", F.inline(F.array(results))).drop(*held.values())
 
 
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast narrow rows whose count is known to be low; otherwise leave them to a shuffle."""
+    return F.broadcast(rows) if row_count <= MOST_BROADCAST_ROWS else rows
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys with null equal to null, keeping the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

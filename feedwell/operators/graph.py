@@ -4,14 +4,19 @@ Every step is stored in the shared folder, so plans stay short and a lost execut
 one step. The edges of hub nodes are salted.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.operators.frames import union_all
-from feedwell.operators.skew import HotKeys, skew_join
-from feedwell.session import checkpoint, counted, measured, spill
+from feedwell.operators.frames import broadcast_if_small, single_row, sums_by, union_all
+from feedwell.operators.skew import SALT, HotKeys, skew_join
+from feedwell.session import cached, checkpoint, counted, measured, spill
 
-_LEVELS_PER_MERGE = 12
+_LEAST_LINKS_PER_TASK = 50_000
+_STEPS_PER_STRIDE = 8
+# A search may lengthen its hops if that takes no more rows than this, or than the graph has.
+_SPARE_HOPS = 2_000_000
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -51,14 +56,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, edge_count = counted(spill, edges)
     steps: list[tuple[DataFrame, int]] = []
     while edge_count or not steps:
-        leaders, node_count = counted(spill, _leaders(edges, seed=len(steps)))
+        leaders, node_count = counted(checkpoint, _leaders(edges, seed=len(steps)))
         steps.append((leaders, node_count))
-        edges, edge_count = counted(spill, _contract(edges, edge_count, leaders))
+        contracted = _contract(edges, edge_count, broadcast_if_small(leaders, node_count))
+        # A checkpoint would pass on the join's size estimate, which cubes with every step.
+        edges, edge_count = counted(spill, contracted)
 
     components = steps.pop()[0].toDF("node", "component")
     for leaders, node_count in reversed(steps):
         hubs = HotKeys.find(leaders, ["leader"], node_count)
-        joined = hubs.join(leaders, components.toDF("leader", "component"), ["leader"], "left")
+        of_leaders = broadcast_if_small(components.toDF("leader", "component"), node_count)
+        joined = hubs.join(leaders, of_leaders, ["leader"], "left")
         components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -82,34 +90,77 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     links, link_count = counted(checkpoint, shares.union(inflows.select("node", "node", "inflow")))
     hubs = HotKeys.find(links, ["src"], link_count)
     even_share = 1 / node_count
-    for _ in range(iterations):
-        flows = hubs.join(links, inflows.toDF("src", "inflow"), ["src"])
-        carried = F.sum((F.col("inflow") + even_share) * F.col("share")).alias("inflow")
-        arrived = flows.groupBy(F.col("dst").alias("node")).agg(carried)
-        inflows, sums = measured(checkpoint, arrived, carried=F.sum("inflow"))
-        even_share = (1 - sums["carried"]) / node_count
-    return inflows.select("node", (F.col("inflow") + even_share).alias("score"))
+
+    def scores() -> DataFrame:
+        return inflows.select("node", (F.col("inflow") + even_share).alias("score"))
+
+    # The links are shuffled and sorted once; an iteration moves only scores and partial sums.
+    key = ["src", SALT]
+    parts = min(hubs.ways, math.ceil(link_count / _LEAST_LINKS_PER_TASK))
+    arranged = hubs.salt(links, ["src"]).repartition(parts, *key).sortWithinPartitions(*key)
+    with cached(arranged):
+        for _ in range(iterations):
+            sources = hubs.replicate(scores().toDF("src", "score"), ["src"])
+            flows = arranged.join(broadcast_if_small(sources, node_count), key)
+            carried = F.sum(F.col("score") * F.col("share")).alias("inflow")
+            arrived = flows.groupBy(F.col("dst").alias("node")).agg(carried)
+            inflows, sums = measured(checkpoint, arrived, carried=F.sum("inflow"))
+            even_share = (1 - sums["carried"]) / node_count
+    return scores()
+
+
+def _shortest(hops: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the least ``length`` and, at that length, the lowest ``previous`` node."""
+    best = hops.groupBy(*keys).agg(F.min(F.struct("length", "previous")).alias("best"))
+    return best.select(*keys, "best.*")
+
+
+def _can_double(hops: DataFrame, most_rows: int) -> bool:
+    ends = sums_by(
+        "node",
+        hops.select(F.col("src").alias("node"), F.lit(1.0).alias("leaving")),
+        hops.select(F.col("dst").alias("node"), F.lit(1.0).alias("entering")),
+    )
+    return (ends.agg(F.sum(F.col("leaving") * F.col("entering"))).first()[0] or 0) <= most_rows
+
+
+def _doubled(hops: DataFrame) -> DataFrame:
+    first = hops.select("src", F.col("dst").alias("via"), F.col("length").alias("so_far"))
+    both = skew_join(first, hops.withColumnRenamed("src", "via"), ["via"])
+    longer = both.withColumn("length", F.col("so_far") + F.col("length"))
+    return _shortest(union_all([hops, longer]), "src", "dst")
 
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
-    """Each ``node`` that ``start`` leads to, with its ``depth`` and the lowest ``previous`` node.
+    """Each ``node`` that ``start`` leads to, with the lowest ``previous`` node and its ``depth``.
 
-    Runs until nothing new is reached, expanding only the newest level. ``edges`` is read once
-    per level.
+    Runs until nothing new is reached, expanding only the deepest level. Most of a graph is reached
+    within a few levels, so the edges into it are then dropped. What is left tends to be long, thin
+    chains; while that is cheap, hops are joined end to end so that a step covers twice as many
+    levels. ``edges`` is read several times.
     """
-    hubs = HotKeys.find(edges, ["src"])
-    origin = nodes_of(edges).where(F.col("node") == start)
-    level, reached = counted(
-        checkpoint, origin.withColumns({"previous": F.lit(None).cast("string"), "depth": F.lit(0)})
-    )
-    levels, depth = [level], 0
-    while reached:
-        depth += 1
-        steps = hubs.join(edges, level.select(F.col("node").alias("src")), ["src"], "left_semi")
-        targets = steps.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("previous"))
-        unseen = targets.join(union_all(levels), "node", "left_anti")
-        level, reached = counted(checkpoint, unseen.withColumn("depth", F.lit(depth)))
-        levels.append(level)
-        if len(levels) > _LEVELS_PER_MERGE:
-            levels = [spill(union_all(levels))]
-    return union_all(levels)
+    hops = edges.select("src", "dst", F.lit(1).alias("length"), F.col("src").alias("previous"))
+    edge_count = edges.count()
+    hubs = HotKeys.find(edges, ["src"], edge_count)
+    frontier = single_row(edges.sparkSession, node=start, previous=F.lit(None).cast("string"), depth=0)
+    settled, recent = [], [frontier]
+    frontier_size, depth, stride = 1, 0, 1
+    while frontier_size:
+        if len(recent) > _STEPS_PER_STRIDE:
+            settled.append(spill(union_all(recent)))
+            recent = []
+            hops = spill(skew_join(hops, settled[-1].select("node").toDF("dst"), ["dst"], "left_anti"))
+            if _can_double(hops, max(edge_count, _SPARE_HOPS)):
+                hops, stride = spill(_doubled(hops)), 2 * stride
+
+        sources = broadcast_if_small(frontier.select("node").toDF("src"), frontier_size)
+        reached = _shortest(hubs.join(hops, sources, ["src"], "left_semi"), "dst").select(
+            F.col("dst").alias("node"), "previous", (depth + F.col("length")).alias("depth")
+        )
+        if recent:
+            reached = reached.join(union_all(recent), "node", "left_anti")
+        depth += stride
+        level, sizes = measured(checkpoint, reached, deepest=F.count_if(F.col("depth") == depth))
+        recent.append(level)
+        frontier, frontier_size = level.where(F.col("depth") == depth), sizes["deepest"]
+    return union_all([*settled, *recent])

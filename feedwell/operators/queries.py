@@ -37,13 +37,13 @@ def _fields(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each element of the delivered JSON array files, as JSON, with its place in the file."""
-    elements = records.readable(records.json_records(_files(spark, data_dir, "json")))
+    elements = records.readable(records.file_records(_files(spark, data_dir, "json")))
     return elements.select("event_id", "place", "value")
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the delivered CSV files, as JSON keyed by the file's own header."""
-    rows = records.readable(records.csv_records(_files(spark, data_dir, "csv")))
+    rows = records.readable(records.file_records(_files(spark, data_dir, "csv")))
     return rows.select("event_id", "place", "value")
 
 

@@ -3,15 +3,13 @@
 Every function keeps its input's other columns, which is how a record remembers its file.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.feeds import Feed
 from feedwell.functions import csv_text, json_text, text
 from feedwell.functions.json_text import JsonValue
-from feedwell.operators.frames import computed_once, union_all
+from feedwell.operators.frames import computed_once
 
 
 def has_extension(extension: str) -> Column:
@@ -19,63 +17,54 @@ def has_extension(extension: str) -> Column:
     return F.col("path").endswith(f".{extension}")
 
 
-def _parts(files: DataFrame, split: Callable[[Column], Column]) -> DataFrame:
-    """Replace ``content`` by the list ``_parts``, or by a ``problem`` if it cannot be read."""
-    content = F.col("content")
-    utf8 = F.is_valid_utf8(content)
-    unreadable = F.isnull("_parts") & (content != "")
-    problem = F.when(unreadable, F.when(utf8, "malformed").otherwise("bad_utf8"))
-    parts = computed_once(files, _parts=F.when(utf8, split(content)))
-    return parts.withColumn("problem", problem).drop("content")
-
-
-def _one_row_per_part(files: DataFrame, skip: int = 0) -> DataFrame:
-    """One row per ``_part`` with its ``place`` from 0, and one per file with a problem."""
-    about = files.drop("_parts").columns
-    rows = files.select(*about, F.posexplode_outer("_parts").alias("place", "_part"))
-    placed = rows.withColumn("place", (F.col("place") - skip).cast("bigint"))
-    return placed.where((F.col("place") >= 0) | F.isnotnull("problem"))
-
-
-def _csv_rows(files: DataFrame) -> DataFrame:
-    """One row per data row, with ``_record``, a map from header name to field."""
-    named = computed_once(_parts(files, csv_text.rows), _names=csv_text.fields(F.get("_parts", 0)))
-    placed = computed_once(named, _places=csv_text.column_places(F.col("_names")))
-    rows = computed_once(_one_row_per_part(placed, skip=1), _cells=csv_text.fields(F.col("_part")))
-    record = csv_text.record(F.col("_places"), F.col("_cells"))
-    return rows.withColumn("_record", record).drop("_names", "_places", "_part", "_cells")
-
+def _by_extension(json: Column, csv: Column, txt: Column) -> Column:
+    return (
+        F.when(has_extension("json"), json)
+        .when(has_extension("csv"), csv)
+        .when(has_extension("txt"), txt)
+    )
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """Each CSV row as ``value``, a JSON object of strings keyed by the file's header.
 
-    A file that is not UTF-8 gives one row with a ``problem`` and no value.
-    """
-    return _csv_rows(files).withColumn("value", F.to_json("_record")).drop("_record")
+def _filled_lines(content: Column) -> Column:
+    return F.filter(text.lines(content), lambda line: ~text.is_blank(line))
 
 
-def csv_fields(files: DataFrame, feed: Feed) -> DataFrame:
-    """Each CSV row with the feed's fields, found by header name and left as text."""
-    fields = {name: F.try_element_at("_record", F.lit(name)) for name in feed.fields.names}
-    return readable(_csv_rows(files)).withColumns(fields).drop("_record")
+def _log_message(line: Column) -> Column:
+    return json_text.to_json(text.strip(line).alias("log"))
 
 
-def json_records(files: DataFrame) -> DataFrame:
-    """Each element of a JSON array file as ``value``, whatever its type.
+def file_records(files: DataFrame) -> DataFrame:
+    """Each record of each file as a JSON ``value``, with its ``place`` in the file, from 0.
 
-    A file that is not a valid array as a whole gives one row with a ``problem`` and no value.
+    By extension, a record is an element of a JSON array, whatever its type; a CSV row, as strings
+    keyed by the file's own header; or a non-blank line, as ``{"log": line}``. A file that is not
+    UTF-8, or not a valid array as a whole, gives one row with a ``problem`` and no value.
     """
-    elements = _one_row_per_part(_parts(files, json_text.array_elements))
-    return elements.withColumn("value", JsonValue(F.col("_part")).json()).drop("_part")
+    content, part = F.col("content"), F.col("_part")
+    elements = F.transform(json_text.array_elements(content), lambda one: JsonValue(one).json())
+    parts = _by_extension(elements, csv_text.data_rows(content), _filled_lines(content))
+    split = computed_once(
+        files,
+        _parts=F.when(F.is_valid_utf8(content), parts),
+        _header=F.when(has_extension("csv"), csv_text.header(content)),
+    )
+    flaw = F.when(F.is_valid_utf8(content), "malformed").otherwise("bad_utf8")
+    checked = split.withColumn("problem", F.when(F.isnull("_parts") & (content != ""), flaw))
+    rows = checked.select("*", F.posexplode_outer("_parts").alias("place", "_part"))
+    csv_record = F.to_json(csv_text.record(F.col("_header"), part))
+    return rows.where(F.isnotnull("place") | F.isnotnull("problem")).select(
+        *files.drop("content").columns,
+        "problem",
+        F.col("place").cast("bigint"),
+        F.when(part.isNotNull(), _by_extension(part, csv_record, _log_message(part))).alias("value"),
+    )
 
 
-def json_fields(files: DataFrame, feed: Feed) -> DataFrame:
-    """Each object of a JSON array file with the feed's fields as text. Bad files give nothing."""
-    elements = readable(_one_row_per_part(_parts(files, json_text.array_elements)))
-    shaped = computed_once(elements, _record=F.col("_part").try_cast(feed.fields))
-    record = F.col("_record")
-    texts = {field.name: json_text.as_text(record[field.name], field.dataType) for field in feed.fields}
-    return shaped.where(record.isNotNull()).withColumns(texts).drop("_part", "_record")
+def record_count() -> Column:
+    """The number of records in a file's ``content``; null if it is malformed or missing."""
+    content = F.col("content")
+    splits = (json_text.array_elements, csv_text.data_rows, _filled_lines)
+    return _by_extension(*[F.array_size(split(content)) for split in splits]).cast("bigint")
 
 
 def readable(records: DataFrame) -> DataFrame:
@@ -83,6 +72,17 @@ def readable(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("problem")).drop("problem")
 
 
+def record_fields(records: DataFrame, feed: Feed) -> DataFrame:
+    """The records that are objects, with the feed's fields as text in place of ``value``."""
+    objects = readable(records).where(F.col("value").startswith("{"))
+    parsed = computed_once(objects, _record=json_text.parse_texts(F.col("value"), feed.fields))
+    fields = {
+        field.name: json_text.as_text(F.col("_record")[field.name], field.dataType)
+        for field in feed.fields
+    }
+    return parsed.withColumns(fields).drop("value", "_record")
+
+
 def text_lines(files: DataFrame) -> DataFrame:
     """One row per ``line`` of each file."""
     return files.withColumn("line", F.explode(text.lines(F.col("content")))).drop("content")
@@ -100,28 +100,4 @@ def log_fields(lines: DataFrame) -> DataFrame:
 
 def line_records(lines: DataFrame) -> DataFrame:
     """Each non-blank ``line``, stripped, as the ``value`` ``{"log": line}``."""
-    return log_fields(lines).withColumn("value", json_text.to_json("log")).drop("log")
-
-
-def file_records(files: DataFrame) -> DataFrame:
-    """The records of all files by extension, as ``value``, ``place`` and ``problem``."""
-    return union_all(
-        [
-            json_records(files.where(has_extension("json"))),
-            csv_records(files.where(has_extension("csv"))),
-            line_records(text_lines(files.where(has_extension("txt")))),
-        ]
-    )
-
-
-def record_count() -> Column:
-    """The number of records in a file's ``content``; null if it is malformed or missing."""
-    content = F.col("content")
-    filled_lines = F.filter(text.lines(content), lambda line: ~text.is_blank(line))
-    return (
-        F.when(content.isNull(), None)
-        .when(has_extension("json"), F.array_size(json_text.array_elements(content)))
-        .when(has_extension("csv"), F.greatest(F.array_size(csv_text.rows(content)) - 1, F.lit(0)))
-        .when(has_extension("txt"), F.array_size(filled_lines))
-        .cast("bigint")
-    )
+    return without_blank_lines(lines).withColumn("value", _log_message(F.col("line"))).drop("line")

@@ -121,9 +121,9 @@ class Curation:
         tally = self.curate(feed)
         if tally.invalid_rows:
             examples = invalid_examples(self.lake.quarantine(feed).read(), feed, tally.invalid_rows)
-            self.invalid_report().append(examples, load=feed.name)
+            self.invalid_report().replace_load(examples, feed.name)
         entry = tally_table(self.lake.spark, [tally]).withColumn("run_date", F.lit(self.run_date))
-        self._journal().append(entry, load=feed.name)
+        self._journal().replace_load(entry, feed.name)
         return tally
 
     def _journal(self) -> Table:

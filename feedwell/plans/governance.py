@@ -51,7 +51,7 @@ def record_reliability(lake: Lake, tally: Tally) -> None:
     figure = tally_table(lake.spark, [tally]).select(
         kpi_name(F.col("feed")).alias("KPI_name"), reliability().alias("KPI_value")
     )
-    lake.governance().append(figure, load=tally.feed)
+    lake.governance().replace_load(figure, tally.feed)
 
 
 def published(lake: Lake, tallies: Iterable[Tally]) -> DataFrame:

@@ -6,14 +6,14 @@ versions keeps an unchanged one from being published twice.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.functions.json_text import to_json
-from feedwell.operators.frames import union_all
+from feedwell.operators.frames import broadcast_if_small, union_all
 from feedwell.operators.messages import encode_record
 from feedwell.operators.records import file_records, readable
 from feedwell.plans import notices as watcher
@@ -27,6 +27,10 @@ log = logging.getLogger(__name__)
 
 _VERSION = ["path", "modified_at"]
 _MANIFEST_SCHEMA = "path string, modified_at timestamp, run_no int, records bigint"
+_INTENT_SCHEMA = "event_id bigint, path string, modified_at timestamp"
+
+# Gives the records of the files with these event ids, none of them older than the given time.
+type _Reader = Callable[[DataFrame, int], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -57,50 +61,54 @@ class Publisher:
     def ingest_folders(self, landing: LandingFolders, run_no: int | None = None) -> int:
         """Publish the files whose present version is not in the manifest; return how many."""
 
-        def read(pending: DataFrame) -> DataFrame:
-            # A filter on the modification time skips older files without opening them.
-            oldest = pending.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-            recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))
-            return landing.records().where(recent).join(pending, _VERSION, "left_semi")
+        def read(event_ids: DataFrame, since_micros: int) -> DataFrame:
+            return replace(landing, since_micros=since_micros).records(event_ids)
 
         return self._ingest(landing.versions(), read, run_no)
 
     def ingest_notices(self, notices: DataFrame, run_no: int | None = None) -> int:
         """Publish each noticed version that is not in the manifest, as it was last noticed."""
+        deliveries = watcher.deliveries(notices)
 
-        def read(pending: DataFrame) -> DataFrame:
-            return file_records(deliveries.join(pending.select("event_id"), "event_id", "left_semi"))
+        def read(event_ids: DataFrame, since_micros: int) -> DataFrame:
+            recent = deliveries.where(F.col("modified_at") >= F.timestamp_micros(F.lit(since_micros)))
+            return file_records(recent.join(event_ids, "event_id", "left_semi"))
 
-        deliveries = watcher.deliveries(notices)
         versions = deliveries.groupBy(*_VERSION).agg(F.max("event_id").alias("event_id"))
         return self._ingest(versions, read, run_no)
 
-    def _ingest(
-        self, versions: DataFrame, read: Callable[[DataFrame], DataFrame], run_no: int | None
-    ) -> int:
-        """Publish unseen versions, then list them.
+    def _ingest(self, versions: DataFrame, read: _Reader, run_no: int | None) -> int:
+        """Note which versions are unseen, publish them, and only then list them in the manifest.
 
-        The load is numbered after the last one that the manifest completed. A run that dies
-        between the two writes is therefore repeated under the same name and replaces itself.
+        A run that dies on the way leaves its note. The next one first finishes exactly that load,
+        so no version is lost and, on a folder topic, none is sent twice.
         """
-        manifest = self.manifest()
-        earlier = manifest.loads()
-        unseen = versions.join(manifest.read_loads(earlier), _VERSION, "left_anti")
-        pending, pending_count = counted(checkpoint, unseen)
-        if pending_count:
-            load_no = len(earlier) + 1
-            load = f"files-{load_no:08d}"
-            with cached(read(pending)) as records:
-                self._send(records, load)
-                counts = records.groupBy(*_VERSION).agg(F.count("value").alias("records"))
-                listed = pending.join(counts, _VERSION, "left").select(
-                    *_VERSION,
-                    F.lit(load_no if run_no is None else run_no).alias("run_no"),
-                    F.coalesce("records", F.lit(0)).alias("records"),
-                )
-                manifest.append(listed, load)
-        log.info("published %d file versions", pending_count)
-        return pending_count
+        earlier = self.manifest().loads()
+        load_no = len(earlier) + 1
+        load, label = f"files-{load_no:08d}", load_no if run_no is None else run_no
+        if self._intents().has_load(load):
+            return self._finish(load, read, label) + self._ingest(versions, read, run_no)
+        unseen = versions.join(self.manifest().read_loads(earlier), _VERSION, "left_anti")
+        pending = checkpoint(unseen.select("event_id", *_VERSION).hint("rebalance"))
+        if pending.isEmpty():
+            return 0
+        self._intents().append(pending, load)
+        return self._finish(load, read, label)
+
+    def _finish(self, load: str, read: _Reader, run_no: int) -> int:
+        pending = self._intents().read_loads([load])
+        count, oldest = pending.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
+        with cached(read(broadcast_if_small(pending.select("event_id"), count), oldest)) as records:
+            self._send(records, load)
+            sent = records.groupBy("event_id").agg(F.count("value").alias("records"))
+            listed = pending.join(sent, "event_id", "left").fillna({"records": 0})
+            entries = listed.select(*_VERSION, F.lit(run_no).alias("run_no"), "records")
+            self.manifest().append(entries, load)
+        log.info("published %d file versions in load %s", count, load)
+        return count
+
+    def _intents(self) -> Table:
+        return self.lake.state.table("landing_intents", _INTENT_SCHEMA)
 
     def _send(self, records: DataFrame, load: str) -> None:
         writes = [
@@ -127,7 +135,7 @@ def as_messages(records: DataFrame) -> DataFrame:
 def report_unreadable(records: DataFrame, lake: Lake, load: str) -> None:
     """List the files among the records that could not be read, and log how many there are."""
     broken = records.where(F.isnotnull("problem")).select("event_id", *_VERSION, "problem")
-    write = partial(lake.unreadable_files().append, load=load)
+    write = partial(lake.unreadable_files().replace_load, load=load)
     if broken_count := counted(write, broken.hint("rebalance"))[1]:
         log.warning("skipped %d unreadable files in load %s", broken_count, load)
 

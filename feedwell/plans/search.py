@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.feeds import ADS, POSTS, TRANSACTIONS
+from feedwell.feeds import ADS, POSTS, TRANSACTIONS, Feed
 from feedwell.operators import search
 from feedwell.operators.frames import union_all
 from feedwell.operators.ranking import lowest_per_group
 from feedwell.operators.skew import HotKeys, skew_join
+from feedwell.plans.incremental import IncrementalCuration
 from feedwell.session import checkpoint, counted, measured
 from feedwell.sources.lake import Lake
 
@@ -34,28 +35,34 @@ class StagingSearch:
     """Searches of a lake's staging tables; the filter is pushed down to the scan.
 
     A limit below 1 raises ``ValueError``. If ``must_match`` is set, an empty result raises
-    ``NotFound``; otherwise results stay lazy.
+    ``NotFound``; otherwise results stay lazy. With ``merged``, ads and posts come from the tables
+    that incremental loads keep.
     """
 
     lake: Lake
     must_match: bool = True
+    merged: bool = False
 
     def transactions(self, payment_method: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """Transactions paid in exactly that way."""
-        staged = self.lake.staging(TRANSACTIONS).read()
-        matches = search.where_equal(staged, "payment_method", payment_method)
+        matches = search.where_equal(self._staged(TRANSACTIONS), "payment_method", payment_method)
         return self._answer(matches, limit, f"transactions paid by {payment_method!r}")
 
     def posts(self, user_id: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """Posts by exactly that user."""
-        matches = search.where_equal(self.lake.staging(POSTS).read(), "user_id", user_id)
+        matches = search.where_equal(self._staged(POSTS), "user_id", user_id)
         return self._answer(matches, limit, f"posts by {user_id!r}")
 
     def ads(self, min_clicks: int = DEFAULT_MIN_CLICKS) -> DataFrame:
         """Ads with strictly more clicks than that."""
-        matches = search.where_above(self.lake.staging(ADS).read(), "clicks", min_clicks)
+        matches = search.where_above(self._staged(ADS), "clicks", min_clicks)
         return self._answer(matches, AD_LIMIT, f"ads with more than {min_clicks} clicks")
 
+    def _staged(self, feed: Feed) -> DataFrame:
+        if self.merged and feed.dedup_key:
+            return IncrementalCuration(self.lake, feed).staging().read()
+        return self.lake.staging(feed).read()
+
     def _answer(self, matches: DataFrame, limit: int, description: str) -> DataFrame:
         result = search.first_rows(matches, limit)
         return search.require_match(result, description) if self.must_match else result

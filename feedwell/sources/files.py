@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwell.feeds import WATCHED_FILES, Feed
-from feedwell.operators import records
 from feedwell.operators.frames import union_all
+from feedwell.operators.records import file_records, line_records, log_fields, record_fields
 
 SPOOL_SEPARATOR = "~"
 
@@ -26,6 +26,7 @@ class LandingFolders:
     Every row tells its file by ``event_id``, ``file_name``, ``path`` and ``modified_at``. In a
     ``spool``, each delivery is a file of its own, named ``<event id>~<file name>``. Elsewhere
     files are rewritten in place, and the event id is a hash of path and modification time.
+    Files modified before ``since_micros``, counted from the epoch, are not opened.
     """
 
     spark: SparkSession
@@ -34,41 +35,42 @@ class LandingFolders:
     spool: bool = False
     streaming: bool = False
     max_files_per_batch: int | None = None
+    since_micros: int | None = None
 
     def versions(self) -> DataFrame:
         """One row per non-empty file. No file is opened."""
         return self._scan("binaryFile", _BINARY_FILE_SCHEMA, self.names)
 
-    def contents(self, extension: str) -> DataFrame:
-        """The whole ``content`` of each file with the extension."""
-        content = F.col("content").cast("string").alias("content")
-        return self._scan("binaryFile", _BINARY_FILE_SCHEMA, self._named(extension), content)
-
-    def lines(self) -> DataFrame:
-        """Each ``line`` of the text files."""
-        return self._scan("text", "value string", self._named("txt"), F.col("value").alias("line"))
-
-    def records(self) -> DataFrame:
-        """Every record as a JSON ``value``, and a ``problem`` row for each unreadable file."""
-        return union_all(
-            [
-                records.json_records(self.contents("json")),
-                records.csv_records(self.contents("csv")),
-                records.line_records(self.lines()),
-            ]
-        )
+    def records(self, event_ids: DataFrame | None = None) -> DataFrame:
+        """Every record as a JSON ``value``, and a ``problem`` row for each unreadable file.
+
+        With ``event_ids``, only those files are parsed. A text scan has no line numbers, so a
+        line's ``place`` is merely unique, and null in a stream.
+        """
+        documents, lines = self._documents(), self._lines()
+        if not self.streaming:
+            # Numbered ahead of any shuffle, so that a retried task gives the same numbers.
+            lines = lines.withColumn("place", F.monotonically_increasing_id())
+        if event_ids is not None:
+            documents = documents.join(event_ids, "event_id", "left_semi")
+            lines = lines.join(event_ids, "event_id", "left_semi")
+        return union_all([file_records(documents), line_records(lines)])
 
     def fields(self, feed: Feed) -> DataFrame:
         """The records of one feed's files in its raw schema, with bad values intact."""
         own = replace(self, names=[feed.file_name])
-        if feed.file_name.endswith(".csv"):
-            return records.csv_fields(own.contents("csv"), feed)
-        if feed.file_name.endswith(".json"):
-            return records.json_fields(own.contents("json"), feed)
-        return records.log_fields(own.lines())
+        if feed.file_name.endswith(".txt"):
+            return log_fields(own._lines())
+        return record_fields(file_records(own._documents()), feed)
+
+    def _documents(self) -> DataFrame:
+        names = [name for name in self.names if name.endswith((".json", ".csv"))]
+        content = F.col("content").cast("string").alias("content")
+        return self._scan("binaryFile", _BINARY_FILE_SCHEMA, names, content)
 
-    def _named(self, extension: str) -> list[str]:
-        return [name for name in self.names if name.endswith(f".{extension}")]
+    def _lines(self) -> DataFrame:
+        names = [name for name in self.names if name.endswith(".txt")]
+        return self._scan("text", "value string", names, F.col("value").alias("line"))
 
     def _origin(self) -> list[Column]:
         path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
@@ -94,4 +96,7 @@ class LandingFolders:
         if self.max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         scans = (reader.load(folder, source, schema) for folder in self.folders)
-        return union_all(scan.select(*self._origin(), *columns) for scan in scans)
+        rows = union_all(scan.select(*self._origin(), *columns) for scan in scans)
+        if self.since_micros is None:
+            return rows
+        return rows.where(F.unix_micros("modified_at") >= self.since_micros)

@@ -71,11 +71,22 @@ class Table:
             self.overwrite(no_rows(self.spark, self.schema))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows. A named load replaces any earlier attempt at it, so retries add nothing."""
+        """Add rows. A named load is added only once, so a retry adds nothing.
+
+        The files of a finished load are never rewritten, as a stream may have read them.
+        """
         if load is None:
             rows.write.save(self.path, self.format, "append", **self.options)
-        else:
-            rows.write.save(self._load_folder(load), self.format, "overwrite", **self.options)
+        elif not self.has_load(load):
+            self.replace_load(rows, load)
+
+    def replace_load(self, rows: DataFrame, load: str) -> None:
+        """Write a named load in place of any earlier one of that name."""
+        rows.write.save(self._load_folder(load), self.format, "overwrite", **self.options)
+
+    def has_load(self, load: str) -> bool:
+        """Whether the load was written to the end."""
+        return folders.exists(self.spark, f"{self._load_folder(load)}/_SUCCESS")
 
     def loads(self) -> list[str]:
         """The names of the loads that were written to the end."""
@@ -137,6 +148,10 @@ class ConnectorTable:
         """Add rows. The store knows no loads, so only its own keys stop a retry's repeats."""
         rows.write.save(format=self.format, mode="append", **self.options)
 
+    def replace_load(self, rows: DataFrame, load: str) -> None:
+        """Add rows. Those of an earlier load of that name stay until the table is cleared."""
+        self.append(rows, load)
+
 
 @dataclass(frozen=True)
 class ConnectorZone:

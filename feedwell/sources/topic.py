@@ -23,7 +23,7 @@ class FolderTopic:
     max_files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, load: str) -> None:
-        """Publish the ``value`` of every row. Publishing a load again replaces it.
+        """Publish the ``value`` of every row. Publishing a load again adds nothing.
 
         Rows keep a position that they bring; otherwise the load becomes a partition of its own.
         Further columns are stored beside the value.

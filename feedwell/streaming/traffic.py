@@ -126,7 +126,7 @@ def match_checkouts(
     def update(batch: Batch) -> None:
         second = F.unix_seconds("event_time")
         _, span = measured(
-            lambda rows: history.append(rows, batch.load),
+            lambda rows: history.replace_load(rows, batch.load),
             batch.rows.withColumn("load", F.lit(batch.load)),
             start=F.min(second) - within_seconds,
             end=F.max(second) + within_seconds,

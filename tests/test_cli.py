@@ -5,8 +5,7 @@ import json
 import pytest
 
 from feedwell import cli
-from feedwell.feeds import ADS, LOGS
-from feedwell.plans.incremental import IncrementalCuration
+from feedwell.feeds import LOGS
 from feedwell.reports.dashboard import chart_table
 from feedwell.sources.topic import FolderTopic
 from feedwell.streaming.sales import hourly_revenue
@@ -62,10 +61,10 @@ def test_loading_files_without_a_topic(run, lake):
     assert lake.raw(LOGS).read().first().log == log_line()
 
 
-def test_merging_a_load_and_running_a_named_query(spark, run, lake, tmp_path):
+def test_merging_a_load_and_running_a_named_query(spark, run, tmp_path):
     write_dataset(tmp_path / "data", ad_campaign_raw=[ad(1), ad(2, spend=None)])
     run("merge ad_campaign --lake @lake --rows @data/ad_campaign_raw.parquet --load-no 1")
-    assert IncrementalCuration(lake, ADS).staging().read().count() == 1
+    assert [found["ad_id"] for found in run("search --lake @lake --merged --min-clicks")] == ["a1"]
     run("query campaign_performance --data @data --output @report")
     assert spark.read.parquet(str(tmp_path / "report")).first().best_ad_id == "a1"
 

@@ -124,8 +124,11 @@ def shortest_paths(edges, start):
 
 
 def test_breadth_first_has_no_depth_limit(spark):
-    edges = [(f"n{n}", f"n{n + 1}") for n in range(30)]
-    edges += [("n30", "n0"), ("n3", "b"), ("b", "n5"), ("x", "n9"), ("y", "z"), ("z", "y")]
+    chance = random.Random(0)
+    edges = [(f"n{n}", f"n{n + 1}") for n in range(400)]
+    edges += [(f"n{n}", f"n{n + chance.choice([-9, -1, 3])}") for n in chance.sample(range(400), 60)]
+    edges += [edge for n in range(0, 400, 7) for edge in [(f"n{n}", f"b{n}"), (f"b{n}", f"n{n + 2}")]]
+    edges += [("n400", "n0"), ("x", "n9"), ("y", "z"), ("z", "y")]
     found = graph.breadth_first(spark.createDataFrame(edges, "src string, dst string"), "n0")
     assert_same_rows(found, shortest_paths(edges, "n0"))
 

@@ -20,7 +20,7 @@ from feedwell.plans.publishing import Publisher
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.tables import Table
 from feedwell.sources.topic import FolderTopic
-from feedwell.streaming.ingest import watch_folders
+from feedwell.streaming.ingest import route_topic, watch_folders
 from tests.support import awkward, by_hand
 from tests.support.compare import assert_same_rows
 from tests.support.rows import ad, frame, notice, payload, post
@@ -90,13 +90,13 @@ def test_csv_written_by_the_standard_library_reads_back(spark, quoting):
     writer.writeheader()
     writer.writerows(rows)
     file = frame(spark, "landing_files", [notice(1, "a.csv", written.getvalue())])
-    read = records.csv_records(file).orderBy("place").collect()
+    read = records.file_records(file).orderBy("place").collect()
     assert [json.loads(row.value) for row in read] == rows
 
 
 def test_broken_quoting_and_repeated_names_lose_no_row(spark):
     file = frame(spark, "landing_files", [notice(1, "a.csv", 'a,b,a\n1,5" disk,2\n"open,x,3\n')])
-    read = [json.loads(row.value) for row in records.csv_records(file).orderBy("place").collect()]
+    read = [json.loads(row.value) for row in records.file_records(file).orderBy("place").collect()]
     assert read == [{"a": "2", "b": '5" disk'}, {"a": "3", "b": "x"}]
 
 
@@ -148,8 +148,11 @@ def test_a_run_that_dies_before_its_manifest_is_repeated_without_doubles(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Table, "append", failing)
         publisher.ingest_folders(landing)
-    assert publisher.ingest_folders(landing) == 1
-    assert sent(publisher) == ['{"log":"a"}']
+    route_topic(publisher.topic.stream(), publisher.lake).catch_up()
+    deliver("later/server_logs.txt", "b")
+    assert publisher.ingest_folders(landing) == 2
+    route_topic(publisher.topic.stream(), publisher.lake).catch_up()
+    assert_same_rows(publisher.lake.raw(LOGS).read().select("log"), [("a",), ("b",)])
 
 
 def test_a_watched_folder_publishes_a_file_again_when_it_is_rewritten(landing, deliver, publisher):

@@ -19,11 +19,12 @@ def ids(frame) -> list[int]:
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
-def test_loads_add_up_and_a_repeated_load_replaces_itself(spark, tmp_path, file_format):
+def test_a_load_is_added_once_and_can_be_replaced(spark, tmp_path, file_format):
     table = Zone(spark, str(tmp_path / "odd [name]"), file_format).table("t", "id bigint")
     table.append(spark.range(2), "a")
     table.append(spark.range(5, 9), "b")
-    table.append(spark.range(5, 7), "b")
+    table.append(spark.range(3), "a")
+    table.replace_load(spark.range(5, 7), "b")
     assert (ids(table.read()), table.loads()) == ([0, 1, 5, 6], ["a", "b"])
     assert ids(table.read_loads(["b"])) == [5, 6]
     table.overwrite(spark.range(0))

@@ -32,7 +32,8 @@ def _places(names: Column) -> Column:
         return (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
 
     distinct = F.array_distinct(names)
-    return F.map_from_arrays(distinct, F.transform(distinct, last_place))
+    in_order = F.when(F.size(distinct) == F.size(names), F.sequence(F.lit(0), F.size(names) - 1))
+    return F.map_from_arrays(distinct, in_order.otherwise(F.transform(distinct, last_place)))
 
 
 def header(content: Column) -> Column:

@@ -27,7 +27,12 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})(?=\s*(?:[,\]}}]
 # Found in any text with a number that Spark might respell; plain integers are safe.
 _RESPELLED = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE])"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "100000",
+}
 
 
 def _mark_numbers(text: Column) -> Column:
@@ -79,12 +84,13 @@ def array_elements(text: Column) -> Column:
 
 def parse(text: Column, shape: str = "variant") -> Column:
     """Parse valid JSON into variants for ``JsonValue``."""
-    return F.from_json(_mark_numbers(text), shape)
+    return F.from_json(_mark_numbers(text), shape, _STRICT)
 
 
 def parse_texts(text: Column, shape: StructType) -> Column:
     """Parse a valid JSON object into a shape with text leaves, for ``as_text``."""
-    return F.from_json(F.when(text.rlike(_RESPELLED), _mark_numbers(text)).otherwise(text), shape)
+    marked = F.when(text.rlike(_RESPELLED), _mark_numbers(text)).otherwise(text)
+    return F.from_json(marked, shape, _STRICT)
 
 
 def as_text(parsed: Column, shape: DataType) -> Column:

@@ -43,6 +43,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_name(path: Column) -> Column:
+    """The text before a path's last slash; empty if it has none."""
+    return F.regexp_extract(path, "(?s)(.*)/", 1)
+
+
 def distinct_tags(hashtags: Column) -> Column:
     """A post's hashtags in lower case, once each, without null and empty ones."""
     return F.array_distinct(F.transform(F.filter(hashtags, lambda tag: tag != ""), F.lower))

@@ -61,8 +61,8 @@ def suggest_hashtags(examples: DataFrame, posts: DataFrame, count: int = 3) -> D
     lists = posts.select("post_id").join(suggested, "post_id", "left").select(
         "post_id", F.array_union(F.coalesce("theme_tags", F.array()), overall).alias("tags")
     )
-    listed = lists.select("post_id", F.posexplode(F.slice("tags", 1, count)).alias("position", "tag"))
-    return listed.withColumn("position", F.col("position") + 1)
+    entries = F.posexplode(F.slice("tags", 1, count)).alias("position", "tag")
+    return lists.select("post_id", entries).withColumn("position", F.col("position") + 1)
 
 
 def discover_topics(posts: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:

@@ -62,6 +62,7 @@ def recommend(purchases: DataFrame, count: int = 10, tastes: int | None = None)
 
     offers = skew_join(slots, _charts(bought, customers), ["label", "rank"])
     merit = F.min(F.struct(F.col("label") == _EVERYONE, "rank")).alias("merit")
-    unbought = offers.groupBy("owner", "item").agg(merit).join(bought, ["owner", "item"], "left_anti")
+    candidates = offers.groupBy("owner", "item").agg(merit)
+    unbought = candidates.join(bought, ["owner", "item"], "left_anti")
     best = top_per_group(unbought, ["owner"], ["merit"], count)
     return best.select("owner", "position", "item").toDF("customer_id", "position", "product_id")

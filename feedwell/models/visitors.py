@@ -48,7 +48,7 @@ def abnormal_visitors(hits: DataFrame, threshold: float = 6.0) -> DataFrame:
         return F.struct(score.alias("score"), F.lit(name).alias("trait"))
 
     worst = F.greatest(*map(excess, _TRAITS))
-    is_abnormal = worst["score"] > threshold
+    score, is_abnormal = worst["score"], worst["score"] > threshold
     return visitors.withColumns(
-        {"score": worst["score"], "is_abnormal": is_abnormal, "reason": F.when(is_abnormal, worst["trait"])}
+        {"score": score, "is_abnormal": is_abnormal, "reason": F.when(is_abnormal, worst["trait"])}
     )

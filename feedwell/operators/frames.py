@@ -1,7 +1,7 @@
 """Small DataFrame helpers."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,17 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under the names that they are filed by."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def row_per_entry(entries: Mapping[object, Column], key: str, value: str) -> Column:
+    """A generator that gives one row per entry, with columns named ``key`` and ``value``."""
+    pairs = [F.struct(F.lit(k).alias(key), v.alias(value)) for k, v in entries.items()]
+    return F.inline(F.array(*pairs))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

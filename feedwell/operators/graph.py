@@ -142,14 +142,16 @@ def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     hops = edges.select("src", "dst", F.lit(1).alias("length"), F.col("src").alias("previous"))
     edge_count = edges.count()
     hubs = HotKeys.find(edges, ["src"], edge_count)
-    frontier = single_row(edges.sparkSession, node=start, previous=F.lit(None).cast("string"), depth=0)
+    nowhere = F.lit(None).cast("string")
+    frontier = single_row(edges.sparkSession, node=start, previous=nowhere, depth=0)
     settled, recent = [], [frontier]
     frontier_size, depth, stride = 1, 0, 1
     while frontier_size:
         if len(recent) > _STEPS_PER_STRIDE:
             settled.append(spill(union_all(recent)))
             recent = []
-            hops = spill(skew_join(hops, settled[-1].select("node").toDF("dst"), ["dst"], "left_anti"))
+            closed = settled[-1].select(F.col("node").alias("dst"))
+            hops = spill(skew_join(hops, closed, ["dst"], "left_anti"))
             if _can_double(hops, max(edge_count, _SPARE_HOPS)):
                 hops, stride = spill(_doubled(hops)), 2 * stride
 

@@ -101,8 +101,8 @@ class OrderedGroups:
         boxed = F.struct(column)
         rows = self._rows.withColumn(name, shift(boxed).over(self._within_slice()))
         if self.sliced:
-            summary = edge(boxed, F.struct(*self.order))
-            rows = self._with_carry(rows, summary, lambda end: shift(end).over(self._across_slices()))
+            summary, across = edge(boxed, F.struct(*self.order)), self._across_slices()
+            rows = self._with_carry(rows, summary, lambda end: shift(end).over(across))
             rows = rows.withColumn(name, F.coalesce(name, "_carry"))
         return replace(self, _rows=rows.withColumn(name, F.col(name)[column]).drop("_carry"))
 

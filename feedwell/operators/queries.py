@@ -165,8 +165,8 @@ def rule_cross_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ad has readable counts and no more clicks than impressions."""
     fields = ("clicks", "impressions")
     checks = [*map(rules.int_like, fields), rules.not_above(*fields)]
-    judged = validation.with_verdict(Dataset(spark, data_dir).raw(ADS), checks)
-    return judged.select("_id", *fields, F.col("is_clean").alias("passes"))
+    assessed = validation.with_verdict(Dataset(spark, data_dir).raw(ADS), checks)
+    return assessed.select("_id", *fields, F.col("is_clean").alias("passes"))
 
 
 def rule_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +209,8 @@ def clean_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ad reports that are not clean: rule failures and discarded duplicates."""
-    judged = validation.judge(Dataset(spark, data_dir).raw(ADS), ADS)
-    return _fields(validation.quarantine_rows(judged, ADS), ADS)
+    assessed = validation.assess(Dataset(spark, data_dir).raw(ADS), ADS)
+    return _fields(validation.quarantine_rows(assessed, ADS), ADS)
 
 
 def stamp_version(spark: SparkSession, data_dir: str) -> DataFrame:

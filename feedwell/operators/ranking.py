@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwell.operators.frames import row_per_entry
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.session import checkpoint, counted
 
@@ -47,11 +48,9 @@ def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int
     from a running count over the distinct values; the rows themselves are never sorted.
     """
     rows, row_count = counted(checkpoint, rows)
-    entries = [
-        F.struct(F.lit(name).alias("measure"), value.cast("decimal(38,6)").alias("value"))
-        for name, value in measures.items()
-    ]
-    values = rows.select(F.inline(F.array(*entries))).groupBy("measure", "value").count()
+    exact = {name: value.cast("decimal(38,6)") for name, value in measures.items()}
+    cells = rows.select(row_per_entry(exact, "measure", "value"))
+    values = cells.groupBy("measure", "value").count()
     ordered = OrderedGroups.of(values, ["measure"], ["value"], row_count=row_count)
 
     def level_after(count: str) -> Column:

@@ -52,11 +52,12 @@ def file_records(files: DataFrame) -> DataFrame:
     checked = split.withColumn("problem", F.when(F.isnull("_parts") & (content != ""), flaw))
     rows = checked.select("*", F.posexplode_outer("_parts").alias("place", "_part"))
     csv_record = F.to_json(csv_text.record(F.col("_header"), part))
+    value = _by_extension(part, csv_record, _log_message(part))
     return rows.where(F.isnotnull("place") | F.isnotnull("problem")).select(
         *files.drop("content").columns,
         "problem",
         F.col("place").cast("bigint"),
-        F.when(part.isNotNull(), _by_extension(part, csv_record, _log_message(part))).alias("value"),
+        F.when(part.isNotNull(), value).alias("value"),
     )
 
 

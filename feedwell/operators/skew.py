@@ -61,10 +61,9 @@ class HotKeys:
     def join(
         self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An inner, left, semi or anti join in which the hot keys of ``rows`` use every task.
-
-        The keys must have the same types on both sides.
-        """
+        """An inner, left, semi or anti join in which the hot keys of ``rows`` use every task."""
+        if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+            raise TypeError(f"{keys} would hash differently, as their types differ between sides")
         if not self:
             return rows.join(other, list(keys), how)
         salted = self.salt(rows, keys).join(self.replicate(other, keys), [*keys, SALT], how)

@@ -1,6 +1,7 @@
 WITH contents AS (
     SELECT 'transactions' AS feed, _id, to_json(struct_pack(transaction_id, customer_id,
-        transaction_date, product_id, quantity, total_amount, payment_method, transaction_status)) AS fields
+        transaction_date, product_id, quantity, total_amount, payment_method, transaction_status
+    )) AS fields
     FROM transactions_raw
     UNION ALL
     SELECT 'ad_campaign', _id, to_json(struct_pack(ad_id, campaign_id, timestamp, impressions,

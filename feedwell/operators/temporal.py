@@ -26,14 +26,13 @@ def credit_latest(
     measures = events.drop(key, "event_time").columns
     cause = F.struct("event_time", *causes.drop(key, "event_time").columns).alias("cause")
     period = period_number(F.col("event_time"), horizon_seconds)
-    second = F.unix_seconds("event_time")
-
-    own_slot = F.struct(period.alias("period"), second.alias("second"))
-    opening_slot = F.struct((period + 1).alias("period"), F.lit(None).cast("bigint").alias("second"))
+    slot = F.struct(period.alias("period"), F.unix_seconds("event_time").alias("second"))
+    next_opening = F.struct((period + 1).alias("period"), F.lit(None).alias("second"))
+    has_events = F.lit(True).alias("has_events")
     timeline = union_all(
         [
-            causes.select(key, cause, F.inline(F.array(own_slot, opening_slot))),
-            events.select(key, *measures, F.lit(True).alias("has_events"), F.inline(F.array(own_slot))),
+            causes.select(key, cause, F.inline(F.array(slot, next_opening))),
+            events.select(key, *measures, has_events, F.inline(F.array(slot))),
         ]
     )
     slots = timeline.groupBy(key, "period", "second").agg(

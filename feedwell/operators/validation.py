@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.feeds import TRANSACTIONS, Feed
+from feedwell.feeds import FEEDS, TRANSACTIONS, Feed
 from feedwell.operators.dedup import keep_first, mark_duplicates
 from feedwell.operators.frames import all_of, computed_once
 from feedwell.operators.messages import POSITION
@@ -21,7 +21,8 @@ from feedwell.operators.rules import Rule, failed_rules
 LOWEST_ID = ("_id", *POSITION)
 EARLIEST_ARRIVAL = ("received_at", *POSITION, "_id")
 
-NOT_DUPLICATE = Rule("duplicate", lambda: ~F.col("is_duplicate"))
+# The violation of every copy but the first.
+DUPLICATE = "duplicate"
 
 
 def meets_rules(feed: Feed) -> Column:
@@ -29,6 +30,11 @@ def meets_rules(feed: Feed) -> Column:
     return F.coalesce(all_of(rule.condition() for rule in feed.rules), F.lit(False))
 
 
+def meets_own_rules() -> Column:
+    """Among rows of mixed feeds, whether each meets the rules of its ``feed``; null without one."""
+    return F.coalesce(*[F.when(F.col("feed") == feed.name, meets_rules(feed)) for feed in FEEDS])
+
+
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows that meet the feed's rules, duplicates included. Works on streams."""
     return feed.prepare(raw).where(all_of(rule.condition() for rule in feed.rules))
@@ -42,7 +48,7 @@ def converted(rows: DataFrame, feed: Feed) -> DataFrame:
 def clean_rows(
     raw: DataFrame, feed: Feed, *columns: str, order: Sequence[str] = LOWEST_ID
 ) -> DataFrame:
-    """The clean rows, retyped. Cheaper than ``judge`` when the invalid ones are not needed.
+    """The clean rows, retyped. Cheaper than ``assess`` when the invalid ones are not needed.
 
     Rules are checked before the shuffle, so only the named ``columns`` (or else all) cross it.
     """
@@ -56,17 +62,26 @@ def clean_rows(
 
 def with_verdict(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``is_clean`` and ``violations``, the sorted names of the rules that a row fails."""
-    return rows.withColumns(
-        {"is_clean": all_of(rule.holds() for rule in rules), "violations": failed_rules(rules)}
-    )
+    checked = rows.withColumn("is_clean", all_of(rule.holds() for rule in rules))
+    violations = F.when(F.col("is_clean"), F.array()).otherwise(failed_rules(rules))
+    return checked.withColumn("violations", violations)
+
 
+def assess(raw: DataFrame, feed: Feed, order: Sequence[str] = LOWEST_ID) -> DataFrame:
+    """Every raw row with its verdict. A feed without a deduplication key needs no shuffle.
 
-def judge(raw: DataFrame, feed: Feed, order: Sequence[str] = LOWEST_ID) -> DataFrame:
-    """Every raw row with its verdict. A feed without a deduplication key needs no shuffle."""
+    Rules are checked first, so a caller that wants only the verdicts shuffles no field values.
+    """
+    checked = with_verdict(feed.prepare(raw), feed.rules)
     if not feed.dedup_key:
-        return with_verdict(feed.prepare(raw), feed.rules)
-    marked = feed.prepare(mark_duplicates(raw, feed.dedup_key, order))
-    return with_verdict(marked, (*feed.rules, NOT_DUPLICATE)).drop("is_duplicate")
+        return checked
+    is_copy = F.col("is_duplicate")
+    as_copy = F.sort_array(F.array_prepend("violations", DUPLICATE))
+    verdict = {
+        "is_clean": F.col("is_clean") & ~is_copy,
+        "violations": F.when(is_copy, as_copy).otherwise(F.col("violations")),
+    }
+    return mark_duplicates(checked, feed.dedup_key, order).withColumns(verdict).drop("is_duplicate")
 
 
 def version_of(run_date: date) -> str:
@@ -83,15 +98,17 @@ def versioned(
 
 
 def staging_rows(
-    judged: DataFrame, feed: Feed, run_date: date, identity: Sequence[str] = ("_id",)
+    assessed: DataFrame, feed: Feed, run_date: date, identity: Sequence[str] = ("_id",)
 ) -> DataFrame:
-    """The clean ones among judged rows, in the shape of the staging table."""
-    return versioned(converted(judged.where("is_clean"), feed), feed, run_date, identity)
+    """The clean ones among assessed rows, in the shape of the staging table."""
+    return versioned(converted(assessed.where("is_clean"), feed), feed, run_date, identity)
 
 
-def quarantine_rows(judged: DataFrame, feed: Feed, identity: Sequence[str] = ("_id",)) -> DataFrame:
+def quarantine_rows(
+    assessed: DataFrame, feed: Feed, identity: Sequence[str] = ("_id",)
+) -> DataFrame:
     """The invalid rows in the shape of the quarantine table: raw values and ``violations``."""
-    return judged.where(~F.col("is_clean")).select(*identity, *feed.fields.names, "violations")
+    return assessed.where(~F.col("is_clean")).select(*identity, *feed.fields.names, "violations")
 
 
 def dated(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -28,8 +28,8 @@ class RawArchive:
         """
         rows = self._raw_rows()
         if day is not None:
-            received = F.col("received_at")
-            rows = rows.where((received >= midnight(day)) & (received < midnight(day + timedelta(1))))
+            start, end = midnight(day), midnight(day + timedelta(days=1))
+            rows = rows.where((F.col("received_at") >= start) & (F.col("received_at") < end))
         writer = rows.hint("rebalance", *_FOLDERS).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=_FOLDERS)
 
@@ -42,7 +42,9 @@ class RawArchive:
         """Per feed and day: the number of records, their range of ids and the number of files."""
         per_file = self.read().groupBy(*_FOLDERS, "_metadata.file_path")
         files = per_file.agg(
-            F.count("*").alias("records"), F.min("_id").alias("min_id"), F.max("_id").alias("max_id")
+            F.count("*").alias("records"),
+            F.min("_id").alias("min_id"),
+            F.max("_id").alias("max_id"),
         )
         return files.groupBy(*_FOLDERS).agg(
             F.sum("records").alias("records"),

@@ -77,13 +77,13 @@ class Curation:
 
         The figure comes last, so it never describes data that is not there.
         """
-        judged = validation.judge(self._raw(feed), feed, self.order)
+        assessed = validation.assess(self._raw(feed), feed, self.order)
         # Scanning twice is cheaper than caching; shuffling twice is not.
-        with cached(judged) if feed.dedup_key else nullcontext():
-            staged = validation.staging_rows(judged, feed, self.run_date)
+        with cached(assessed) if feed.dedup_key else nullcontext():
+            staged = validation.staging_rows(assessed, feed, self.run_date)
             writes = [
                 partial(_replace, self.lake.staging(feed), staged),
-                partial(self._replace_quarantine, feed, judged),
+                partial(self._replace_quarantine, feed, assessed),
             ]
             tally = Tally(feed.name, *side_by_side(self.lake.spark, writes))
         record_reliability(self.lake, tally)
@@ -98,7 +98,7 @@ class Curation:
 
     def quarantine(self, feed: Feed) -> DataFrame:
         """Replace only a feed's quarantine table, and return it."""
-        self._replace_quarantine(feed, validation.judge(self._raw(feed), feed, self.order))
+        self._replace_quarantine(feed, validation.assess(self._raw(feed), feed, self.order))
         return self.lake.quarantine(feed).read()
 
     def invalid_report(self) -> AnyTable:
@@ -111,8 +111,8 @@ class Curation:
             return rows
         return rows.where(F.col("received_at") < midnight(self.received_before))
 
-    def _replace_quarantine(self, feed: Feed, judged: DataFrame) -> int:
-        invalid = validation.quarantine_rows(judged, feed)
+    def _replace_quarantine(self, feed: Feed, assessed: DataFrame) -> int:
+        invalid = validation.quarantine_rows(assessed, feed)
         if self.keep_old_quarantine and invalid.isEmpty():
             return 0
         return _replace(self.lake.quarantine(feed), invalid)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import FEEDS, Feed
 from feedwell.functions.numbers import share
-from feedwell.operators.frames import single_row, union_all
+from feedwell.operators.frames import single_row, sums_by, union_all
 from feedwell.sources.lake import Lake
 
 # A figure in the governance table is named by this prefix and its feed.
@@ -31,7 +31,7 @@ def tally_table(spark: SparkSession, tallies: Iterable[Tally]) -> DataFrame:
 
 
 def verdict_counts() -> list[Column]:
-    """The aggregates ``clean_rows`` and ``invalid_rows`` of judged rows."""
+    """The aggregates ``clean_rows`` and ``invalid_rows`` of assessed rows."""
     clean = F.count_if("is_clean")
     return [clean.alias("clean_rows"), (F.count("*") - clean).alias("invalid_rows")]
 
@@ -80,3 +80,28 @@ def inventory(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         F.count("figure").alias("kpi_rows"),
         F.max("figure").alias("kpi_value"),
     )
+
+
+def reconcile(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+    """Check by id that every raw row is in exactly one of staging and quarantine.
+
+    ``missing_rows`` are in neither, such as rows received since the last run. ``surplus_rows``
+    are there more often than in the raw table.
+    """
+
+    def balance(feed: Feed) -> DataFrame:
+        tables = {
+            "raw_rows": lake.raw(feed),
+            "staged_rows": lake.staging(feed),
+            "quarantined_rows": lake.quarantine(feed),
+        }
+        ids = [table.read().select("_id", F.lit(1).alias(name)) for name, table in tables.items()]
+        excess = F.col("staged_rows") + F.col("quarantined_rows") - F.col("raw_rows")
+        missing, surplus = F.greatest(-excess, F.lit(0)), F.greatest(excess, F.lit(0))
+        per_id = sums_by("_id", *ids).select(
+            "*", missing.alias("missing_rows"), surplus.alias("surplus_rows")
+        )
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_id.columns[1:]]
+        return per_id.agg(F.lit(feed.name).alias("feed"), *totals)
+
+    return union_all(map(balance, feeds))

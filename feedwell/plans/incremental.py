@@ -57,13 +57,13 @@ class IncrementalCuration:
         contenders = union_all([load.withColumn("load_no", F.lit(load_no)), incumbents])
 
         is_new, is_invalid = F.isnotnull("load_no"), ~F.col("is_clean")
-        lost = F.array_contains("violations", validation.NOT_DUPLICATE.name)
-        with cached(validation.judge(contenders, self.feed)) as judged:
-            winners = judged.where(is_new & ~lost)
+        lost = F.array_contains("violations", validation.DUPLICATE)
+        with cached(validation.assess(contenders, self.feed)) as assessed:
+            winners = assessed.where(is_new & ~lost)
             changes = {
                 first_copies: winners,
                 staging: validation.converted(winners, self.feed).withColumn(REMOVED, is_invalid),
-                quarantine: judged.where(is_invalid & (is_new | lost)),
+                quarantine: assessed.where(is_invalid & (is_new | lost)),
             }
             merges = [partial(table.merge, rows, load_no) for table, rows in changes.items()]
             side_by_side(self.lake.spark, merges)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedwell.feeds import LOGS, WATCHED_FILES
 from feedwell.functions.text import file_name
 from feedwell.operators import records
+from feedwell.operators.frames import row_per_entry
 from feedwell.operators.ordered import OrderedGroups
 
 
@@ -78,11 +79,8 @@ def gained_log_lines(notices: DataFrame) -> DataFrame:
     history = OrderedGroups.of(versions.select("path", "event_id"), ["path"], ["event_id"])
     successors = history.following("next_id", "event_id").rows.drop("path")
     lines = records.log_fields(records.text_lines(versions.join(successors, "event_id")))
-
-    def entry(notice: str, gain: int) -> Column:
-        return F.struct(F.col(notice).alias("event_id"), F.lit(gain).alias("gain"))
-
-    entries = lines.select("path", "log", F.inline(F.array(entry("event_id", 1), entry("next_id", -1))))
+    gains = row_per_entry({1: F.col("event_id"), -1: F.col("next_id")}, "gain", "event_id")
+    entries = lines.select("path", "log", gains)
     balance = entries.where(F.isnotnull("event_id")).groupBy("event_id", "path", "log")
     gained = balance.agg(F.sum("gain").cast("int").alias("gain")).where(F.col("gain") > 0)
     return gained.select("event_id", "path", F.explode(F.array_repeat("log", "gain")).alias("log"))

@@ -71,7 +71,8 @@ class Publisher:
         deliveries = watcher.deliveries(notices)
 
         def read(event_ids: DataFrame, since_micros: int) -> DataFrame:
-            recent = deliveries.where(F.col("modified_at") >= F.timestamp_micros(F.lit(since_micros)))
+            since = F.timestamp_micros(F.lit(since_micros))
+            recent = deliveries.where(F.col("modified_at") >= since)
             return file_records(recent.join(event_ids, "event_id", "left_semi"))
 
         versions = deliveries.groupBy(*_VERSION).agg(F.max("event_id").alias("event_id"))

@@ -13,7 +13,7 @@ from feedwell.feeds import ADS, LOGS, PARSED_LOGS, POSTS, TRANSACTIONS, Feed
 from feedwell.functions.times import midnight
 from feedwell.operators.frames import flatten
 from feedwell.operators.messages import POSITION, screen
-from feedwell.operators.validation import clean_rows
+from feedwell.operators.validation import clean_rows, assess
 from feedwell.plans import governance, history, notices, publishing, remediation, routing, search
 from feedwell.plans.archive import RawArchive
 from feedwell.plans.curation import Curation
@@ -87,6 +87,13 @@ def governance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.published(curation.lake, curation.run()).drop("feed")
 
 
+def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full curation run, each feed's raw rows that went missing or were doubled."""
+    curation = _curation(spark, data_dir)
+    curation.run()
+    return governance.reconcile(curation.lake)
+
+
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined transactions, with raw values and the fields at fault."""
     return flatten(_curation(spark, data_dir).quarantine(TRANSACTIONS))
@@ -113,7 +120,10 @@ def search_transactions(
 
 
 def search_social_posts(
-    spark: SparkSession, data_dir: str, user_id: str = shop.USER_ID, limit: int = search.DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    user_id: str = shop.USER_ID,
+    limit: int = search.DEFAULT_LIMIT,
 ) -> DataFrame:
     """The first staged posts of a user."""
     return flatten(_searchable(spark, data_dir, POSTS).posts(user_id, limit))
@@ -144,6 +154,12 @@ def search_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.where(F.col("status") == search.NOT_FOUND).select("request_id")
 
 
+def posts_hidden_from_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who are searched for and have posts in quarantine, with how many."""
+    data = Dataset(spark, data_dir)
+    return search.hidden_posts(data.requests(), assess(data.raw(POSTS), POSTS))
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every notice of the watcher, whether its file was read, and why not."""
     return notices.audit(Dataset(spark, data_dir).notices())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import POSTS, TRANSACTIONS, Feed
 from feedwell.operators import validation
+from feedwell.operators.frames import broadcast_if_small
 from feedwell.plans.governance import Tally, record_reliability
 from feedwell.session import checkpoint, counted, side_by_side
 from feedwell.sources.lake import Lake
@@ -37,7 +38,7 @@ def recover_displaced_posts(lake: Lake, run_date: date) -> DataFrame:
 
     Returns those rows, retyped, with the ``displacing_id`` and the number of ``valid_copies``.
     """
-    duplicate = validation.NOT_DUPLICATE.name
+    duplicate = validation.DUPLICATE
     came_first = ~F.array_contains("violations", duplicate)
     is_valid = F.col("violations") == F.array(F.lit(duplicate))
     row = F.struct("_id", *POSTS.fields.names)
@@ -61,14 +62,16 @@ def _release(lake: Lake, feed: Feed, rows: DataFrame, run_date: date) -> DataFra
     if not released_count:
         return released
     staging, quarantine = lake.staging(feed), lake.quarantine(feed)
+    ids = broadcast_if_small(released.select("_id"), released_count)
 
     def stage() -> int:
-        unstaged = released.join(staging.read().select("_id"), "_id", "left_anti")
+        already_staged = staging.read().select("_id").join(ids, "_id", "left_semi")
+        unstaged = released.join(already_staged, "_id", "left_anti")
         staging.append(validation.versioned(unstaged, feed, run_date))
         return staging.read().count()
 
     def set_aside_the_rest() -> tuple[DataFrame, int]:
-        return counted(checkpoint, quarantine.read().join(released, "_id", "left_anti"))
+        return counted(checkpoint, quarantine.read().join(ids, "_id", "left_anti"))
 
     clean_rows, (rest, invalid_rows) = side_by_side(lake.spark, [stage, set_aside_the_rest])
     record_reliability(lake, Tally(feed.name, clean_rows, invalid_rows))

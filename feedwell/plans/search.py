@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import ADS, POSTS, TRANSACTIONS, Feed
 from feedwell.operators import search
-from feedwell.operators.frames import union_all
+from feedwell.operators.frames import sums_by, union_all
 from feedwell.operators.ranking import lowest_per_group
 from feedwell.operators.skew import HotKeys, skew_join
+from feedwell.operators.validation import DUPLICATE
 from feedwell.plans.incremental import IncrementalCuration
 from feedwell.session import checkpoint, counted, measured
 from feedwell.sources.lake import Lake
@@ -86,9 +87,10 @@ class BulkSearch:
         calls, totals = measured(checkpoint, wanted, deepest=F.max("row_limit"))
         by_term = lowest_per_group(self._by_term(), _LOOKUP, ["_id"], totals["deepest"] or 1)
         ads = self.ads.select("_id", "clicks", F.col("ad_id").alias("record_key"))
-        by_threshold = _as_ad_lookup(search.first_above(ads, "clicks", _thresholds(calls), AD_LIMIT))
+        by_threshold = search.first_above(ads, "clicks", _thresholds(calls), AD_LIMIT)
 
-        ranked = union_all([by_term, by_threshold]).withColumn("band", _band(F.col("position")))
+        results = union_all([by_term, _as_ad_lookup(by_threshold)])
+        ranked = results.withColumn("band", _band(F.col("position")))
         bands = F.explode(F.sequence(F.lit(0), _band(F.col("row_limit"))))
         met = skew_join(calls.withColumn("band", bands), ranked, [*_LOOKUP, "band"])
         returned = met.where(F.col("position") <= F.col("row_limit"))
@@ -120,9 +122,23 @@ class BulkSearch:
             columns = rows.select(F.lit(route), term, "_id", record_key)
             return columns.toDF(*_LOOKUP, "_id", "record_key").where(F.isnotnull("term"))
 
-        return filed(self.transactions, TRANSACTION_ROUTE, "payment_method", "transaction_id").union(
-            filed(self.posts, POST_ROUTE, "user_id", "post_id")
-        )
+        by_method = filed(self.transactions, TRANSACTION_ROUTE, "payment_method", "transaction_id")
+        return by_method.union(filed(self.posts, POST_ROUTE, "user_id", "post_id"))
+
+
+def hidden_posts(requests: DataFrame, assessed_posts: DataFrame) -> DataFrame:
+    """The searched-for users with posts that no search can find, because they broke a rule."""
+    calls = _calls(requests).where((F.col("route") == POST_ROUTE) & (F.col("row_limit") >= 1))
+    is_clean = F.col("is_clean").cast("int")
+    first_copies = assessed_posts.where(~F.array_contains("violations", DUPLICATE))
+    users = sums_by(
+        "user_id",
+        calls.where(_is_routable()).select("term", F.lit(1)).toDF("user_id", "searches"),
+        first_copies.select(
+            "user_id", is_clean.alias("staged_posts"), (1 - is_clean).alias("hidden_posts")
+        ),
+    )
+    return users.where((F.col("searches") > 0) & (F.col("hidden_posts") > 0))
 
 
 def _calls(requests: DataFrame) -> DataFrame:

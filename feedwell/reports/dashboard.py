@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS
 from feedwell.functions.times import utc_day
 from feedwell.operators import access_log
-from feedwell.operators.frames import sums_by, union_all
+from feedwell.operators.frames import named, sums_by, union_all
 from feedwell.operators.ranking import top
 from feedwell.operators.validation import dated, is_completed
 from feedwell.reports.marketing import hashtag_engagement
@@ -19,11 +19,11 @@ _BARS = 10
 def daily_overview(
     purchases: DataFrame, ads: DataFrame, posts: DataFrame, hits: DataFrame
 ) -> DataFrame:
-    """Sales, clean ads, clean posts and traffic side by side for each day on which they happened."""
+    """Sales, clean ads, clean posts and traffic together, by the day on which they happened."""
     day = utc_day(F.col("event_time")).alias("day")
 
     def daily(rows: DataFrame, **measures: Column) -> DataFrame:
-        return rows.select(day, *[value.alias(name) for name, value in measures.items()])
+        return rows.select(day, *named(measures))
 
     return sums_by(
         "day",

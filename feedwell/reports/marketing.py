@@ -9,7 +9,7 @@ from feedwell.functions.text import distinct_tags
 from feedwell.functions.times import WEEK, iso_time, utc_day
 from feedwell.functions.urls import parameter
 from feedwell.operators.access_log import is_signed_in
-from feedwell.operators.frames import computed_once, sums_by
+from feedwell.operators.frames import computed_once, named, sums_by
 from feedwell.operators.ranking import top_per_group
 from feedwell.operators.temporal import credit_latest
 from feedwell.session import checkpoint
@@ -46,9 +46,8 @@ def campaign_attribution(
     )
     touches = tagged.where(F.col("campaign_id") != "")
     touches = checkpoint(touches.select("customer_id", "event_time", "_id", "campaign_id"))
-    sales = purchases.select(
-        "customer_id", "event_time", F.lit(1).alias("purchases"), F.col("total_amount").alias("revenue")
-    )
+    measures = {"purchases": F.lit(1), "revenue": F.col("total_amount")}
+    sales = purchases.select("customer_id", "event_time", *named(measures))
     credited = credit_latest(sales, touches, "customer_id", horizon_seconds)
     totals = sums_by(
         "campaign_id",
@@ -66,7 +65,7 @@ def hashtag_engagement(posts: DataFrame) -> DataFrame:
     return tagged.groupBy("tag").agg(
         F.count("*").alias("posts"),
         F.count_distinct("user_id").alias("users"),
-        *[total.alias(name) for name, total in reactions.items()],
+        *named(reactions),
         (sum(reactions.values()) / F.count("*")).alias("engagement"),
     )
 
@@ -79,7 +78,8 @@ def trending_hashtags(posts: DataFrame, count: int = 10) -> DataFrame:
     )
     daily = uses.groupBy("day", "tag").agg(F.count("*").alias("posts"))
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
-    compared = daily.withColumn("prior_posts", F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
+    prior = F.coalesce(F.sum("posts").over(week_before), F.lit(0))
+    compared = daily.withColumn("prior_posts", prior)
     rising = compared.withColumn("rise", 7 * F.col("posts") - F.col("prior_posts"))
     best = top_per_group(rising.where(F.col("rise") > 0), ["day"], [F.desc("rise"), "tag"], count)
     return best.select("day", "position", "tag", "posts", "prior_posts", "rise")

@@ -1,6 +1,7 @@
 """How good the raw feeds are: rule failures, duplicates, profiles, arrival health and samples."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from feedwell.feeds import Feed
 from feedwell.functions.json_text import to_json
 from feedwell.functions.numbers import is_number, share
 from feedwell.functions.times import is_late, utc_day
-from feedwell.operators.frames import computed_once, union_all
+from feedwell.operators.frames import computed_once, named, row_per_entry, single_row, union_all
 from feedwell.operators.ranking import top_per_group
-from feedwell.operators.validation import judge, quarantine_rows
+from feedwell.operators.validation import assess, quarantine_rows
 from feedwell.plans.curation import invalid_examples
 from feedwell.plans.governance import reliability, verdict_counts
-from feedwell.session import checkpoint
+from feedwell.session import checkpoint, side_by_side
 from feedwell.sources.lake import RawFeeds
 
 
@@ -32,22 +33,24 @@ def _with_rules(raw: RawFeeds) -> RawFeeds:
 
 def quality_counts(raw: RawFeeds) -> DataFrame:
     """Each feed's number of clean and of invalid rows, without writing anything."""
-    return per_feed(raw, lambda rows, feed: judge(rows, feed).agg(*verdict_counts()))
+    return per_feed(raw, lambda rows, feed: assess(rows, feed).agg(*verdict_counts()))
 
 
 def invalid_report(raw: RawFeeds) -> DataFrame:
     """Each feed's invalid count with its first invalid rows, whole."""
-    return union_all(
-        invalid_examples(checkpoint(quarantine_rows(judge(rows, feed), feed)), feed)
-        for feed, rows in _with_rules(raw).items()
-    )
+
+    def examples(feed: Feed) -> DataFrame:
+        return invalid_examples(checkpoint(quarantine_rows(assess(raw[feed], feed), feed)), feed)
+
+    spark = next(iter(raw.values())).sparkSession
+    return union_all(side_by_side(spark, [partial(examples, feed) for feed in _with_rules(raw)]))
 
 
 def rule_failures(raw: RawFeeds) -> DataFrame:
     """Per feed and rule: the rows that fail it, and those that fail nothing else."""
     # A feed has at most one of these rows per combination of its rules.
     combinations = per_feed(
-        _with_rules(raw), lambda rows, feed: judge(rows, feed).groupBy("violations").count()
+        _with_rules(raw), lambda rows, feed: assess(rows, feed).groupBy("violations").count()
     ).withColumn("raw_rows", F.sum("count").over(Window.partitionBy("feed")))
     alone = F.when(F.size("violations") == 1, F.col("count")).otherwise(0)
     failures = combinations.withColumn("violation", F.explode("violations"))
@@ -61,7 +64,7 @@ def rule_failures(raw: RawFeeds) -> DataFrame:
 def daily_reliability(raw: RawFeeds) -> DataFrame:
     """Each feed's reliability per day of arrival, and over the week that ends on that day."""
     day = utc_day(F.col("received_at")).alias("day")
-    days = per_feed(raw, lambda rows, feed: judge(rows, feed).select(day, "is_clean"))
+    days = per_feed(raw, lambda rows, feed: assess(rows, feed).select(day, "is_clean"))
     counts = days.groupBy("feed", "day").agg(*verdict_counts())
     week = Window.partitionBy("feed").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     clean, invalid = (F.sum(name).over(week) for name in ("clean_rows", "invalid_rows"))
@@ -95,37 +98,40 @@ def _text_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
 
 def field_values(rows: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     """One row per text ``field`` of each row, struct members included, with its ``value``."""
-    cells = [
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))
-        for name in _text_fields(feed.fields)
-    ]
-    return rows.select(*kept, F.inline(F.array(*cells)))
+    cells = {name: F.col(name) for name in _text_fields(feed.fields)}
+    return rows.select(*kept, row_per_entry(cells, "field", "value"))
 
 
 def field_profile(raw: RawFeeds) -> DataFrame:
     """Per text field: nulls, empty texts, numbers, exact cardinality and greatest length.
 
-    Values are counted first, so each distinct one is examined once.
+    Long values are told apart by SHA-256, so posts and log lines stay out of the shuffle.
     """
+    value = F.col("value")
+    digest = F.unhex(F.sha2(value, 256))
+    traits = {
+        "identity": F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(digest),
+        "length": F.length(value),
+        "is_number": is_number(value),
+    }
 
     def cells(rows: DataFrame, feed: Feed) -> DataFrame:
         # Rows of no weight keep the fields of an empty feed in the report.
         names = F.explode(F.lit(list(_text_fields(feed.fields)))).alias("field")
-        declared = rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("rows"))
+        declared = single_row(rows.sparkSession, rows=0).select("rows", names)
         return union_all([field_values(rows, feed).withColumn("rows", F.lit(1)), declared])
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    value = F.col("value")
-    values = per_feed(raw, cells).groupBy("feed", "field", "value").agg(F.sum("rows").alias("rows"))
-    return values.groupBy("feed", "field").agg(
+    by_value = per_feed(raw, cells).groupBy("feed", "field", *named(traits))
+    return by_value.agg(F.sum("rows").alias("rows")).groupBy("feed", "field").agg(
         F.sum("rows").alias("total_rows"),
-        rows_where(value.isNull()).alias("null_rows"),
-        rows_where(value == "").alias("empty_rows"),
-        rows_where(is_number(value)).alias("number_rows"),
-        F.count(value).alias("distinct_values"),
-        F.max(F.length(value)).alias("max_length"),
+        rows_where(F.isnull("identity")).alias("null_rows"),
+        rows_where(F.col("length") == 0).alias("empty_rows"),
+        rows_where(F.col("is_number")).alias("number_rows"),
+        F.count("identity").alias("distinct_values"),
+        F.max("length").alias("max_length"),
     )
 
 
@@ -140,8 +146,8 @@ def arrival_health(raw: RawFeeds) -> DataFrame:
         "undated_rows": F.count_if(F.isnull("event_time")),
         "late_rows": F.count_if(is_late(F.col("event_time"), F.col("received_at"))),
     }
-    busy_days = per_feed(raw, arrivals).groupBy("feed", utc_day(F.col("received_at")).alias("busy_day"))
-    totals = busy_days.agg(*[count.alias(name) for name, count in counts.items()])
+    busy_day = utc_day(F.col("received_at")).alias("busy_day")
+    totals = per_feed(raw, arrivals).groupBy("feed", busy_day).agg(*named(counts))
 
     next_busy_day = F.lead("busy_day").over(Window.partitionBy("feed").orderBy("busy_day"))
     spans = totals.withColumn("until", F.coalesce(F.date_sub(next_busy_day, 1), "busy_day"))
@@ -163,7 +169,9 @@ def audit_sample(raw: RawFeeds, size: int = 100, seed: int = 0) -> DataFrame:
     """
     stratum = ["feed", "verdict"]
     verdict = F.when(F.col("is_clean"), "clean").otherwise("invalid").alias("verdict")
-    verdicts = checkpoint(per_feed(raw, lambda rows, feed: judge(rows, feed).select(verdict, "_id")))
+    verdicts = checkpoint(
+        per_feed(raw, lambda rows, feed: assess(rows, feed).select(verdict, "_id"))
+    )
     ticket = F.xxhash64(F.lit(seed), "feed", "_id")
     drawn = top_per_group(verdicts, stratum, [ticket, "_id"], size)
     sizes = verdicts.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))

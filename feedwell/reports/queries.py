@@ -7,7 +7,16 @@ from feedwell import shop
 from feedwell.feeds import ADS, COUNTERS, POSTS, TRANSACTIONS, Feed
 from feedwell.plans import governance
 from feedwell.plans.curation import Curation
-from feedwell.reports import dashboard, marketing, navigation, quality, sales, topic, traffic
+from feedwell.reports import (
+    dashboard,
+    marketing,
+    monitoring,
+    navigation,
+    quality,
+    sales,
+    topic,
+    traffic,
+)
 from feedwell.sources.dataset import Dataset
 
 
@@ -26,9 +35,8 @@ def reliability_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each feed's reliability figure, and how many raw rows it stands for."""
-    sizes = quality.per_feed(
-        Dataset(spark, data_dir).raw_feeds(), lambda rows, _: rows.agg(F.count("*").alias("raw_rows"))
-    )
+    raw = Dataset(spark, data_dir).raw_feeds()
+    sizes = quality.per_feed(raw, lambda rows, _: rows.agg(F.count("*").alias("raw_rows")))
     return sizes.withColumn("kpi_name", governance.kpi_name(F.col("feed")))
 
 
@@ -72,6 +80,26 @@ def sample_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_sample(Dataset(spark, data_dir).raw_feeds())
 
 
+def invalid_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the values that fail a rule, showing which repairs would pay."""
+    return monitoring.invalid_shapes(Dataset(spark, data_dir).raw_feeds())
+
+
+def daily_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each raw field's mix of values was on each day of arrival."""
+    return monitoring.field_drift(Dataset(spark, data_dir).raw_feeds())
+
+
+def detect_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed fell silent for more than six hours, and when it came back."""
+    return monitoring.outages(Dataset(spark, data_dir).raw_feeds())
+
+
+def site_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landing folders send the broken files and the bad records."""
+    return monitoring.site_quality(Dataset(spark, data_dir).notices())
+
+
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's fields as its messages show them, with mixed types and first appearances."""
     return topic.feed_schemas(Dataset(spark, data_dir).topic().read())
@@ -141,7 +169,8 @@ def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten hashtags that rose most against the week before."""
-    return marketing.trending_hashtags(Dataset(spark, data_dir).clean(POSTS, "timestamp", "hashtags"))
+    posts = Dataset(spark, data_dir).clean(POSTS, "timestamp", "hashtags")
+    return marketing.trending_hashtags(posts)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +190,8 @@ def shop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred terms that visitors search for most."""
-    return traffic.top_search_terms(Dataset(spark, data_dir).hits(containing=f" {shop.SEARCH_PATH}?"))
+    searches = Dataset(spark, data_dir).hits(containing=f" {shop.SEARCH_PATH}?")
+    return traffic.top_search_terms(searches)
 
 
 def product_views_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from feedwell import shop
 from feedwell.functions import urls
 from feedwell.functions.times import HOUR, monday, period_start, utc_day
 from feedwell.operators.access_log import is_client_error, is_served, is_server_error
-from feedwell.operators.frames import computed_once, sums_by
+from feedwell.operators.frames import computed_once, named, row_per_entry, sums_by
 from feedwell.operators.ranking import top
 from feedwell.operators.sessions import Sessionizer
 from feedwell.sources.lake import AnyTable, Lake
@@ -123,10 +123,8 @@ def store_visitor_sketches(hits: DataFrame, lake: Lake, load: str) -> None:
 def distinct_visitors(sketches: DataFrame) -> DataFrame:
     """Estimated distinct addresses per day, per week and overall, from daily sketches alone."""
     starts = {"day": F.col("day"), "week": monday(F.col("day")), "all": F.lit(None).cast("date")}
-    periods = [
-        F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in starts.items()
-    ]
-    merged = sketches.select("*", F.inline(F.array(*periods))).groupBy("period", "start").agg(
+    periods = sketches.select("*", row_per_entry(starts, "period", "start"))
+    merged = periods.groupBy("period", "start").agg(
         F.coalesce("start", F.min("day")).alias("period_start"),
         F.sum("hits").alias("hits"),
         F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"),
@@ -141,16 +139,11 @@ def heavy_hitters(hits: DataFrame, min_share: float = 0.01) -> DataFrame:
     share is missed, and none much below it is listed.
     """
     most_listed = math.ceil(2 / min_share)
-
-    def frequent(dimension: str) -> Column:
-        sizes = (F.lit(most_listed), F.lit(20 * most_listed))
-        items = F.call_function("approx_top_k", F.col(dimension), *sizes)
-        return F.struct(F.lit(dimension).alias("dimension"), items.alias("items"))
-
-    summary = hits.agg(
-        F.count("*").alias("total_hits"), F.array(frequent("ip"), frequent("path")).alias("lists")
-    )
-    items = summary.select("total_hits", F.inline("lists")).select("*", F.inline("items"))
-    return items.where(F.col("count") >= 0.9 * min_share * F.col("total_hits")).select(
-        "dimension", F.col("item").alias("value"), F.col("count").alias("estimated_hits"), "total_hits"
+    sizes = (F.lit(most_listed), F.lit(20 * most_listed))
+    sketches = {name: F.call_function("approx_top_k", name, *sizes) for name in ("ip", "path")}
+    summary = hits.agg(F.count("*").alias("total_hits"), *named(sketches))
+    lists = row_per_entry({name: F.col(name) for name in sketches}, "dimension", "items")
+    items = summary.select("total_hits", lists).select(
+        "dimension", F.inline("items").alias("value", "estimated_hits"), "total_hits"
     )
+    return items.where(F.col("estimated_hits") >= 0.9 * min_share * F.col("total_hits"))

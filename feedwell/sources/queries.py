@@ -45,7 +45,8 @@ def subscribe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         data.topic().stream(),
         lambda batch: mirror.publish(batch.rows, batch.load),
     ).catch_up()
-    return mirror.read().select(*ARRIVAL, F.octet_length("value").cast("bigint").alias("size_bytes"))
+    size = F.octet_length("value").cast("bigint").alias("size_bytes")
+    return mirror.read().select(*ARRIVAL, size)
 
 
 def sink_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.feeds import FEEDS, POSTS, Feed
@@ -31,7 +31,9 @@ _RELIABILITY_SCHEMA = (
 )
 
 
-def curate_topic(topic: DataFrame, lake: Lake, feed: Feed, run_date: date | None = None) -> StreamJob:
+def curate_topic(
+    topic: DataFrame, lake: Lake, feed: Feed, run_date: date | None = None
+) -> StreamJob:
     """Validate one feed's messages straight into its staging and quarantine tables.
 
     Rows are versioned by ``run_date``, or else by the day on which their batch runs. The feed
@@ -44,16 +46,16 @@ def curate_topic(topic: DataFrame, lake: Lake, feed: Feed, run_date: date | None
     raw = decoded.withColumnRenamed("record_id", "_id").select(*identity, *feed.fields.names)
 
     def split(batch: Batch) -> None:
-        with cached(batch.rows) as judged:
-            clean = validation.staging_rows(judged, feed, run_date or date.today(), identity)
-            invalid = validation.quarantine_rows(judged, feed, identity)
+        with cached(batch.rows) as assessed:
+            clean = validation.staging_rows(assessed, feed, run_date or date.today(), identity)
+            invalid = validation.quarantine_rows(assessed, feed, identity)
             writes = [
                 partial(lake.staging(feed).append, clean, batch.load),
                 partial(lake.quarantine(feed).append, invalid, batch.load),
             ]
-            side_by_side(judged.sparkSession, writes)
+            side_by_side(assessed.sparkSession, writes)
 
-    return StreamJob(f"curate_{feed.name}", lake, validation.judge(raw, feed), split)
+    return StreamJob(f"curate_{feed.name}", lake, validation.assess(raw, feed), split)
 
 
 def first_posts(lake: Lake) -> KeyedTable:
@@ -69,8 +71,8 @@ def dedup_posts(posts: DataFrame, lake: Lake) -> StreamJob:
     """
     order = ("received_at", *validation.LOWEST_ID)
     earliest = keep_first(posts.where(F.isnotnull("post_id")), POSTS.dedup_key, order)
-    judged = earliest.withColumn(REMOVED, ~validation.meets_rules(POSTS))
-    return upserting("dedup_posts", lake, validation.converted(judged, POSTS), first_posts(lake))
+    assessed = earliest.withColumn(REMOVED, ~validation.meets_rules(POSTS))
+    return upserting("dedup_posts", lake, validation.converted(assessed, POSTS), first_posts(lake))
 
 
 def live_reliability(lake: Lake) -> KeyedTable:
@@ -97,18 +99,8 @@ def track_reliability(topic: DataFrame, lake: Lake) -> StreamJob:
         with cached(groups):
             known = first_arrivals.read(before=batch.number, matching=groups.select(*key))
             compared = groups.join(known.withColumnRenamed("first", "known"), list(key), "left")
-            comes_first = F.isnull("known") | (F.col("first") < F.col("known"))
-            was_clean = F.coalesce(F.col("known.is_valid").cast("int"), F.lit(0))
-            gained = (
-                F.when(F.isnull("record_key"), F.col("valid"))
-                .when(comes_first, F.col("first.is_valid").cast("int") - was_clean)
-                .otherwise(0)
-            )
-            effect = compared.select(
-                "feed", gained.alias("clean_rows"), (F.col("arrived") - gained).alias("invalid_rows")
-            )
-            new_firsts = compared.where(F.isnotnull("record_key") & comes_first)
-            new_totals = _summed(effect, totals.read(before=batch.number))
+            new_firsts = compared.where(F.isnotnull("record_key") & _comes_first())
+            new_totals = _summed(_count_changes(compared), totals.read(before=batch.number))
             merges = [
                 partial(first_arrivals.merge, new_firsts, batch.number),
                 partial(totals.merge, new_totals, batch.number),
@@ -120,14 +112,33 @@ def track_reliability(topic: DataFrame, lake: Lake) -> StreamJob:
 
 def _verdicts(topic: DataFrame) -> DataFrame:
     """Per accepted message: whether it meets its feed's rules, and its key if the feed has one."""
-    of = {feed: F.col("feed") == feed.name for feed in FEEDS}
-    is_valid = F.coalesce(*[F.when(of[feed], validation.meets_rules(feed)) for feed in FEEDS])
-    keys = [F.when(of[feed], to_json(*feed.dedup_key)) for feed in FEEDS if feed.dedup_key]
+    keyed = [feed for feed in FEEDS if feed.dedup_key]
+    keys = [F.when(F.col("feed") == feed.name, to_json(*feed.dedup_key)) for feed in keyed]
     return messages.with_fields(messages.accepted(topic)).select(
-        "feed", F.coalesce(*keys).alias("record_key"), is_valid.alias("is_valid"), *messages.ARRIVAL
+        "feed",
+        F.coalesce(*keys).alias("record_key"),
+        validation.meets_own_rules().alias("is_valid"),
+        *messages.ARRIVAL,
     )
 
 
+def _comes_first() -> Column:
+    """Whether a key's ``first`` message in this batch precedes the one ``known`` so far."""
+    return F.isnull("known") | (F.col("first") < F.col("known"))
+
+
+def _count_changes(groups: DataFrame) -> DataFrame:
+    """What each group of a batch adds to its feed's counts; a displaced clean copy is taken off."""
+    was_clean = F.coalesce(F.col("known.is_valid").cast("int"), F.lit(0))
+    clean = (
+        F.when(F.isnull("record_key"), F.col("valid"))
+        .when(_comes_first(), F.col("first.is_valid").cast("int") - was_clean)
+        .otherwise(0)
+    )
+    invalid = F.col("arrived") - clean
+    return groups.select("feed", clean.alias("clean_rows"), invalid.alias("invalid_rows"))
+
+
 def _summed(*counts: DataFrame) -> DataFrame:
     """Counts added up to one row for every feed, even one without messages."""
     zeros = tally_table(counts[0].sparkSession, [Tally(feed.name, 0, 0) for feed in FEEDS])

@@ -4,10 +4,10 @@ SELECT partition_no, msg_offset, transaction_id, customer_id, transaction_date,
     transaction_status, '1.5.4' AS version
 FROM (
     SELECT *,
-        try_cast(regexp_extract(quantity, '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS INT)
-            AS units,
-        try_cast(regexp_extract(total_amount, '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS INT)
-            AS whole_amount
+        try_cast(regexp_extract(quantity,
+            '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS INT) AS units,
+        try_cast(regexp_extract(total_amount,
+            '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS INT) AS whole_amount
     FROM decode_messages
 )
 WHERE units >= 1 AND whole_amount >= 1 AND (transaction_id || customer_id || transaction_date

@@ -162,13 +162,14 @@ def _checkout_events(logs: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def _new_pairs(events: DataFrame, checkouts: DataFrame, within_seconds: int) -> DataFrame:
-    """The matches with a new side: old transactions are only offered to new checkouts."""
-    offered_to = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+    """The matches with a new side: an old checkout only looks at new transactions."""
+    looks_at = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
     payments = events.where(F.isnotnull("record_id")).select(
-        "customer_id", "event_time", "record_id", "transaction_id", offered_to.alias("is_new")
+        "customer_id", "event_time", "record_id", "transaction_id", F.col("is_new").alias("fresh")
     )
-    keys = ["customer_id", "is_new"]
-    return join_following(payments, checkouts, keys, "checkout_time", within_seconds)
+    seekers = checkouts.withColumn("fresh", looks_at)
+    keys = ["customer_id", "fresh"]
+    return join_following(payments, seekers, keys, "checkout_time", within_seconds)
 
 
 def _unmatched_changes(checkouts: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from feedwell.operators.skew import HOT_KEY_ROWS
 from feedwell.session import build_session
 from feedwell.sources.lake import Lake
 from tests.support import awkward, rows
+from tests.support.scale import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +14,7 @@ def spark():
     # Far from UTC on purpose: no result may depend on the session's time zone.
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -47,7 +47,5 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Make a few rows enough for a key to be hot, so that small tables take the salted paths."""
-    spark.conf.set(HOT_KEY_ROWS, "2")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
+    with as_if_large(spark):
+        yield

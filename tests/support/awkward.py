@@ -135,7 +135,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         return spoiled(row, timestamp=ISO_TIMES, hashtags=[None, [None]], reactions=odd_reactions)
 
     def a_path() -> str:
-        fixed = ["/home", "/cart/add", "/checkout", "/checkout", "/product/", "/Checkout", "*", "a/b/c"]
+        fixed = [
+            "/home", "/cart/add", "/checkout", "/checkout", "/product/", "/Checkout", "*", "a/b/c"
+        ]
         return pick([*fixed, *[f"/product/{key('P', 30)}"] * 4])
 
     def a_hit(_id: str) -> dict:
@@ -149,7 +151,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             "url": pick(urls),
             "status": pick([200, 200, 200, 299, 302, 399, 400, 499, 500, 599, 600, "200.7", "-"]),
             "size": pick([10, "-", "3000000000", "7.9", '"']),
-            "referrer": pick(["-", "", "https://shop.example", f"https://shop.example{a_path()}?a"]),
+            "referrer": pick(
+                ["-", "", "https://shop.example", f"https://shop.example{a_path()}?a"]
+            ),
         }
         pieces |= pick([{}, {}, {"ip": "192.0.2.0", "user": "c0"}])
         pieces |= pick([{}] * 8 + [{"time": pick(LOG_TIMES)}, {"agent": pick(["", "a] [b"])}])
@@ -192,11 +196,11 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
 
     values = [*BROKEN_MESSAGES, *BROKEN_MESSAGES, *(a_record() for _ in range(500))]
     positions = chance.sample([(p, o) for p in (0, 1, 2**40) for o in range(220)], len(values))
-    requests = [a_request(number) for number in range(120)]
+    requests = [a_request(number) for number in range(120)] + [request(120, "social", "unlucky")]
     return {
         "transactions_raw": [a_transaction(_id) for _id in ids(1500)],
         "ad_campaign_raw": [an_ad(_id) for _id in ids(900)],
-        "social_data_raw": [a_post(_id) for _id in ids(900)],
+        "social_data_raw": [*map(a_post, ids(900)), post("z", user_id="unlucky", text=None)],
         "logs_raw": [a_hit(_id) for _id in ids(1500)],
         "topic_messages": [
             message(offset, value, pick(SECONDS), partition)

@@ -51,7 +51,7 @@ def assert_same_rows(actual, expected) -> None:
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -61,9 +61,10 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> int:
     """The result has the columns, types and rows of the DuckDB statement; returns how many."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
     return actual.num_rows

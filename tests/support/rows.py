@@ -14,6 +14,7 @@ from feedwell.feeds import FEEDS, Feed
 START = datetime(2025, 3, 30, 12, tzinfo=UTC)
 
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
+_LINE = '{ip} - {user} [{time}] "{method} {url} HTTP/1.1" {status} {size} "{referrer}" "{agent}"'
 _POSITION = [("partition_no", _LONG), ("msg_offset", _LONG)]
 SCHEMAS = {
     "landing_files": pa.schema(
@@ -95,8 +96,7 @@ def log_line(second=0, **changes) -> str:
         "referrer": "-",
         "agent": "Browser/1.0 (test)",
     } | changes
-    layout = '{ip} - {user} [{time}] "{method} {url} HTTP/1.1" {status} {size} "{referrer}" "{agent}"'
-    return layout.format(**pieces)
+    return _LINE.format(**pieces)
 
 
 def hit(_id, second=0, **changes) -> dict:
@@ -141,7 +141,9 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder; the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

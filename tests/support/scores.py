@@ -18,7 +18,8 @@ def _split(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 def _most_common(values: pd.Series) -> list[str]:
-    return list(values.value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
+    counts = values.value_counts().sort_index()
+    return list(counts.sort_values(ascending=False, kind="stable").index)
 
 
 def area_under_roc(scored: pd.DataFrame) -> float:
@@ -78,7 +79,7 @@ def gain_over_common_tags(suggested: pd.DataFrame, data_dir: str) -> float:
 
 
 def agreement_with_tags(topics: pd.DataFrame, data_dir: str) -> float:
-    """How many posts of the most used tags fall in their tag's main topic; tags are not trained on."""
+    """The share of posts with a much used tag that fall in that tag's main topic."""
     posts = table("read_posts", data_dir)[["_id", "post_id"]]
     tagged = table("post_tags", data_dir).merge(posts).merge(topics)
     common = tagged[tagged.tag.isin(_most_common(tagged.tag)[:12])]

@@ -61,7 +61,8 @@ def test_a_second_run_leaves_the_same_tables(lake, store):
     store(transactions_raw=[transaction(1), transaction(2, quantity="0")], logs_raw=[hit(1)])
     for _ in range(2):
         Curation(lake, MAY).run()
-        assert (ids(lake.staging(TRANSACTIONS)), ids(lake.quarantine(TRANSACTIONS))) == (["1"], ["2"])
+        assert ids(lake.staging(TRANSACTIONS)) == ["1"]
+        assert ids(lake.quarantine(TRANSACTIONS)) == ["2"]
         assert figures(lake) == {"transactions": 0.5, "logs": 1, "ad_campaign": 0, "social_data": 0}
         assert ids(Curation(lake, MAY).invalid_report()) == ["2"]
 
@@ -78,7 +79,7 @@ def test_a_run_clears_earlier_figures_and_a_single_feed_adds_its_own(lake, store
 
 
 @pytest.mark.parametrize(("keep", "left"), [(False, []), (True, ["1"])])
-def test_a_run_without_invalid_rows_empties_the_quarantine_unless_told_not_to(lake, store, keep, left):
+def test_an_all_clean_run_empties_the_quarantine_unless_told_not_to(lake, store, keep, left):
     store(ad_campaign_raw=[ad(1, spend="free")])
     Curation(lake, MARCH).curate(ADS)
     store(ad_campaign_raw=[ad(2)])
@@ -111,6 +112,13 @@ def test_a_failed_run_resumes_with_only_the_unfinished_feed(lake, store, files,
     )
 
 
+def test_reconciling_finds_rows_that_came_or_went_since_the_run(lake, store):
+    store(ad_campaign_raw=[ad(1), ad(2), ad(3, spend=None)])
+    Curation(lake, MAY).curate(ADS)
+    store(ad_campaign_raw=[ad(1), ad(4)])
+    assert_same_rows(governance.reconcile(lake, [ADS]), [("ad_campaign", 2, 2, 1, 1, 2)])
+
+
 def test_searches(lake, store):
     store(
         transactions_raw=[transaction(number) for number in range(9, 1, -1)],
@@ -143,9 +151,9 @@ def test_merged_loads_equal_a_full_run(spark, lake, files, feed):
         merged.merge(loads[number], number)
     assert files() == written
 
-    judged = validation.judge(raw_frame(spark, feed, rows), feed)
-    staged = validation.staging_rows(judged, feed, MAY).drop("version")
-    invalid = validation.quarantine_rows(judged, feed)
+    assessed = validation.assess(raw_frame(spark, feed, rows), feed)
+    staged = validation.staging_rows(assessed, feed, MAY).drop("version")
+    invalid = validation.quarantine_rows(assessed, feed)
     assert_same_rows(flatten(merged.staging().read().drop("load_no")), flatten(staged))
     assert_same_rows(merged.quarantine().read().select(invalid.columns), invalid)
 
@@ -161,7 +169,9 @@ def test_the_newest_valid_report_wins_in_whichever_load_it_comes(spark, lake):
     random.Random(3).shuffle(reports)
     for number, report in enumerate(reports):
         incremental.upsert_ad_metrics(lake, raw_frame(spark, ADS, [report]), number)
-    assert_same_rows(incremental.latest_ad_metrics(lake).read().select("_id", "clicks"), [("3", 77)])
+    assert_same_rows(
+        incremental.latest_ad_metrics(lake).read().select("_id", "clicks"), [("3", 77)]
+    )
 
 
 def test_repaired_amounts_move_to_staging_once(lake, store, files):
@@ -202,7 +212,8 @@ def test_archiving_a_day_again_touches_no_other(lake, store, files, tmp_path):
     before = files("archive")
     store(social_data_raw=[*posts, post(4, DAY)], logs_raw=[hit(1)])
     archive.write(MARCH)
-    assert {file.parent.name for file, _ in before.items() ^ files("archive").items()} == {f"day={MARCH}"}
+    changed = before.items() ^ files("archive").items()
+    assert {file.parent.name for file, _ in changed} == {f"day={MARCH}"}
 
     raw = lake.raw(POSTS).read()
     assert_same_rows(archive.read().where("feed = 'social_data'").select(raw.columns), raw)

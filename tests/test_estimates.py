@@ -34,7 +34,9 @@ def test_distinct_visitors_are_within_five_percent(spark, data_dir):
 
 def test_sketches_of_overlapping_loads_merge(spark, lake):
     for load, first in enumerate([0, 200_000]):
-        addresses = spark.range(first, first + 400_000).select(F.col("id").cast("string").alias("ip"))
+        addresses = spark.range(first, first + 400_000).select(
+            F.col("id").cast("string").alias("ip")
+        )
         hits = addresses.withColumn("event_time", F.timestamp_seconds(F.lit(0)))
         traffic.store_visitor_sketches(hits, lake, str(load))
     for row in traffic.distinct_visitors(traffic.visitor_sketches(lake).read()).collect():

@@ -78,8 +78,8 @@ def test_record_ids(spark):
 def test_copies_that_bring_the_same_id_are_still_deduplicated(spark, lake):
     first, other = (payload(ad(number)) | {"_id": "taken"} for number in (1, 2))
     store_messages(topic(spark, [first, first, other]), lake, load="first")
-    judged = validation.judge(lake.raw(ADS).read(), ADS)
-    assert_same_rows(judged.select("msg_offset", "is_clean"), [(0, True), (1, False), (2, True)])
+    assessed = validation.assess(lake.raw(ADS).read(), ADS)
+    assert_same_rows(assessed.select("msg_offset", "is_clean"), [(0, True), (1, False), (2, True)])
 
 
 def test_a_replay_gives_every_raw_row_back(spark, awkward_data, lake):

@@ -24,7 +24,9 @@ def test_each_later_transaction_is_scored_once_by_its_first_settled_row(spark, t
         transaction(2, transaction_status="Failed"),
         transaction(3, LATER, transaction_id="t2"),
         transaction(4, LATER, transaction_id="x", transaction_status="Pending"),
-        transaction(5, LATER, transaction_id="x", transaction_status="Failed", payment_method="New"),
+        transaction(
+            5, LATER, transaction_id="x", transaction_status="Failed", payment_method="New"
+        ),
         transaction(6, LATER, transaction_id="x"),
     ]
     data = write_dataset(tmp_path, transactions_raw=rows)
@@ -41,7 +43,9 @@ def test_conversions_beat_a_flat_rate(spark, sample_data):
 def test_later_conversions_do_not_affect_predictions(spark, tmp_path):
     def predictions(conversions: str):
         rows = [ad(n, clicks=str(10 * n), conversions=str(n)) for n in range(9)]
-        rows += [ad(10, LATER, conversions=conversions), ad(11, LATER, campaign_id="new", spend="1e300")]
+        rows += [
+            ad(10, LATER, conversions=conversions), ad(11, LATER, campaign_id="new", spend="1e300")
+        ]
         data = write_dataset(tmp_path / conversions, ad_campaign_raw=rows)
         return queries.predict_ad_conversions(spark, data).select("ad_id", "predicted").collect()
 
@@ -74,7 +78,8 @@ def test_everyone_gets_ten_unbought_products_or_all_there_are(spark, awkward_dat
     recommended = queries.recommend_products(spark, awkward_data).toPandas()
     assert set(recommended.customer_id) <= set(past.customer_id)
     for customer, bought in past.groupby("customer_id").product_id:
-        offers, unbought = recommended[recommended.customer_id == customer], set(past.product_id) - set(bought)
+        offers = recommended[recommended.customer_id == customer]
+        unbought = set(past.product_id) - set(bought)
         assert offers.product_id.is_unique and set(offers.product_id) <= unbought
         assert sorted(offers.position) == list(range(1, min(10, len(unbought)) + 1))
 

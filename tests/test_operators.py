@@ -39,22 +39,33 @@ def test_a_hot_key_is_dealt_over_all_salts(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    other = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, x int")
+    other = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, x int"
+    )
     assert_same_rows(skew_join(skewed, other, ["key"], how), skewed.join(other, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="types differ"):
+        skew_join(skewed, spark.range(3).toDF("n"), ["n"])
+
+
 def test_sliced_windows_equal_plain_ones_even_if_a_filter_empties_slices(skewed):
     kept = ~F.col("n").between(100, 700)
     groups = OrderedGroups.of(skewed, ["key"], ["n"])
     sliced = groups.previous("before", "value").where(kept).following("after", "value")
     window = Window.partitionBy("key").orderBy("n")
     plain = skewed.withColumn("before", F.lag("value").over(window)).where(kept)
-    plain = plain.withColumns({"after": F.lead("value").over(window), "sum": F.sum("n").over(window)})
+    plain = plain.withColumns(
+        {"after": F.lead("value").over(window), "sum": F.sum("n").over(window)}
+    )
     assert groups.sliced
     assert_same_rows(sliced.running_total("sum", F.col("n")).rows, plain)
 
 
-@pytest.mark.parametrize("values", [[7], [3, 3, 3], [1, 2], [1] * 9 + [2], [n // 3 for n in range(53)]])
+@pytest.mark.parametrize(
+    "values", [[7], [3, 3, 3], [1, 2], [1] * 9 + [2], [n // 3 for n in range(53)]]
+)
 def test_quantile_scores_count_strictly_lower_values(spark, values):
     rows = spark.createDataFrame([(value,) for value in values], "value int")
     expected = [(v, 1 + 5 * sum(other < v for other in values) // len(values)) for v in values]
@@ -126,8 +137,12 @@ def shortest_paths(edges, start):
 def test_breadth_first_has_no_depth_limit(spark):
     chance = random.Random(0)
     edges = [(f"n{n}", f"n{n + 1}") for n in range(400)]
-    edges += [(f"n{n}", f"n{n + chance.choice([-9, -1, 3])}") for n in chance.sample(range(400), 60)]
-    edges += [edge for n in range(0, 400, 7) for edge in [(f"n{n}", f"b{n}"), (f"b{n}", f"n{n + 2}")]]
+    edges += [
+        (f"n{n}", f"n{n + chance.choice([-9, -1, 3])}") for n in chance.sample(range(400), 60)
+    ]
+    edges += [
+        edge for n in range(0, 400, 7) for edge in [(f"n{n}", f"b{n}"), (f"b{n}", f"n{n + 2}")]
+    ]
     edges += [("n400", "n0"), ("x", "n9"), ("y", "z"), ("z", "y")]
     found = graph.breadth_first(spark.createDataFrame(edges, "src string, dst string"), "n0")
     assert_same_rows(found, shortest_paths(edges, "n0"))

@@ -17,6 +17,7 @@ from feedwell.operators.queries import scan_json_array
 from feedwell.plans.chain import run_chain
 from feedwell.plans.governance import Tally
 from feedwell.plans.publishing import Publisher
+from feedwell.reports.monitoring import site_quality
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.tables import Table
 from feedwell.sources.topic import FolderTopic
@@ -64,10 +65,25 @@ def test_notices_publish_what_the_standard_library_reads(spark, publisher, hot_k
     messages = publisher.topic.read().collect()
     assert_same_rows(
         [(row.partition_no, respelled(row.value.decode())) for row in messages],
-        [(one["event_id"], by_hand.canonical(record)) for one, record in by_hand.published(notices)],
+        [
+            (one["event_id"], by_hand.canonical(record))
+            for one, record in by_hand.published(notices)
+        ],
     )
 
 
+def test_site_quality_counts_each_folders_files_and_records(spark):
+    ads = json.dumps([payload(ad(1)), payload(ad(1)), payload(ad(2, spend="free")), 7])
+    notices = [
+        notice(1, "/a/ad_campaign_data.json", ads),
+        notice(2, "/a/server_logs.txt", "line"),
+        notice(3, "/a/notes.txt", "line"),
+        notice(4, "/b/social_data.json", "[{"),
+    ]
+    sites = site_quality(frame(spark, "landing_files", notices))
+    assert_same_rows(sites, [("/a", 0, 5, 1, 1, 0.6), ("/b", 1, 0, 0, 0, 0.0)])
+
+
 def test_array_elements_keep_their_place_and_value(spark, awkward_data):
     expected = [
         (one["event_id"], place, by_hand.canonical(element))
@@ -76,7 +92,9 @@ def test_array_elements_keep_their_place_and_value(spark, awkward_data):
         for place, element in enumerate(by_hand.records(one["path"], one["content"]))
     ]
     elements = scan_json_array(spark, awkward_data).collect()
-    assert_same_rows([(row.event_id, row.place, respelled(row.value)) for row in elements], expected)
+    assert_same_rows(
+        [(row.event_id, row.place, respelled(row.value)) for row in elements], expected
+    )
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -168,7 +186,7 @@ def test_a_watched_folder_publishes_a_file_again_when_it_is_rewritten(landing, d
     assert sent(publisher) == [f'{{"log":"{line}"}}' for line in "aab"]
 
 
-def test_the_chain_keeps_the_copy_delivered_first_and_can_run_again(landing, deliver, publisher, lake):
+def test_the_chain_keeps_the_first_copy_and_can_run_again(landing, deliver, publisher, lake):
     def run() -> dict[str, Tally]:
         return {t.feed: t for t in run_chain(landing, publisher.topic, lake, date(2025, 1, 2))}
 

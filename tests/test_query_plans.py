@@ -41,9 +41,9 @@ def test_searches_push_their_filter_down_and_do_not_sort(spark, awkward_data, pl
     assert "GreaterThan(clicks,50)" in plan(StagingSearch(lake).ads())
 
 
-def test_judging_transactions_needs_no_shuffle(spark, awkward_data, plan):
-    judged = validation.judge(Dataset(spark, awkward_data).raw(TRANSACTIONS), TRANSACTIONS)
-    assert steps(plan(judged), "Exchange") == 0
+def test_assessing_transactions_needs_no_shuffle(spark, awkward_data, plan):
+    assessed = validation.assess(Dataset(spark, awkward_data).raw(TRANSACTIONS), TRANSACTIONS)
+    assert steps(plan(assessed), "Exchange") == 0
 
 
 def test_a_message_is_screened_once_and_decoded_once_without_shuffle_or_python(query_plan):
@@ -74,7 +74,12 @@ def test_the_text_of_posts_stays_out_of_a_report_that_does_not_use_it(query_plan
 
 @pytest.mark.parametrize(
     "name",
-    ["answer_search_requests", "search_request_status", "campaign_attribution", "recommend_products"],
+    [
+        "answer_search_requests",
+        "search_request_status",
+        "campaign_attribution",
+        "recommend_products",
+    ],
 )
 def test_every_join_has_a_key(query_plan, name):
     assert not re.search("CartesianProduct|NestedLoop", query_plan(name))

@@ -69,7 +69,9 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, keyed, tmp_path):
     chance, expected = random.Random(1), {}
     for version in range(8):
         before = dict(expected)
-        rows = [(key, version, chance.random() < 0.3) for key in chance.sample([None, *range(6)], 4)]
+        rows = [
+            (key, version, chance.random() < 0.3) for key in chance.sample([None, *range(6)], 4)
+        ]
         keyed.merge(changes(spark, rows), version)
         expected |= {key: value for key, value, _ in rows}
         expected = {key: value for key, value in expected.items() if (key, value, True) not in rows}
@@ -125,11 +127,15 @@ def test_kafka_rows_become_messages(spark, tmp_path):
 
 def unconfigured(master: str):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={}), chosen
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.test", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "k8s://https://cluster.test", "local-cluster[2,1,1024]"]
+)
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(unconfigured(master)[0])
@@ -143,5 +149,7 @@ def test_a_single_machine_may_use_a_temporary_folder():
 def test_side_by_side_lets_every_action_end_before_it_raises(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        session.side_by_side(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(9).count())])
+        session.side_by_side(
+            spark, [lambda: 1 / 0, lambda: finished.append(spark.range(9).count())]
+        )
     assert finished == [9]

@@ -1,4 +1,4 @@
-"""Streams give the batch answer whatever the order of arrival, across stops and repeated batches."""
+"""Streams give the batch answer in any order of arrival, across stops and repeated batches."""
 
 from dataclasses import replace
 from datetime import date

@@ -15,8 +15,8 @@ from tests.support.rows import ad, hit, post, raw_frame, reactions, transaction
 
 
 def violations(spark, feed, rows, **options) -> list[list[str]]:
-    judged = validation.judge(raw_frame(spark, feed, rows), feed, **options)
-    by_id = dict(judged.select("_id", "violations").collect())
+    assessed = validation.assess(raw_frame(spark, feed, rows), feed, **options)
+    by_id = dict(assessed.select("_id", "violations").collect())
     return [by_id[row["_id"]] for row in rows]
 
 
@@ -64,7 +64,9 @@ def test_post_rules(spark):
         post(4, post_id=None),
         post(5, post_id=None),
     ]
-    expected = [[], ["comments", "likes", "shares"], ["likes"], ["post_id"], ["duplicate", "post_id"]]
+    expected = [
+        [], ["comments", "likes", "shares"], ["likes"], ["post_id"], ["duplicate", "post_id"]
+    ]
     assert violations(spark, POSTS, rows) == expected
 
 
@@ -87,7 +89,7 @@ def test_version_is_month_and_day_unpadded():
 @pytest.mark.parametrize("feed", [*FEEDS, PARSED_LOGS], ids=lambda feed: feed.name)
 def test_invalid_rows_are_the_raw_rows_less_the_clean_ones(spark, awkward_data, feed):
     raw = Dataset(spark, awkward_data).raw(feed)
-    invalid = validation.quarantine_rows(validation.judge(raw.repartition(7), feed), feed)
+    invalid = validation.quarantine_rows(validation.assess(raw.repartition(7), feed), feed)
     rest = raw.select("_id").subtract(validation.clean_rows(raw, feed, "_id"))
     assert_same_rows(invalid.select("_id"), rest)
 
@@ -95,5 +97,5 @@ def test_invalid_rows_are_the_raw_rows_less_the_clean_ones(spark, awkward_data,
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_clean_rows_stay_clean(spark, awkward_data, feed):
     raw = Dataset(spark, awkward_data).raw(feed)
-    clean = validation.judge(raw, feed).where("is_clean").select(raw.columns)
-    assert validation.judge(clean, feed).where("not is_clean").isEmpty()
+    clean = validation.assess(raw, feed).where("is_clean").select(raw.columns)
+    assert validation.assess(clean, feed).where("not is_clean").isEmpty()

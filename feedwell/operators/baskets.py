@@ -10,18 +10,13 @@ basket that was set aside is then looked up for the pairs that were found.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.operators.skew import HotKeys
+from feedwell.operators.skew import skew_join
 from feedwell.session import checkpoint, counted
 
 # A basket's remaining pairs are split into join keys of about this many first items.
 _BLOCK_ITEMS = 200
 
 
-def _join(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    stored, row_count = counted(checkpoint, rows)
-    return HotKeys.find(stored, keys, row_count).join(stored, other, keys, how)
-
-
 def _pairs_in_earlier_baskets(members: DataFrame) -> DataFrame:
     """Per pair of ``a`` and ``b``, the number of shared baskets that are the last of neither."""
     earlier = checkpoint(members.where(F.col("basket") != F.col("last.basket")))
@@ -44,12 +39,12 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
     """
     items, item_count = counted(checkpoint, items.select("basket", "item").distinct())
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = checkpoint(HotKeys.find(items, ["basket"], item_count).join(items, sizes, ["basket"]))
+    sized = checkpoint(skew_join(items, sizes, ["basket"], row_count=item_count))
     per_item = sized.groupBy("item").agg(
         F.count("*").alias("item_baskets"), F.max(F.struct("size", "basket")).alias("last")
     )
     accompanied = sized.where(F.col("size") > 1)
-    members = HotKeys.find(accompanied, ["item"], item_count).join(accompanied, per_item, ["item"])
+    members = skew_join(accompanied, per_item, ["item"], row_count=item_count)
 
     # Only the earlier of the two last baskets can hold both items.
     a_ends_first = F.col("a.last") <= F.col("b.last")
@@ -59,7 +54,8 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
             "item": F.when(a_ends_first, F.col("b.item")).otherwise(F.col("a.item")),
         }
     )
-    answered = _join(questions, accompanied, ["basket", "item"], "left")
+    questions, pair_count = counted(checkpoint, questions)
+    answered = skew_join(questions, accompanied, ["basket", "item"], "left", pair_count)
     shared = F.col("baskets") + F.isnotnull("size").cast("int")
     expected = F.col("a.item_baskets").cast("double") * F.col("b.item_baskets")
     all_baskets = sizes.agg(F.count("*").cast("double")).scalar()

@@ -64,9 +64,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = steps.pop()[0].toDF("node", "component")
     for leaders, node_count in reversed(steps):
-        hubs = HotKeys.find(leaders, ["leader"], node_count)
         of_leaders = broadcast_if_small(components.toDF("leader", "component"), node_count)
-        joined = hubs.join(leaders, of_leaders, ["leader"], "left")
+        joined = skew_join(leaders, of_leaders, ["leader"], "left", node_count)
         components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -82,31 +81,29 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     shares = skew_join(edges, totals, ["src"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    inflows, node_count = counted(checkpoint, nodes_of(edges).withColumn("inflow", F.lit(0.0)))
+    nodes, node_count = counted(checkpoint, nodes_of(edges))
+    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     if not node_count:
-        return inflows.toDF("node", "score")
+        return scores
 
     # An edge to itself that carries nothing keeps a node that nothing leads to in the table.
-    links, link_count = counted(checkpoint, shares.union(inflows.select("node", "node", "inflow")))
+    links, link_count = counted(checkpoint, shares.union(nodes.select("node", "node", F.lit(0.0))))
     hubs = HotKeys.find(links, ["src"], link_count)
-    even_share = 1 / node_count
-
-    def scores() -> DataFrame:
-        return inflows.select("node", (F.col("inflow") + even_share).alias("score"))
 
     # The links are shuffled and sorted once; an iteration moves only scores and partial sums.
     key = ["src", SALT]
     parts = min(hubs.ways, math.ceil(link_count / _LEAST_LINKS_PER_TASK))
     arranged = hubs.salt(links, ["src"]).repartition(parts, *key).sortWithinPartitions(*key)
+    carried = F.sum(F.col("score") * F.col("share")).alias("inflow")
     with cached(arranged):
         for _ in range(iterations):
-            sources = hubs.replicate(scores().toDF("src", "score"), ["src"])
-            flows = arranged.join(broadcast_if_small(sources, node_count), key)
-            carried = F.sum(F.col("score") * F.col("share")).alias("inflow")
+            sources = hubs.replicate(scores.toDF("src", "score"), ["src"])
+            flows = arranged.join(broadcast_if_small(sources, node_count + hubs.copies), key)
             arrived = flows.groupBy(F.col("dst").alias("node")).agg(carried)
             inflows, sums = measured(checkpoint, arrived, carried=F.sum("inflow"))
             even_share = (1 - sums["carried"]) / node_count
-    return scores()
+            scores = inflows.select("node", (F.col("inflow") + even_share).alias("score"))
+    return scores
 
 
 def _shortest(hops: DataFrame, *keys: str) -> DataFrame:

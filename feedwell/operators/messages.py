@@ -73,7 +73,7 @@ def accepted(messages: DataFrame) -> DataFrame:
 
 def object_id() -> Column:
     """The exported object id of an accepted message in lower case, or null."""
-    return F.lower(_given_id()[OID_KEY].text())
+    return F.translate(_given_id()[OID_KEY].text(), "ABCDEF", "abcdef")
 
 
 def position_id() -> Column:

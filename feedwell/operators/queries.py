@@ -156,9 +156,10 @@ def rule_not_nan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_positive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the whole part of each transaction's amount is above zero."""
+    """Whether each transaction's amount is above zero, and whether its whole part is."""
     rows = Dataset(spark, data_dir).raw(TRANSACTIONS)
-    return _verdicts(rows, rules.positive_int("total_amount"), "total_amount")
+    exact = _verdicts(rows, rules.positive("total_amount"), "total_amount")
+    return exact.withColumn("passes_cut", rules.positive_int("total_amount").holds())
 
 
 def rule_cross_column(spark: SparkSession, data_dir: str) -> DataFrame:

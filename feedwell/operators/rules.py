@@ -54,6 +54,15 @@ def not_nan(field: str) -> Rule:
     return _on(field, lambda text: is_number(text) & ~F.isnan(to_double(text)))
 
 
+def positive(field: str) -> Rule:
+    """The field is a number above zero. NaN fails, although Spark sorts it above everything."""
+
+    def test(text: Column) -> Column:
+        return is_number(text) & (F.nanvl(to_double(text), F.lit(0.0)) > 0)
+
+    return _on(field, test)
+
+
 def not_above(field: str, ceiling: str) -> Rule:
     """One int-like field does not exceed another.
 

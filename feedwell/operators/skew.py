@@ -44,6 +44,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def copies(self) -> int:
+        """The most rows that ``replicate`` adds to a table with one row per key."""
+        return len(self.hashes) * self.ways
+
     def contains(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
         return F.xxhash64(*keys).isin(list(self.hashes))
@@ -71,7 +76,14 @@ class HotKeys:
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Find the hot keys of ``rows`` and join around them. ``rows`` is evaluated twice."""
-    return HotKeys.find(rows, keys).join(rows, other, keys, how)
+    """Find the hot keys of ``rows`` and join around them.
+
+    ``rows`` is evaluated twice, unless ``row_count``, an upper bound, rules hot keys out.
+    """
+    return HotKeys.find(rows, keys, row_count).join(rows, other, keys, how)

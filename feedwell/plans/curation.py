@@ -65,10 +65,12 @@ class Curation:
         that a stopped run of the same date had finished are not done again.
         """
         done = self._finished_feeds() if resume else {}
+        # Opened first, so that a missing raw table stops the run before anything is cleared.
+        raw = {feed: self._raw(feed) for feed in feeds if feed.name not in done}
         if not done:
             for table in (self._journal(), self.lake.governance(), self.invalid_report()):
                 table.clear()
-        steps = [partial(self._run_feed, feed) for feed in feeds if feed.name not in done]
+        steps = [partial(self._run_feed, feed, rows) for feed, rows in raw.items()]
         done |= {tally.feed: tally for tally in side_by_side(self.lake.spark, steps)}
         return [done[feed.name] for feed in feeds]
 
@@ -77,18 +79,7 @@ class Curation:
 
         The figure comes last, so it never describes data that is not there.
         """
-        assessed = validation.assess(self._raw(feed), feed, self.order)
-        # Scanning twice is cheaper than caching; shuffling twice is not.
-        with cached(assessed) if feed.dedup_key else nullcontext():
-            staged = validation.staging_rows(assessed, feed, self.run_date)
-            writes = [
-                partial(_replace, self.lake.staging(feed), staged),
-                partial(self._replace_quarantine, feed, assessed),
-            ]
-            tally = Tally(feed.name, *side_by_side(self.lake.spark, writes))
-        record_reliability(self.lake, tally)
-        log.info("%s: %d clean, %d invalid", feed.name, tally.clean_rows, tally.invalid_rows)
-        return tally
+        return self._split(feed, self._raw(feed))
 
     def stage(self, feed: Feed) -> DataFrame:
         """Replace only a feed's staging table, and return it."""
@@ -111,14 +102,28 @@ class Curation:
             return rows
         return rows.where(F.col("received_at") < midnight(self.received_before))
 
+    def _split(self, feed: Feed, raw: DataFrame) -> Tally:
+        assessed = validation.assess(raw, feed, self.order)
+        # Scanning twice is cheaper than caching; shuffling twice is not.
+        with cached(assessed) if feed.dedup_key else nullcontext():
+            staged = validation.staging_rows(assessed, feed, self.run_date)
+            writes = [
+                partial(_replace, self.lake.staging(feed), staged),
+                partial(self._replace_quarantine, feed, assessed),
+            ]
+            tally = Tally(feed.name, *side_by_side(self.lake.spark, writes))
+        record_reliability(self.lake, tally)
+        log.info("%s: %d clean, %d invalid", feed.name, tally.clean_rows, tally.invalid_rows)
+        return tally
+
     def _replace_quarantine(self, feed: Feed, assessed: DataFrame) -> int:
         invalid = validation.quarantine_rows(assessed, feed)
         if self.keep_old_quarantine and invalid.isEmpty():
             return 0
         return _replace(self.lake.quarantine(feed), invalid)
 
-    def _run_feed(self, feed: Feed) -> Tally:
-        tally = self.curate(feed)
+    def _run_feed(self, feed: Feed, raw: DataFrame) -> Tally:
+        tally = self._split(feed, raw)
         if tally.invalid_rows:
             examples = invalid_examples(self.lake.quarantine(feed).read(), feed, tally.invalid_rows)
             self.invalid_report().replace_load(examples, feed.name)

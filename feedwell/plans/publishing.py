@@ -5,6 +5,7 @@ versions keeps an unchanged one from being published twice.
 """
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -85,14 +86,15 @@ class Publisher:
         so no version is lost and, on a folder topic, none is sent twice.
         """
         earlier = self.manifest().loads()
-        load_no = len(earlier) + 1
-        load, label = f"files-{load_no:08d}", load_no if run_no is None else run_no
-        if self._intents().has_load(load):
-            return self._finish(load, read, label) + self._ingest(versions, read, run_no)
+        label = len(earlier) + 1 if run_no is None else run_no
+        if unfinished := set(self._intents().loads()) - set(earlier):
+            return self._finish(min(unfinished), read, label) + self._ingest(versions, read, run_no)
         unseen = versions.join(self.manifest().read_loads(earlier), _VERSION, "left_anti")
         pending = checkpoint(unseen.select("event_id", *_VERSION).hint("rebalance"))
         if pending.isEmpty():
             return 0
+        # Unique, since other publishers may write to the same topic.
+        load = f"files-{len(earlier) + 1:08d}-{uuid.uuid4().hex}"
         self._intents().append(pending, load)
         return self._finish(load, read, label)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwell import shop
 from feedwell.feeds import ADS, LOGS, PARSED_LOGS, POSTS, TRANSACTIONS, Feed
+from feedwell.functions.json_text import parse_texts
 from feedwell.functions.times import midnight
 from feedwell.operators.frames import flatten
 from feedwell.operators.messages import POSITION, screen
@@ -170,7 +171,7 @@ def publish_new_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     topic = data.new_topic()
     publishing.Publisher(topic, data.new_lake()).publish_gained_lines(data.notices(), load="all")
-    line = F.get_json_object(F.col("value").cast("string"), "$.log").alias("log")
+    line = parse_texts(F.col("value").cast("string"), LOGS.fields)["log"].alias("log")
     return topic.read("event_id bigint", "path string").select("event_id", "path", line)
 
 

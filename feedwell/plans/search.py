@@ -9,7 +9,7 @@ from feedwell.feeds import ADS, POSTS, TRANSACTIONS, Feed
 from feedwell.operators import search
 from feedwell.operators.frames import sums_by, union_all
 from feedwell.operators.ranking import lowest_per_group
-from feedwell.operators.skew import HotKeys, skew_join
+from feedwell.operators.skew import skew_join
 from feedwell.operators.validation import DUPLICATE
 from feedwell.plans.incremental import IncrementalCuration
 from feedwell.session import checkpoint, counted, measured
@@ -101,8 +101,7 @@ class BulkSearch:
         calls, call_count = counted(checkpoint, _calls(requests))
         by_term = self._by_term().groupBy(*_LOOKUP).agg(F.count("*").alias("matches"))
         by_threshold = _as_ad_lookup(search.count_above(self.ads, "clicks", _thresholds(calls)))
-        popular = HotKeys.find(calls, _LOOKUP, call_count)
-        met = popular.join(calls, union_all([by_term, by_threshold]), _LOOKUP, "left")
+        met = skew_join(calls, union_all([by_term, by_threshold]), _LOOKUP, "left", call_count)
         status = (
             F.when(~_is_routable(), NOT_FOUND)
             .when(F.col("row_limit") < 1, FAILED)

@@ -7,7 +7,7 @@ from feedwell.functions.urls import path_of
 from feedwell.operators import graph
 from feedwell.operators.access_log import is_signed_in
 from feedwell.operators.frames import sums_by
-from feedwell.operators.skew import HotKeys
+from feedwell.operators.skew import skew_join
 from feedwell.session import checkpoint, counted, spill
 from feedwell.shop import HOME_PATH, SITE
 
@@ -56,5 +56,4 @@ def linked_customers(hits: DataFrame) -> DataFrame:
         F.count_if(F.isnull("customer_id")).alias("group_addresses"),
     )
     customers = nodes.where(F.isnotnull("customer_id"))
-    giants = HotKeys.find(customers, ["component"], node_count)
-    return giants.join(customers, groups, ["component"]).drop("component")
+    return skew_join(customers, groups, ["component"], row_count=node_count).drop("component")

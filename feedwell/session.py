@@ -1,6 +1,7 @@
 """Spark sessions, the shared working folder and running independent actions side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the given settings, and the recommended ones where nothing else was chosen."""
@@ -41,6 +44,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block. Such blocks take turns."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, str(value))
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from feedwell.sources import folders
 
-_LOAD_PREFIX = "load-"
+# In the style of a partition, so that any Parquet reader finds the loads.
+_LOAD_PREFIX = "load="
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwell.session import shuffle_partitions
 from feedwell.sources.tables import Table
 
 MESSAGE_SCHEMA = "partition_no bigint, msg_offset bigint, produced_at timestamp, value binary"
@@ -73,8 +74,9 @@ class KafkaTopic:
         return from_kafka(self.spark.readStream.load(format="kafka", **self.reader_options()))
 
     def reader_options(self) -> dict[str, str]:
-        """The connector options for reading."""
-        return self._options(subscribe=self.name, startingOffsets="earliest")
+        """The connector options for reading. A busy partition is split over several tasks."""
+        tasks = str(shuffle_partitions(self.spark))
+        return self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

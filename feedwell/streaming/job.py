@@ -4,11 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from feedwell.session import overriding
 from feedwell.sources.keyed import KeyedTable
 from feedwell.sources.lake import Lake
 
+# Enough for state that grows with the calendar and not with the data.
+FEW_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,7 +31,8 @@ class Batch:
 class StreamJob:
     """A stream and what to do with each batch. Progress is kept under ``name`` in the lake.
 
-    ``handle`` must be safe to repeat; with that, every row takes effect exactly once.
+    ``handle`` must be safe to repeat; with that, every row takes effect exactly once. Every
+    state partition writes a file per batch, so a job with little state should ask for few.
     """
 
     name: str
@@ -35,26 +40,36 @@ class StreamJob:
     rows: DataFrame
     handle: Callable[[Batch], None]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Start processing at the given interval until the returned query is stopped."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: object) -> StreamingQuery:
+        writer = self.rows.writeStream.trigger(**trigger).foreachBatch(self._on_batch)
         progress = f"{self.lake.state.folder}/streams/{self.name}"
-        writer = self.rows.writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", progress).foreachBatch(self._on_batch)
+        parts = self.state_partitions
+        # A stream copies the session's settings as it starts.
+        with overriding(self.lake.spark, {"spark.sql.shuffle.partitions": parts} if parts else {}):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=progress)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.handle(Batch(rows, number, f"{stream_id}-{number:012d}"))
 
 
-def upserting(name: str, lake: Lake, aggregate: DataFrame, table: KeyedTable) -> StreamJob:
+def upserting(
+    name: str,
+    lake: Lake,
+    aggregate: DataFrame,
+    table: KeyedTable,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """A job that merges the groups which each batch changed into a keyed table."""
 
     def merge(batch: Batch) -> None:
@@ -64,4 +79,4 @@ def upserting(name: str, lake: Lake, aggregate: DataFrame, table: KeyedTable) ->
         else:
             table.merge(batch.rows, batch.number)
 
-    return StreamJob(name, lake, aggregate, merge, output_mode="update")
+    return StreamJob(name, lake, aggregate, merge, "update", state_partitions)

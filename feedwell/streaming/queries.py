@@ -90,7 +90,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     traffic.follow_sessions(data.raw_stream(LOGS), lake).catch_up()
-    return traffic.customer_sessions(lake).read().drop("first_period")
+    return traffic.customer_sessions(lake).read().drop("first_period", "carted", "checked_out")
 
 
 def stream_match_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from feedwell.functions.times import HOUR, is_late, period_start
 from feedwell.operators import validation
 from feedwell.sources.keyed import KeyedTable
 from feedwell.sources.lake import Lake
-from feedwell.streaming.job import StreamJob, upserting
+from feedwell.streaming.job import FEW_PARTITIONS, StreamJob, upserting
 
 _CURRENT_SCHEMA = (
     "transaction_id string, _id string, customer_id string, transaction_status string,"
@@ -55,4 +55,4 @@ def track_revenue(transactions: DataFrame, lake: Lake) -> StreamJob:
         F.sum("total_amount").alias("revenue"),
         F.count_if(is_late(F.col("event_time"), F.col("received_at"))).alias("late_purchases"),
     )
-    return upserting("track_revenue", lake, totals, hourly_revenue(lake))
+    return upserting("track_revenue", lake, totals, hourly_revenue(lake), FEW_PARTITIONS)

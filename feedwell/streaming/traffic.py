@@ -12,16 +12,12 @@ from feedwell.session import cached, measured
 from feedwell.shop import CART_PATH, CHECKOUT_PATH
 from feedwell.sources.keyed import REMOVED, KeyedTable
 from feedwell.sources.lake import Lake
-from feedwell.streaming.job import Batch, StreamJob, upserting
+from feedwell.streaming.job import FEW_PARTITIONS, Batch, StreamJob, upserting
 
 _ALERT_SCHEMA = "window_start timestamp, hits bigint, server_errors bigint, error_rate double"
-_FRAGMENT_SCHEMA = (
-    "customer_id string, period bigint, session_start timestamp, session_end timestamp,"
-    " hits bigint, carted boolean, checked_out boolean, load string"
-)
 _SESSION_SCHEMA = (
     "customer_id string, first_period bigint, session_start timestamp, session_end timestamp,"
-    " hits bigint, abandoned_cart boolean"
+    " hits bigint, abandoned_cart boolean, carted boolean, checked_out boolean"
 )
 _CHECKOUT_EVENT_SCHEMA = (
     "customer_id string, event_time timestamp, log_id string, record_id string,"
@@ -57,7 +53,7 @@ def raise_error_alerts(
             REMOVED: (errors < min_errors) | (100 * errors < min_percent * hits),
         }
     )
-    return upserting("raise_error_alerts", lake, alerts, error_alerts(lake))
+    return upserting("raise_error_alerts", lake, alerts, error_alerts(lake), FEW_PARTITIONS)
 
 
 def customer_sessions(lake: Lake) -> KeyedTable:
@@ -70,10 +66,10 @@ def follow_sessions(logs: DataFrame, lake: Lake) -> StreamJob:
     """Keep customers' sessions current and flag those that filled a cart but never checked out.
 
     A late line may join two sessions of any age, which a watermarked session window cannot do.
-    So each batch stores its session fragments, and rebuilds the sessions that they touch.
+    So each batch is chained with its customers' stored sessions, and rewrites those it touches.
     """
     sessionizer = Sessionizer(("customer_id",), {"carted": F.max, "checked_out": F.max})
-    fragments = lake.state.table("session_fragments", _FRAGMENT_SCHEMA)
+    table = customer_sessions(lake)
     events = access_log.hits(logs).where(access_log.is_signed_in()).select(
         "customer_id",
         "event_time",
@@ -82,30 +78,30 @@ def follow_sessions(logs: DataFrame, lake: Lake) -> StreamJob:
     )
 
     def update(batch: Batch) -> None:
-        arrived = sessionizer.fragments(batch.rows).withColumn("load", F.lit(batch.load))
-        fragments.append(arrived, batch.load)
-        customers = fragments.read_loads([batch.load]).select("customer_id").distinct()
-        is_new = F.col("load") == batch.load
-        touched = sessionizer.chain(
-            fragments.read().join(customers, "customer_id", "left_semi"),
-            F.max(is_new).alias("is_touched"),
-            # At most one element per half hour of the session.
-            F.collect_set(F.when(~is_new, F.col("period"))).alias("old_periods"),
-        ).where("is_touched")
-        # A session that began in any other of these periods has been absorbed.
-        names = F.explode(F.array_union(F.array("first_period"), "old_periods"))
-        changes = touched.withColumn("name", names).withColumns(
-            {
-                REMOVED: F.col("name") != F.col("first_period"),
-                "first_period": F.col("name"),
-                "abandoned_cart": F.col("carted") & ~F.col("checked_out"),
-            }
-        )
-        customer_sessions(lake).merge(changes, batch.number)
+        with cached(sessionizer.fragments(batch.rows)) as arrived:
+            stored = table.read(batch.number, matching=arrived.select("customer_id").distinct())
+            changes = _session_changes(sessionizer, stored, arrived)
+            abandoned = F.col("carted") & ~F.col("checked_out")
+            table.merge(changes.withColumn("abandoned_cart", abandoned), batch.number)
 
     return StreamJob("follow_sessions", lake, events, update)
 
 
+def _session_changes(sessionizer: Sessionizer, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The sessions that new fragments start or extend, and a removal for each one absorbed."""
+    old = stored.withColumnRenamed("first_period", "period").withColumn("old_name", F.col("period"))
+    touched = sessionizer.chain(
+        union_all([old, arrived]),
+        F.max(F.isnull("old_name")).alias("is_touched"),
+        # At most one element per half hour of the session.
+        F.collect_set("old_name").alias("old_names"),
+    ).where("is_touched")
+    names = F.explode(F.array_union(F.array("first_period"), "old_names"))
+    return touched.withColumn("name", names).withColumns(
+        {REMOVED: F.col("name") != F.col("first_period"), "first_period": F.col("name")}
+    )
+
+
 def checkout_matches(lake: Lake) -> KeyedTable:
     """One row per checkout and transaction that followed it, or per checkout without any."""
     key = ("log_id", "record_id")
@@ -131,8 +127,8 @@ def match_checkouts(
             start=F.min(second) - within_seconds,
             end=F.max(second) + within_seconds,
         )
-        start, end = (F.timestamp_seconds(F.lit(span[edge]).cast("bigint")) for edge in span)
-        nearby = history.read().where(F.col("event_time").between(start, end))
+        edges = [F.timestamp_seconds(F.lit(span[edge]).cast("bigint")) for edge in ("start", "end")]
+        nearby = history.read().where(F.col("event_time").between(*edges))
         events = nearby.withColumn("is_new", F.col("load") == batch.load)
         checkouts = events.where(F.isnotnull("log_id")).select(
             "log_id", "customer_id", F.col("event_time").alias("checkout_time"), "is_new"

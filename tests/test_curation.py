@@ -1,9 +1,11 @@
 """The cleaning job, and the jobs that work on its tables afterwards."""
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS
 from feedwell.operators import validation
@@ -14,7 +16,7 @@ from feedwell.plans.archive import RawArchive
 from feedwell.plans.curation import Curation
 from feedwell.plans.search import StagingSearch
 from feedwell.reports import dashboard
-from feedwell.sources.tables import Table
+from feedwell.sources.tables import Table, Zone
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import ad, hit, post, raw_frame, transaction, write_dataset
@@ -41,7 +43,8 @@ def ids(table) -> list[str]:
 
 
 def figures(lake) -> dict[str, float]:
-    rows = lake.governance().read().collect()
+    """The governance table as any other Spark job would read it."""
+    rows = lake.spark.read.parquet(lake.governance().path).select("KPI_name", "KPI_value").collect()
     assert len(rows) == len(dict(rows))
     return {name.removeprefix("KPI_fiability_"): value for name, value in rows}
 
@@ -67,6 +70,15 @@ def test_a_second_run_leaves_the_same_tables(lake, store):
         assert ids(Curation(lake, MAY).invalid_report()) == ["2"]
 
 
+def test_a_missing_raw_table_leaves_the_last_run_in_place(spark, lake, store, files, tmp_path):
+    store(logs_raw=[hit(1)])
+    Curation(lake, MARCH).run([LOGS])
+    written = files()
+    with pytest.raises(AnalysisException):
+        Curation(replace(lake, raw_zone=Zone(spark, str(tmp_path / "typo"))), MAY).run()
+    assert files() == written
+
+
 def test_a_run_clears_earlier_figures_and_a_single_feed_adds_its_own(lake, store):
     store(ad_campaign_raw=[ad(1)])
     curation = Curation(lake, MAY)

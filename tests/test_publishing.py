@@ -19,6 +19,7 @@ from feedwell.plans.governance import Tally
 from feedwell.plans.publishing import Publisher
 from feedwell.reports.monitoring import site_quality
 from feedwell.sources.files import LandingFolders
+from feedwell.sources.lake import Lake
 from feedwell.sources.tables import Table
 from feedwell.sources.topic import FolderTopic
 from feedwell.streaming.ingest import route_topic, watch_folders
@@ -142,6 +143,14 @@ def test_only_new_and_changed_watched_files_are_published(landing, deliver, publ
     assert_same_rows(manifest, [(1, 1), (1, 1), (2, 2)])
 
 
+def test_two_publishers_can_share_a_topic(spark, deliver, publisher, tmp_path):
+    for site in "ab":
+        deliver(f"{site}/server_logs.txt", site)
+        own = Publisher(publisher.topic, Lake.at(spark, str(tmp_path / site)))
+        own.ingest_folders(LandingFolders(spark, [str(tmp_path / "in" / site)]))
+    assert sent(publisher) == ['{"log":"a"}', '{"log":"b"}']
+
+
 def test_unreadable_files_are_reported_and_stop_nothing(landing, deliver, publisher, lake):
     deliver("social_data.json", '[{"post_id": 1}')
     deliver("transactions.csv", b"a\n\xff\n")

@@ -115,6 +115,7 @@ def test_a_kafka_address_subscribes_from_the_earliest_offset(spark):
         "kafka.bootstrap.servers": "one.test:9092,two.test:9092",
         "subscribe": "feeds",
         "startingOffsets": "earliest",
+        "minPartitions": "8",
         "maxOffsetsPerTrigger": "500",
     }
 

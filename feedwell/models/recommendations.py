@@ -31,12 +31,27 @@ def _tastes(bought: DataFrame, tastes: int) -> DataFrame:
 
 def _charts(bought: DataFrame, customers: DataFrame) -> DataFrame:
     """All products bought within each taste, and by everyone, with their ``rank`` there."""
-    sales = skew_join(bought, customers, ["owner"]).groupBy("label", "item")
-    counts, row_count = counted(checkpoint, sales.agg((-F.count("*")).alias("fewer_buyers")))
+    charts = F.explode(F.array_compact(F.array("label", F.lit(_EVERYONE))))
+    sales = skew_join(bought, customers, ["owner"]).withColumn("label", charts)
+    counts = sales.groupBy("label", "item").agg((-F.count("*")).alias("fewer_buyers"))
+    counts, row_count = counted(checkpoint, counts)
     ordered = OrderedGroups.of(counts, ["label"], ["fewer_buyers", "item"], row_count=row_count)
     return ordered.numbered("rank").rows.drop("fewer_buyers")
 
 
+def _places_to_read(customers: DataFrame, charts: DataFrame) -> DataFrame:
+    """The first ``depth`` ranks of a customer's chart, and of everyone's if that is too short."""
+    lengths = F.broadcast(charts.groupBy("label").count())  # One row per taste.
+    runs_out = F.coalesce("count", F.lit(0)) < F.col("depth")
+    needed = F.array_compact(F.array("label", F.when(runs_out, _EVERYONE)))
+    readers = customers.join(lengths, "label", "left").withColumn("label", F.explode(needed))
+    # Ranks are listed block by block, as a guest account may have bought nearly everything.
+    starts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))
+    end = F.least("depth", F.col("start") + (_RANKS_PER_BLOCK - 1))
+    blocks = readers.withColumn("start", F.explode(starts))
+    return blocks.select("owner", "label", F.explode(F.sequence("start", end)).alias("rank"))
+
+
 def recommend(purchases: DataFrame, count: int = 10, tastes: int | None = None) -> DataFrame:
     """For each customer, ``count`` products that they have not bought, best first.
 
@@ -49,18 +64,10 @@ def recommend(purchases: DataFrame, count: int = 10, tastes: int | None = None)
     tastes = tastes or min(math.ceil(math.cbrt(pair_count + 1) / 2), _MOST_TASTES)
 
     depths = bought.groupBy("owner").agg((F.count("*") + count).alias("depth"))
-    charts_to_read = F.explode(F.array_compact(F.array("label", F.lit(_EVERYONE))))
-    customers = checkpoint(
-        depths.join(_tastes(bought, tastes), "owner", "left").withColumn("label", charts_to_read)
-    )
-    # Ranks are listed block by block, as a guest account may have bought nearly everything.
-    blocks = customers.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK)))
-    )
-    end = F.least("depth", F.col("start") + (_RANKS_PER_BLOCK - 1))
-    slots = blocks.select("owner", "label", F.explode(F.sequence("start", end)).alias("rank"))
+    customers = checkpoint(depths.join(_tastes(bought, tastes), "owner", "left"))
+    charts = _charts(bought, customers)
 
-    offers = skew_join(slots, _charts(bought, customers), ["label", "rank"])
+    offers = skew_join(_places_to_read(customers, charts), charts, ["label", "rank"])
     merit = F.min(F.struct(F.col("label") == _EVERYONE, "rank")).alias("merit")
     candidates = offers.groupBy("owner", "item").agg(merit)
     unbought = candidates.join(bought, ["owner", "item"], "left_anti")

@@ -15,7 +15,16 @@ from feedwell.functions.times import midnight
 from feedwell.operators.frames import flatten
 from feedwell.operators.messages import POSITION, screen
 from feedwell.operators.validation import clean_rows, assess
-from feedwell.plans import governance, history, notices, publishing, remediation, routing, search
+from feedwell.plans import (
+    governance,
+    history,
+    incremental,
+    notices,
+    publishing,
+    remediation,
+    routing,
+    search,
+)
 from feedwell.plans.archive import RawArchive
 from feedwell.plans.curation import Curation
 from feedwell.session import new_folder
@@ -51,6 +60,12 @@ def _bulk_search(data: Dataset) -> search.BulkSearch:
     )
 
 
+def _loads(raw: DataFrame, cut: date) -> list[tuple[DataFrame, int]]:
+    """The rows received before a day as load 1, and the rest as load 2, which is then retried."""
+    is_early = F.col("received_at") < midnight(cut)
+    return [(raw.where(is_early), 1), *[(raw.where(~is_early), 2)] * 2]
+
+
 def curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions, after writing staging, quarantine and the reliability figure."""
     return _staged(spark, data_dir, TRANSACTIONS)
@@ -88,6 +103,17 @@ def governance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.published(curation.lake, curation.run()).drop("feed")
 
 
+def resume_curation_run(
+    spark: SparkSession, data_dir: str, previous_run: date = shop.PREVIOUS_RUN_DATE
+) -> DataFrame:
+    """The tables after an earlier run, a run that stopped after two feeds, and its restart."""
+    curation = _curation(spark, data_dir)
+    Curation(curation.lake, previous_run, received_before=previous_run).run()
+    curation.run([TRANSACTIONS, LOGS])
+    curation.run(resume=True)
+    return governance.inventory(curation.lake)
+
+
 def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a full curation run, each feed's raw rows that went missing or were doubled."""
     curation = _curation(spark, data_dir)
@@ -166,6 +192,18 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.audit(Dataset(spark, data_dir).notices())
 
 
+def ingest_changed_files(
+    spark: SparkSession, data_dir: str, previous_run: date = shop.PREVIOUS_RUN_DATE
+) -> DataFrame:
+    """The manifest of file versions after an earlier run, the present one and an idle one."""
+    data = Dataset(spark, data_dir)
+    publisher, noticed = publishing.Publisher(data.new_topic(), data.new_lake()), data.notices()
+    early = noticed.where(F.col("modified_at") < midnight(previous_run))
+    for run_no, seen in enumerate([early, noticed, noticed], start=1):
+        publisher.ingest_notices(seen, run_no)
+    return publisher.manifest().read_or_empty()
+
+
 def publish_new_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines on the topic after publishing only what each rewritten log file has gained."""
     data = Dataset(spark, data_dir)
@@ -193,6 +231,28 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*POSITION, "reason", size)
 
 
+def merge_new_ads(
+    spark: SparkSession, data_dir: str, previous_run: date = shop.PREVIOUS_RUN_DATE
+) -> DataFrame:
+    """The staged ads after merging only the rows received since an earlier load."""
+    data = Dataset(spark, data_dir)
+    curation = incremental.IncrementalCuration(data.new_lake(), ADS)
+    for load, load_no in _loads(data.raw(ADS), previous_run):
+        curation.merge(load, load_no)
+    return curation.staging().read()
+
+
+def upsert_latest_ad_metrics(
+    spark: SparkSession, data_dir: str, previous_run: date = shop.PREVIOUS_RUN_DATE
+) -> DataFrame:
+    """Each ad's newest valid totals after upserting the reports received since an earlier load."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    for load, load_no in _loads(data.raw(ADS), previous_run):
+        incremental.upsert_ad_metrics(lake, load, load_no)
+    return incremental.latest_ad_metrics(lake).read()
+
+
 def drop_replayed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions without the copies that file replays leave."""
     return history.write_unique_transactions(Dataset(spark, data_dir).new_lake())

@@ -65,37 +65,45 @@ def suggest_hashtags(examples: DataFrame, posts: DataFrame, count: int = 3) -> D
     return lists.select("post_id", entries).withColumn("position", F.col("position") + 1)
 
 
+def _vocabulary(documents: DataFrame, most_posts: float) -> list[str]:
+    """The most widespread words, leaving out those in too many posts to belong to one topic."""
+    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    telling = spread.count().where(F.col("count").between(2, most_posts))
+    best = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
+    return [row.word for row in best.collect()]
+
+
+def _solver(topics: int, post_count: int, seed: int) -> LDA:
+    """Posts are short; with sparse priors each would stick to the topic that it drew first."""
+    return LDA(
+        k=topics,
+        seed=seed,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+        learningOffset=1.0,
+        maxIter=_MINI_BATCHES,
+        subsamplingRate=min(1.0, max(_LEAST_BATCH_POSTS / post_count, 1 / _MINI_BATCHES)),
+    )
+
+
 def discover_topics(posts: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
     """Each post's main ``topic`` by latent Dirichlet allocation, with the topic's leading words.
 
     ``confidence`` is the topic's share of the post. All three are null for a post without any
-    word of the vocabulary, which holds the most widespread words that are not common to all.
+    word of the vocabulary.
     """
     documents, post_count = counted(
         checkpoint, posts.select("post_id", words(F.col("text")).alias("words"))
     )
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    telling = spread.count().where(F.col("count").between(2, 1.5 * post_count / topics))
-    best = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
-    vocabulary = [row.word for row in best.collect()]
+    vocabulary = _vocabulary(documents, most_posts=1.5 * post_count / topics)
     if not vocabulary:
         unknown = "struct<topic: int, confidence: double, topic_words: string>"
         return documents.withColumn("fit", F.lit(None).cast(unknown)).select("post_id", "fit.*")
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     vectors = counter.transform(documents)
-    # Posts are short; with sparse priors each would stick to the topic that it drew first.
-    solver = LDA(
-        k=topics,
-        seed=seed,
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        topicConcentration=0.5,
-        learningOffset=1.0,
-        maxIter=_MINI_BATCHES,
-        subsamplingRate=min(1.0, max(_LEAST_BATCH_POSTS / post_count, 1 / _MINI_BATCHES)),
-    )
-    model = solver.fit(vectors)
+    model = _solver(topics, post_count, seed).fit(vectors)
     names = [
         " ".join(vocabulary[index] for index in row.termIndices)
         for row in model.describeTopics(_WORDS_PER_TOPIC).orderBy("topic").collect()

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import FEEDS, TRANSACTIONS, Feed
 from feedwell.operators.dedup import keep_first, mark_duplicates
-from feedwell.operators.frames import all_of, computed_once
+from feedwell.operators.frames import all_of, computed_once, flatten
 from feedwell.operators.messages import POSITION
 from feedwell.operators.rules import Rule, failed_rules
 
-# Which copy of a key is the first. A message may bring an id that is already taken, so the
-# topic position, where a row has one, settles ties.
-LOWEST_ID = ("_id", *POSITION)
+# A message may bring an id that is already taken, so a row is known by its topic position too.
+IDENTITY = ("_id", *POSITION)
+
+# Which copy of a key is the first.
+LOWEST_ID = IDENTITY
 EARLIEST_ARRIVAL = ("received_at", *POSITION, "_id")
 
 # The violation of every copy but the first.
@@ -89,26 +91,25 @@ def version_of(run_date: date) -> str:
     return f"1.{run_date.month}.{run_date.day}"
 
 
-def versioned(
-    clean: DataFrame, feed: Feed, run_date: date, identity: Sequence[str] = ("_id",)
-) -> DataFrame:
+def versioned(clean: DataFrame, feed: Feed, run_date: date) -> DataFrame:
     """Retyped clean rows in the shape of the staging table, stamped with the run's version."""
     version = F.lit(version_of(run_date)).alias("version")
-    return clean.select(*identity, *(feed.staged_fields or feed.fields.names), version)
+    return clean.select(*IDENTITY, *(feed.staged_fields or feed.fields.names), version)
 
 
-def staging_rows(
-    assessed: DataFrame, feed: Feed, run_date: date, identity: Sequence[str] = ("_id",)
-) -> DataFrame:
+def staging_rows(assessed: DataFrame, feed: Feed, run_date: date) -> DataFrame:
     """The clean ones among assessed rows, in the shape of the staging table."""
-    return versioned(converted(assessed.where("is_clean"), feed), feed, run_date, identity)
+    return versioned(converted(assessed.where("is_clean"), feed), feed, run_date)
 
 
-def quarantine_rows(
-    assessed: DataFrame, feed: Feed, identity: Sequence[str] = ("_id",)
-) -> DataFrame:
+def quarantine_rows(assessed: DataFrame, feed: Feed) -> DataFrame:
     """The invalid rows in the shape of the quarantine table: raw values and ``violations``."""
-    return assessed.where(~F.col("is_clean")).select(*identity, *feed.fields.names, "violations")
+    return assessed.where(~F.col("is_clean")).select(*IDENTITY, *feed.fields.names, "violations")
+
+
+def for_display(rows: DataFrame) -> DataFrame:
+    """Staged or quarantined rows as a flat table, without their topic position."""
+    return flatten(rows.drop(*POSITION))
 
 
 def dated(rows: DataFrame, feed: Feed) -> DataFrame:

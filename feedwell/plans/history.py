@@ -23,7 +23,7 @@ def status_periods(transactions: DataFrame) -> DataFrame:
     A repeat of the current status adds nothing; a return to an earlier one starts a new period.
     """
     key, status = "transaction_id", "transaction_status"
-    order = ("received_at", *validation.LOWEST_ID)
+    order = ("received_at", *validation.IDENTITY)
     updates = validation.valid_rows(transactions, TRANSACTIONS).select(key, status, *order)
     periods = (
         OrderedGroups.of(updates, [key], order, sized_like=transactions)

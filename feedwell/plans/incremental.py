@@ -45,7 +45,7 @@ class IncrementalCuration:
         """The invalid and displaced rows, with raw values and violations."""
         schema = f"{raw_schema(self.feed)}, violations array<string>"
         name = f"{self.feed.name}_invalid"
-        return KeyedTable.within(self.lake.quarantine_zone, name, schema, validation.LOWEST_ID)
+        return KeyedTable.within(self.lake.quarantine_zone, name, schema, validation.IDENTITY)
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Merge a load of raw rows. A load that was already merged changes nothing."""

@@ -12,9 +12,8 @@ from feedwell import shop
 from feedwell.feeds import ADS, LOGS, PARSED_LOGS, POSTS, TRANSACTIONS, Feed
 from feedwell.functions.json_text import parse_texts
 from feedwell.functions.times import midnight
-from feedwell.operators.frames import flatten
 from feedwell.operators.messages import POSITION, screen
-from feedwell.operators.validation import clean_rows, assess
+from feedwell.operators.validation import assess, clean_rows, for_display
 from feedwell.plans import (
     governance,
     history,
@@ -43,7 +42,7 @@ def _curated(spark: SparkSession, data_dir: str, feed: Feed) -> Lake:
 
 
 def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return flatten(_curated(spark, data_dir, feed).staging(feed).read())
+    return for_display(_curated(spark, data_dir, feed).staging(feed).read())
 
 
 def _searchable(spark: SparkSession, data_dir: str, feed: Feed) -> search.StagingSearch:
@@ -123,17 +122,17 @@ def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined transactions, with raw values and the fields at fault."""
-    return flatten(_curation(spark, data_dir).quarantine(TRANSACTIONS))
+    return for_display(_curation(spark, data_dir).quarantine(TRANSACTIONS))
 
 
 def quarantine_ad_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined ad reports, duplicates included, with raw values and every reason."""
-    return flatten(_curation(spark, data_dir).quarantine(ADS))
+    return for_display(_curation(spark, data_dir).quarantine(ADS))
 
 
 def quarantine_social_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined posts, duplicates included, with raw values and every reason."""
-    return flatten(_curation(spark, data_dir).quarantine(POSTS))
+    return for_display(_curation(spark, data_dir).quarantine(POSTS))
 
 
 def search_transactions(
@@ -143,7 +142,8 @@ def search_transactions(
     limit: int = search.DEFAULT_LIMIT,
 ) -> DataFrame:
     """The first staged transactions with a payment method."""
-    return _searchable(spark, data_dir, TRANSACTIONS).transactions(payment_method, limit)
+    staging = _searchable(spark, data_dir, TRANSACTIONS)
+    return for_display(staging.transactions(payment_method, limit))
 
 
 def search_social_posts(
@@ -153,14 +153,14 @@ def search_social_posts(
     limit: int = search.DEFAULT_LIMIT,
 ) -> DataFrame:
     """The first staged posts of a user."""
-    return flatten(_searchable(spark, data_dir, POSTS).posts(user_id, limit))
+    return for_display(_searchable(spark, data_dir, POSTS).posts(user_id, limit))
 
 
 def search_ad_campaigns(
     spark: SparkSession, data_dir: str, min_clicks: int = search.DEFAULT_MIN_CLICKS
 ) -> DataFrame:
     """The first staged ads with more clicks than a threshold."""
-    return _searchable(spark, data_dir, ADS).ads(min_clicks)
+    return for_display(_searchable(spark, data_dir, ADS).ads(min_clicks))
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import POSTS, TRANSACTIONS, Feed
 from feedwell.operators import validation
-from feedwell.operators.frames import broadcast_if_small
+from feedwell.operators.frames import broadcast_if_small, null_safe_join
+from feedwell.operators.validation import DUPLICATE, IDENTITY
 from feedwell.plans.governance import Tally, record_reliability
 from feedwell.session import checkpoint, counted, side_by_side
 from feedwell.sources.lake import Lake
@@ -38,20 +39,19 @@ def recover_displaced_posts(lake: Lake, run_date: date) -> DataFrame:
 
     Returns those rows, retyped, with the ``displacing_id`` and the number of ``valid_copies``.
     """
-    duplicate = validation.DUPLICATE
-    came_first = ~F.array_contains("violations", duplicate)
-    is_valid = F.col("violations") == F.array(F.lit(duplicate))
-    row = F.struct("_id", *POSTS.fields.names)
+    came_first = ~F.array_contains("violations", DUPLICATE)
+    is_valid = F.col("violations") == F.array(F.lit(DUPLICATE))
+    identity, row = F.struct(*IDENTITY), F.struct(*IDENTITY, *POSTS.fields.names)
     copies = lake.quarantine(POSTS).read().where(F.isnotnull("post_id")).groupBy("post_id")
     displaced = copies.agg(
         F.min(F.when(came_first, F.col("_id"))).alias("displacing_id"),
-        F.min_by(row, F.when(is_valid, F.col("_id"))).alias("best"),
+        F.min_by(row, F.when(is_valid, identity)).alias("best"),
         F.count_if(is_valid).alias("valid_copies"),
     ).where(F.isnotnull("displacing_id") & (F.col("valid_copies") > 0))
 
-    staged = lake.staging(POSTS).read().select("post_id", F.col("_id").alias("staged_id"))
+    staged = lake.staging(POSTS).read().select("post_id", identity.alias("staged_id"))
     candidates = displaced.select("best.*", "displacing_id", "valid_copies")
-    no_other_copy_staged = F.isnull("staged_id") | (F.col("staged_id") == F.col("_id"))
+    no_other_copy_staged = F.isnull("staged_id") | (F.col("staged_id") == identity)
     missing = candidates.join(staged, "post_id", "left").where(no_other_copy_staged)
     return _release(lake, POSTS, missing.drop("staged_id"), run_date)
 
@@ -62,16 +62,16 @@ def _release(lake: Lake, feed: Feed, rows: DataFrame, run_date: date) -> DataFra
     if not released_count:
         return released
     staging, quarantine = lake.staging(feed), lake.quarantine(feed)
-    ids = broadcast_if_small(released.select("_id"), released_count)
+    ids = broadcast_if_small(released.select(*IDENTITY), released_count)
 
     def stage() -> int:
-        already_staged = staging.read().select("_id").join(ids, "_id", "left_semi")
-        unstaged = released.join(already_staged, "_id", "left_anti")
+        already_staged = null_safe_join(staging.read(), ids, IDENTITY, "left_semi")
+        unstaged = null_safe_join(released, already_staged, IDENTITY, "left_anti")
         staging.append(validation.versioned(unstaged, feed, run_date))
         return staging.read().count()
 
     def set_aside_the_rest() -> tuple[DataFrame, int]:
-        return counted(checkpoint, quarantine.read().join(ids, "_id", "left_anti"))
+        return counted(checkpoint, null_safe_join(quarantine.read(), ids, IDENTITY, "left_anti"))
 
     clean_rows, (rest, invalid_rows) = side_by_side(lake.spark, [stage, set_aside_the_rest])
     record_reliability(lake, Tally(feed.name, clean_rows, invalid_rows))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedwell.feeds import ADS, POSTS, TRANSACTIONS
 from feedwell.operators.frames import flatten
 from feedwell.operators.messages import ARRIVAL, POSITION
+from feedwell.operators.validation import for_display
 from feedwell.plans.curation import Curation
 from feedwell.plans.publishing import Publisher
 from feedwell.plans.routing import store_messages, stored_records
@@ -61,14 +62,14 @@ def sink_staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged ads after the present run has replaced those of the previous one."""
     previous, present = _two_runs(Dataset(spark, data_dir).new_lake())
     previous.stage(ADS)
-    return present.stage(ADS)
+    return for_display(present.stage(ADS))
 
 
 def sink_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined transactions after the present run has replaced those of the previous one."""
     previous, present = _two_runs(Dataset(spark, data_dir).new_lake())
     previous.quarantine(TRANSACTIONS)
-    return flatten(present.quarantine(TRANSACTIONS))
+    return for_display(present.quarantine(TRANSACTIONS))
 
 
 def sink_kpi_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,14 +41,14 @@ def curate_topic(
     """
     if feed.dedup_key:
         raise ValueError(f"{feed.name} is deduplicated and cannot be staged by appending")
-    identity = validation.LOWEST_ID
     decoded = messages.with_record_ids(messages.of_feed(topic, feed))
-    raw = decoded.withColumnRenamed("record_id", "_id").select(*identity, *feed.fields.names)
+    columns = [*validation.IDENTITY, *feed.fields.names]
+    raw = decoded.withColumnRenamed("record_id", "_id").select(*columns)
 
     def split(batch: Batch) -> None:
         with cached(batch.rows) as assessed:
-            clean = validation.staging_rows(assessed, feed, run_date or date.today(), identity)
-            invalid = validation.quarantine_rows(assessed, feed, identity)
+            clean = validation.staging_rows(assessed, feed, run_date or date.today())
+            invalid = validation.quarantine_rows(assessed, feed)
             writes = [
                 partial(lake.staging(feed).append, clean, batch.load),
                 partial(lake.quarantine(feed).append, invalid, batch.load),
@@ -69,7 +69,7 @@ def dedup_posts(posts: DataFrame, lake: Lake) -> StreamJob:
     The state remembers every post for good. It is an aggregate and not ``dropDuplicates``, so
     the winner does not depend on batching, and a much repeated post is reduced before the shuffle.
     """
-    order = ("received_at", *validation.LOWEST_ID)
+    order = ("received_at", *validation.IDENTITY)
     earliest = keep_first(posts.where(F.isnotnull("post_id")), POSTS.dedup_key, order)
     assessed = earliest.withColumn(REMOVED, ~validation.meets_rules(POSTS))
     return upserting("dedup_posts", lake, validation.converted(assessed, POSTS), first_posts(lake))

@@ -9,17 +9,27 @@ from pyspark.errors import AnalysisException
 
 from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS
 from feedwell.operators import validation
-from feedwell.operators.frames import flatten
 from feedwell.operators.search import NotFound
 from feedwell.plans import governance, incremental, remediation
 from feedwell.plans.archive import RawArchive
 from feedwell.plans.curation import Curation
+from feedwell.plans.routing import store_messages
 from feedwell.plans.search import StagingSearch
 from feedwell.reports import dashboard
 from feedwell.sources.tables import Table, Zone
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import ad, hit, post, raw_frame, transaction, write_dataset
+from tests.support.rows import (
+    ad,
+    frame,
+    hit,
+    message,
+    payload,
+    post,
+    raw_frame,
+    transaction,
+    write_dataset,
+)
 
 MARCH, MAY = date(2025, 3, 31), date(2025, 5, 4)
 DAY = 86_400
@@ -166,7 +176,8 @@ def test_merged_loads_equal_a_full_run(spark, lake, files, feed):
     assessed = validation.assess(raw_frame(spark, feed, rows), feed)
     staged = validation.staging_rows(assessed, feed, MAY).drop("version")
     invalid = validation.quarantine_rows(assessed, feed)
-    assert_same_rows(flatten(merged.staging().read().drop("load_no")), flatten(staged))
+    kept = merged.staging().read().drop("load_no")
+    assert_same_rows(validation.for_display(kept), validation.for_display(staged))
     assert_same_rows(merged.quarantine().read().select(invalid.columns), invalid)
 
 
@@ -201,6 +212,16 @@ def test_repaired_amounts_move_to_staging_once(lake, store, files):
     assert files() == written
 
 
+def test_a_repair_tells_apart_messages_that_brought_the_same_id(spark, lake):
+    sent = [payload(transaction(1, total_amount=amount)) for amount in ("5", "$6", "seven")]
+    topic = [message(offset, record | {"_id": "taken"}) for offset, record in enumerate(sent)]
+    store_messages(frame(spark, "topic_messages", topic), lake, "all")
+    Curation(lake, MAY).curate(TRANSACTIONS)
+    remediation.repair_amounts(lake, MAY)
+    assert_same_rows(lake.staging(TRANSACTIONS).read().select("total_amount"), [(5.0,), (6.0,)])
+    assert_same_rows(lake.quarantine(TRANSACTIONS).read().select("total_amount"), [("seven",)])
+
+
 def test_recovery_survives_a_stop_and_stages_one_copy_per_post(lake, store, files, monkeypatch):
     displaced = [post(1, post_id="p", text=None), post(2, post_id="p"), post(3, post_id="p")]
     store(social_data_raw=[*displaced, post(4, post_id="q"), post(5, post_id="q")])

@@ -126,6 +126,18 @@ def test_kafka_rows_become_messages(spark, tmp_path):
     assert converted.dtypes == FolderTopic(spark, str(tmp_path)).read().dtypes
 
 
+def test_recommended_settings_yield_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
+def test_an_override_ends_with_its_block(spark):
+    with pytest.raises(OSError), session.overriding(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert session.shuffle_partitions(spark) == 3
+        raise OSError
+    assert session.shuffle_partitions(spark) == 8
+
+
 def unconfigured(master: str):
     chosen = []
     context = SimpleNamespace(

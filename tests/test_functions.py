@@ -143,6 +143,16 @@ def test_json_fields_as_text(spark):
     assert_maps(spark, lambda column: as_post(column)["text"], expected | {'{"TEXT": 1}': None})
 
 
+def test_of_a_repeated_key_the_last_counts(spark):
+    def only_element(column):
+        return JsonValue(json_text.array_elements(column)[0]).json()
+
+    record = '{"text": "first", "text": "last"}'
+    assert_maps(spark, lambda column: json_text.object_keys(column)[0], {record: "text"})
+    assert_maps(spark, lambda column: as_post(column)["text"], {record: "last"})
+    assert_maps(spark, only_element, {f"[{record}]": '{"text":"last"}'})
+
+
 def test_a_field_of_the_wrong_shape_spoils_no_other(spark):
     posts = [
         '{"text": "a", "hashtags": "[1]", "reactions": [{"likes": 1}]}',

@@ -2,15 +2,18 @@
 
 import random
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedwell import session
 from feedwell.sources.keyed import REMOVED, KeyedTable
 from feedwell.sources.tables import ConnectorZone, Zone
-from feedwell.sources.topic import FolderTopic, from_kafka, open_topic
+from feedwell.sources.topic import FolderTopic, open_topic
 from tests.support.compare import assert_same_rows
 
 
@@ -120,10 +123,25 @@ def test_a_kafka_address_subscribes_from_the_earliest_offset(spark):
     }
 
 
-def test_kafka_rows_become_messages(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("reader", "way"), [(DataFrameReader, "read"), (DataStreamReader, "stream")]
+)
+def test_kafka_rows_become_messages(spark, tmp_path, reader, way):
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    converted = from_kafka(spark.createDataFrame([], columns))
-    assert converted.dtypes == FolderTopic(spark, str(tmp_path)).read().dtypes
+    topic = open_topic(spark, "kafka://broker.test:9092/feeds")
+    with patch.object(reader, "load", return_value=spark.createDataFrame([], columns)) as load:
+        messages = getattr(topic, way)()
+    load.assert_called_once_with(format="kafka", **topic.reader_options())
+    assert messages.dtypes == FolderTopic(spark, str(tmp_path)).read().dtypes
+
+
+def test_kafka_gets_values_without_keys(spark):
+    topic = open_topic(spark, "kafka://broker.test:9092/feeds")
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        topic.publish(spark.range(1).withColumns({"key": F.lit("k"), "value": F.lit("{}")}), "a")
+    [writer], options = save.call_args
+    assert writer._df.dtypes == [("value", "binary")]
+    assert (options["format"], options["topic"]) == ("kafka", "feeds")
 
 
 def test_recommended_settings_yield_to_chosen_ones(spark):

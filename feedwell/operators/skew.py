@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwell.operators import frames
 from feedwell.session import shuffle_partitions
 
 # A key with no more rows than this session setting is never worth splitting.
@@ -22,10 +24,11 @@ class HotKeys:
     """The keys that hold more than one shuffle partition's fair share of a table.
 
     By that definition there are fewer of them than shuffle partitions, however large the table.
-    They are known by hash; a collision only makes an ordinary key take the careful path.
+    They are known by hash; a collision only makes an ordinary key take the careful path. Each has
+    ``salts`` in proportion to its size, so all together have at most four per partition.
     """
 
-    hashes: tuple[int, ...]
+    salts: Mapping[int, int]
     ways: int
 
     @classmethod
@@ -35,38 +38,45 @@ class HotKeys:
         ways = shuffle_partitions(spark)
         least = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
         if row_count is not None and row_count <= least:
-            return cls((), ways)
+            return cls({}, ways)
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
         fair_share = sizes.agg(F.sum("count") / ways).scalar()
         hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(least)))
-        return cls(tuple(row.hash for row in hot.collect()), ways)
+        halves = hot.select("hash", 2 * F.col("count") / fair_share).collect()
+        return cls({key: min(2 ** math.ceil(math.log2(n)), ways) for key, n in halves}, ways)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     @property
     def copies(self) -> int:
         """The most rows that ``replicate`` adds to a table with one row per key."""
-        return len(self.hashes) * self.ways
+        return sum(self.salts.values())
 
     def contains(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*keys).isin(list(self.hashes))
+        return F.xxhash64(*keys).isin(list(self.salts))
+
+    def _salt_count(self, keys: Sequence[str]) -> Column:
+        count = F.lit(1)
+        for size in set(self.salts.values()):
+            hashes = [key for key, salts in self.salts.items() if salts == size]
+            count = F.when(F.xxhash64(*keys).isin(hashes), size).otherwise(count)
+        return count
 
     def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Deal the rows of each hot key over all salts, the same way on every attempt."""
-        dealt = F.pmod(F.hash(*rows.columns), F.lit(self.ways))
+        """Deal the rows of each hot key over its salts, the same way on every attempt."""
+        dealt = F.pmod(F.hash(*rows.columns), self._salt_count(keys))
         return rows.withColumn(SALT, F.when(self.contains(keys), dealt).otherwise(0))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Copy the rows of each hot key to every salt."""
-        last = F.when(self.contains(keys), self.ways - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Copy the rows of each hot key to each of its salts."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count(keys) - 1)))
 
     def join(
         self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An inner, left, semi or anti join in which the hot keys of ``rows`` use every task."""
+        """An inner, left, semi or anti join in which the hot keys of ``rows`` are spread out."""
         if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
             raise TypeError(f"{keys} would hash differently, as their types differ between sides")
         if not self:
@@ -87,3 +97,17 @@ def skew_join(
     ``rows`` is evaluated twice, unless ``row_count``, an upper bound, rules hot keys out.
     """
     return HotKeys.find(rows, keys, row_count).join(rows, other, keys, how)
+
+
+def lookup_join(
+    rows: DataFrame,
+    other: DataFrame,
+    other_count: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_count: int | None = None,
+) -> DataFrame:
+    """Join to narrow rows of a known count: by broadcast if they are few, else by ``skew_join``."""
+    if other_count <= frames.MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), list(keys), how)
+    return skew_join(rows, other, keys, how, row_count)

@@ -33,7 +33,7 @@ def skewed(spark):
 def test_a_hot_key_is_dealt_over_all_salts(skewed):
     hot = HotKeys.find(skewed, ["key"])
     groups = hot.salt(skewed, ["key"]).groupBy("key", SALT).count().collect()
-    assert len(hot.hashes) == 2
+    assert len(hot.salts) == 2
     assert max(group["count"] for group in groups) < 900 / 8
 
 

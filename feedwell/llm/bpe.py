@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import math
 import re
+import struct
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -27,10 +29,15 @@ from feedwell.llm.tasks import Columns, annotate, prepare, share
 from feedwell.llm.texts import as_bytes, bounds_of, byte_classes, cut, lists, utf8
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS, _REMEMBERED_PAIRS = 1 << 19, 1 << 17
 _LONGEST_REMEMBERED_WORD = 64
-# The bytes with which no white space begins in UTF-8.
-_STARTS_NO_SPACE = np.frombuffer(byte_classes(rb"[^\x00-\x20\xC2\xE1-\xE3]"), bool)
+_SPACE_LETTER = "Ġ"
+
+# Bytes of the last three kinds never begin white space; those that may in UTF-8 have no kind.
+_CONTROL, _SPACE, _MARK, _LETTER, _NON_ASCII = range(1, 6)
+_BYTE_KINDS = byte_classes(
+    rb"[\x00-\x1F]", rb" ", rb"[^A-Za-z\x80-\xFF]", rb"[A-Za-z]", rb"[^\xC2\xE1-\xE3]"
+)
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -108,13 +115,13 @@ class Encoder:
                 self._suffixes.add_word(token, (ids[token], len(token)))
         self._suffixes.make_automaton()
 
-        self._specials = vocabulary.specials
+        self._specials = {token.encode(): n for token, n in vocabulary.specials.items()}
         longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._spaces_divide = not any(" " in token for token in self._specials)
+        self._special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"\A(?!)")
         # What counts as a letter depends on the Unicode version, so the format's own splitter cuts.
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode)
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
 
     def _is_reachable(self, token: int) -> bool:
         """Whether merging the token's own bytes would ever produce it."""
@@ -144,44 +151,49 @@ class Encoder:
 
     def tokens(self, piece: str) -> list[int]:
         """The ids of a piece that is spelled in the vocabulary's letters."""
-        last_tokens, back_pointers = [None], [0]
-        for last_letter, (token, length) in self._suffixes.iter(piece):
-            start = last_letter + 1 - length
-            if last_letter + 1 == len(last_tokens) and (
-                not start or self._compatible(last_tokens[start], token)
-            ):
+        # Per prefix, by its last letter. The automaton lists the longest suffix first.
+        last_tokens, back_pointers, solved = [], [], -1
+        for end, (token, length) in self._suffixes.iter(piece):
+            if end > solved and (length > end or self._may_follow(last_tokens[end - length], token)):
                 last_tokens.append(token)
-                back_pointers.append(start)
-        ids, end = [], len(piece)
-        while end:
-            ids.append(last_tokens[end])
-            end = back_pointers[end]
+                back_pointers.append(end - length)
+                solved = end
+        ids = []
+        while solved >= 0:
+            ids.append(last_tokens[solved])
+            solved = back_pointers[solved]
         return ids[::-1]
 
-    def _encode(self, text: bytes) -> bytes:
-        ids = []
-        for part in self._special.split(text.decode()):
-            if part in self._specials:
-                ids.append(self._specials[part])
-            else:
-                for piece, _ in self._split(part):
-                    ids += self.tokens(piece)
-        return np.array(ids, _ID).tobytes()
+    def _encode(self, word: bytes) -> bytes:
+        if word in self._specials:
+            ids = [self._specials[word]]
+        elif word.removeprefix(b" ").isalpha():
+            ids = self.tokens(word.decode().replace(" ", _SPACE_LETTER))
+        else:
+            ids = [token for piece, _ in self._split(word.decode()) for token in self.tokens(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _borders(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Places that no token spans: before a word's space, after its letters, around specials."""
+        kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+        here, following = kinds[:-1], kinds[1:]
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[:-2] = (here == _SPACE) & (following >= _MARK)
+        ends = offsets.tolist()
+        specials = [m.span() for a, b in pairwise(ends) for m in self._special.finditer(data, a, b)]
+        # White space at the end of a text, or before a special token, stays together.
+        is_border[np.array([*ends, *(start for start, _ in specials)]) - 1] = False
+        is_border[1:-1] |= (here == _LETTER) & (following <= _MARK) & (following != 0)
+        for start, end in specials:
+            is_border[start:end] = False
+            ends += start, end
+        is_border[ends] = True
+        return np.flatnonzero(is_border)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A space before a word always starts a token, so each distinct word is encoded once."""
+        """The ids of each text. A word that occurs many times is encoded once."""
         data, offsets = utf8(texts)
-        values = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._spaces_divide:
-            spaces = np.flatnonzero(values[:-1] == ord(" "))
-            is_cut[spaces] = _STARTS_NO_SPACE[values[spaces + 1]]
-            # A special token ends the text before it, where spaces then stay together.
-            for token in self._specials:
-                is_cut[spaces[values[spaces + 1] == token.encode()[0]]] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._borders(data, offsets)
         words = cut(data, cuts).dictionary_encode()
         encoded = [
             self._remembered(word) if len(word) <= _LONGEST_REMEMBERED_WORD else self._encode(word)

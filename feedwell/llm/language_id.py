@@ -65,10 +65,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     size_log = max(len(content) + _BLOCK_BYTES, 1 << 16).bit_length()
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_GREEDY,
         window_log=size_log,
-        hash_log=size_log - 2,
-        chain_log=size_log - 2,
+        hash_log=size_log - 1,
+        chain_log=size_log - 1,
+        search_log=2,
         min_match=4,
         write_content_size=False,
     )

@@ -61,9 +61,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select("*", F.inline(F.array(results))).drop(*held.values())
 
 
+def is_small(row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return row_count <= MOST_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow rows whose count is known to be low; otherwise leave them to a shuffle."""
-    return F.broadcast(rows) if row_count <= MOST_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(row_count) else rows
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

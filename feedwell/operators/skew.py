@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.operators import frames
+from feedwell.operators.frames import is_small
 from feedwell.session import shuffle_partitions
 
 # A key with no more rows than this session setting is never worth splitting.
@@ -32,14 +32,24 @@ class HotKeys:
     ways: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-        """Count the rows per key. A caller that knows ``row_count`` may be spared the pass."""
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_count: int | None = None,
+        weight: Column | None = None,
+    ) -> HotKeys:
+        """Count the rows per key. A caller that knows ``row_count`` may be spared the pass.
+
+        With a ``weight``, each row stands for that many.
+        """
         spark = rows.sparkSession
         ways = shuffle_partitions(spark)
         least = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
         if row_count is not None and row_count <= least:
             return cls({}, ways)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+        size = F.count("*") if weight is None else F.sum(weight)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("count"))
         fair_share = sizes.agg(F.sum("count") / ways).scalar()
         hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(least)))
         halves = hot.select("hash", 2 * F.col("count") / fair_share).collect()
@@ -108,6 +118,6 @@ def lookup_join(
     row_count: int | None = None,
 ) -> DataFrame:
     """Join to narrow rows of a known count: by broadcast if they are few, else by ``skew_join``."""
-    if other_count <= frames.MOST_BROADCAST_ROWS:
+    if is_small(other_count):
         return rows.join(F.broadcast(other), list(keys), how)
     return skew_join(rows, other, keys, how, row_count)

@@ -75,9 +75,9 @@ class Ball:
         self.max_bits, self.cell_bits = max_bits, cell_bits
         flips = (bits for n in range(self.radius(max_bits) + 1) for bits in combinations(range(64), n))
         masks = np.fromiter((sum(1 << bit for bit in bits) for bits in flips), np.uint64)
-        self._masks = masks[np.argsort(self._fold(masks))]
+        self._masks = masks[np.argsort(self.fold(masks))]
         self.moves, self._firsts, self._sizes = np.unique(
-            self._fold(self._masks), return_index=True, return_counts=True
+            self.fold(self._masks), return_index=True, return_counts=True
         )
 
     @staticmethod
@@ -85,13 +85,14 @@ class Ball:
         """Half the distance, or the larger half of an odd one."""
         return (max_bits + 1) // 2
 
-    def _fold(self, values: np.ndarray) -> np.ndarray:
+    def fold(self, values: np.ndarray) -> np.ndarray:
+        """The cell of each value."""
         slices = (values >> np.uint64(shift) for shift in range(0, 64, self.cell_bits))
         return reduce(operator.xor, slices) & np.uint64((1 << self.cell_bits) - 1)
 
     def _collisions(self, cells: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fingerprint and the flips of each variant in these cells that occurs again."""
-        moves = np.searchsorted(self.moves, cells ^ self._fold(prints))
+        moves = np.searchsorted(self.moves, cells ^ self.fold(prints))
         prints = np.repeat(prints, self._sizes[moves])
         masks = self._masks[ranges(self._firsts[moves], self._sizes[moves])]
         variants = prints ^ masks

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwell.llm.texts import portions
-from feedwell.operators import frames
+from feedwell.operators.frames import computed_once, is_small
 
 # Array code needs some tens of times its input, so it gets the texts a few at a time.
 PIECE_BYTES = 1 << 20
@@ -91,7 +91,7 @@ def annotate(
         return pa.concat_arrays([_batch(compute(*p), arrow_schema).to_struct_array() for p in pieces])
 
     name = spare_name(docs)
-    computed = frames.computed_once(docs, **{name: per_text(*_inputs(further))})
+    computed = computed_once(docs, **{name: per_text(*_inputs(further))})
     return computed.withColumns({field: F.col(name)[field] for field in added.names}).drop(name)
 
 
@@ -148,5 +148,5 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame, size: int, how: st
     """
     name = spare_name(docs) + "key"
     findings = findings.withColumnRenamed(findings.columns[0], name)
-    strategy = "broadcast" if size <= frames.MOST_BROADCAST_ROWS else "shuffle_hash"
+    strategy = "broadcast" if is_small(size) else "shuffle_hash"
     return docs.join(findings.hint(strategy), key == F.col(name), how).drop(name)

@@ -38,8 +38,8 @@ _WORD_BYTES = byte_classes(rb"[0-9a-z!$*@\x80-\xFF]")
 
 _LEAST_TOXIC_TEXTS, _LEAST_PRECISION, _LONGEST_TERM = 3, 0.75, 64
 _BYSTANDER_OVERLAP = 0.95
-# Before any example is seen: the bias, and the weights of exact, misspelled and quoted terms.
-_PRIOR_WEIGHTS, _PRIOR_STRENGTH = np.array([-3.0, 6.0, 5.0, 1.0]), 0.5
+# Before any example is seen: the bias, and the weights of abuse, its misspelled part and quotation.
+_PRIOR_WEIGHTS, _PRIOR_STRENGTH = np.array([-3.0, 7.0, -1.0, 1.0]), 0.5
 _USES_TYPE = "array<struct<spelling: string, term: int, edits: int, abuse: double, quotation: double>>"
 
 
@@ -157,7 +157,8 @@ def find_uses(texts: pa.Array, lexicon: Lexicon) -> list[list[Use]]:
 def _features(uses: Sequence[Use]) -> list[float]:
     exact = sum(use.abuse for use in uses if not use.edits)
     misspelled = sum(min(use.abuse, 2) / use.edits for use in uses if use.edits)
-    return [1, *map(math.log1p, (exact, misspelled, sum(use.quotation for use in uses)))]
+    abuse, quotation = math.log1p(exact + misspelled), sum(use.quotation for use in uses)
+    return [1, abuse, abuse - math.log1p(exact), math.log1p(quotation)]
 
 
 def _fit_weights(features: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:

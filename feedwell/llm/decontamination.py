@@ -124,13 +124,17 @@ def _search(docs: DataFrame, items: DataFrame, window_words: int) -> tuple[DataF
         # A window of overlong words weighs as much as several in a broadcast.
         weight=F.coalesce(F.sum(F.ceil(F.octet_length("window") / 256)), F.lit(0)),
     )
-    sizes = [row[0] for row in windows.select(F.least("length", F.lit(_SHINGLE_WORDS))).distinct().collect()]
-    shingles = windows.select("window", "length", F.posexplode("shingles").alias("offset", "shingle"))
+    lengths = windows.select("length").distinct().collect()
+    sizes = sorted({min(length, _SHINGLE_WORDS) for (length,) in lengths})
+    placed = F.posexplode("shingles").alias("offset", "shingle")
+    shingles = windows.select("window", "length", placed)
 
     keyed = docs.select("doc_id", "text", document_key().alias("key"))
     wanted = share(docs, Sieve.of(shingles.select("shingle"), totals["shingles"]))
     census = annotate(
-        keyed, lambda texts: _census(texts, wanted.value, sizes), "n_words long, shingles array<long>"
+        keyed,
+        lambda texts: _census(texts, wanted.value, sizes),
+        "n_words long, shingles array<long>",
     )
     census = spill(census.drop("text"))
 
@@ -157,7 +161,7 @@ def _search(docs: DataFrame, items: DataFrame, window_words: int) -> tuple[DataF
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``, and no other column.
+    """Each row's ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids`` only.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII
     characters, with A-Z lower-cased. A window is ``window_words`` consecutive words of an item, or
@@ -174,7 +178,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WOR
     numbered = places.withColumn("gap", F.col("start") > reached).withColumn(
         "span", F.count_if("gap").over(so_far)
     )
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
+    all_ids = F.array_distinct(F.flatten(F.collect_set("item_ids")))
+    item_ids = F.sort_array(all_ids).alias("item_ids")
     spans = numbered.groupBy("key", "span").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), item_ids
     )

@@ -109,7 +109,9 @@ class Network:
         """The state before the first token of so many texts."""
         return np.zeros((self.weights["input"].shape[1], texts), self.weights["input"].dtype)
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _unroll(
+        self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
         """The state after each row of ids. ``END`` clears it; ``tape`` gets what gradients need."""
         hidden = len(state)
         states = np.empty((len(inputs), *state.shape), state.dtype)
@@ -192,7 +194,8 @@ class Network:
             real = steps < left[:active]
             places = np.where(real, starts[:active] + steps, 0)
             states = self._unroll(previous[places], state[:, :active])
-            prediction = _Prediction(self.weights, states.transpose(0, 2, 1)[real], ids[places[real]])
+            rows = states.transpose(0, 2, 1)[real]
+            prediction = _Prediction(self.weights, rows, ids[places[real]])
             totals[order[:active]] -= np.bincount(np.nonzero(real)[1], prediction.losses)
             starts, left, state = starts + len(steps), left - len(steps), states[-1]
         return totals

@@ -42,7 +42,7 @@ def _word_counts(pieces: Iterator[Piece]) -> Iterator[Columns]:
 
 @dataclass(frozen=True)
 class CommonWords:
-    """The words that every task holds, by falling count. The network knows the first ``modelled``."""
+    """The words that tasks hold, by falling count. The network knows the first ``modelled``."""
 
     words: pa.Array
     counts: np.ndarray
@@ -82,13 +82,15 @@ def _score(texts: pa.Array, network: Network, common: CommonWords) -> Columns:
     size = max(len(words.vocabulary), 1)
     pairs = words.owners[is_uncommon] * size + words.codes[is_uncommon]
     pairs, uses = np.unique(pairs, return_counts=True)
-    entries = pa.StructArray.from_arrays([words.vocabulary.take(pairs % size), uses], ["word", "uses"])
+    uncommon = words.vocabulary.take(pairs % size)
+    entries = pa.StructArray.from_arrays([uncommon, uses], ["word", "uses"])
+    of_network = network.log_likelihoods(ids, words.counts + 1) / math.log(10)
     return (
         words.counts + 1,
         words.totals(~is_uncommon).astype(np.int64),
         words.totals(logs),
         words.totals(is_rare),
-        network.log_likelihoods(ids, words.counts + 1) / math.log(10) + words.totals(logs * is_rare),
+        of_network + words.totals(logs * is_rare),
         lists(np.searchsorted(pairs, size * np.arange(len(texts) + 1)), entries),
     )
 
@@ -178,7 +180,8 @@ class LanguageModel:
             F.sum("uses").alias("n_seen"),
             F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("seen_logs"),
         )
-        whole = partial.drop("uncommon").join(rest, "row", "left").fillna(0, ["n_seen", "seen_logs"])
+        whole = partial.drop("uncommon").join(rest, "row", "left")
+        whole = whole.fillna(0, ["n_seen", "seen_logs"])
 
         mass = self.tokens + self.distinct_tokens + 1
         modelled_mass = int((self.common.counts[: self.common.modelled] + 1).sum())

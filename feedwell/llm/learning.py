@@ -48,7 +48,8 @@ def sample_features(
     drawn = drawn.where(F.pmod("ticket", population) < quota)
     features = annotate(drawn, compute, schema).drop("text")
     features = spill(features.dropDuplicates(["label", "ticket"]))
-    parts = [features.where(f"label = {n}").orderBy("ticket").limit(quota).toArrow() for n in (0, 1)]
+    by_label = (features.where(F.col("label") == label) for label in (0, 1))
+    parts = [rows.orderBy("ticket").limit(quota).toArrow() for rows in by_label]
     sizes = np.array([len(part) for part in parts])
     weights = counts / np.maximum(sizes, 1) * sizes.sum() / max(counts.sum(), 1)
     return pa.concat_tables(parts).append_column("weight", pa.array(np.repeat(weights, sizes)))

@@ -93,8 +93,10 @@ def spans_by_format(text: str) -> list[Span]:
 
 
 def _seed_kind(value: str) -> str | None:
-    kinds = (kind for kind, (form, check) in _FORMATS.items() if form.fullmatch(value) and check(value))
-    return next(kinds, None)
+    for kind, (form, check) in _FORMATS.items():
+        if form.fullmatch(value) and check(value):
+            return kind
+    return None
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:

@@ -36,7 +36,8 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(texts)
     counts = np.maximum(-(-(np.diff(offsets) - FILTER_BYTES + 1) // _STRIDE), 1)
     starts = np.repeat(offsets[:-1], counts) + _STRIDE * ranges(np.zeros_like(counts), counts)
-    chunks = sliding_window_view(np.frombuffer(data + bytes(CHUNK_BYTES), np.uint8), CHUNK_BYTES)[starts]
+    padded = np.frombuffer(data + bytes(CHUNK_BYTES), np.uint8)
+    chunks = sliding_window_view(padded, CHUNK_BYTES)[starts]
     chunks[np.arange(CHUNK_BYTES) >= (np.repeat(offsets[1:], counts) - starts)[:, None]] = _PADDING
     return chunks, counts
 
@@ -83,8 +84,8 @@ class QualityClassifier:
         The fit sees a sample of at most ``max_examples`` texts with ``max_chunks`` chunks each,
         from all over the text. Without any example, every score is 0.5.
         """
-        spread = partial(_spread_chunks, most=max_chunks)
-        sample = sample_features(examples, label_counts(examples), max_examples, spread, "chunks binary")
+        spread, counts = partial(_spread_chunks, most=max_chunks), label_counts(examples)
+        sample = sample_features(examples, counts, max_examples, spread, "chunks binary")
         random = np.random.default_rng(seed)
         model = cls.untrained(random)
         if len(sample):

@@ -102,7 +102,8 @@ def _root(text: str) -> _Layer:
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
 
     def to_code_points(start: int, end: int) -> tuple[int, int]:
-        return start - continuations.searchsorted(start, "right"), end - continuations.searchsorted(end)
+        through_start, before_end = continuations.searchsorted([start + 1, end])
+        return start - through_start, end - before_end
 
     return _Layer(data, to_code_points)
 
@@ -151,7 +152,8 @@ def _base64_source(match: re.Match, skipped: int, start: int, end: int) -> tuple
     line = re.match(rb"([^\r\n]{64,76})(\r?\n)", match.string[match.start() : match.start() + 78])
     width, gap = map(len, line.groups()) if line else (1, 0)
     first, last = skipped + 4 * start // 3, skipped + (4 * end - 1) // 3
-    return match.start() + first + first // width * gap, match.start() + last + last // width * gap + 1
+    first, last = (match.start() + digit + digit // width * gap for digit in (first, last))
+    return first, last + 1
 
 
 def _from_base64(layer: _Layer) -> Iterator[_Layer]:

@@ -73,7 +73,8 @@ class Ball:
 
     def __init__(self, max_bits: int, cell_bits: int):
         self.max_bits, self.cell_bits = max_bits, cell_bits
-        flips = (bits for n in range(self.radius(max_bits) + 1) for bits in combinations(range(64), n))
+        radius = self.radius(max_bits)
+        flips = (bits for n in range(radius + 1) for bits in combinations(range(64), n))
         masks = np.fromiter((sum(1 << bit for bit in bits) for bits in flips), np.uint64)
         self._masks = masks[np.argsort(self.fold(masks))]
         self.moves, self._firsts, self._sizes = np.unique(

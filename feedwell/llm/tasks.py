@@ -87,8 +87,8 @@ def annotate(
 
     @F.arrow_udf(added)
     def per_text(*columns: pa.Array) -> pa.Array:
-        pieces = _pieces(columns, piece_bytes)
-        return pa.concat_arrays([_batch(compute(*p), arrow_schema).to_struct_array() for p in pieces])
+        results = (compute(*piece) for piece in _pieces(columns, piece_bytes))
+        return pa.concat_arrays([_batch(r, arrow_schema).to_struct_array() for r in results])
 
     name = spare_name(docs)
     computed = computed_once(docs, **{name: per_text(*_inputs(further))})

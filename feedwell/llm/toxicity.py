@@ -24,7 +24,9 @@ from feedwell.session import counted, spill
 CONTEXT_WORDS = 5
 
 # Words in English, French, German and Spanish that aim a remark at someone.
-_ADDRESSING = frozenset("you your yourself u tu toi vous du dich dir dein deine tú usted eres".split())
+_ADDRESSING = frozenset(
+    "you your yourself u tu toi vous du dich dir dein deine tú usted eres".split()
+)
 # Words in those languages that report a remark or talk about a word.
 _REPORTING = frozenset(
     """said says called wrote quoted shouted word words term insult slur
@@ -40,7 +42,9 @@ _LEAST_TOXIC_TEXTS, _LEAST_PRECISION, _LONGEST_TERM = 3, 0.75, 64
 _BYSTANDER_OVERLAP = 0.95
 # Before any example is seen: the bias, and the weights of abuse, its misspelled part and quotation.
 _PRIOR_WEIGHTS, _PRIOR_STRENGTH = np.array([-3.0, 7.0, -1.0, 1.0]), 0.5
-_USES_TYPE = "array<struct<spelling: string, term: int, edits: int, abuse: double, quotation: double>>"
+_USES_TYPE = (
+    "array<struct<spelling: string, term: int, edits: int, abuse: double, quotation: double>>"
+)
 
 
 class Use(NamedTuple):
@@ -67,7 +71,8 @@ def _word_counts(pieces: Iterator[Piece]) -> Iterator[Columns]:
     for texts, labels in pieces:
         _, words, spellings = _read(texts)
         distinct = spellings.dictionary_encode()
-        pairs = distinct.indices.to_numpy().astype(np.int64)[words.codes] * len(texts) + words.owners
+        codes = distinct.indices.to_numpy().astype(np.int64)[words.codes]
+        pairs = codes * len(texts) + words.owners
         codes, owners = np.divmod(pc.unique(pairs).to_numpy(), len(texts))
         yield distinct.dictionary, np.bincount(codes), np.bincount(codes, labels.to_numpy()[owners])
 
@@ -161,6 +166,25 @@ def _features(uses: Sequence[Use]) -> list[float]:
     return [1, abuse, abuse - math.log1p(exact), math.log1p(quotation)]
 
 
+def _harmless_and_features(
+    texts: Sequence[Sequence[Use]], labels: np.ndarray
+) -> tuple[frozenset[str], np.ndarray]:
+    """The near spellings that clean texts use, and each text's features without them.
+
+    An example must not vouch for its own words, or misspellings would seem never to mislead.
+    """
+    vouched = [
+        {use.spelling for use in uses if not label and use.edits and use.abuse > use.quotation}
+        for uses, label in zip(texts, labels)
+    ]
+    vouchers = Counter(spelling for own in vouched for spelling in own)
+    features = [
+        _features([use for use in uses if vouchers[use.spelling] <= (use.spelling in own)])
+        for uses, own in zip(texts, vouched)
+    ]
+    return frozenset(vouchers), np.reshape(features, (-1, len(_PRIOR_WEIGHTS)))
+
+
 def _fit_weights(features: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps, drawn to the prior where examples say little."""
     weights = _PRIOR_WEIGHTS.copy()
@@ -216,18 +240,9 @@ class ToxicityModel:
         toxic_texts = (uses for uses, label in zip(texts, labels) if label)
         kept = {*range(len(given)), *_without_bystanders(len(terms), toxic_texts)}
         texts = [[use for use in uses if use.term in kept] for uses in texts]
-
-        def lookalikes(uses: Sequence[Use]) -> list[str]:
-            return [use.spelling for use in uses if use.edits and use.abuse > use.quotation]
-
-        harmless = Counter(s for uses, label in zip(texts, labels) if not label for s in lookalikes(uses))
-        # An example must not vouch for its own words, or misspellings would seem never to mislead.
-        features = []
-        for uses, label in zip(texts, labels):
-            own = () if label else lookalikes(uses)
-            features.append(_features([u for u in uses if harmless[u.spelling] <= (u.spelling in own)]))
-        weights = _fit_weights(np.reshape(features, (-1, 4)), labels, sample["weight"].to_numpy())
-        return cls(Lexicon([terms[term] for term in sorted(kept)]), frozenset(harmless), weights)
+        harmless, features = _harmless_and_features(texts, labels)
+        weights = _fit_weights(features, labels, sample["weight"].to_numpy())
+        return cls(Lexicon([terms[term] for term in sorted(kept)]), harmless, weights)
 
     def _judge(self, texts: pa.Array) -> Columns:
         found = find_uses(texts, self.lexicon)

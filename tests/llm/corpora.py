@@ -61,7 +61,7 @@ ODD_TEXTS = [
     "Zebra",
     "12345 ... !!!",
     "BLUE\nmoon, blue moons; nobody owns this",
-    "ÉCOLE İstanbul straße     \x1c \x85 中文 😀😀 a\x00b K",
+    "ÉCOLE İstanbul straße \u00a0 \u2003 \x1c \x85 中文 😀😀 a\x00b K",
     "one two three four, five six one two three four",
     "ha " * 60,
     "same line\nsame line\n\n \n \nsame line\r\n<a> #1 | 50% & $5 *",

@@ -17,7 +17,7 @@ from feedwell.llm.corpus import VOCABULARY_FILE, standard_vocabulary
 from tests.llm.corpora import ODD_DOCS, column, corpus, sha256
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*" \n\t'.1aé中😀\x00\x1c\x85\xa0 ", " ", "s", "ll", "the", "<|", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.1aé中😀\x00\x1c\x85\xa0\u2003", " ", "s", "ll", "the", "<|", "<|endoftext|>"]
 tricky_text = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 

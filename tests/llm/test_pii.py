@@ -52,7 +52,8 @@ def test_patterns_find_unseen_identifiers_over_two_hops_and_mask_them(spark, hot
     first_hop = [f"ring me on 020-7946-01{n:02} tonight" for n in range(7)]
     new_pattern = [f"fax: 020-7946-01{n:02}" for n in range(7)]
     harmless = [f"order number 99{n:06} shipped" for n in range(30)]
-    texts = [*seeds, *first_hop, *new_pattern, "fax: X7946/22", "é (X7946/22)", *harmless, "", None]
+    second_hop = ["fax: X7946/22", "é (X7946/22)"]
+    texts = [*seeds, *first_hop, *new_pattern, *second_hop, *harmless, "", None]
     masked = column(pii.mask_personal_data(corpus(spark, texts)), "text")
     assert masked == [
         *["ring me on [PHONE] tonight"] * 37,

@@ -36,7 +36,9 @@ COLUMNS = {
     corpus_pipeline.run: "doc_id text lang source n_chars ids n_tokens lossless",
 }
 # Names that operators use on the way or for their results.
-CLASHING = "row key rank first count label score spans masked rejected fingerprint _scratch _salt a.b"
+CLASHING = (
+    "row key rank first count label score spans masked rejected fingerprint _scratch _salt a.b"
+)
 
 
 def with_clashing_columns(docs):

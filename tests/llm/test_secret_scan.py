@@ -17,8 +17,10 @@ from tests.llm.corpora import ODD_DOCS, column, corpus, prose, sha256
 from tests.support.compare import assert_same_rows
 
 SECRET = "password=hunter22"
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+COMPRESSORS = [gzip.compress, bz2.compress, lzma.compress, zstandard.compress]
 FORMS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
@@ -37,7 +39,7 @@ WRAPPED = {
     quote(quote(quote(SECRET))): ["url"] * 3,
     "".join(f"\\u{ord(c):04x}" for c in SECRET): ["unicode"],
     "".join(chr(ord(c) + 0xFEE0) for c in SECRET): ["unicode"],
-    "pass​word&#61;hunter22": ["unicode"],
+    "pass\u200bword&#61;hunter22": ["unicode"],
     b64(SECRET): ["base64"],
     b64(b64(b64(SECRET))): ["base64"] * 3,
     b64(zlib.compress(SECRET.encode())): ["base64", "zlib"],
@@ -68,7 +70,7 @@ def test_wrapped_secrets_are_located_in_the_original_text(spark):
     assert column(find_secrets(corpus(spark, texts)), "spans") == [*expected, []]
 
 
-@pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress, zstandard.compress])
+@pytest.mark.parametrize("compress", COMPRESSORS)
 def test_joined_streams_are_read_and_a_bomb_is_reported(compress):
     joined = b64(compress(prose(0).encode()) + compress(f"{SECRET} ".encode() * 50))
     assert ("assign", 0, len(joined)) in [secret[:3] for secret in secrets_in(joined)]

@@ -161,7 +161,8 @@ def find_uses(texts: pa.Array, lexicon: Lexicon) -> list[list[Use]]:
 
 def _features(uses: Sequence[Use]) -> list[float]:
     exact = sum(use.abuse for use in uses if not use.edits)
-    misspelled = sum(min(use.abuse, 2) / use.edits for use in uses if use.edits)
+    # Repeating one odd spelling is weak evidence, as it may well be a name.
+    misspelled = sum(min(use.abuse, 2) for use in uses if use.edits)
     abuse, quotation = math.log1p(exact + misspelled), sum(use.quotation for use in uses)
     return [1, abuse, abuse - math.log1p(exact), math.log1p(quotation)]
 

@@ -41,11 +41,13 @@ def sample_features(
     partitioning. Each has its ``label``, and a ``weight`` that restores the labels' ``counts``.
     """
     quota = max(max_examples // 2, 1)
-    population = F.lit([max(int(count), 1) for count in counts])[F.col("label")]
+    shares = (quota / np.maximum(counts, 1)).tolist()
     drawn = examples.where(F.col("label").isin(0, 1)).select(
         "text", F.col("label").cast("int"), F.xxhash64("text").alias("ticket")
     )
-    drawn = drawn.where(F.pmod("ticket", population) < quota)
+    # The first condition needs no label, so it thins the texts before any join to their labels.
+    lot = F.col("ticket") / 2.0**64 + 0.5
+    drawn = drawn.where((lot <= max(shares)) & (lot <= F.lit(shares)[F.col("label")]))
     features = annotate(drawn, compute, schema).drop("text")
     features = spill(features.dropDuplicates(["label", "ticket"]))
     by_label = (features.where(F.col("label") == label) for label in (0, 1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedwell.llm.sieve import Sieve
 from feedwell.llm.texts import portions
 from feedwell.operators.frames import computed_once, is_small
 
@@ -140,13 +141,32 @@ def document_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
 
 
+def _may_be_among(key: Column, keys: DataFrame, count: int) -> Column:
+    """True for every key in a one-column table, and for few others. Only hashes go to Python."""
+    prepare(keys.sparkSession)
+    sieve = share(keys, Sieve.of(keys.select(F.xxhash64(keys[0].cast("string"))), count))
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        verdicts = np.zeros(len(hashes), bool)
+        verdicts[sieve.value.passing(hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(verdicts)
+
+    return passes(F.xxhash64(key.cast("string")))
+
+
 def attach(docs: DataFrame, key: Column, findings: DataFrame, size: int, how: str) -> DataFrame:
-    """Join findings to the documents whose ``key`` equals the findings' first column.
+    """Join stored findings to the documents whose ``key`` equals the findings' first column.
 
-    ``size`` is the number of small values in the findings. Few are broadcast; more are hashed
-    partition by partition, which spares sorting the texts.
+    ``size`` is the number of small values in the findings. Few are broadcast. Otherwise only the
+    documents that pass a ``Sieve`` of the keys are shuffled, and their texts are never sorted.
     """
     name = spare_name(docs) + "key"
     findings = findings.withColumnRenamed(findings.columns[0], name)
-    strategy = "broadcast" if is_small(size) else "shuffle_hash"
-    return docs.join(findings.hint(strategy), key == F.col(name), how).drop(name)
+    if is_small(size):
+        return docs.join(F.broadcast(findings), key == F.col(name), how).drop(name)
+    may_match = _may_be_among(key, findings.select(name), size)
+    joined = docs.where(may_match).join(findings.hint("shuffle_hash"), key == F.col(name), how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(docs.where(~may_match), allowMissingColumns=True)
+    return joined.drop(name)

@@ -20,11 +20,13 @@ from feedwell.operators.skew import skew_join
 from feedwell.operators.validation import dated
 from feedwell.session import checkpoint, measured
 
-# No single ad counts for more clicks than this in its campaign's rate.
-_MOST_CLICKS_PER_AD = 300
+# Ads of a campaign differ, so an ad's further clicks say less and less about the campaign's rate.
+# At this many they count half on average.
+_HALF_WEIGHT_CLICKS = 300
 # A campaign's rate starts from this many clicks at the overall rate.
 _PRIOR_CLICKS = 30
-_LARGEST_LOG_PREDICTION = 21.5
+# Beyond this the exponential would not be finite.
+_LARGEST_LOG_PREDICTION = 709.0
 
 
 def plausible_ads(ads: DataFrame) -> DataFrame:
@@ -35,7 +37,8 @@ def plausible_ads(ads: DataFrame) -> DataFrame:
 def _evidence() -> tuple[Column, Column]:
     """The clicks and conversions that an ad adds to its campaign's rate; none if it overcounts."""
     believable = F.col("conversions") <= F.col("clicks")
-    clicks = F.when(believable, F.least("clicks", F.lit(_MOST_CLICKS_PER_AD))).otherwise(0)
+    weighed = F.col("clicks") / (1 + F.col("clicks") / _HALF_WEIGHT_CLICKS)
+    clicks = F.when(believable, weighed).otherwise(0)
     return clicks, clicks * share(F.col("conversions"), F.col("clicks"))
 
 

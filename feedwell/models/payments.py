@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,11 +13,12 @@ from feedwell.feeds import TRANSACTIONS
 from feedwell.functions.times import HOUR, period_number
 from feedwell.models.linear import LinearTerms
 from feedwell.operators.dedup import keep_first
+from feedwell.operators.skew import lookup_join
 from feedwell.operators.validation import dated, is_completed
-from feedwell.session import checkpoint, measured
+from feedwell.session import checkpoint, counted, measured
 
-# The most used payment methods get a weight of their own; all others share the average.
-_NAMED_METHODS = 40
+# A method's failure rate starts from this many payments at the overall rate.
+_PRIOR_PAYMENTS = 30
 _PARTS_OF_DAY = 8
 
 
@@ -48,20 +48,31 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _features(methods: Sequence[str]) -> list[Column]:
+def _features() -> list[Column]:
     return [
-        *[F.col("method") == method for method in methods],
+        F.coalesce("method_risk", F.lit(0.0)),
         *[F.col("part_of_day") == part for part in range(_PARTS_OF_DAY)],
         F.col("log_amount"),
         F.col("log_quantity"),
     ]
 
 
+def _method_risks(cells: DataFrame, rate: float) -> DataFrame:
+    """How far each method's smoothed log odds of failure are from those of all payments."""
+    failures = F.sum(F.col("failed").cast("int") * F.col("count")) + _PRIOR_PAYMENTS * rate
+    odds = failures / (F.sum("count") + _PRIOR_PAYMENTS - failures)
+    return cells.groupBy("method").agg(F.log(odds * (1 - rate) / rate).alias("method_risk"))
+
+
 @dataclass(frozen=True)
 class FailureModel:
-    """The log odds of failure; a constant if training saw only one kind of outcome."""
+    """The log odds of failure; a constant if training saw only one kind of outcome.
+
+    Methods are free text, so their risks stay a table, with a row for every method seen.
+    """
 
-    methods: tuple[str, ...]
+    methods: DataFrame
+    method_count: int
     log_odds: LinearTerms
 
     @classmethod
@@ -74,21 +85,22 @@ class FailureModel:
             successes=F.sum(F.when(~F.col("failed"), F.col("count"))),
         )
         failures, successes = totals["failures"] or 0, totals["successes"] or 0
+        rate = (failures + 1) / (failures + successes + 2)
+        methods, count = counted(checkpoint, _method_risks(cells, rate))
         if not (failures and successes):
-            return cls((), LinearTerms(math.log((failures + 1) / (successes + 1))))
+            return cls(methods, count, LinearTerms(math.log(rate / (1 - rate))))
 
-        usage = cells.groupBy("method").agg(F.sum("count").alias("count"))
-        most_used = usage.orderBy(F.desc("count"), "method").limit(_NAMED_METHODS)
-        methods = tuple(row.method for row in most_used.collect())
         # The penalty is that of a fixed prior on each weight, so it fades as data grows.
         solver = LogisticRegression(
             weightCol="count", regParam=4 / (failures + successes), standardization=False, tol=1e-5
         )
-        label = F.col("failed").cast("double")
-        return cls(methods, LinearTerms.fit(solver, cells, _features(methods), label))
+        examples, label = lookup_join(cells, methods, count, ["method"]), F.col("failed")
+        terms = LinearTerms.fit(solver, examples, _features(), label.cast("double"))
+        return cls(methods, count, terms)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add each payment's ``probability`` of failure."""
-        probability = 1 / (1 + F.exp(-self.log_odds(_features(self.methods))))
+        probability = 1 / (1 + F.exp(-self.log_odds(_features())))
         described = payments.withColumns(_traits())
-        return described.select(*payments.columns, probability.alias("probability"))
+        rated = lookup_join(described, self.methods, self.method_count, ["method"], "left")
+        return rated.select(*payments.columns, probability.alias("probability"))

@@ -1,23 +1,20 @@
 """What posts are about: suggested hashtags, and themes found without any labels."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwell.functions.text import distinct_tags
 from feedwell.models import affinity
 from feedwell.operators.frames import computed_once
 from feedwell.operators.ranking import top, top_per_group
-from feedwell.operators.skew import skew_join
-from feedwell.session import checkpoint, counted
+from feedwell.operators.skew import lookup_join, skew_join
+from feedwell.session import checkpoint, measured
 
-_VOCABULARY_SIZE = 20_000
 _WORDS_PER_TOPIC = 5
-# Together the mini-batches make one pass over a large corpus, and several over a small one.
-_MINI_BATCHES = 30
-_LEAST_BATCH_POSTS = 2000
 
 
 def words(text: Column) -> Column:
@@ -65,16 +62,27 @@ def suggest_hashtags(examples: DataFrame, posts: DataFrame, count: int = 3) -> D
     return lists.select("post_id", entries).withColumn("position", F.col("position") + 1)
 
 
-def _vocabulary(documents: DataFrame, most_posts: float) -> list[str]:
-    """The most widespread words, leaving out those in too many posts to belong to one topic."""
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    telling = spread.count().where(F.col("count").between(2, most_posts))
-    best = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
-    return [row.word for row in best.collect()]
+def _weighted_words(documents: DataFrame, topics: int, buckets: int) -> DataFrame:
+    """Add ``features``: every word hashed, and weighed down as it spreads beyond one topic.
+
+    Buckets that no word falls in are left out, or their prior would drown a small corpus.
+    """
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=buckets, binary=True)
+    hashed = hashing.transform(documents)
+    spread = IDF(inputCol="hashed").fit(hashed)
+    shares = np.exp(-spread.idf.toArray())
+    used = np.flatnonzero(shares > 1.5 / (spread.numDocs + 1)).tolist()
+    weights = 1 / (1 + (shares * topics / 2) ** 2)
+    scaling = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="weighed")
+    packing = VectorSlicer(indices=used, inputCol="weighed", outputCol="features")
+    return packing.transform(scaling.transform(hashed))
 
 
-def _solver(topics: int, post_count: int, seed: int) -> LDA:
-    """Posts are short; with sparse priors each would stick to the topic that it drew first."""
+def _solver(topics: int, passes: int, seed: int) -> LDA:
+    """Posts are short; with sparse priors each would stick to the topic that it drew first.
+
+    Every step sees every post, so it replaces the topics outright instead of nudging them.
+    """
     return LDA(
         k=topics,
         seed=seed,
@@ -82,38 +90,45 @@ def _solver(topics: int, post_count: int, seed: int) -> LDA:
         optimizeDocConcentration=False,
         topicConcentration=0.5,
         learningOffset=1.0,
-        maxIter=_MINI_BATCHES,
-        subsamplingRate=min(1.0, max(_LEAST_BATCH_POSTS / post_count, 1 / _MINI_BATCHES)),
+        learningDecay=1e-9,
+        maxIter=passes,
+        subsamplingRate=1.0,
     )
 
 
-def discover_topics(posts: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
+def _topic_names(assigned: DataFrame) -> DataFrame:
+    """Each topic's words that are used most in its posts and least in those of others."""
+    uses = assigned.select("topic", F.explode("words").alias("word"))
+    uses = uses.groupBy("topic", "word").count()
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    telling = uses.withColumn("merit", F.col("count") * own_share * own_share)
+    best = top_per_group(telling, ["topic"], [F.desc("merit"), "word"], _WORDS_PER_TOPIC)
+    ranked = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(ranked, " ").alias("topic_words"))
+
+
+def discover_topics(
+    posts: DataFrame, topics: int = 12, buckets: int = 1 << 14, passes: int = 30, seed: int = 0
+) -> DataFrame:
     """Each post's main ``topic`` by latent Dirichlet allocation, with the topic's leading words.
 
-    ``confidence`` is the topic's share of the post. All three are null for a post without any
-    word of the vocabulary.
+    The fit makes ``passes`` over all posts and all their words, hashed into ``buckets``.
+    ``confidence`` is the topic's share of the post. All three are null for a post without a word.
     """
-    documents, post_count = counted(
-        checkpoint, posts.select("post_id", words(F.col("text")).alias("words"))
+    distinct_words = F.array_distinct(words(F.coalesce("text", F.lit("")))).alias("words")
+    has_words = F.size("words") > 0
+    documents, totals = measured(
+        checkpoint, posts.select("post_id", distinct_words), worded=F.count_if(has_words)
     )
-    vocabulary = _vocabulary(documents, most_posts=1.5 * post_count / topics)
-    if not vocabulary:
+    if not totals["worded"]:
         unknown = "struct<topic: int, confidence: double, topic_words: string>"
         return documents.withColumn("fit", F.lit(None).cast(unknown)).select("post_id", "fit.*")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    vectors = counter.transform(documents)
-    model = _solver(topics, post_count, seed).fit(vectors)
-    names = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in model.describeTopics(_WORDS_PER_TOPIC).orderBy("topic").collect()
-    ]
+    vectors = _weighted_words(documents, topics, buckets)
+    model = _solver(topics, passes, seed).fit(vectors.where(has_words))
     mixes = computed_once(model.transform(vectors), mix=vector_to_array("topicDistribution"))
-    confidence = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic = F.array_position("mix", confidence).cast("int")
-    return mixes.select(
-        "post_id",
-        topic.alias("topic"),
-        confidence.alias("confidence"),
-        F.get(F.lit(names), topic - 1).alias("topic_words"),
-    )
+    confidence = F.nullif(F.array_max("mix"), F.lit(0.0)).alias("confidence")
+    topic = F.array_position("mix", confidence).cast("int").alias("topic")
+    assigned = checkpoint(mixes.select("post_id", "words", topic, confidence))
+    named = lookup_join(assigned, _topic_names(assigned), topics, ["topic"], "left")
+    return named.select("post_id", "topic", "confidence", "topic_words")

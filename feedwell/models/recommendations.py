@@ -5,26 +5,24 @@ that those bought, and back to all customers. A customer is offered what sells b
 taste, then what sells best overall.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.models import affinity
+from feedwell.operators.frames import broadcast_if_small
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.ranking import top, top_per_group
-from feedwell.operators.skew import skew_join
+from feedwell.operators.skew import lookup_join, skew_join
 from feedwell.session import checkpoint, counted
 
 _EVERYONE = 0
-_MOST_TASTES = 2000
 _RANKS_PER_BLOCK = 1000
 
 
 def _tastes(bought: DataFrame, tastes: int) -> DataFrame:
     """Each ``owner`` with a ``label`` from 1, unless none of their products leads to a seed."""
     seeds = top(bought.groupBy("item").count(), [F.desc("count"), "item"], tastes)
-    founders = bought.join(F.broadcast(seeds), "item").groupBy("owner")
+    founders = lookup_join(bought, seeds, tastes, ["item"]).groupBy("owner")
     labels = founders.agg(F.min("position").alias("label"))
     return affinity.owner_labels(bought, affinity.item_labels(bought, labels))
 
@@ -39,9 +37,9 @@ def _charts(bought: DataFrame, customers: DataFrame) -> DataFrame:
     return ordered.numbered("rank").rows.drop("fewer_buyers")
 
 
-def _places_to_read(customers: DataFrame, charts: DataFrame) -> DataFrame:
+def _places_to_read(customers: DataFrame, charts: DataFrame, tastes: int) -> DataFrame:
     """The first ``depth`` ranks of a customer's chart, and of everyone's if that is too short."""
-    lengths = F.broadcast(charts.groupBy("label").count())  # One row per taste.
+    lengths = broadcast_if_small(charts.groupBy("label").count(), tastes + 1)
     runs_out = F.coalesce("count", F.lit(0)) < F.col("depth")
     needed = F.array_compact(F.array("label", F.when(runs_out, _EVERYONE)))
     readers = customers.join(lengths, "label", "left").withColumn("label", F.explode(needed))
@@ -52,22 +50,21 @@ def _places_to_read(customers: DataFrame, charts: DataFrame) -> DataFrame:
     return blocks.select("owner", "label", F.explode(F.sequence("start", end)).alias("rank"))
 
 
-def recommend(purchases: DataFrame, count: int = 10, tastes: int | None = None) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16) -> DataFrame:
     """For each customer, ``count`` products that they have not bought, best first.
 
     Reading a chart as far as ``count`` plus the customer's own products is certain to find enough
-    new ones, so the work is linear in the purchases. By default the number of ``tastes`` grows
-    with the cube root of the data.
+    new ones, so the work is linear in the purchases. A wider range of products calls for more
+    ``tastes``.
     """
     pairs = purchases.select("customer_id", "product_id").toDF("owner", "item").distinct()
-    bought, pair_count = counted(checkpoint, pairs)
-    tastes = tastes or min(math.ceil(math.cbrt(pair_count + 1) / 2), _MOST_TASTES)
+    bought = checkpoint(pairs)
 
     depths = bought.groupBy("owner").agg((F.count("*") + count).alias("depth"))
     customers = checkpoint(depths.join(_tastes(bought, tastes), "owner", "left"))
     charts = _charts(bought, customers)
 
-    offers = skew_join(_places_to_read(customers, charts), charts, ["label", "rank"])
+    offers = skew_join(_places_to_read(customers, charts, tastes), charts, ["label", "rank"])
     merit = F.min(F.struct(F.col("label") == _EVERYONE, "rank")).alias("merit")
     candidates = offers.groupBy("owner", "item").agg(merit)
     unbought = candidates.join(bought, ["owner", "item"], "left_anti")

@@ -109,6 +109,21 @@ def test_topics_agree_with_the_hashtags_that_they_never_saw(spark, sample_data):
     topics = queries.discover_post_topics(spark, sample_data).toPandas()
     assert sorted(topics.post_id) == sorted(scores.table("clean_social_posts", sample_data).post_id)
     assert scores.agreement_with_tags(topics, sample_data) >= 0.6
+    posts = scores.table("clean_social_posts", sample_data)
+    assert topics.merge(posts[posts.text.str.match("[A-Za-z]")]).topic.notna().all()
+
+
+def test_a_large_theme_and_small_ones_get_topics_of_their_own(spark, tmp_path):
+    chance, themes = random.Random(5), ["big"] * 300 + [f"small{n % 10}" for n in range(700)]
+    rows = []
+    for n, theme in enumerate(themes):
+        own_words = " ".join(f"{theme}x{word}" for word in chance.sample(range(12), 6))
+        rows.append(post(n, post_id=f"{theme}-{n}", text=f"the once{n} {own_words}"))
+    data = write_dataset(tmp_path, social_data_raw=rows)
+    topics = queries.discover_post_topics(spark, data).toPandas()
+    is_big = topics.post_id.str.startswith("big")
+    assert topics.topic.notna().all()
+    assert (topics.topic_words.str.startswith("big") == is_big).mean() >= 0.95
 
 
 def test_a_crawler_and_a_prober_stand_out_from_shoppers(spark, tmp_path):

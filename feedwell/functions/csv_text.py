@@ -41,10 +41,19 @@ def header(content: Column) -> Column:
     return using(_fields(F.regexp_extract(unix_newlines(content), _ROW, 0)), _places)
 
 
+def rows(content: Column) -> Column:
+    """The non-empty rows of a file. A quoted field may span lines."""
+    return F.regexp_extract_all(unix_newlines(content), F.lit(_ROW), 0)
+
+
 def data_rows(content: Column) -> Column:
-    """The non-empty rows of a file after the header. A quoted field may span lines."""
-    rows = F.regexp_extract_all(unix_newlines(content), F.lit(_ROW), 0)
-    return F.filter(rows, lambda _, place: place > 0)
+    """The ``rows`` after the header."""
+    return F.filter(rows(content), lambda _, place: place > 0)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the first line of a row leaves a quoted field open."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]+|"")*+\z')
 
 
 def record(places: Column, row: Column) -> Column:

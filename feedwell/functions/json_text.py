@@ -3,7 +3,8 @@
 Spark's JSON functions ignore text after the first value and respell numbers: ``1e3`` comes back
 as ``1000.0`` and ``12345678.5`` as ``1.23456785E7``. Either would change a validation verdict.
 So text is parsed inside an array whose next element must be a mark, and numbers are wrapped in
-marked strings first. The marks are taken out again when a value is read.
+marked strings first. The marks are taken out again when a value is read. A text's own mark
+characters are escaped beforehand, so no sender can forge one.
 """
 
 from __future__ import annotations
@@ -13,83 +14,151 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from feedwell.functions.binding import using
 
-# Two of the noncharacters that Unicode sets aside for use inside a program.
-_MARK = "\ufdd0\ufdef"
+# A noncharacter, which Unicode sets aside for use inside a program. A letter after it says why.
+_MARK = "\ufdd0"
+_END, _NUMBER_OPENS, _NUMBER_CLOSES = f"{_MARK}z", f"{_MARK}o", f"{_MARK}c"
+_KEY_OPENS, _KEY_CLOSES = f'"{_MARK}k":', f',"{_MARK}v"'
+_SENDERS_MARK = rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u[fF][dD][dD]0"
+_ANY_MARK = rf'"?{_NUMBER_OPENS}|{_NUMBER_CLOSES}"?|{_KEY_OPENS}|{_KEY_CLOSES}|(?<={_MARK})e'
 
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Only a well-formed number that ends a value is wrapped, so broken JSON stays broken.
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})(?=\s*(?:[,\]}}]|\z))'
-# Found in any text with a number that Spark might respell; plain integers are safe.
-_RESPELLED = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE])"
+# Found in any text with a number that Spark might respell or be slow on.
+_RESPELLED = r"[:,\[]\s*(?:-0|-?[0-9]{19}|-?[0-9]+[.eE])"
+
+# The parser has a fixed limit on keys but not on values, so a long key is parsed as a value.
+_LONGEST_KEY = 40_000
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,100}+"'
+_UP_TO_NEXT_LONG_KEY = rf'\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*+:))*+)({_STRING})'
+# No text of this size is nested deeper than Spark can turn back into text.
+_SHALLOW_BYTES = 1800
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": "100000",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
+# Variants are built by recursion, which must not exhaust the stack.
+DEEPEST_VARIANT = 1500
+
+
+def _token_pattern(depth: int = 16) -> str:
+    """A balanced stretch without outer commas, if not too deep; else a comma or bracket."""
+    plain, group = r'[^"\[\]{}]++', "(?!)"
+    for _ in range(depth):
+        group = rf"[\[{{](?:{plain}|{_STRING}|{group})*+[\]}}]"
+    return rf'(?:[^"\[\]{{}},]++|{_STRING}|{group})++|[\[\]{{}},]'
+
+
+def _may_have_mark(text: Column) -> Column:
+    return text.contains(_MARK) | text.contains("\\uf") | text.contains("\\uF")
+
+
+def _guarded(text: Column) -> Column:
+    """The text with its own marks escaped and its long keys moved; it stays as valid as it was."""
+    escaped = F.regexp_replace(text, _SENDERS_MARK, "$0e")
+    moved = F.regexp_replace(escaped, _UP_TO_NEXT_LONG_KEY, f"$1{_KEY_OPENS}$2{_KEY_CLOSES}")
+    is_unusual = (F.octet_length(text) > _LONGEST_KEY) | _may_have_mark(text)
+    return F.when(is_unusual, moved).otherwise(text)
 
 
 def _mark_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_OPENS}$2{_NUMBER_CLOSES}"')
 
 
 def _unmark(text: Column) -> Column:
-    for mark in (f'"{_MARK}', f'{_MARK}"', _MARK):
-        text = F.replace(text, F.lit(mark))
-    return text
+    return F.when(text.contains(_MARK), F.regexp_replace(text, _ANY_MARK, "")).otherwise(text)
 
 
-def _only_value(
-    text: Column, type_name: str, closing: str, is_closing: Callable[[Column], Column]
-) -> Column:
-    """The text as a value of the type, or null if it is anything but exactly one such value."""
-    closed = F.concat(F.lit("["), text, F.lit(f",{closing}]"))
-    both = F.from_json(closed, f"array<{type_name}>", _STRICT)
-    return using(both, lambda pair: F.when(is_closing(F.get(pair, 1)), F.get(pair, 0)))
+def _with_end(text: Column, element: DataType | str, before: str = "", after: str = "") -> Column:
+    """Parse an array of the wrapped text and the end mark, which is second if the text is sound."""
+    closed = F.concat(F.lit(f"[{before}"), text, F.lit(f'{after},{{"{_END}":true}}]'))
+    shape = f"array<{element}>" if isinstance(element, str) else ArrayType(element)
+    return F.from_json(closed, shape, _STRICT)
 
 
 def is_valid(text: Column) -> Column:
-    """Whether the text is exactly one JSON value."""
-    value = _only_value(text, "string", f'"{_MARK}"', lambda last: last == _MARK)
-    return value.isNotNull() | text.rlike(r"\A[ \t\n\r]*null[ \t\n\r]*\z")
+    """Whether the text is exactly one JSON value, of any size and depth.
 
+    The parser only skips over it, once as a member and once as an element. A list of values would
+    fit one of these places, but never both.
+    """
+    guarded, only_the_mark = _guarded(text), StructType().add(_END, BooleanType())
+    as_member, as_element = (
+        _with_end(guarded, only_the_mark, *wrapping)[_END].eqNullSafe(F.lit([None, True]))
+        for wrapping in (('{"":', "}"), ('{"":[', "]}"))
+    )
+    return as_member & as_element
 
-def object_keys(text: Column) -> Column:
-    """The unescaped top-level keys if the text is exactly one JSON object, else null."""
 
-    def is_closing(last: Column) -> Column:
-        return F.map_contains_key(last, _MARK)
+def _parts(text: Column, bracket: str) -> Column:
+    """What stands between the outermost commas, as written, if the text is valid and so opens."""
+
+    def step(token: Column, place: Column) -> Column:
+        rise = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1)
+        return F.struct(place.alias("place"), rise.alias("rise"))
 
-    return F.map_keys(_only_value(text, "map<string,string>", f'{{"{_MARK}":null}}', is_closing))
+    def separated(tokens: Column, steps: Column) -> Column:
+        def shown(token: Column, place: Column) -> Column:
+            earlier = F.filter(steps, lambda one: one["place"] < place)
+            depth = F.aggregate(earlier, F.lit(0), lambda total, one: total + one["rise"])
+            return F.when((token == ",") & (depth == 0), "\0").otherwise(token)
+
+        return F.split(F.array_join(F.transform(tokens, shown), ""), "\0")
+
+    def split(tokens: Column) -> Column:
+        steps = F.filter(F.transform(tokens, step), lambda one: one["rise"].isNotNull())
+        return using(steps, lambda steps: separated(tokens, steps))
+
+    inner = F.regexp_extract(text, r"(?s)\A\s*+.(.*)[\]}]", 1)
+    parts = using(F.regexp_extract_all(inner, F.lit(_token_pattern()), 0), split)
+    trimmed = F.transform(parts, lambda part: F.btrim(part, F.lit(" \t\n\r")))
+    return F.when(text.rlike(rf"\A\s*+\{bracket}") & is_valid(text), F.array_remove(trimmed, ""))
 
 
 def array_elements(text: Column) -> Column:
-    """The elements for ``JsonValue`` if the text is exactly one JSON array, else null.
+    """The JSON of each element, as written, if the text is exactly one JSON array, else null."""
+    return _parts(text, "[")
 
-    Every element is a variant of its own, so the size limit of a variant applies to one record
-    and not to a whole file.
-    """
 
-    def is_closing(last: Column) -> Column:
-        return F.get(last, 0).try_cast("string") == _MARK
+def object_keys(text: Column) -> Column:
+    """The unescaped top-level keys if the text is exactly one JSON object, else null."""
+
+    def keys_of_first(pair: Column) -> Column:
+        is_sound = (F.array_size(pair) == 2) & F.map_contains_key(F.get(pair, 1), _END)
+        return F.when(is_sound, F.map_keys(F.get(pair, 0)))
+
+    def key_of(member: Column) -> Column:
+        listed = F.concat(F.lit("["), F.regexp_extract(member, _STRING, 0), F.lit("]"))
+        return F.get(F.from_json(listed, "array<string>", _STRICT), 0)
+
+    is_ordinary = (F.octet_length(text) <= _SHALLOW_BYTES) & ~_may_have_mark(text)
+    in_one_parse = using(_with_end(text, "map<string,string>"), keys_of_first)
+    return F.when(is_ordinary, in_one_parse).otherwise(F.transform(_parts(text, "{"), key_of))
+
 
-    return _only_value(_mark_numbers(text), "array<variant>", f'["{_MARK}"]', is_closing)
+def with_only(text: Column, keys: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    """A JSON object with just the wanted ones of its ``object_keys``, values as written."""
+    kept = F.zip_with(keys, _parts(text, "{"), lambda key, member: F.when(is_wanted(key), member))
+    return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
 
 
 def parse(text: Column, shape: str = "variant") -> Column:
-    """Parse valid JSON into variants for ``JsonValue``."""
-    return F.from_json(_mark_numbers(text), shape, _STRICT)
+    """Parse valid JSON of at most ``DEEPEST_VARIANT`` levels into variants for ``JsonValue``."""
+    options = _STRICT | {"maxNestingDepth": str(DEEPEST_VARIANT)}
+    return F.from_json(_mark_numbers(_guarded(text)), shape, options)
 
 
 def parse_texts(text: Column, shape: StructType) -> Column:
     """Parse a valid JSON object into a shape with text leaves, for ``as_text``."""
-    marked = F.when(text.rlike(_RESPELLED), _mark_numbers(text)).otherwise(text)
+    guarded = _guarded(text)
+    marked = F.when(text.rlike(_RESPELLED), _mark_numbers(guarded)).otherwise(guarded)
     return F.from_json(marked, shape, _STRICT)
 
 
@@ -126,7 +195,8 @@ class JsonValue:
 
     def members(self) -> Column:
         """An object as a map from key to variant; null for other values."""
-        return self.variant.try_cast("map<string,variant>")
+        members = self.variant.try_cast("map<string,variant>")
+        return F.transform_keys(members, lambda key, _: _unmark(key))
 
     def json(self) -> Column:
         """The value as JSON text."""
@@ -139,9 +209,10 @@ class JsonValue:
     def kind(self) -> Column:
         """One of string, integer, float, boolean, array, object and null."""
         marked = F.to_json(self.variant)
-        is_whole = marked.rlike(f"{_MARK}-?[0-9]+{_MARK}")
+        is_whole = marked.rlike(f"{_NUMBER_OPENS}-?[0-9]+{_NUMBER_CLOSES}")
+        number = F.when(is_whole, "integer").otherwise("float")
         return (
-            F.when(marked.startswith(f'"{_MARK}'), F.when(is_whole, "integer").otherwise("float"))
+            F.when(marked.startswith(f'"{_NUMBER_OPENS}'), number)
             .when(marked.startswith('"'), "string")
             .when(marked.startswith("{"), "object")
             .when(marked.startswith("["), "array")

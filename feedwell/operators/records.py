@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import Feed
 from feedwell.functions import csv_text, json_text, text
-from feedwell.functions.json_text import JsonValue
 from feedwell.operators.frames import computed_once
 
 
@@ -17,7 +16,8 @@ def has_extension(extension: str) -> Column:
     return F.col("path").endswith(f".{extension}")
 
 
-def _by_extension(json: Column, csv: Column, txt: Column) -> Column:
+def by_extension(json: Column, csv: Column, txt: Column) -> Column:
+    """The value for the kind of file at ``path``; null for any other kind."""
     return (
         F.when(has_extension("json"), json)
         .when(has_extension("csv"), csv)
@@ -33,6 +33,11 @@ def _log_message(line: Column) -> Column:
     return json_text.to_json(text.strip(line).alias("log"))
 
 
+def record_value(part: Column, header: Column) -> Column:
+    """The JSON of an array element, of a CSV row under its header, or of a log line."""
+    return by_extension(part, F.to_json(csv_text.record(header, part)), _log_message(part))
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """Each record of each file as a JSON ``value``, with its ``place`` in the file, from 0.
 
@@ -41,8 +46,8 @@ def file_records(files: DataFrame) -> DataFrame:
     UTF-8, or not a valid array as a whole, gives one row with a ``problem`` and no value.
     """
     content, part = F.col("content"), F.col("_part")
-    elements = F.transform(json_text.array_elements(content), lambda one: JsonValue(one).json())
-    parts = _by_extension(elements, csv_text.data_rows(content), _filled_lines(content))
+    elements = json_text.array_elements(content)
+    parts = by_extension(elements, csv_text.data_rows(content), _filled_lines(content))
     split = computed_once(
         files,
         _parts=F.when(F.is_valid_utf8(content), parts),
@@ -51,8 +56,7 @@ def file_records(files: DataFrame) -> DataFrame:
     flaw = F.when(F.is_valid_utf8(content), "malformed").otherwise("bad_utf8")
     checked = split.withColumn("problem", F.when(F.isnull("_parts") & (content != ""), flaw))
     rows = checked.select("*", F.posexplode_outer("_parts").alias("place", "_part"))
-    csv_record = F.to_json(csv_text.record(F.col("_header"), part))
-    value = _by_extension(part, csv_record, _log_message(part))
+    value = record_value(part, F.col("_header"))
     return rows.where(F.isnotnull("place") | F.isnotnull("problem")).select(
         *files.drop("content").columns,
         "problem",
@@ -65,12 +69,12 @@ def record_count() -> Column:
     """The number of records in a file's ``content``; null if it is malformed or missing."""
     content = F.col("content")
     splits = (json_text.array_elements, csv_text.data_rows, _filled_lines)
-    return _by_extension(*[F.array_size(split(content)) for split in splits]).cast("bigint")
+    return by_extension(*[F.array_size(split(content)) for split in splits]).cast("bigint")
 
 
 def readable(records: DataFrame) -> DataFrame:
-    """The records without the rows that stand for unreadable files."""
-    return records.where(F.isnull("problem")).drop("problem")
+    """The records without the rows that stand for unreadable or empty files."""
+    return records.where(F.isnotnull("place")).drop("problem")
 
 
 def record_fields(records: DataFrame, feed: Feed) -> DataFrame:

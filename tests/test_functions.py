@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import POSTS
 from feedwell.functions import json_text, numbers, text, times, urls
+from feedwell.functions.binding import using
 from feedwell.functions.json_text import JsonValue
 from tests.support import awkward, by_hand
 from tests.support.rows import evaluate
@@ -23,7 +24,7 @@ in_batches = settings(
 json_numbers = st.from_regex(
     r"-?(0|[1-9][0-9]{0,30})(\.[0-9]{1,20})?([eE][+-]?[0-9]{1,3})?", fullmatch=True
 ).map(by_hand.Number)
-tricky_text = st.text('ab1-.e"\\,]}:\né😀 ', max_size=8)
+tricky_text = st.text('ab1-.e"\\,]}:\né😀 \ufdd0oczkv', max_size=8)
 json_values = st.recursive(
     st.none() | st.booleans() | json_numbers | tricky_text,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(tricky_text, inner, max_size=3),
@@ -40,7 +41,8 @@ def root(column):
 
 
 def as_post(column):
-    return json_text.as_text(json_text.parse_texts(column, POSTS.fields), POSTS.fields)
+    parsed = json_text.parse_texts(column, POSTS.fields)
+    return using(parsed, lambda post: json_text.as_text(post, POSTS.fields))
 
 
 def test_int_value_cuts_plain_decimals_and_refuses_the_rest(spark):
@@ -145,12 +147,12 @@ def test_json_fields_as_text(spark):
 
 def test_of_a_repeated_key_the_last_counts(spark):
     def only_element(column):
-        return JsonValue(json_text.array_elements(column)[0]).json()
+        return as_post(json_text.array_elements(column)[0])["text"]
 
     record = '{"text": "first", "text": "last"}'
     assert_maps(spark, lambda column: json_text.object_keys(column)[0], {record: "text"})
     assert_maps(spark, lambda column: as_post(column)["text"], {record: "last"})
-    assert_maps(spark, only_element, {f"[{record}]": '{"text":"last"}'})
+    assert_maps(spark, only_element, {f"[{record}]": "last"})
 
 
 def test_a_field_of_the_wrong_shape_spoils_no_other(spark):

@@ -7,13 +7,13 @@ its neighbours comes from a summary with one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedwell.operators.frames import null_safe_join
+from feedwell.operators.frames import named, null_safe_join
 from feedwell.operators.skew import HotKeys
 from feedwell.session import checkpoint
 
@@ -45,6 +45,13 @@ class OrderedGroups:
         A known ``row_count`` may show that no group can be oversized.
         """
         hot = HotKeys.find(rows if sized_like is None else sized_like, keys, row_count)
+        return cls.around(hot, rows, keys, order)
+
+    @classmethod
+    def around(
+        cls, hot: HotKeys, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> OrderedGroups:
+        """Slice the groups that are already known to be oversized."""
         if hot:
             # Range boundaries are sampled anew by every action, so the slices must be pinned.
             ranges = rows.where(hot.contains(keys)).repartitionByRange(hot.ways, *keys, *order)
@@ -71,13 +78,52 @@ class OrderedGroups:
 
     def running_total(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of a non-null value over the group's rows up to and including this one."""
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._rows.withColumn(name, F.sum(value).over(so_far))
-        if self.sliced:
-            earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-            rows = self._with_carry(rows, F.sum(value), lambda total: F.sum(total).over(earlier))
-            rows = rows.withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
-        return replace(self, _rows=rows.drop("_carry"))
+        return self.running(totals={name: value})
+
+    def running(
+        self,
+        totals: Mapping[str, Column],
+        latest: Mapping[str, Column] | None = None,
+        greatest: Mapping[str, Column] | None = None,
+    ) -> OrderedGroups:
+        """Add several new columns in one pass, ignoring null values.
+
+        ``totals`` and ``latest`` are the sum and the last value up to and including each row;
+        ``greatest`` is the maximum of the whole group.
+        """
+        latest, greatest = latest or {}, greatest or {}
+
+        def over(window: WindowSpec, end: int, values: Mapping | Column) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, end)
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return {
+                **{name: F.sum(values[name]).over(so_far) for name in totals},
+                **{name: F.last(values[name], ignorenulls=True).over(so_far) for name in latest},
+                **{name: F.max(values[name]).over(whole) for name in greatest},
+            }
+
+        values = {**totals, **latest, **greatest}
+        rows = self._rows.withColumns(over(self._within_slice(), Window.currentRow, values))
+        if not self.sliced:
+            return replace(self, _rows=rows)
+
+        order, carry = F.struct(*self.order), F.col("_carry")
+        summary = {
+            **{name: F.sum(value) for name, value in totals.items()},
+            **{name: F.max_by(v, F.when(v.isNotNull(), order)) for name, v in latest.items()},
+            **{name: F.max(value) for name, value in greatest.items()},
+        }
+        carried = {
+            **{name: F.coalesce(F.col(name) + carry[name], name, carry[name]) for name in totals},
+            **{name: F.coalesce(name, carry[name]) for name in latest},
+            **{name: F.coalesce(carry[name], name) for name in greatest},
+        }
+        rows = self._with_carry(
+            rows,
+            F.struct(*named(summary)),
+            lambda slices: F.struct(*named(over(self._across_slices(), -1, slices))),
+        )
+        return replace(self, _rows=rows.withColumns(carried).drop("_carry"))
 
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, from 1."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwell.functions.times import period_number
 from feedwell.operators.frames import union_all
-from feedwell.operators.skew import skew_join
+from feedwell.operators.skew import SALT, HotKeys, skew_join
 
 
 def credit_latest(
@@ -52,14 +52,17 @@ def join_following(
     """Pair each anchor with the events of its key from 0 to ``seconds`` after it.
 
     Adds ``delay_seconds``. The time period is part of the join key, so an anchor only meets the
-    events of two periods; a period that is still too full is salted.
+    events of two periods; a period that is still too full, on either side, is salted.
     """
     period = period_number(F.col(anchor_time), seconds)
-    candidates = skew_join(
-        events.withColumn("_period", period_number(F.col("event_time"), seconds)),
-        anchors.withColumn("_period", F.explode(F.array(period, period + 1))),
-        [*keys, "_period"],
-    )
+    slot = [*keys, "_period"]
+    events = events.withColumn("_period", period_number(F.col("event_time"), seconds))
+    anchors = anchors.withColumn("_period", F.explode(F.array(period, period + 1)))
+    if crowded := HotKeys.find(anchors, slot):
+        anchors = crowded.salt(anchors, slot).withColumnRenamed(SALT, "_lane")
+        events = crowded.replicate(events, slot).withColumnRenamed(SALT, "_lane")
+        slot.append("_lane")
+    candidates = skew_join(events, anchors, slot)
     delay = F.unix_seconds("event_time") - F.unix_seconds(anchor_time)
-    pairs = candidates.withColumn("delay_seconds", delay).drop("_period")
+    pairs = candidates.withColumn("delay_seconds", delay).drop("_period", "_lane")
     return pairs.where(F.col("delay_seconds").between(0, seconds))

@@ -13,6 +13,7 @@ from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.ranking import quantile_scores
 from feedwell.operators.skew import SALT, HotKeys, skew_join
 from feedwell.reports.queries import rank_pages
+from feedwell.session import overriding
 from feedwell.sql_checks import SqlChecks
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
@@ -30,13 +31,19 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, n int, value int")
 
 
-def test_a_hot_key_is_dealt_over_all_salts(skewed):
+def test_a_hot_key_is_dealt_over_its_salts(skewed):
     hot = HotKeys.find(skewed, ["key"])
     groups = hot.salt(skewed, ["key"]).groupBy("key", SALT).count().collect()
     assert len(hot.salts) == 2
     assert max(group["count"] for group in groups) < 900 / 8
 
 
+def test_salts_are_in_proportion_to_a_keys_size(spark):
+    rows = spark.range(1000).selectExpr("if(id < 400, -1, if(id < 415, -2, id)) key")
+    with overriding(spark, {"spark.sql.shuffle.partitions": 100}):
+        assert sorted(HotKeys.find(rows, ["key"]).salts.values()) == [4, 100]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     other = spark.createDataFrame(

@@ -15,13 +15,15 @@ from feedwell.feeds import ADS, FEEDS, LOGS, PARSED_LOGS, POSTS, TRANSACTIONS
 from feedwell.functions.json_text import to_json
 from feedwell.operators.search import NotFound
 from feedwell.operators.validation import EARLIEST_ARRIVAL, LOWEST_ID
-from feedwell.plans import remediation
+from feedwell.plans import erasure, history, remediation
 from feedwell.plans.archive import RawArchive
-from feedwell.plans.chain import run_chain
+from feedwell.plans.chain import run_chain, run_from_topic
 from feedwell.plans.curation import Curation
-from feedwell.plans.governance import published
+from feedwell.plans.governance import inventory, published
 from feedwell.plans.incremental import IncrementalCuration
 from feedwell.plans.publishing import Publisher, replay_messages
+from feedwell.plans.redrive import redrive as redrive_letters
+from feedwell.plans.sales_mart import SalesMart
 from feedwell.plans.search import DEFAULT_LIMIT, DEFAULT_MIN_CLICKS, StagingSearch
 from feedwell.reports import dashboard
 from feedwell.session import build_session
@@ -52,6 +54,8 @@ _TABLE_STREAMS = {
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    if args.store:
+        return Lake.in_store(spark, args.lake, args.store, dict(args.store_option))
     return Lake.at(spark, args.lake, args.raw)
 
 
@@ -65,8 +69,8 @@ def _landing(spark: SparkSession, args: Namespace) -> LandingFolders:
 
 
 def _print(rows: DataFrame) -> None:
-    """Print a result of bounded size as JSON lines."""
-    for (line,) in rows.select(to_json(*rows.columns)).collect():
+    """Print a result as JSON lines, fetching one partition at a time."""
+    for (line,) in rows.select(to_json(*rows.columns)).toLocalIterator():
         print(line)
 
 
@@ -111,11 +115,41 @@ def chain(spark: SparkSession, args: Namespace) -> None:
     _print(published(lake, tallies))
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Store the topic's new messages, curate and release, with no state outside the tables."""
+    lake = _lake(spark, args)
+    run_from_topic(_topic(spark, args), lake, args.run_date)
+    _print(inventory(lake))
+
+
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Repair the dead letters and add the records that they give to the raw tables."""
+    redrive_letters(_lake(spark, args))
+
+
+def dedup(spark: SparkSession, args: Namespace) -> None:
+    """Move replayed copies of transactions from staging to quarantine."""
+    history.drop_replays(_lake(spark, args))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the records of listed people from the raw, staging and quarantine tables."""
+    paths = (args.customers, args.users)
+    lists = [spark.read.text(path).where("trim(value) != ''") if path else () for path in paths]
+    _print(erasure.erase(Curation(_lake(spark, args), args.run_date, _ORDERS[args.keep]), *lists))
+
+
+def mart(spark: SparkSession, args: Namespace) -> None:
+    """Take one load of raw transactions into the sales facts and their dimensions."""
+    rows = Table(spark, args.rows, raw_schema(TRANSACTIONS)).read()
+    SalesMart(_lake(spark, args)).load(rows, args.load_no)
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of raw rows into staging and quarantine, in place of a full run."""
     feed = _FEEDS_BY_NAME[args.feed]
     rows = Table(spark, args.rows, raw_schema(feed)).read()
-    IncrementalCuration(_lake(spark, args), feed).merge(rows, args.load_no)
+    IncrementalCuration(_lake(spark, args), feed, args.run_date).merge(rows, args.load_no)
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +160,7 @@ def release(spark: SparkSession, args: Namespace) -> None:
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Search staging; the exit status is 4 if nothing matches."""
-    staging = StagingSearch(_lake(spark, args), merged=args.merged)
+    staging = StagingSearch(_lake(spark, args))
     if args.payment_method is not None:
         _print(staging.transactions(args.payment_method, args.limit))
     elif args.user is not None:
@@ -171,9 +205,34 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("must be KEY=VALUE")
+    return key, value
+
+
 def _with_lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--raw", help="folder of the raw tables (default: LAKE/raw)")
+    parser.add_argument("--store", metavar="FORMAT", help="keep the tables behind this connector")
+    parser.add_argument(
+        "--store-option",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of the connector, in which {zone} and {table} are filled in",
+    )
+
+
+def _with_load(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", required=True, help="Parquet file or folder of new raw rows")
+    parser.add_argument("--load-no", required=True, type=_positive, help="used once, in any order")
+
+
+def _with_order(parser: ArgumentParser) -> None:
+    parser.add_argument("--keep", choices=_ORDERS, default="lowest-id", help="which copy is kept")
 
 
 def _with_topic(parser: ArgumentParser) -> None:
@@ -214,24 +273,27 @@ def build_parser() -> ArgumentParser:
     command(load, _with_landing, _with_lake, _with_batches)
     command(chain, _with_landing, _with_topic, _with_lake, _with_run_date)
     command(release, _with_lake, _with_run_date)
-    command(charts, _with_lake)
+    command(sync, _with_topic, _with_lake, _with_run_date)
+    command(mart, _with_lake, _with_load)
+    for run in (redrive, dedup, charts):
+        command(run, _with_lake)
+
+    option = command(erase, _with_lake, _with_run_date, _with_order).add_argument
+    option("--customers", help="text file with one customer id per line")
+    option("--users", help="text file with one social user id per line")
 
     option = command(consume, _with_topic, _with_lake, _with_batches).add_argument
     option("--job", choices=_TOPIC_STREAMS, default="route")
 
-    option = command(curate, _with_lake, _with_run_date).add_argument
+    option = command(curate, _with_lake, _with_run_date, _with_order).add_argument
     option("--feeds", nargs="+", choices=_FEEDS_BY_NAME, default=[feed.name for feed in FEEDS])
-    option("--keep", choices=_ORDERS, default="lowest-id", help="which copy of a key is kept")
     option("--resume", action="store_true", help="skip the feeds that a stopped run finished")
 
-    option = command(merge, _with_lake).add_argument
+    option = command(merge, _with_lake, _with_load, _with_run_date).add_argument
     option("feed", choices=[ADS.name, POSTS.name])
-    option("--rows", required=True, help="Parquet file or folder with the load's raw rows")
-    option("--load-no", required=True, type=_positive, help="higher than that of any earlier load")
 
     searching = command(search, _with_lake)
     searching.add_argument("--limit", type=_positive, default=DEFAULT_LIMIT, help="not for ads")
-    searching.add_argument("--merged", action="store_true", help="search what 'merge' keeps")
     option = searching.add_mutually_exclusive_group(required=True).add_argument
     option("--payment-method", help="find transactions")
     option("--user", help="find posts")

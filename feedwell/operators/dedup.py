@@ -31,15 +31,33 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _keep(rows, keys, order, F.max_by)
 
 
+def later_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``order`` columns, as one struct, of every row but the first of its key.
+
+    They must identify a row. Winners are joined back on that identity and not on the key, which
+    spreads the copies of a hot key over all tasks. No other column is read.
+    """
+    identities = rows.select(*keys, F.struct(*order).alias("_copy"))
+    winners = identities.groupBy(*keys).agg(F.min("_copy").alias("_copy"))
+    return identities.select("_copy").join(winners, "_copy", "left_anti")
+
+
 def mark_duplicates(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_duplicate"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    flag: str = "is_duplicate",
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Flag every row but the first of its key. The ``order`` columns must identify a row.
 
-    Winners are joined back on that identity and not on the key, which spreads the copies of
-    a hot key over all tasks.
+    Narrow rows are joined to the winners directly. For wide ones, pass their stored
+    ``later_copies``, which are far fewer.
     """
     identity = F.struct(*order)
+    if copies is not None:
+        marked = rows.join(copies, identity == F.col("_copy"), "left")
+        return marked.withColumn(flag, F.isnotnull("_copy")).drop("_copy")
     winners = rows.groupBy(*keys).agg(F.min(identity).alias("_winner")).select("_winner")
     marked = rows.join(winners, identity == F.col("_winner"), "left")
     return marked.withColumn(flag, F.col("_winner").isNull()).drop("_winner")

@@ -20,6 +20,10 @@ from feedwell.session import checkpoint
 
 POSITION = ("partition_no", "msg_offset")
 ARRIVAL = ("produced_at", *POSITION)
+# Which of the records recovered from one refused message a row is; null for any other row.
+ELEMENT_NO = "element_no"
+# A JSON object of the keys that a record's feed does not declare; null if there are none.
+EXTRA = "extra"
 
 # An exported object id travels as {"$oid": <24 hex digits>}.
 OID_KEY = "$oid"
@@ -45,6 +49,7 @@ def _rejection(payload: Column) -> Column:
         .when(F.isnull("keys"), no_object)
         .when(F.size("keys") == 0, "empty_object")
         .when(F.array_join("keys", "").contains("$"), "dollar_key")
+        .when(has_key("_id") & ~_given_id().exists(), "unreadable_id")
         .when(oid.exists() & ~good_oid, "bad_oid")
     )
 
@@ -76,12 +81,13 @@ def object_id() -> Column:
     return F.translate(_given_id()[OID_KEY].text(), "ABCDEF", "abcdef")
 
 
-def position_id() -> Column:
-    """An id of 24 hex digits made from a message's position.
+def position_id(messages: DataFrame) -> Column:
+    """An id of 24 hex digits made from a message's position, and its element number if it has one.
 
     Equal payloads get different ids, and a retried task or a rerun gives the same id again.
     """
-    return F.substring(F.sha2(F.concat_ws(":", *POSITION), 256), 1, 24)
+    origin = [name for name in (*POSITION, ELEMENT_NO) if name in messages.columns]
+    return F.substring(F.sha2(F.concat_ws(":", *origin), 256), 1, 24)
 
 
 def with_record_ids(messages: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def with_record_ids(messages: DataFrame) -> DataFrame:
     )
     is_from = F.col("id_source").eqNullSafe
     supplied = F.when(is_from("oid"), object_id()).when(is_from("text"), given.text())
-    record_id = F.coalesce(supplied, F.when(is_from("other"), given.json()), position_id())
+    record_id = F.coalesce(supplied, F.when(is_from("other"), given.json()), position_id(messages))
     return computed_once(messages, id_source=source).withColumns(
         {"supplied_id": supplied, "record_id": record_id}
     )
@@ -124,6 +130,16 @@ def with_fields(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     return parsed.select(*messages.columns, *map(decoded, fields.values()))
 
 
+def undeclared_fields(feeds: Sequence[Feed] = FEEDS) -> Column:
+    """The ``EXTRA`` of a screened message: all keys but ``_id`` and the fields of its feed."""
+    declared = F.coalesce(
+        *[F.when(F.col("feed") == feed.name, F.lit(["_id", *feed.fields.names])) for feed in feeds]
+    )
+    keys = F.col("keys")
+    others = json_text.with_only(F.col("payload"), keys, lambda k: ~F.array_contains(declared, k))
+    return F.when(F.array_size(F.array_except(keys, declared)) > 0, others)
+
+
 def of_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     """The accepted messages of one feed, with its fields."""
     return with_fields(accepted(messages).where(F.col("feed") == feed.name), [feed])

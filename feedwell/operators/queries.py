@@ -73,7 +73,7 @@ def ingest_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are not a non-empty JSON object in UTF-8, with what is wrong."""
-    malformed = ~F.col("reason").isin("dollar_key", "bad_oid")
+    malformed = ~F.col("reason").isin("dollar_key", "unreadable_id", "bad_oid")
     return _screened(spark, data_dir).where(malformed).select(*POSITION, "reason")
 
 

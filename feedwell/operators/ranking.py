@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwell.operators.frames import row_per_entry
@@ -28,12 +28,15 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def small_k(spark: SparkSession) -> int:
+    """The largest ``k`` that Spark applies before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def lowest_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: Column
 ) -> DataFrame:
-    """Like ``top_per_group`` in ascending order, for a ``k`` of any size."""
-    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return top_per_group(rows, keys, order, k)
+    """Like ``top_per_group`` in ascending order, for a ``k`` of any size that may vary by group."""
     numbered = OrderedGroups.of(rows, keys, order).numbered("position").rows
     return numbered.where(F.col("position") <= k).withColumn(
         "position", F.col("position").try_cast("int")

@@ -23,10 +23,15 @@ def where_above(rows: DataFrame, field: str, threshold: int) -> DataFrame:
     return rows.where(F.col(field) > threshold)
 
 
-def first_rows(rows: DataFrame, limit: int) -> DataFrame:
-    """The rows with the lowest ``_id``, so that a limited answer is repeatable."""
+def check_limit(limit: int) -> None:
+    """Refuse a limit below 1."""
     if limit < 1:
         raise ValueError(f"the limit must be at least 1, not {limit}")
+
+
+def first_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with the lowest ``_id``, so that a limited answer is repeatable."""
+    check_limit(limit)
     return rows.orderBy("_id").limit(limit)
 
 
@@ -66,9 +71,14 @@ def count_above(rows: DataFrame, field: str, thresholds: DataFrame) -> DataFrame
     return met.groupBy("threshold").agg(F.sum("count").alias("matches"))
 
 
-def first_above(rows: DataFrame, field: str, thresholds: DataFrame, limit: int) -> DataFrame:
-    """For each distinct ``threshold``, the first rows by ``_id`` above it, with ``position``."""
+def first_above(
+    rows: DataFrame, field: str, thresholds: DataFrame, limit: int, most_asked: int | None = None
+) -> DataFrame:
+    """For each distinct ``threshold``, the first rows by ``_id`` above it, with ``position``.
+
+    Knowing that there are at most ``most_asked`` thresholds may save a pass over them.
+    """
     per_value = top_per_group(rows, [field], ["_id"], limit)
     per_span = top_per_group(_filed_by_span(per_value, field), ["_span"], ["_id"], limit)
-    met = skew_join(_spans_above(thresholds), per_span, ["_span"])
+    met = skew_join(_spans_above(thresholds), per_span, ["_span"], row_count=most_asked)
     return top_per_group(met.drop("_span"), ["threshold"], ["_id"], limit)

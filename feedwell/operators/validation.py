@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from feedwell.feeds import FEEDS, TRANSACTIONS, Feed
 from feedwell.operators.dedup import keep_first, mark_duplicates
 from feedwell.operators.frames import all_of, computed_once, flatten
-from feedwell.operators.messages import POSITION
+from feedwell.operators.messages import ELEMENT_NO, EXTRA, POSITION
 from feedwell.operators.rules import Rule, failed_rules
 
 # A message may bring an id that is already taken, so a row is known by its topic position too.
-IDENTITY = ("_id", *POSITION)
+IDENTITY = ("_id", *POSITION, ELEMENT_NO)
 
 # Which copy of a key is the first.
 LOWEST_ID = IDENTITY
-EARLIEST_ARRIVAL = ("received_at", *POSITION, "_id")
+EARLIEST_ARRIVAL = ("received_at", *POSITION, ELEMENT_NO, "_id")
 
 # The violation of every copy but the first.
 DUPLICATE = "duplicate"
 
+# A staged row of a deduplicated feed may be displaced later, and then needs its raw values.
+AS_SENT = "as_sent"
+# The merge that brought such a row; null after a full run.
+LOAD_NO = "load_no"
+
 
 def meets_rules(feed: Feed) -> Column:
     """Whether a prepared row meets all of the feed's rules; never null."""
@@ -44,7 +49,18 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def converted(rows: DataFrame, feed: Feed) -> DataFrame:
     """Valid rows with their numeric fields retyped."""
-    return rows.withColumns({name: to(F.col(name)) for name, to in feed.conversions.items()})
+    typed = {name: to(F.col(name)) for name, to in feed.conversions.items()}
+    return rows.withColumns(typed | ({AS_SENT: F.struct(*typed)} if _keeps_sent(feed) else {}))
+
+
+def _keeps_sent(feed: Feed) -> bool:
+    return bool(feed.dedup_key and feed.conversions)
+
+
+def as_sent(staged: DataFrame, feed: Feed) -> DataFrame:
+    """Staged rows of a deduplicated feed with their raw values back."""
+    values = {name: F.col(AS_SENT)[name] for name in feed.conversions}
+    return staged.withColumns(values).drop(AS_SENT)
 
 
 def clean_rows(
@@ -69,10 +85,13 @@ def with_verdict(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return checked.withColumn("violations", violations)
 
 
-def assess(raw: DataFrame, feed: Feed, order: Sequence[str] = LOWEST_ID) -> DataFrame:
+def assess(
+    raw: DataFrame, feed: Feed, order: Sequence[str] = LOWEST_ID, copies: DataFrame | None = None
+) -> DataFrame:
     """Every raw row with its verdict. A feed without a deduplication key needs no shuffle.
 
     Rules are checked first, so a caller that wants only the verdicts shuffles no field values.
+    One that wants the values too should pass the stored ``later_copies``.
     """
     checked = with_verdict(feed.prepare(raw), feed.rules)
     if not feed.dedup_key:
@@ -83,7 +102,8 @@ def assess(raw: DataFrame, feed: Feed, order: Sequence[str] = LOWEST_ID) -> Data
         "is_clean": F.col("is_clean") & ~is_copy,
         "violations": F.when(is_copy, as_copy).otherwise(F.col("violations")),
     }
-    return mark_duplicates(checked, feed.dedup_key, order).withColumns(verdict).drop("is_duplicate")
+    marked = mark_duplicates(checked, feed.dedup_key, order, copies=copies)
+    return marked.withColumns(verdict).drop("is_duplicate")
 
 
 def version_of(run_date: date) -> str:
@@ -91,10 +111,16 @@ def version_of(run_date: date) -> str:
     return f"1.{run_date.month}.{run_date.day}"
 
 
+def staged_columns(feed: Feed) -> list[str]:
+    """The columns of retyped rows that staging keeps."""
+    fields = feed.staged_fields or feed.fields.names
+    return [*IDENTITY, *fields, EXTRA, *([AS_SENT] if _keeps_sent(feed) else [])]
+
+
 def versioned(clean: DataFrame, feed: Feed, run_date: date) -> DataFrame:
     """Retyped clean rows in the shape of the staging table, stamped with the run's version."""
     version = F.lit(version_of(run_date)).alias("version")
-    return clean.select(*IDENTITY, *(feed.staged_fields or feed.fields.names), version)
+    return clean.select(*staged_columns(feed), version)
 
 
 def staging_rows(assessed: DataFrame, feed: Feed, run_date: date) -> DataFrame:
@@ -104,12 +130,13 @@ def staging_rows(assessed: DataFrame, feed: Feed, run_date: date) -> DataFrame:
 
 def quarantine_rows(assessed: DataFrame, feed: Feed) -> DataFrame:
     """The invalid rows in the shape of the quarantine table: raw values and ``violations``."""
-    return assessed.where(~F.col("is_clean")).select(*IDENTITY, *feed.fields.names, "violations")
+    invalid = assessed.where(~F.col("is_clean"))
+    return invalid.select(*IDENTITY, *feed.fields.names, EXTRA, "violations")
 
 
 def for_display(rows: DataFrame) -> DataFrame:
-    """Staged or quarantined rows as a flat table, without their topic position."""
-    return flatten(rows.drop(*POSITION))
+    """Staged or quarantined rows as a flat table, with only their declared fields."""
+    return flatten(rows.drop(*POSITION, ELEMENT_NO, EXTRA, AS_SENT, LOAD_NO))
 
 
 def dated(rows: DataFrame, feed: Feed) -> DataFrame:

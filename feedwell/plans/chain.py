@@ -1,4 +1,4 @@
-"""The whole way from landing files to reliability figures, in one call."""
+"""The whole way from landing files or the topic to reliability figures, in one call."""
 
 from datetime import date
 
@@ -7,6 +7,8 @@ from feedwell.operators.validation import EARLIEST_ARRIVAL
 from feedwell.plans.curation import Curation
 from feedwell.plans.governance import Tally
 from feedwell.plans.publishing import Publisher
+from feedwell.plans.remediation import repair_amounts
+from feedwell.plans.routing import store_unseen
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.lake import Lake
 from feedwell.sources.topic import Topic
@@ -18,10 +20,25 @@ def run_chain(landing: LandingFolders, topic: Topic, lake: Lake, run_date: date)
 
     Each stage remembers its progress, so the chain can be scheduled as often as needed. Rewritten
     files repeat their records, so every stored record gets an id of its own, and of the copies
-    of a key the one delivered first is kept.
+    of a key the one delivered first is kept: by run, then by modification time, path and place.
     """
     Publisher(topic, lake).ingest_folders(landing)
     route_topic(topic.stream(), lake, trust_ids=False).catch_up()
+    return _curate_by_arrival(lake, run_date)
+
+
+def run_from_topic(topic: Topic, lake: Lake, run_date: date) -> None:
+    """Store the new messages, curate every feed and release the repairable transactions.
+
+    All progress is read from the lake's own tables, which suits a lake in a database. Running it
+    again on the same topic leaves the same rows.
+    """
+    store_unseen(topic.read(), lake)
+    _curate_by_arrival(lake, run_date)
+    repair_amounts(lake, run_date)
+
+
+def _curate_by_arrival(lake: Lake, run_date: date) -> list[Tally]:
     for feed in FEEDS:
         lake.raw(feed).create()
     return Curation(lake, run_date, order=EARLIEST_ARRIVAL).run()

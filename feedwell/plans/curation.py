@@ -14,9 +14,11 @@ from feedwell.feeds import FEEDS, Feed
 from feedwell.functions.json_text import to_json
 from feedwell.functions.times import midnight
 from feedwell.operators import validation
+from feedwell.operators.dedup import later_copies
+from feedwell.operators.frames import broadcast_if_small, is_small
 from feedwell.operators.ranking import top
 from feedwell.plans.governance import Tally, record_reliability, tally_table
-from feedwell.session import cached, counted, side_by_side
+from feedwell.session import cached, checkpoint, counted, side_by_side
 from feedwell.sources.lake import AnyTable, Lake
 from feedwell.sources.tables import Table
 
@@ -40,6 +42,18 @@ def invalid_examples(invalid: DataFrame, feed: Feed, known_count: int | None = N
     )
 
 
+def assess_whole(raw: DataFrame, feed: Feed, order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Whole raw rows with their verdict, and whether reading them shuffles their values.
+
+    Duplicates are found on keys and ids alone. If they are few, no value is shuffled at all.
+    """
+    if not feed.dedup_key:
+        return validation.assess(raw, feed), False
+    copies, count = counted(checkpoint, later_copies(raw, feed.dedup_key, order))
+    assessed = validation.assess(raw, feed, order, broadcast_if_small(copies, count))
+    return assessed, not is_small(count)
+
+
 @dataclass(frozen=True)
 class Curation:
     """One run of the cleaning job over a lake.
@@ -81,9 +95,14 @@ class Curation:
         """
         return self._split(feed, self._raw(feed))
 
+    def refresh(self, feed: Feed) -> Tally:
+        """Like ``curate``, but also renew the feed's examples in the invalid report."""
+        return self._run_feed(feed, self._raw(feed), is_cleared=False)
+
     def stage(self, feed: Feed) -> DataFrame:
         """Replace only a feed's staging table, and return it."""
-        clean = validation.clean_rows(self._raw(feed), feed, order=self.order)
+        columns = validation.staged_columns(feed)
+        clean = validation.clean_rows(self._raw(feed), feed, *columns, order=self.order)
         self.lake.staging(feed).overwrite(validation.versioned(clean, feed, self.run_date))
         return self.lake.staging(feed).read()
 
@@ -103,9 +122,9 @@ class Curation:
         return rows.where(F.col("received_at") < midnight(self.received_before))
 
     def _split(self, feed: Feed, raw: DataFrame) -> Tally:
-        assessed = validation.assess(raw, feed, self.order)
+        assessed, is_shuffled = assess_whole(raw, feed, self.order)
         # Scanning twice is cheaper than caching; shuffling twice is not.
-        with cached(assessed) if feed.dedup_key else nullcontext():
+        with cached(assessed) if is_shuffled else nullcontext():
             staged = validation.staging_rows(assessed, feed, self.run_date)
             writes = [
                 partial(_replace, self.lake.staging(feed), staged),
@@ -122,9 +141,9 @@ class Curation:
             return 0
         return _replace(self.lake.quarantine(feed), invalid)
 
-    def _run_feed(self, feed: Feed, raw: DataFrame) -> Tally:
+    def _run_feed(self, feed: Feed, raw: DataFrame, is_cleared: bool = True) -> Tally:
         tally = self._split(feed, raw)
-        if tally.invalid_rows:
+        if tally.invalid_rows or not is_cleared:
             examples = invalid_examples(self.lake.quarantine(feed).read(), feed, tally.invalid_rows)
             self.invalid_report().replace_load(examples, feed.name)
         entry = tally_table(self.lake.spark, [tally]).withColumn("run_date", F.lit(self.run_date))

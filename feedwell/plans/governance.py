@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedwell.feeds import FEEDS, Feed
 from feedwell.functions.numbers import share
 from feedwell.operators.frames import single_row, sums_by, union_all
+from feedwell.session import side_by_side
 from feedwell.sources.lake import Lake
 
 # A figure in the governance table is named by this prefix and its feed.
@@ -54,6 +55,12 @@ def record_reliability(lake: Lake, tally: Tally) -> None:
     lake.governance().replace_load(figure, tally.feed)
 
 
+def recount(lake: Lake, feed: Feed) -> None:
+    """Renew a feed's figure from what its staging and quarantine tables hold now."""
+    counts = [table.read_or_empty().count for table in (lake.staging(feed), lake.quarantine(feed))]
+    record_reliability(lake, Tally(feed.name, *side_by_side(lake.spark, counts)))
+
+
 def published(lake: Lake, tallies: Iterable[Tally]) -> DataFrame:
     """The figures in the governance table, each with the tally of the run that wrote it."""
     figures = lake.governance().read().toDF("kpi_name", "kpi_value")
@@ -62,11 +69,12 @@ def published(lake: Lake, tallies: Iterable[Tally]) -> DataFrame:
 
 
 def inventory(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
-    """What a curated lake holds per feed: staged and quarantined rows, version and figure."""
+    """What a curated lake holds per feed: raw, staged and quarantined rows, version and figure."""
 
     def holdings(feed: Feed) -> DataFrame:
         figures = lake.governance().read().where(F.col("KPI_name") == KPI_PREFIX + feed.name)
         tables = [
+            lake.raw(feed).read().select(F.lit(True).alias("raw")),
             lake.staging(feed).read().select("version"),
             lake.quarantine(feed).read().select(F.lit(True).alias("quarantined")),
             figures.select(F.col("KPI_value").alias("figure")),
@@ -74,6 +82,7 @@ def inventory(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         return union_all(tables).withColumn("feed", F.lit(feed.name))
 
     return union_all(map(holdings, feeds)).groupBy("feed").agg(
+        F.count("raw").alias("raw_rows"),
         F.count("version").alias("staged_rows"),
         F.count("quarantined").alias("quarantined_rows"),
         F.max("version").alias("version"),

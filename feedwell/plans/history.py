@@ -5,16 +5,42 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import TRANSACTIONS
 from feedwell.operators import validation
+from feedwell.operators.frames import null_safe_join, union_all
+from feedwell.operators.messages import EXTRA
 from feedwell.operators.ordered import OrderedGroups
+from feedwell.operators.validation import IDENTITY
+from feedwell.plans.governance import recount
+from feedwell.session import spill
 from feedwell.sources.lake import Lake
 
+# The violation of a clean transaction that repeats an earlier one.
+REPLAYED = "replayed"
 
-def without_replays(transactions: DataFrame) -> DataFrame:
-    """One row per set of clean raw transactions that are equal as text, with its ``copies``."""
+
+def drop_replays(lake: Lake) -> DataFrame:
+    """Move the staged transactions that equal one of lower id, as raw text, to quarantine.
+
+    Returns staging, in which each row now has the number of its ``copies``. The job can be run
+    again at any point; the next full curation starts over from the raw rows.
+    """
+    staging, quarantine = lake.staging(TRANSACTIONS), lake.quarantine(TRANSACTIONS)
     fields = TRANSACTIONS.fields.names
-    sets = validation.valid_rows(transactions, TRANSACTIONS).groupBy(*fields)
-    kept = sets.agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
-    return validation.converted(kept, TRANSACTIONS).select("_id", *fields, "copies")
+    moved = quarantine.read_or_empty().where(F.array_contains("violations", REPLAYED))
+    moved = moved.select(*IDENTITY)
+    clean = union_all([staging.read().select(*IDENTITY), moved])
+    sent = null_safe_join(lake.raw(TRANSACTIONS).read_or_empty(), clean, IDENTITY, "left_semi")
+
+    first, copies = F.min(F.struct(*IDENTITY)).alias("first"), F.count("*").alias("copies")
+    firsts = spill(sent.groupBy(*fields).agg(first, copies).select("first.*", "copies"))
+    replays = null_safe_join(sent, firsts, IDENTITY, "left_anti").select(*IDENTITY, *fields, EXTRA)
+    replays = spill(replays.withColumn("violations", F.array(F.lit(REPLAYED))))
+
+    kept = null_safe_join(staging.read(), replays.select(*IDENTITY), IDENTITY, "left_anti")
+    kept = spill(null_safe_join(kept, firsts.where("copies > 1"), IDENTITY, "left"))
+    quarantine.append(null_safe_join(replays, moved, IDENTITY, "left_anti"))
+    staging.overwrite(kept.fillna({"copies": 1}))
+    recount(lake, TRANSACTIONS)
+    return lake.staging(TRANSACTIONS, "copies bigint").read()
 
 
 def status_periods(transactions: DataFrame) -> DataFrame:
@@ -23,7 +49,7 @@ def status_periods(transactions: DataFrame) -> DataFrame:
     A repeat of the current status adds nothing; a return to an earlier one starts a new period.
     """
     key, status = "transaction_id", "transaction_status"
-    order = ("received_at", *validation.IDENTITY)
+    order = ("received_at", *IDENTITY)
     updates = validation.valid_rows(transactions, TRANSACTIONS).select(key, status, *order)
     periods = (
         OrderedGroups.of(updates, [key], order, sized_like=transactions)
@@ -54,18 +80,9 @@ def version_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return differing.select(key, change.alias("change"), "old", "new")
 
 
-def write_unique_transactions(lake: Lake) -> DataFrame:
-    """Replace the staging table of transactions without replayed copies, and return it."""
-    return _replace(lake, "transactions_unique", without_replays(lake.raw(TRANSACTIONS).read()))
-
-
 def write_status_history(lake: Lake) -> DataFrame:
     """Replace the table of transactions' status periods, and return it."""
     periods = status_periods(lake.raw(TRANSACTIONS).read())
-    return _replace(lake, "transaction_status_history", periods)
-
-
-def _replace(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    table = lake.staging_zone.table(name, rows.schema.toDDL())
-    table.overwrite(rows)
+    table = lake.staging_zone.table("transaction_status_history", periods.schema.toDDL())
+    table.overwrite(periods)
     return table.read()

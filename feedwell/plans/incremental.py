@@ -1,19 +1,23 @@
-"""Keep tables current from newly received rows alone. Loads are numbered in rising order."""
+"""Keep tables current from newly received rows alone. Numbered loads may come in any order."""
 
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.feeds import ADS, Feed
 from feedwell.operators import validation
-from feedwell.operators.dedup import keep_last
+from feedwell.operators.dedup import keep_first, keep_last
 from feedwell.operators.frames import union_all
-from feedwell.session import cached, side_by_side
+from feedwell.operators.validation import DUPLICATE, IDENTITY, LOAD_NO
+from feedwell.plans.governance import recount
+from feedwell.session import checkpoint
 from feedwell.sources.keyed import REMOVED, KeyedTable
-from feedwell.sources.lake import Lake, raw_schema
-from feedwell.sources.tables import no_rows
+from feedwell.sources.lake import Lake
+
+# Where a row was found. If it is in several places, the lowest counts.
+_STAGED, _QUARANTINED, _NEW = range(3)
 
 _LATEST_METRICS_SCHEMA = (
     "ad_id string, campaign_id string, _id string, reported_at timestamp, impressions bigint,"
@@ -23,61 +27,55 @@ _LATEST_METRICS_SCHEMA = (
 
 @dataclass(frozen=True)
 class IncrementalCuration:
-    """Staging and quarantine of a deduplicated feed, merged load by load.
+    """Merges loads into the staging and quarantine tables of a deduplicated feed.
 
-    After any sequence of loads they hold what a full run over all rows would give. For that the
-    job remembers the raw first copy of every key, valid or not, and judges a load together with
-    the first copies of just the keys in it.
+    After a full run or none, and any sequence of loads, they hold what a full run over all rows
+    would give. For that a load is judged together with the first copies of just the keys in it,
+    which are either staged or, if invalid, in quarantine.
     """
 
     lake: Lake
     feed: Feed
+    run_date: date
+
+    def merge(self, load: DataFrame, load_no: int, with_figure: bool = True) -> None:
+        """Merge rows that the raw table has gained. A load that was merged before changes nothing.
 
-    def staging(self) -> KeyedTable:
-        """The clean rows, each with the ``load_no`` that brought it."""
-        feed = self.feed
-        typed = validation.converted(no_rows(self.lake.spark, raw_schema(feed)), feed)
-        schema = f"{typed.select('_id', *feed.fields.names).schema.toDDL()}, load_no int"
-        name = f"{feed.name}_cleaned"
-        return KeyedTable.within(self.lake.staging_zone, name, schema, feed.dedup_key)
-
-    def quarantine(self) -> KeyedTable:
-        """The invalid and displaced rows, with raw values and violations."""
-        schema = f"{raw_schema(self.feed)}, violations array<string>"
-        name = f"{self.feed.name}_invalid"
-        return KeyedTable.within(self.lake.quarantine_zone, name, schema, validation.IDENTITY)
-
-    def merge(self, load: DataFrame, load_no: int) -> None:
-        """Merge a load of raw rows. A load that was already merged changes nothing."""
-        first_copies, staging, quarantine = self._first_copies(), self.staging(), self.quarantine()
-        if all(table.has_version(load_no) for table in (first_copies, staging, quarantine)):
+        Renewing the feed's figure counts both tables; frequent small loads may do without.
+        """
+        feed, name = self.feed, f"load{load_no}"
+        staging, quarantine = self.lake.staging(feed), self.lake.quarantine(feed)
+        if staging.has_load(name):
             return
-        keys = load.select(*self.feed.dedup_key).distinct()
-        incumbents = first_copies.read(before=load_no, matching=keys)
-        contenders = union_all([load.withColumn("load_no", F.lit(load_no)), incumbents])
-
-        is_new, is_invalid = F.isnotnull("load_no"), ~F.col("is_clean")
-        lost = F.array_contains("violations", validation.DUPLICATE)
-        with cached(validation.assess(contenders, self.feed)) as assessed:
-            winners = assessed.where(is_new & ~lost)
-            changes = {
-                first_copies: winners,
-                staging: validation.converted(winners, self.feed).withColumn(REMOVED, is_invalid),
-                quarantine: assessed.where(is_invalid & (is_new | lost)),
-            }
-            merges = [partial(table.merge, rows, load_no) for table, rows in changes.items()]
-            side_by_side(self.lake.spark, merges)
-
-    def _first_copies(self) -> KeyedTable:
-        name = f"{self.feed.name}_first_copies"
-        return KeyedTable.within(self.lake.state, name, raw_schema(self.feed), self.feed.dedup_key)
+        contenders = self._contenders(load.withColumn(LOAD_NO, F.lit(load_no)))
+        assessed = checkpoint(validation.assess(contenders, feed))
+
+        place, is_clean = F.col("place"), F.col("is_clean")
+        invalid = assessed.where(~is_clean & (place != _QUARANTINED))
+        moving = validation.converted(assessed.where(is_clean != (place == _STAGED)), feed)
+        version = F.lit(validation.version_of(self.run_date))
+        # A displaced row reaches quarantine before it leaves staging, so a stop loses nothing.
+        quarantine.merge(invalid.withColumn(REMOVED, F.lit(False)), name)
+        staging.merge(moving.withColumns({"version": version, REMOVED: ~is_clean}), name)
+        if with_figure:
+            recount(self.lake, feed)
+
+    def _contenders(self, load: DataFrame) -> DataFrame:
+        """The load's rows and the first copies of its keys, each once, with raw values."""
+        feed, keys = self.feed, load.select(*self.feed.dedup_key).distinct()
+        invalid = self.lake.quarantine(feed).read_matching(keys)
+        found = {
+            _STAGED: validation.as_sent(self.lake.staging(feed).read_matching(keys), feed),
+            _QUARANTINED: invalid.where(~F.array_contains("violations", DUPLICATE)),
+            _NEW: load,
+        }
+        rows = union_all(own.withColumn("place", F.lit(place)) for place, own in found.items())
+        return checkpoint(keep_first(rows, IDENTITY, ["place"]))
 
 
 def latest_ad_metrics(lake: Lake) -> KeyedTable:
     """The newest valid totals of each ad in each campaign."""
-    return KeyedTable.within(
-        lake.staging_zone, "ad_campaign_latest", _LATEST_METRICS_SCHEMA, ADS.dedup_key
-    )
+    return lake.derived("ad_campaign_latest", _LATEST_METRICS_SCHEMA, ADS.dedup_key)
 
 
 def upsert_ad_metrics(lake: Lake, load: DataFrame, load_no: int) -> None:
@@ -86,11 +84,11 @@ def upsert_ad_metrics(lake: Lake, load: DataFrame, load_no: int) -> None:
     Ties go to the highest ``_id``. A load that was already merged changes nothing.
     """
     table = latest_ad_metrics(lake)
-    if table.has_version(load_no):
+    if table.has_load(str(load_no)):
         return
     recency = ("reported_at", "_id")
     valid = validation.dated(validation.converted(validation.valid_rows(load, ADS), ADS), ADS)
     reports = valid.withColumns({"reported_at": F.col("event_time"), "is_new": F.lit(True)})
     stored = table.read(matching=load.select(*table.key).distinct())
     newest = keep_last(union_all([reports, stored]), table.key, recency)
-    table.merge(newest.where("is_new"), load_no)
+    table.merge_load(newest.where("is_new"), str(load_no))

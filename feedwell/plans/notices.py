@@ -14,6 +14,8 @@ from feedwell.operators import records
 from feedwell.operators.frames import row_per_entry
 from feedwell.operators.ordered import OrderedGroups
 
+_COPIES_PER_BLOCK = 1000
+
 
 def _is_delivery() -> Column:
     watched = file_name(F.col("path")).isin(*WATCHED_FILES)
@@ -82,5 +84,9 @@ def gained_log_lines(notices: DataFrame) -> DataFrame:
     gains = row_per_entry({1: F.col("event_id"), -1: F.col("next_id")}, "gain", "event_id")
     entries = lines.select("path", "log", gains)
     balance = entries.where(F.isnotnull("event_id")).groupBy("event_id", "path", "log")
-    gained = balance.agg(F.sum("gain").cast("int").alias("gain")).where(F.col("gain") > 0)
-    return gained.select("event_id", "path", F.explode(F.array_repeat("log", "gain")).alias("log"))
+    gained = balance.agg(F.sum("gain").alias("gain")).where(F.col("gain") > 0)
+    # Copies are listed block by block, so that no array grows with a line's count.
+    countdown = F.sequence("gain", F.lit(1), F.lit(-_COPIES_PER_BLOCK))
+    blocks = gained.withColumn("left", F.explode(countdown))
+    copies = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_BLOCK))))
+    return blocks.withColumn("copy", copies).select("event_id", "path", "log")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedwell.functions.json_text import to_json
 from feedwell.operators.frames import broadcast_if_small, union_all
 from feedwell.operators.messages import encode_record
+from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.records import file_records, readable
 from feedwell.plans import notices as watcher
 from feedwell.session import cached, checkpoint, counted, side_by_side
@@ -28,10 +29,21 @@ log = logging.getLogger(__name__)
 
 _VERSION = ["path", "modified_at"]
 _MANIFEST_SCHEMA = "path string, modified_at timestamp, run_no int, records bigint"
-_INTENT_SCHEMA = "event_id bigint, path string, modified_at timestamp"
+_INTENT_SCHEMA = "event_id bigint, path string, modified_at timestamp, file_size bigint"
 
-# Gives the records of the files with these event ids, none of them older than the given time.
-type _Reader = Callable[[DataFrame, int], DataFrame]
+
+@dataclass(frozen=True)
+class _Load:
+    """The file versions that one run publishes."""
+
+    name: str
+    files: DataFrame
+    count: int
+    total_size: int | None
+    oldest_micros: int
+
+
+type _Reader = Callable[[_Load], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -52,7 +64,7 @@ class Publisher:
 
     def publish_notices(self, notices: DataFrame, load: str) -> None:
         """Publish the content of every notice that a watched file is new or has changed."""
-        self.publish(file_records(watcher.to_read(notices)), load)
+        self.publish(_spread_records(watcher.to_read(notices)), load)
 
     def publish_gained_lines(self, notices: DataFrame, load: str) -> None:
         """Publish only the lines that each version of a log file has gained."""
@@ -62,8 +74,12 @@ class Publisher:
     def ingest_folders(self, landing: LandingFolders, run_no: int | None = None) -> int:
         """Publish the files whose present version is not in the manifest; return how many."""
 
-        def read(event_ids: DataFrame, since_micros: int) -> DataFrame:
-            return replace(landing, since_micros=since_micros).records(event_ids)
+        def read(load: _Load) -> DataFrame:
+            recent = replace(landing, since_micros=load.oldest_micros)
+            records = recent.records(broadcast_if_small(load.files, load.count), load.total_size)
+            if landing.spool:
+                return records
+            return in_delivery_order(records, load.files, load.count, load.name)
 
         return self._ingest(landing.versions(), read, run_no)
 
@@ -71,10 +87,11 @@ class Publisher:
         """Publish each noticed version that is not in the manifest, as it was last noticed."""
         deliveries = watcher.deliveries(notices)
 
-        def read(event_ids: DataFrame, since_micros: int) -> DataFrame:
-            since = F.timestamp_micros(F.lit(since_micros))
+        def read(load: _Load) -> DataFrame:
+            since = F.timestamp_micros(F.lit(load.oldest_micros))
             recent = deliveries.where(F.col("modified_at") >= since)
-            return file_records(recent.join(event_ids, "event_id", "left_semi"))
+            event_ids = broadcast_if_small(load.files.select("event_id"), load.count)
+            return _spread_records(recent.join(event_ids, "event_id", "left_semi"))
 
         versions = deliveries.groupBy(*_VERSION).agg(F.max("event_id").alias("event_id"))
         return self._ingest(versions, read, run_no)
@@ -90,7 +107,7 @@ class Publisher:
         if unfinished := set(self._intents().loads()) - set(earlier):
             return self._finish(min(unfinished), read, label) + self._ingest(versions, read, run_no)
         unseen = versions.join(self.manifest().read_loads(earlier), _VERSION, "left_anti")
-        pending = checkpoint(unseen.select("event_id", *_VERSION).hint("rebalance"))
+        pending = checkpoint(self._intents().conformed(unseen).hint("rebalance"))
         if pending.isEmpty():
             return 0
         # Unique, since other publishers may write to the same topic.
@@ -100,39 +117,53 @@ class Publisher:
 
     def _finish(self, load: str, read: _Reader, run_no: int) -> int:
         pending = self._intents().read_loads([load])
-        count, oldest = pending.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-        with cached(read(broadcast_if_small(pending.select("event_id"), count), oldest)) as records:
-            self._send(records, load)
+        summary = (F.count("*"), F.sum("file_size"), F.unix_micros(F.min("modified_at")))
+        count, size, oldest = pending.agg(*summary).first()
+        with cached(read(_Load(load, pending, count, size, oldest))) as records:
             sent = records.groupBy("event_id").agg(F.count("value").alias("records"))
-            listed = pending.join(sent, "event_id", "left").fillna({"records": 0})
+            listed = pending.join(sent, "event_id", "left")
+            # A file with bytes gives at least one row, unless it is gone or was rewritten.
+            gone = listed.where(F.isnull("records") & (F.col("file_size") > 0))
+            self._send(records, load, gone.withColumn("problem", F.lit("missing")))
             entries = listed.select(*_VERSION, F.lit(run_no).alias("run_no"), "records")
-            self.manifest().append(entries, load)
+            self.manifest().append(entries.fillna({"records": 0}), load)
         log.info("published %d file versions in load %s", count, load)
         return count
 
     def _intents(self) -> Table:
         return self.lake.state.table("landing_intents", _INTENT_SCHEMA)
 
-    def _send(self, records: DataFrame, load: str) -> None:
+    def _send(self, records: DataFrame, load: str, *unread: DataFrame) -> None:
         writes = [
             partial(self.topic.publish, as_messages(records), load),
-            partial(report_unreadable, records, self.lake, load),
+            partial(report_unreadable, union_all([records, *unread]), self.lake, load),
         ]
         side_by_side(records.sparkSession, writes)
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """Records as messages: each delivery is a partition, with its records in file order.
+def _spread_records(files: DataFrame) -> DataFrame:
+    """Rebalancing spreads the records of a very large content and gathers those of small ones."""
+    return file_records(files).hint("rebalance")
 
-    Rebalancing spreads the records of a very large file and gathers those of many small ones.
+
+def in_delivery_order(records: DataFrame, files: DataFrame, count: int, load: str) -> DataFrame:
+    """Add a ``partition_no`` that rises with the modification time and path of a load's files.
+
+    The numbers start from a hash of the load's name, as other publishers may share the topic.
     """
-    messages = readable(records).select(
-        F.col("event_id").alias("partition_no"),
-        F.coalesce("place", F.monotonically_increasing_id()).alias("msg_offset"),
-        "file_name",
-        "value",
-    )
-    return messages.hint("rebalance")
+    first = F.shiftright(F.xxhash64(F.lit(load)), 1).alias("first")
+    listed = files.select("event_id", *_VERSION, first)
+    ordered = OrderedGroups.of(listed, ["first"], ["modified_at", "path"], row_count=count)
+    partition_no = (F.col("first") + F.col("rank")).alias("partition_no")
+    partitions = ordered.numbered("rank").rows.select("event_id", partition_no)
+    return records.join(broadcast_if_small(partitions, count), "event_id")
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Records as messages: each delivery is a partition, with its records in file order."""
+    partition = "partition_no" if "partition_no" in records.columns else "event_id"
+    messages = readable(records).select(partition, "place", "file_name", "value")
+    return messages.toDF("partition_no", "msg_offset", "file_name", "value")
 
 
 def report_unreadable(records: DataFrame, lake: Lake, load: str) -> None:

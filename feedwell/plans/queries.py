@@ -4,6 +4,7 @@ Each writes to a lake of its own in the shared folder.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,27 @@ from feedwell import shop
 from feedwell.feeds import ADS, LOGS, PARSED_LOGS, POSTS, TRANSACTIONS, Feed
 from feedwell.functions.json_text import parse_texts
 from feedwell.functions.times import midnight
-from feedwell.operators.messages import POSITION, screen
-from feedwell.operators.validation import assess, clean_rows, for_display
+from feedwell.operators.messages import ELEMENT_NO, POSITION, screen
+from feedwell.operators.search import check_limit
+from feedwell.operators.validation import EARLIEST_ARRIVAL, LOAD_NO, assess, clean_rows, for_display
 from feedwell.plans import (
+    chain,
+    erasure,
     governance,
     history,
     incremental,
     notices,
     publishing,
+    redrive,
     remediation,
     routing,
     search,
 )
 from feedwell.plans.archive import RawArchive
 from feedwell.plans.curation import Curation
-from feedwell.session import new_folder
+from feedwell.plans.sales_mart import SalesMart
+from feedwell.reports.topic import undeclared_values
+from feedwell.session import new_folder, side_by_side
 from feedwell.sources.dataset import Dataset
 from feedwell.sources.lake import Lake
 
@@ -45,10 +52,12 @@ def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return for_display(_curated(spark, data_dir, feed).staging(feed).read())
 
 
-def _searchable(spark: SparkSession, data_dir: str, feed: Feed) -> search.StagingSearch:
+def _searchable(
+    spark: SparkSession, data_dir: str, feed: Feed, must_match: bool
+) -> search.StagingSearch:
     curation = _curation(spark, data_dir)
     curation.stage(feed)
-    return search.StagingSearch(curation.lake, must_match=False)
+    return search.StagingSearch(curation.lake, must_match)
 
 
 def _bulk_search(data: Dataset) -> search.BulkSearch:
@@ -110,7 +119,7 @@ def resume_curation_run(
     Curation(curation.lake, previous_run, received_before=previous_run).run()
     curation.run([TRANSACTIONS, LOGS])
     curation.run(resume=True)
-    return governance.inventory(curation.lake)
+    return governance.inventory(curation.lake).drop("raw_rows")
 
 
 def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +149,11 @@ def search_transactions(
     data_dir: str,
     payment_method: str = shop.PAYMENT_METHOD,
     limit: int = search.DEFAULT_LIMIT,
+    must_match: bool = False,
 ) -> DataFrame:
     """The first staged transactions with a payment method."""
-    staging = _searchable(spark, data_dir, TRANSACTIONS)
+    check_limit(limit)
+    staging = _searchable(spark, data_dir, TRANSACTIONS, must_match)
     return for_display(staging.transactions(payment_method, limit))
 
 
@@ -151,16 +162,21 @@ def search_social_posts(
     data_dir: str,
     user_id: str = shop.USER_ID,
     limit: int = search.DEFAULT_LIMIT,
+    must_match: bool = False,
 ) -> DataFrame:
     """The first staged posts of a user."""
-    return for_display(_searchable(spark, data_dir, POSTS).posts(user_id, limit))
+    check_limit(limit)
+    return for_display(_searchable(spark, data_dir, POSTS, must_match).posts(user_id, limit))
 
 
 def search_ad_campaigns(
-    spark: SparkSession, data_dir: str, min_clicks: int = search.DEFAULT_MIN_CLICKS
+    spark: SparkSession,
+    data_dir: str,
+    min_clicks: int = search.DEFAULT_MIN_CLICKS,
+    must_match: bool = False,
 ) -> DataFrame:
     """The first staged ads with more clicks than a threshold."""
-    return for_display(_searchable(spark, data_dir, ADS).ads(min_clicks))
+    return for_display(_searchable(spark, data_dir, ADS, must_match).ads(min_clicks))
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,10 +252,10 @@ def merge_new_ads(
 ) -> DataFrame:
     """The staged ads after merging only the rows received since an earlier load."""
     data = Dataset(spark, data_dir)
-    curation = incremental.IncrementalCuration(data.new_lake(), ADS)
+    curation = incremental.IncrementalCuration(data.new_lake(), ADS, shop.RUN_DATE)
     for load, load_no in _loads(data.raw(ADS), previous_run):
         curation.merge(load, load_no)
-    return curation.staging().read()
+    return curation.lake.staging(ADS).read().select("_id", *ADS.fields.names, LOAD_NO)
 
 
 def upsert_latest_ad_metrics(
@@ -255,7 +271,8 @@ def upsert_latest_ad_metrics(
 
 def drop_replayed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions without the copies that file replays leave."""
-    return history.write_unique_transactions(Dataset(spark, data_dir).new_lake())
+    staged = history.drop_replays(_curated(spark, data_dir, TRANSACTIONS))
+    return for_display(staged).drop("version")
 
 
 def transaction_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +317,62 @@ def archive_raw_zone(
     archive.write()
     archive.write(rewrite_day)
     return archive.inventory()
+
+
+def erase_customer_records(
+    spark: SparkSession,
+    data_dir: str,
+    customers: erasure.Ids = shop.ERASED_CUSTOMERS,
+    users: erasure.Ids = shop.ERASED_USERS,
+) -> DataFrame:
+    """What erasing some people removes from a curated copy of the raw tables, and what is left."""
+    data, feeds = Dataset(spark, data_dir), erasure.PERSONAL_FEEDS
+    lake = data.empty_lake()
+    side_by_side(spark, [partial(lake.raw(feed).overwrite, data.raw(feed)) for feed in feeds])
+    curation = Curation(lake, shop.RUN_DATE)
+    curation.run(feeds)
+    erased = erasure.erase(curation, customers, users)
+    return erased.join(governance.inventory(lake, feeds), "feed").drop("version", "kpi_rows")
+
+
+def topic_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store holds after routing, curation and release. ORC files stand in for a database."""
+    root = new_folder(spark, "store")
+    lake = Lake.in_store(spark, root, "orc", {"path": root + "/{zone}/{table}"})
+    chain.run_from_topic(Dataset(spark, data_dir).topic(), lake, shop.RUN_DATE)
+    return governance.inventory(lake)
+
+
+def redrive_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that repairing the dead letters adds to the raw tables."""
+    data = Dataset(spark, data_dir)
+    lake = data.empty_lake()
+    routing.store_messages(data.topic().read(), lake, load="all")
+    redrive.redrive(lake)
+    return redrive.recovered_records(lake).select(
+        *POSITION,
+        ELEMENT_NO,
+        F.col("refused_for").alias("reason"),
+        "feed",
+        F.coalesce("transaction_id", "ad_id", "post_id", "log").alias("record_key"),
+    )
+
+
+def carry_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that no feed declares, as staging and quarantine hold them after a full run."""
+    data = Dataset(spark, data_dir)
+    lake = data.empty_lake()
+    routing.store_messages(data.topic().read(), lake, load="all")
+    Curation(lake, shop.RUN_DATE, EARLIEST_ARRIVAL).run()
+    return undeclared_values(lake)
+
+
+def build_sales_mart(
+    spark: SparkSession, data_dir: str, previous_run: date = shop.PREVIOUS_RUN_DATE
+) -> DataFrame:
+    """Each sale with its customer and product, after loading the mart in two steps."""
+    data = Dataset(spark, data_dir)
+    mart = SalesMart(data.new_lake())
+    for load, load_no in _loads(data.raw(TRANSACTIONS), previous_run):
+        mart.load(load, load_no)
+    return mart.sales()

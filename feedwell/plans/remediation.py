@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedwell.feeds import POSTS, TRANSACTIONS, Feed
 from feedwell.operators import validation
 from feedwell.operators.frames import broadcast_if_small, null_safe_join
+from feedwell.operators.messages import EXTRA
 from feedwell.operators.validation import DUPLICATE, IDENTITY
 from feedwell.plans.governance import Tally, record_reliability
 from feedwell.session import checkpoint, counted, side_by_side
@@ -41,7 +42,7 @@ def recover_displaced_posts(lake: Lake, run_date: date) -> DataFrame:
     """
     came_first = ~F.array_contains("violations", DUPLICATE)
     is_valid = F.col("violations") == F.array(F.lit(DUPLICATE))
-    identity, row = F.struct(*IDENTITY), F.struct(*IDENTITY, *POSTS.fields.names)
+    identity, row = F.struct(*IDENTITY), F.struct(*IDENTITY, *POSTS.fields.names, EXTRA)
     copies = lake.quarantine(POSTS).read().where(F.isnotnull("post_id")).groupBy("post_id")
     displaced = copies.agg(
         F.min(F.when(came_first, F.col("_id"))).alias("displacing_id"),

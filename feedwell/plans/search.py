@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from feedwell.feeds import ADS, POSTS, TRANSACTIONS, Feed
 from feedwell.operators import search
 from feedwell.operators.frames import sums_by, union_all
-from feedwell.operators.ranking import lowest_per_group
-from feedwell.operators.skew import skew_join
-from feedwell.operators.validation import DUPLICATE
-from feedwell.plans.incremental import IncrementalCuration
+from feedwell.operators.ranking import lowest_per_group, small_k, top_per_group
+from feedwell.operators.skew import lookup_join, skew_join
+from feedwell.operators.validation import AS_SENT, DUPLICATE
 from feedwell.session import checkpoint, counted, measured
 from feedwell.sources.lake import Lake
 
@@ -36,13 +35,12 @@ class StagingSearch:
     """Searches of a lake's staging tables; the filter is pushed down to the scan.
 
     A limit below 1 raises ``ValueError``. If ``must_match`` is set, an empty result raises
-    ``NotFound``; otherwise results stay lazy. With ``merged``, ads and posts come from the tables
-    that incremental loads keep.
+    ``NotFound``; otherwise results stay lazy. Records come whole: fields that their feed does not
+    declare are in ``extra``, as JSON.
     """
 
     lake: Lake
     must_match: bool = True
-    merged: bool = False
 
     def transactions(self, payment_method: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """Transactions paid in exactly that way."""
@@ -60,9 +58,7 @@ class StagingSearch:
         return self._answer(matches, AD_LIMIT, f"ads with more than {min_clicks} clicks")
 
     def _staged(self, feed: Feed) -> DataFrame:
-        if self.merged and feed.dedup_key:
-            return IncrementalCuration(self.lake, feed).staging().read()
-        return self.lake.staging(feed).read()
+        return self.lake.staging(feed).read().drop(AS_SENT)
 
     def _answer(self, matches: DataFrame, limit: int, description: str) -> DataFrame:
         result = search.first_rows(matches, limit)
@@ -84,15 +80,30 @@ class BulkSearch:
     def answers(self, requests: DataFrame) -> DataFrame:
         """One row per call and returned record: ``position``, ``_id`` and ``record_key``."""
         wanted = _calls(requests).where(_is_routable() & (F.col("row_limit") >= 1))
-        calls, totals = measured(checkpoint, wanted, deepest=F.max("row_limit"))
-        by_term = lowest_per_group(self._by_term(), _LOOKUP, ["_id"], totals["deepest"] or 1)
+        is_shallow = F.col("row_limit") <= small_k(requests.sparkSession)
+        calls, totals = measured(
+            checkpoint,
+            wanted,
+            count=F.count("*"),
+            shallow=F.coalesce(F.max(F.when(is_shallow, F.col("row_limit"))), F.lit(1)),
+            deep=F.count_if(~is_shallow),
+        )
+        count = totals["count"]
+        # Only terms that were asked for are ranked, and each only as deep as it was asked.
+        depths = calls.groupBy(*_LOOKUP).agg(F.max("row_limit").alias("row_limit"))
+        asked = lookup_join(self._by_term(), depths, count, _LOOKUP)
+        lists = [top_per_group(asked.where(is_shallow), _LOOKUP, ["_id"], totals["shallow"])]
+        if totals["deep"]:
+            deep = asked.where(~is_shallow)
+            lists.append(lowest_per_group(deep, _LOOKUP, ["_id"], F.col("row_limit")))
+        by_term = union_all(lists).drop("row_limit")
         ads = self.ads.select("_id", "clicks", F.col("ad_id").alias("record_key"))
-        by_threshold = search.first_above(ads, "clicks", _thresholds(calls), AD_LIMIT)
+        by_threshold = search.first_above(ads, "clicks", _thresholds(calls), AD_LIMIT, count)
 
         results = union_all([by_term, _as_ad_lookup(by_threshold)])
         ranked = results.withColumn("band", _band(F.col("position")))
         bands = F.explode(F.sequence(F.lit(0), _band(F.col("row_limit"))))
-        met = skew_join(calls.withColumn("band", bands), ranked, [*_LOOKUP, "band"])
+        met = skew_join(calls.withColumn("band", bands), ranked, [*_LOOKUP, "band"], "inner", count)
         returned = met.where(F.col("position") <= F.col("row_limit"))
         return returned.select("request_id", "position", "_id", "record_key")
 

@@ -18,7 +18,7 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Jobs are right without these, except that a JSON file with a repeated key would be malformed.
+# Jobs are right without these, though reports on JSON types then skip values with a repeated key.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -18,3 +18,7 @@ PREVIOUS_RUN_DATE = date(2025, 3, 31)
 TRAINING_END = date(2025, 4, 14)
 PAYMENT_METHOD = "Credit Card"
 USER_ID = "user_500000"
+
+# The people whose records the erasure query removes unless it is given others.
+ERASED_CUSTOMERS = ("500000", "1000000", "1000001")
+ERASED_USERS = ("user_500000", "user_1000000")

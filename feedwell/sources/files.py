@@ -1,7 +1,6 @@
 """Landing folders, read in batch or as a stream.
 
-Text files are split across tasks. A JSON array, or a CSV file whose fields may span lines, has
-to be read by one task and must stay well under 2 GB; deliver larger volumes as several files.
+Every file is split across tasks, whatever its kind and size.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 
 from feedwell.feeds import WATCHED_FILES, Feed
 from feedwell.operators.frames import union_all
-from feedwell.operators.records import file_records, line_records, log_fields, record_fields
+from feedwell.operators.pieces import JSON_SEPARATOR, numbered, piece_records
+from feedwell.operators.records import log_fields, record_fields
 
 SPOOL_SEPARATOR = "~"
 
@@ -23,9 +23,11 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 class LandingFolders:
     """The files at any depth below ``folders`` that have one of the ``names``, case mattering.
 
-    Every row tells its file by ``event_id``, ``file_name``, ``path`` and ``modified_at``. In a
-    ``spool``, each delivery is a file of its own, named ``<event id>~<file name>``. Elsewhere
-    files are rewritten in place, and the event id is a hash of path and modification time.
+    Every row tells its file by ``event_id``, ``file_name``, ``path``, ``modified_at`` and
+    ``file_size``. In a ``spool``, each delivery is a file of its own, named
+    ``<event id>~<file name>``. Elsewhere files are rewritten in place, and the event id is a hash
+    of path and modification time.
+
     Files modified before ``since_micros``, counted from the epoch, are not opened.
     """
 
@@ -41,36 +43,35 @@ class LandingFolders:
         """One row per non-empty file. No file is opened."""
         return self._scan("binaryFile", _BINARY_FILE_SCHEMA, self.names)
 
-    def records(self, event_ids: DataFrame | None = None) -> DataFrame:
+    def pieces(self) -> DataFrame:
+        """Each ``piece`` of each file for ``piece_records``, with its ``split_start``."""
+        piece = F.col("value").alias("piece")
+        split_start = F.col("_metadata.file_block_start").alias("split_start")
+        arrays = [name for name in self.names if name.endswith(".json")]
+        others = [name for name in self.names if name.endswith((".csv", ".txt"))]
+        return union_all(
+            self._scan("text", "value string", names, piece, split_start, **options)
+            for names, options in ((arrays, {"lineSep": JSON_SEPARATOR}), (others, {}))
+            if names
+        )
+
+    def records(self, files: DataFrame | None = None, total_size: int | None = None) -> DataFrame:
         """Every record as a JSON ``value``, and a ``problem`` row for each unreadable file.
 
-        With ``event_ids``, only those files are parsed. A text scan has no line numbers, so a
-        line's ``place`` is merely unique, and null in a stream.
+        With ``files``, some of the ``versions``, only those are parsed.
         """
-        documents, lines = self._documents(), self._lines()
-        if not self.streaming:
-            # Numbered ahead of any shuffle, so that a retried task gives the same numbers.
-            lines = lines.withColumn("place", F.monotonically_increasing_id())
-        if event_ids is not None:
-            documents = documents.join(event_ids, "event_id", "left_semi")
-            lines = lines.join(event_ids, "event_id", "left_semi")
-        return union_all([file_records(documents), line_records(lines)])
+        pieces = numbered(self.pieces())
+        if files is None:
+            return piece_records(pieces, self.versions())
+        wanted = pieces.join(files.select("event_id"), "event_id", "left_semi")
+        return piece_records(wanted, files, total_size)
 
     def fields(self, feed: Feed) -> DataFrame:
         """The records of one feed's files in its raw schema, with bad values intact."""
         own = replace(self, names=[feed.file_name])
         if feed.file_name.endswith(".txt"):
-            return log_fields(own._lines())
-        return record_fields(file_records(own._documents()), feed)
-
-    def _documents(self) -> DataFrame:
-        names = [name for name in self.names if name.endswith((".json", ".csv"))]
-        content = F.col("content").cast("string").alias("content")
-        return self._scan("binaryFile", _BINARY_FILE_SCHEMA, names, content)
-
-    def _lines(self) -> DataFrame:
-        names = [name for name in self.names if name.endswith(".txt")]
-        return self._scan("text", "value string", names, F.col("value").alias("line"))
+            return log_fields(own.pieces().withColumnRenamed("piece", "line"))
+        return record_fields(own.records(), feed)
 
     def _origin(self) -> list[Column]:
         path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
@@ -84,14 +85,18 @@ class LandingFolders:
             name.alias("file_name"),
             path.alias("path"),
             modified_at.alias("modified_at"),
+            F.col("_metadata.file_size"),
         ]
 
-    def _scan(self, source: str, schema: str, names: Sequence[str], *columns: Column) -> DataFrame:
+    def _scan(
+        self, source: str, schema: str, names: Sequence[str], *columns: Column, **options: str
+    ) -> DataFrame:
         prefix = f"*[0-9]{SPOOL_SEPARATOR}" if self.spool else ""
         reader = (self.spark.readStream if self.streaming else self.spark.read).options(
             pathGlobFilter=f"{prefix}{{{','.join(names)}}}",
             recursiveFileLookup=True,
             ignoreMissingFiles=True,
+            **options,
         )
         if self.max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)

@@ -1,15 +1,38 @@
 """Look at folders on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _locate(spark: SparkSession, text: str):
+    """Hadoop's file system for a path, and the path."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    path = context._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    files, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(path) or ()]
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The full URI of the place that Spark takes a path to mean."""
+    files, path = _locate(spark, folder)
+    return files.makeQualified(path).toUri().toString()
+
+
+def size(spark: SparkSession, folders: Iterable[str]) -> int:
+    """The bytes of all files below the folders."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(files.getContentSummary(path).getLength() for files, path in located)
+
+
+def partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The paths of the subfolders that a write partitioned by the column has made."""
+    return _glob(spark, f"{literal(folder)}/{column}=*")
 
 
 def literal(path: str) -> str:

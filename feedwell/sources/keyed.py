@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,85 +17,161 @@ from feedwell.sources.tables import Zone, no_rows
 
 REMOVED = "_removed"
 
+# The session setting for how much of a table a reader of one key has to open.
+BUCKET_BYTES = "spark.feedwell.bucketBytes"
+DEFAULT_BUCKET_BYTES = 1 << 26
+
+_MOST_BUCKETS = 1 << 14
+_BUCKET = "_bucket"
+
+
+class _Layout(NamedTuple):
+    """Where a table's rows lie: each bucket's newest snapshot, and the changes since."""
+
+    bucket_count: int
+    buckets: dict[int, str]
+    changes: list[str]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as numbered folders of changes.
 
     No write touches an earlier version, and a folder only counts once it is complete. So a
-    failed write leaves the table as it was, and a repeated version changes nothing. Every
-    ``snapshot_every`` versions the table is written out whole, which bounds what a reader has
-    to merge. Folders older than the last two snapshots are never read and may be expired.
+    failed write leaves the table as it was, and a repeated version changes nothing.
+
+    After ``snapshot_every`` versions, or sooner if they are large, the changes are folded into
+    buckets by the hash of ``bucket_by``, some or by default all of the key. Only the buckets that
+    changed are written, and a reader of some keys opens only theirs. As the table grows, the
+    number of buckets doubles.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
     snapshot_every: int = 25
 
     @classmethod
-    def within(cls, zone: Zone, name: str, schema: str, key: tuple[str, ...]) -> KeyedTable:
+    def within(
+        cls,
+        zone: Zone,
+        name: str,
+        schema: str,
+        key: tuple[str, ...],
+        bucket_by: tuple[str, ...] = (),
+    ) -> KeyedTable:
         """The keyed table of that name in a zone's folder."""
-        return cls(zone.spark, f"{zone.folder.rstrip('/')}/{name}", schema, key)
+        return cls(zone.spark, f"{zone.folder.rstrip('/')}/{name}", schema, key, bucket_by)
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key. A true ``REMOVED`` column deletes the key."""
         newest = self.version()
         if newest is not None and version < newest:
             raise ValueError(f"{self.path} is at version {newest} and cannot go back to {version}")
-        if version == newest:
-            return
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        self._write(changes.withColumn(REMOVED, removed), version, "changes")
-        if len(self._folders()) > self.snapshot_every:
-            self._write(self.read().withColumn(REMOVED, F.lit(False)), version, "snapshot")
+        if version != newest:
+            self._commit(changes, version, "changes")
+
+    def merge_load(self, changes: DataFrame, load: str) -> None:
+        """Merge a named load as the next version, unless it was merged before, however long ago."""
+        if not self.has_load(load):
+            newest = self.version()
+            self._commit(changes, 0 if newest is None else newest + 1, f"changes-{load}")
 
     def version(self) -> int | None:
         """The last version merged, if any."""
-        return max(map(_version_of, self._folders()), default=None)
+        return max(map(_version_of, self._names()), default=None)
 
-    def has_version(self, version: int) -> bool:
-        """Whether that version, or a later one, has been merged."""
-        newest = self.version()
-        return newest is not None and version <= newest
+    def has_load(self, load: str) -> bool:
+        """Whether a load of that name has been merged."""
+        return any(name.partition("-")[2] == f"changes-{load}" for name in self._names())
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version.
 
-        With ``matching``, a frame of some key columns, only those keys are merged and returned.
+        With ``matching``, a frame of the ``bucket_by`` columns, only those keys are read.
         """
-        names = self._folders(before)
-        if not names:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(names[:1], matching)
-        if names[1:]:
-            latest = keep_last(self._scan(names[1:], matching), self.key, ["_version"])
-            untouched = null_safe_join(rows, latest.select(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(latest)
+        layout = self._layout(before)
+        rows = self._merged(self._buckets_of(layout, matching), layout.changes, matching)
         return rows.where(~F.col(REMOVED)).drop(REMOVED, "_version")
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot, if there is one, and the changes after it."""
-        needed: list[str] = []
-        for name in folders.committed_subfolders(self.spark, self.path):
-            if before is None or _version_of(name) < before:
-                needed = [name] if name.endswith("snapshot") else [*needed, name]
-        return needed
-
-    def _scan(self, names: list[str], matching: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint")
-        rows = reader.parquet(*[folders.literal(f"{self.path}/{name}") for name in names])
+    def _names(self) -> list[str]:
+        return folders.committed_subfolders(self.spark, self.path)
+
+    def _layout(self, before: int | None = None) -> _Layout:
+        names = [name for name in self._names() if before is None or _version_of(name) < before]
+        snapshots = [name for name in names if _bucket_count(name)]
+        count = _bucket_count(snapshots[-1]) if snapshots else 1
+        buckets: dict[int, str] = {}
+        for name in reversed(snapshots):
+            if _bucket_count(name) == count and len(buckets) < count:
+                for folder in folders.partitions(self.spark, f"{self.path}/{name}", _BUCKET):
+                    buckets.setdefault(int(folder.rpartition("=")[2]), folder)
+        later = names[names.index(snapshots[-1]) + 1 :] if snapshots else names
+        return _Layout(count, buckets, [f"{self.path}/{name}" for name in later])
+
+    def _bucket(self, count: int) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        typed = [F.col(name).cast(fields[name].dataType) for name in self.bucket_by or self.key]
+        return F.pmod(F.xxhash64(*typed), F.lit(count))
+
+    def _buckets_of(self, layout: _Layout, keys: DataFrame | None) -> list[str]:
+        if keys is None or layout.bucket_count == 1:
+            return list(layout.buckets.values())
+        touched = keys.select(self._bucket(layout.bucket_count)).distinct().collect()
+        return [layout.buckets[number] for (number,) in touched if number in layout.buckets]
+
+    def _scan(self, paths: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        schema = f"{self.schema}, {REMOVED} boolean, _version bigint"
+        if not paths:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*map(folders.literal, paths))
         if matching is None:
             return rows
         return null_safe_join(rows, matching, matching.columns, "left_semi")
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamp = F.lit(version).cast("bigint").alias("_version")
+    def _merged(
+        self, buckets: Sequence[str], changes: Sequence[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The newest row of each key. Removals stay, so that an emptied bucket is still written."""
+        rows = self._scan(buckets, matching).where(~F.col(REMOVED))
+        if not changes:
+            return rows
+        latest = self._scan(changes, matching)
+        if changes[1:]:
+            latest = keep_last(latest, self.key, ["_version"])
+        if not buckets:
+            return latest
+        return null_safe_join(rows, latest.select(*self.key), self.key, "left_anti").union(latest)
+
+    def _commit(self, changes: DataFrame, version: int, kind: str) -> None:
+        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False).alias(REMOVED)
         columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
-        stored = rows.select(*columns, REMOVED, stamp)
+        stored = changes.select(*columns, removed, F.lit(version).cast("bigint").alias("_version"))
         stored.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
 
+        layout = self._layout()
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES, str(DEFAULT_BUCKET_BYTES)))
+        changed = folders.size(self.spark, layout.changes) / bucket_bytes
+        if len(layout.changes) > self.snapshot_every or changed > max(layout.bucket_count / 4, 1):
+            filled = changed + folders.size(self.spark, layout.buckets.values()) / bucket_bytes
+            count = max(layout.bucket_count, min(1 << int(filled).bit_length(), _MOST_BUCKETS))
+            self._snapshot(layout, version, count)
+
+    def _snapshot(self, layout: _Layout, version: int, count: int) -> None:
+        touched = self._scan(layout.changes) if count == layout.bucket_count else None
+        rows = self._merged(self._buckets_of(layout, touched), layout.changes)
+        dealt = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
+        folder = f"{self.path}/{version:012d}-of{count}-snapshot"
+        dealt.write.parquet(folder, mode="overwrite", partitionBy=_BUCKET)
+
 
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])
+
+
+def _bucket_count(folder_name: str) -> int:
+    """The number of buckets that a snapshot was written with; 0 for a folder of changes."""
+    kind = folder_name.split("-")[1]
+    return int(kind.removeprefix("of")) if kind.startswith("of") else 0

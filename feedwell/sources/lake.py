@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwell.feeds import FEEDS, Feed
-from feedwell.sources.tables import ConnectorTable, ConnectorZone, Table, Zone
+from feedwell.operators import validation
+from feedwell.sources.keyed import KeyedTable
+from feedwell.sources.mergeable import mergeable
+from feedwell.sources.tables import ConnectorTable, ConnectorZone, Table, Zone, no_rows
 
 type AnyZone = Zone | ConnectorZone
 type AnyTable = Table | ConnectorTable
@@ -15,17 +20,24 @@ type RawFeeds = dict[Feed, DataFrame]
 
 GOVERNANCE_SCHEMA = "KPI_name string, KPI_value double"
 DEAD_LETTER_SCHEMA = (
-    "partition_no bigint, msg_offset bigint, produced_at timestamp, value binary, reason string"
+    "partition_no bigint, msg_offset bigint, produced_at timestamp, value binary, reason string,"
+    " recovered boolean"
 )
 UNREADABLE_FILE_SCHEMA = "event_id bigint, path string, modified_at timestamp, problem string"
 
+_BOOKKEEPING_SCHEMA = "partition_no bigint, msg_offset bigint, element_no int, extra string"
+
 
 def raw_schema(feed: Feed) -> str:
     """The columns of a raw table. Rows that did not come through the topic have no position."""
-    return (
-        f"_id string, {feed.fields.toDDL()}, received_at timestamp,"
-        " partition_no bigint, msg_offset bigint"
-    )
+    return f"_id string, {feed.fields.toDDL()}, received_at timestamp, {_BOOKKEEPING_SCHEMA}"
+
+
+@cache
+def _staging_schema(spark: SparkSession, feed: Feed) -> str:
+    typed = validation.converted(feed.prepare(no_rows(spark, raw_schema(feed))), feed)
+    staged = typed.select(*validation.staged_columns(feed)).schema.toNullable()
+    return f"{staged.toDDL()}, version string"
 
 
 @dataclass(frozen=True)
@@ -52,6 +64,22 @@ class Lake:
             state=Zone(spark, f"{root}/state"),
         )
 
+    @classmethod
+    def in_store(
+        cls, spark: SparkSession, root: str, format: str, options: Mapping[str, str]
+    ) -> Lake:
+        """A lake behind a Spark connector, with only the jobs' state under ``root``.
+
+        In the options, ``{zone}`` and ``{table}`` stand for the names of a zone and a table.
+        """
+
+        def zone(name: str) -> ConnectorZone:
+            own = {key: value.replace("{zone}", name) for key, value in options.items()}
+            return ConnectorZone(spark, format, own)
+
+        zones = map(zone, ("raw", "staging", "quarantine", "governance"))
+        return cls(*zones, state=Zone(spark, f"{root}/state"))
+
     @property
     def spark(self) -> SparkSession:
         """The session that reads and writes the lake."""
@@ -73,14 +101,32 @@ class Lake:
         """The landing files that gave no records because they are broken."""
         return self.quarantine_zone.table("unreadable_files", UNREADABLE_FILE_SCHEMA)
 
-    def staging(self, feed: Feed, schema: str | None = None) -> AnyTable:
-        """A feed's clean, typed and versioned rows."""
-        return self.staging_zone.table(f"{feed.name}_cleaned", schema)
+    def staging(self, feed: Feed, *extra_columns: str) -> AnyTable:
+        """A feed's clean, typed and versioned rows, whichever job wrote them."""
+        columns = [_staging_schema(self.spark, feed), *extra_columns]
+        return _curated(self.staging_zone, f"{feed.name}_cleaned", feed, columns)
 
     def quarantine(self, feed: Feed) -> AnyTable:
-        """A feed's invalid rows, with raw values and violations."""
-        return self.quarantine_zone.table(f"{feed.name}_invalid")
+        """A feed's invalid rows, with raw values and violations, whichever job wrote them."""
+        raw = f"_id string, {feed.fields.toDDL()}, {_BOOKKEEPING_SCHEMA}"
+        columns = [raw, "violations array<string>"]
+        return _curated(self.quarantine_zone, f"{feed.name}_invalid", feed, columns)
+
+    def derived(
+        self, name: str, schema: str, key: tuple[str, ...], bucket_by: tuple[str, ...] = ()
+    ) -> KeyedTable:
+        """A table that a job keeps current: beside staging, or in ``state`` if that is a store."""
+        zone = self.staging_zone if isinstance(self.staging_zone, Zone) else self.state
+        return KeyedTable.within(zone, name, schema, key, bucket_by)
 
     def governance(self) -> AnyTable:
         """One reliability figure per feed."""
         return self.governance_zone.table("fiability", GOVERNANCE_SCHEMA)
+
+
+def _curated(zone: AnyZone, name: str, feed: Feed, columns: list[str]) -> AnyTable:
+    """Only a deduplicated feed takes rows back, so only its tables are open to merges."""
+    if not feed.dedup_key:
+        return zone.table(name, ", ".join(columns))
+    table = zone.table(name, ", ".join([*columns, f"{validation.LOAD_NO} int"]))
+    return mergeable(table, (*feed.dedup_key, *validation.IDENTITY), feed.dedup_key)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwell.session import spill
 from feedwell.sources import folders
 
 # In the style of a partition, so that any Parquet reader finds the loads.
 _LOAD_PREFIX = "load="
+_REPLACING_IN_STORE = threading.Lock()
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -48,6 +52,15 @@ class Table:
         """All rows, or none if nothing has been written yet. Needs a schema."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
+    def read_all_columns(self) -> DataFrame:
+        """All rows with every column that any file has, declared or not."""
+        return replace(self, schema=None, options={**self.options, "mergeSchema": "true"}).read()
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with just the declared columns, null where they lack one."""
+        declared = no_rows(self.spark, self.schema)
+        return declared.unionByName(rows, allowMissingColumns=True).select(declared.columns)
+
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The files that are there and all that arrive later, at most ``max_files`` a batch."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, **self.options)
@@ -129,10 +142,32 @@ class ConnectorTable:
     format: str
     options: Mapping[str, str] = field(repr=False)
 
+    def exists(self) -> bool:
+        """Whether the connector can open the table."""
+        try:
+            self.read()
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return False
+        return True
+
     def read(self) -> DataFrame:
         """All rows."""
         return self.spark.read.load(format=self.format, schema=self.schema, **self.options)
 
+    def read_or_empty(self) -> DataFrame:
+        """All rows, or none if nothing has been written yet. Needs a schema."""
+        return self.read() if self.exists() else no_rows(self.spark, self.schema)
+
+    def read_all_columns(self) -> DataFrame:
+        """All rows with every column that the connector finds, declared or not."""
+        return replace(self, schema=None, options={**self.options, "mergeSchema": "true"}).read()
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The rows as they arrive, if the connector can stream. Its options size the batches."""
+        return self.spark.readStream.load(format=self.format, schema=self.schema, **self.options)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table."""
         rows.write.save(format=self.format, mode="overwrite", **self.options)
@@ -150,20 +185,30 @@ class ConnectorTable:
         rows.write.save(format=self.format, mode="append", **self.options)
 
     def replace_load(self, rows: DataFrame, load: str) -> None:
-        """Add rows. Those of an earlier load of that name stay until the table is cleared."""
-        self.append(rows, load)
+        """Store rows with their ``load`` in place of any earlier ones. Meant for small tables."""
+        table = replace(self, schema=f"{self.schema}, load string")
+        named, is_earlier = rows.withColumn("load", F.lit(load)), F.col("load").eqNullSafe(load)
+        with _REPLACING_IN_STORE:
+            stored = table.read_or_empty()
+            if stored.where(is_earlier).isEmpty():
+                table.append(named)
+            else:
+                table.overwrite(spill(stored.where(~is_earlier).unionByName(named)))
 
 
 @dataclass(frozen=True)
 class ConnectorZone:
-    """A database behind a Spark connector that takes the table name in ``name_option``."""
+    """A database behind a Spark connector. ``{table}`` in an option stands for the table's name."""
 
     spark: SparkSession
     format: str
-    name_option: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(repr=False)
+
+    def __post_init__(self) -> None:
+        if not any("{table}" in value for value in self.options.values()):
+            raise ValueError("one of the connector's options must contain {table}")
 
     def table(self, name: str, schema: str | None = None) -> ConnectorTable:
         """The table of that name."""
-        options = {**self.options, self.name_option: name}
+        options = {key: value.replace("{table}", name) for key, value in self.options.items()}
         return ConnectorTable(self.spark, schema, self.format, options)

@@ -14,6 +14,13 @@ from feedwell.sources.tables import Table
 
 MESSAGE_SCHEMA = "partition_no bigint, msg_offset bigint, produced_at timestamp, value binary"
 
+# A backlog is worked off in batches of this size, so that none outgrows the cluster's cache.
+FILES_PER_BATCH = 2000
+MESSAGES_PER_BATCH = 100_000_000
+
+# Spark numbers the rows of each task from a multiple of this.
+_ROWS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -21,17 +28,17 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = FILES_PER_BATCH
 
     def publish(self, messages: DataFrame, load: str) -> None:
         """Publish the ``value`` of every row. Publishing a load again adds nothing.
 
-        Rows keep a position that they bring; otherwise the load becomes a partition of its own.
-        Further columns are stored beside the value.
+        Rows keep a position that they bring; otherwise each task's share of the load becomes a
+        partition of its own, with offsets from 0. Further columns are stored beside the value.
         """
         defaults = {
-            "partition_no": F.xxhash64(F.lit(load)),
-            "msg_offset": F.monotonically_increasing_id(),
+            "partition_no": F.xxhash64(F.lit(load), F.spark_partition_id()),
+            "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK,
             "produced_at": F.current_timestamp(),
         }
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
@@ -102,6 +109,6 @@ def open_topic(spark: SparkSession, address: str, batch_size: int | None = None)
     """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(spark, address.rstrip("/"), batch_size)
-    options = {} if batch_size is None else {"maxOffsetsPerTrigger": str(batch_size)}
+        return FolderTopic(spark, address.rstrip("/"), batch_size or FILES_PER_BATCH)
+    options = {"maxOffsetsPerTrigger": str(batch_size or MESSAGES_PER_BATCH)}
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), options)

@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwell.plans.publishing import Publisher, as_messages, report_unreadable
+from feedwell.operators.pieces import numbered, piece_records
+from feedwell.plans.publishing import Publisher, as_messages, in_delivery_order, report_unreadable
 from feedwell.plans.routing import store_messages
-from feedwell.session import cached
+from feedwell.session import cached, checkpoint, measured
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.lake import Lake
 from feedwell.streaming.job import Batch, StreamJob
@@ -25,17 +26,23 @@ def route_topic(messages: DataFrame, lake: Lake, trust_ids: bool = True) -> Stre
 def ingest_new_files(landing: LandingFolders, lake: Lake) -> StreamJob:
     """Store the records of each newly created landing file, once, without going by the topic.
 
-    A stored record's ``partition_no`` is the event id of its file. A file stream never looks at
-    a path twice; files that are rewritten in place need the publisher's manifest.
+    In a spool, a stored record's ``partition_no`` is the event id of its file. A file stream never
+    looks at a path twice; files that are rewritten in place need the publisher's manifest.
     """
 
+    def read(pieces: DataFrame, load: str) -> DataFrame:
+        listed = pieces.select("event_id", "path", "modified_at", "file_size").distinct()
+        files, sizes = measured(checkpoint, listed, count=F.count("*"), total=F.sum("file_size"))
+        records = piece_records(pieces, files, sizes["total"])
+        return records if landing.spool else in_delivery_order(records, files, sizes["count"], load)
+
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as records:
+        with cached(numbered(batch.rows)) as pieces, cached(read(pieces, batch.load)) as records:
             messages = as_messages(records).withColumn("produced_at", F.current_timestamp())
             store_messages(messages, lake, batch.load)
             report_unreadable(records, lake, batch.load)
 
-    return StreamJob("ingest_new_files", lake, replace(landing, streaming=True).records(), store)
+    return StreamJob("ingest_new_files", lake, replace(landing, streaming=True).pieces(), store)
 
 
 def watch_folders(landing: LandingFolders, publisher: Publisher) -> StreamJob:

@@ -10,9 +10,6 @@ from feedwell.session import overriding
 from feedwell.sources.keyed import KeyedTable
 from feedwell.sources.lake import Lake
 
-# Enough for state that grows with the calendar and not with the data.
-FEW_PARTITIONS = 4
-
 
 @dataclass(frozen=True)
 class Batch:

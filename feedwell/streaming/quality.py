@@ -11,10 +11,10 @@ from feedwell.functions.json_text import to_json
 from feedwell.operators import messages, validation
 from feedwell.operators.dedup import keep_first
 from feedwell.operators.frames import union_all
-from feedwell.plans.governance import Tally, kpi_name, reliability, tally_table
-from feedwell.session import cached, side_by_side
+from feedwell.plans.governance import Tally, record_reliability, tally_table
+from feedwell.session import cached, checkpoint, measured, side_by_side
 from feedwell.sources.keyed import REMOVED, KeyedTable
-from feedwell.sources.lake import Lake
+from feedwell.sources.lake import AnyTable, Lake
 from feedwell.streaming.job import Batch, StreamJob, upserting
 
 _FIRST_POST_SCHEMA = (
@@ -26,9 +26,7 @@ _FIRST_ARRIVAL_SCHEMA = (
     "feed string, record_key string, first struct<produced_at: timestamp, partition_no: bigint,"
     " msg_offset: bigint, is_valid: boolean>"
 )
-_RELIABILITY_SCHEMA = (
-    "feed string, kpi_name string, clean_rows bigint, invalid_rows bigint, kpi_value double"
-)
+_TALLY_SCHEMA = "feed string, clean_rows bigint, invalid_rows bigint"
 
 
 def curate_topic(
@@ -37,30 +35,49 @@ def curate_topic(
     """Validate one feed's messages straight into its staging and quarantine tables.
 
     Rows are versioned by ``run_date``, or else by the day on which their batch runs. The feed
-    must not need deduplication, as staged rows are never taken back.
+    must not need deduplication, as staged rows are never taken back. A message that is in either
+    table already, because a full run has curated it, is not added again.
     """
     if feed.dedup_key:
         raise ValueError(f"{feed.name} is deduplicated and cannot be staged by appending")
     decoded = messages.with_record_ids(messages.of_feed(topic, feed))
-    columns = [*validation.IDENTITY, *feed.fields.names]
-    raw = decoded.withColumnRenamed("record_id", "_id").select(*columns)
+    raw = decoded.withColumns(
+        {
+            "_id": F.col("record_id"),
+            messages.ELEMENT_NO: F.lit(None).cast("int"),
+            messages.EXTRA: messages.undeclared_fields([feed]),
+        }
+    ).select(*validation.IDENTITY, *feed.fields.names, messages.EXTRA)
+    staging, quarantine = lake.staging(feed), lake.quarantine(feed)
 
     def split(batch: Batch) -> None:
-        with cached(batch.rows) as assessed:
-            clean = validation.staging_rows(assessed, feed, run_date or date.today())
-            invalid = validation.quarantine_rows(assessed, feed)
-            writes = [
-                partial(lake.staging(feed).append, clean, batch.load),
-                partial(lake.quarantine(feed).append, invalid, batch.load),
-            ]
-            side_by_side(assessed.sparkSession, writes)
+        assessed = _not_yet_in([staging, quarantine], batch)
+        clean = validation.staging_rows(assessed, feed, run_date or date.today())
+        writes = [
+            partial(staging.append, clean, batch.load),
+            partial(quarantine.append, validation.quarantine_rows(assessed, feed), batch.load),
+        ]
+        side_by_side(assessed.sparkSession, writes)
 
     return StreamJob(f"curate_{feed.name}", lake, validation.assess(raw, feed), split)
 
 
+def _not_yet_in(tables: list[AnyTable], batch: Batch) -> DataFrame:
+    """The batch's rows that no other load has put there. Their offsets narrow the scan."""
+    rows, span = measured(checkpoint, batch.rows, low=F.min("msg_offset"), high=F.max("msg_offset"))
+    is_near = F.col("msg_offset").between(F.lit(span["low"]), F.lit(span["high"]))
+    # What an unfinished attempt at this batch left behind is about to be replaced.
+    is_other = ~F.input_file_name().contains(batch.load)
+    held = [table.read().where(is_near).where(is_other) for table in tables if table.exists()]
+    if not held:
+        return rows
+    positions = union_all(own.select(*messages.POSITION) for own in held)
+    return checkpoint(rows.join(positions, list(messages.POSITION), "left_anti"))
+
+
 def first_posts(lake: Lake) -> KeyedTable:
     """The posts whose first arrival was valid."""
-    return KeyedTable.within(lake.staging_zone, "first_posts", _FIRST_POST_SCHEMA, POSTS.dedup_key)
+    return lake.derived("first_posts", _FIRST_POST_SCHEMA, POSTS.dedup_key)
 
 
 def dedup_posts(posts: DataFrame, lake: Lake) -> StreamJob:
@@ -75,18 +92,22 @@ def dedup_posts(posts: DataFrame, lake: Lake) -> StreamJob:
     return upserting("dedup_posts", lake, validation.converted(assessed, POSTS), first_posts(lake))
 
 
-def live_reliability(lake: Lake) -> KeyedTable:
-    """One current row per feed with its counts and reliability figure."""
-    return KeyedTable.within(lake.governance_zone, "live_fiability", _RELIABILITY_SCHEMA, ("feed",))
+def _running_totals(lake: Lake) -> KeyedTable:
+    return KeyedTable.within(lake.state, "topic_tallies", _TALLY_SCHEMA, ("feed",))
+
+
+def live_tallies(lake: Lake) -> list[Tally]:
+    """The counts behind the figures that ``track_reliability`` published last."""
+    return [Tally(*row) for row in _running_totals(lake).read().collect()]
 
 
 def track_reliability(topic: DataFrame, lake: Lake) -> StreamJob:
-    """Keep each feed's reliability current; of the copies of a key, the earliest message counts.
+    """Keep the governance table current; of the copies of a key, the earliest message counts.
 
     A narrow table holds the first arrival of every key. A batch reads only its own keys from it,
     and adds its effect to the totals of the batch before.
     """
-    totals = live_reliability(lake)
+    totals = _running_totals(lake)
     key = ("feed", "record_key")
     first_arrivals = KeyedTable.within(lake.state, "first_arrivals", _FIRST_ARRIVAL_SCHEMA, key)
 
@@ -106,6 +127,8 @@ def track_reliability(topic: DataFrame, lake: Lake) -> StreamJob:
                 partial(totals.merge, new_totals, batch.number),
             ]
             side_by_side(groups.sparkSession, merges)
+        figures = [partial(record_reliability, lake, tally) for tally in live_tallies(lake)]
+        side_by_side(lake.spark, figures)
 
     return StreamJob("track_reliability", lake, _verdicts(topic), update)
 
@@ -143,5 +166,4 @@ def _summed(*counts: DataFrame) -> DataFrame:
     """Counts added up to one row for every feed, even one without messages."""
     zeros = tally_table(counts[0].sparkSession, [Tally(feed.name, 0, 0) for feed in FEEDS])
     sums = [F.sum(name).alias(name) for name in ("clean_rows", "invalid_rows")]
-    totals = union_all([*counts, zeros]).groupBy("feed").agg(*sums)
-    return totals.withColumns({"kpi_name": kpi_name(F.col("feed")), "kpi_value": reliability()})
+    return union_all([*counts, zeros]).groupBy("feed").agg(*sums)

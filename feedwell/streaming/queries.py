@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwell.feeds import LOGS, POSTS, TRANSACTIONS
 from feedwell.operators.messages import POSITION
+from feedwell.plans.governance import published
 from feedwell.plans.routing import stored_records
 from feedwell.shop import RUN_DATE
 from feedwell.sources.dataset import Dataset
@@ -41,7 +42,8 @@ def stream_curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     quality.curate_topic(data.topic().stream(), lake, TRANSACTIONS, RUN_DATE).catch_up()
-    return lake.staging(TRANSACTIONS).read().drop("_id")
+    staged = lake.staging(TRANSACTIONS).read()
+    return staged.select(*POSITION, *TRANSACTIONS.fields.names, "version")
 
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def stream_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     quality.track_reliability(data.topic().stream(), lake).catch_up()
-    return quality.live_reliability(lake).read().drop("kpi_name")
+    figures = published(lake, quality.live_tallies(lake))
+    return figures.select("feed", "clean_rows", "invalid_rows", "kpi_value")
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from feedwell.functions.times import HOUR, is_late, period_start
 from feedwell.operators import validation
 from feedwell.sources.keyed import KeyedTable
 from feedwell.sources.lake import Lake
-from feedwell.streaming.job import FEW_PARTITIONS, StreamJob, upserting
+from feedwell.streaming.job import StreamJob, upserting
 
 _CURRENT_SCHEMA = (
     "transaction_id string, _id string, customer_id string, transaction_status string,"
@@ -26,7 +26,7 @@ _HOURLY_SCHEMA = (
 def current_transactions(lake: Lake) -> KeyedTable:
     """The latest clean row of each transaction, and how many ``updates`` it has had."""
     key = ("transaction_id",)
-    return KeyedTable.within(lake.staging_zone, "transactions_current", _CURRENT_SCHEMA, key)
+    return lake.derived("transactions_current", _CURRENT_SCHEMA, key)
 
 
 def upsert_transactions(transactions: DataFrame, lake: Lake) -> StreamJob:
@@ -43,11 +43,16 @@ def upsert_transactions(transactions: DataFrame, lake: Lake) -> StreamJob:
 def hourly_revenue(lake: Lake) -> KeyedTable:
     """Purchases and revenue per UTC hour and payment method."""
     key = ("hour_start", "payment_method")
-    return KeyedTable.within(lake.staging_zone, "hourly_revenue", _HOURLY_SCHEMA, key)
+    return lake.derived("hourly_revenue", _HOURLY_SCHEMA, key)
 
 
-def track_revenue(transactions: DataFrame, lake: Lake) -> StreamJob:
-    """Keep hourly revenue current, correcting past hours as late purchases come in."""
+def track_revenue(
+    transactions: DataFrame, lake: Lake, state_partitions: int | None = None
+) -> StreamJob:
+    """Keep hourly revenue current, correcting past hours as late purchases come in.
+
+    The state is spread like any shuffle, unless ``state_partitions`` asks for fewer files.
+    """
     hour = period_start(F.col("event_time"), HOUR).alias("hour_start")
     hours = validation.purchases(transactions).groupBy(hour, "payment_method")
     totals = hours.agg(
@@ -55,4 +60,4 @@ def track_revenue(transactions: DataFrame, lake: Lake) -> StreamJob:
         F.sum("total_amount").alias("revenue"),
         F.count_if(is_late(F.col("event_time"), F.col("received_at"))).alias("late_purchases"),
     )
-    return upserting("track_revenue", lake, totals, hourly_revenue(lake), FEW_PARTITIONS)
+    return upserting("track_revenue", lake, totals, hourly_revenue(lake), state_partitions)

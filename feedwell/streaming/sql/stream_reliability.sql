@@ -1,30 +1,5 @@
--- uses: decode_messages, stream_curate_transactions, feed_names
-WITH measured AS (
-    SELECT *,
-        list_transform([impressions, clicks, conversions], lambda n:
-            try_cast(regexp_extract(n, '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS INT)
-        ) AS counters,
-        list_transform([spend, likes, shares, comments], lambda n: regexp_full_match(n,
-            '(?i)[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)[[:space:]]*'
-        )) AS numeric,
-        row_number() OVER (
-            PARTITION BY feed, ad_id, campaign_id, post_id
-            ORDER BY produced_at, partition_no, msg_offset
-        ) = 1 AS is_first
-    FROM decode_messages JOIN topic_messages USING (partition_no, msg_offset)
-), clean AS (
-    SELECT 'transactions' AS feed FROM stream_curate_transactions
-    UNION ALL
-    SELECT feed
-    FROM measured
-    WHERE feed = 'logs'
-        OR is_first AND (ad_id || campaign_id || timestamp) IS NOT NULL AND measured.numeric[1]
-            AND counters[1] >= counters[2] AND counters[3] IS NOT NULL
-        OR is_first AND (post_id || timestamp || text) IS NOT NULL
-            AND measured.numeric[2:4] = [true, true, true]
-)
-SELECT feed, clean_rows, stored - clean_rows AS invalid_rows,
-    clean_rows / greatest(stored, 1) AS kpi_value
-FROM feed_names,
-    LATERAL (SELECT count(*) AS clean_rows FROM clean WHERE clean.feed = feed_names.feed),
-    LATERAL (SELECT count(*) AS stored FROM measured WHERE measured.feed = feed_names.feed)
+-- uses: message_verdicts, feed_names
+SELECT feed, count(*) FILTER (is_clean) AS clean_rows, count(*) FILTER (NOT is_clean) AS invalid_rows,
+    clean_rows / greatest(count(is_clean), 1) AS kpi_value
+FROM feed_names LEFT JOIN message_verdicts USING (feed)
+GROUP BY feed

@@ -1,18 +1,21 @@
 """Live tables over the raw access log: error alerts, customer sessions and matched checkouts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.feeds import TRANSACTIONS
+from feedwell.functions.times import HOUR, period_number
 from feedwell.operators import access_log, validation
 from feedwell.operators.frames import union_all
 from feedwell.operators.sessions import Sessionizer
 from feedwell.operators.temporal import join_following
-from feedwell.session import cached, measured
+from feedwell.session import cached
 from feedwell.shop import CART_PATH, CHECKOUT_PATH
+from feedwell.sources import folders
 from feedwell.sources.keyed import REMOVED, KeyedTable
 from feedwell.sources.lake import Lake
-from feedwell.streaming.job import FEW_PARTITIONS, Batch, StreamJob, upserting
+from feedwell.sources.tables import no_rows
+from feedwell.streaming.job import Batch, StreamJob, upserting
 
 _ALERT_SCHEMA = "window_start timestamp, hits bigint, server_errors bigint, error_rate double"
 _SESSION_SCHEMA = (
@@ -21,7 +24,7 @@ _SESSION_SCHEMA = (
 )
 _CHECKOUT_EVENT_SCHEMA = (
     "customer_id string, event_time timestamp, log_id string, record_id string,"
-    " transaction_id string, load string"
+    " transaction_id string, batch string"
 )
 _MATCH_SCHEMA = (
     "log_id string, record_id string, customer_id string, checkout_time timestamp,"
@@ -31,15 +34,20 @@ _MATCH_SCHEMA = (
 
 def error_alerts(lake: Lake) -> KeyedTable:
     """The sliding hours in which server errors pile up."""
-    return KeyedTable.within(lake.staging_zone, "error_alerts", _ALERT_SCHEMA, ("window_start",))
+    return lake.derived("error_alerts", _ALERT_SCHEMA, ("window_start",))
 
 
 def raise_error_alerts(
-    logs: DataFrame, lake: Lake, min_errors: int = 2, min_percent: int = 10
+    logs: DataFrame,
+    lake: Lake,
+    min_errors: int = 2,
+    min_percent: int = 10,
+    state_partitions: int | None = 4,
 ) -> StreamJob:
     """Alert on each hour, starting every quarter, in which enough of the hits are server errors.
 
-    An alert is withdrawn if late lines bring the share back down.
+    An alert is withdrawn if late lines bring the share back down. The state grows with the calendar
+    and not with the traffic, so few ``state_partitions`` are enough.
     """
     windows = access_log.hits(logs).groupBy(F.window("event_time", "60 minutes", "15 minutes"))
     counts = windows.agg(
@@ -53,13 +61,13 @@ def raise_error_alerts(
             REMOVED: (errors < min_errors) | (100 * errors < min_percent * hits),
         }
     )
-    return upserting("raise_error_alerts", lake, alerts, error_alerts(lake), FEW_PARTITIONS)
+    return upserting("raise_error_alerts", lake, alerts, error_alerts(lake), state_partitions)
 
 
 def customer_sessions(lake: Lake) -> KeyedTable:
     """The sessions of signed-in customers, open ones included."""
     key = ("customer_id", "first_period")
-    return KeyedTable.within(lake.staging_zone, "customer_sessions", _SESSION_SCHEMA, key)
+    return lake.derived("customer_sessions", _SESSION_SCHEMA, key, bucket_by=("customer_id",))
 
 
 def follow_sessions(logs: DataFrame, lake: Lake) -> StreamJob:
@@ -105,7 +113,7 @@ def _session_changes(sessionizer: Sessionizer, stored: DataFrame, arrived: DataF
 def checkout_matches(lake: Lake) -> KeyedTable:
     """One row per checkout and transaction that followed it, or per checkout without any."""
     key = ("log_id", "record_id")
-    return KeyedTable.within(lake.staging_zone, "checkout_matches", _MATCH_SCHEMA, key)
+    return lake.derived("checkout_matches", _MATCH_SCHEMA, key)
 
 
 def match_checkouts(
@@ -117,19 +125,10 @@ def match_checkouts(
     newest unmatched checkouts. Here a checkout is listed as unmatched at once, and that row is
     withdrawn whenever a match turns up.
     """
-    history = lake.state.table("checkout_events", _CHECKOUT_EVENT_SCHEMA)
+    history = f"{lake.state.folder}/checkout_events"
 
     def update(batch: Batch) -> None:
-        second = F.unix_seconds("event_time")
-        _, span = measured(
-            lambda rows: history.replace_load(rows, batch.load),
-            batch.rows.withColumn("load", F.lit(batch.load)),
-            start=F.min(second) - within_seconds,
-            end=F.max(second) + within_seconds,
-        )
-        edges = [F.timestamp_seconds(F.lit(span[edge]).cast("bigint")) for edge in ("start", "end")]
-        nearby = history.read().where(F.col("event_time").between(*edges))
-        events = nearby.withColumn("is_new", F.col("load") == batch.load)
+        events = _with_neighbours(batch, history, within_seconds)
         checkouts = events.where(F.isnotnull("log_id")).select(
             "log_id", "customer_id", F.col("event_time").alias("checkout_time"), "is_new"
         )
@@ -140,6 +139,28 @@ def match_checkouts(
     return StreamJob("match_checkouts", lake, _checkout_events(logs, transactions), update)
 
 
+def _with_neighbours(batch: Batch, history: str, seconds: int) -> DataFrame:
+    """File a batch's events by day, and read back just the days within reach of them."""
+    spark, day_seconds = batch.rows.sparkSession, 24 * HOUR
+
+    def day(shift: int) -> Column:
+        return period_number(F.timestamp_add("second", F.lit(shift), "event_time"), day_seconds)
+
+    with cached(batch.rows) as rows:
+        load = F.lit(batch.load)
+        filed = rows.withColumns({"day": day(0), "load": load, "batch": load})
+        writer = filed.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(history, mode="overwrite", partitionBy=["day", "load"])
+        reached = rows.select(F.explode(F.sequence(day(-seconds), day(seconds)))).distinct()
+        days = {str(number) for (number,) in reached.collect()}
+
+    stored = folders.partitions(spark, history, "day")
+    paths = [folders.literal(path) for path in stored if path.rpartition("=")[2] in days]
+    reader = spark.read.schema(_CHECKOUT_EVENT_SCHEMA).option("recursiveFileLookup", True)
+    nearby = reader.parquet(*paths) if paths else no_rows(spark, _CHECKOUT_EVENT_SCHEMA)
+    return nearby.withColumn("is_new", F.col("batch") == batch.load)
+
+
 def _checkout_events(logs: DataFrame, transactions: DataFrame) -> DataFrame:
     checkouts = access_log.hits(logs, containing=f"POST {CHECKOUT_PATH}").where(
         access_log.is_signed_in()

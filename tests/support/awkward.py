@@ -167,7 +167,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def a_notice(event_id: int) -> dict:
         records = json.dumps([a_record() for _ in range(6)], indent=pick([None, 2]))
-        lines = [pick(["a", "a", " a\t", "\xa0b ", "", " \x85", "c d"]) for _ in range(7)]
+        lines = [pick(["a", "a", " a\t", "\xa0b\u2003", "", " \x85", "c\u2028d"]) for _ in range(7)]
         name, content = pick(
             [
                 ("transactions.csv", pick(CSV_FILES)),

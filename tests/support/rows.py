@@ -16,6 +16,7 @@ START = datetime(2025, 3, 30, 12, tzinfo=UTC)
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 _LINE = '{ip} - {user} [{time}] "{method} {url} HTTP/1.1" {status} {size} "{referrer}" "{agent}"'
 _POSITION = [("partition_no", _LONG), ("msg_offset", _LONG)]
+_FROM_ROUTING = [("element_no", pa.int32()), ("extra", _TEXT)]
 SCHEMAS = {
     "landing_files": pa.schema(
         {"event_id": _LONG, "path": _TEXT, "event_type": _TEXT, "modified_at": _TIME}
@@ -133,7 +134,7 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 
 def raw_frame(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
-    schema = pa.schema([*SCHEMAS[feed.raw_table], *_POSITION])
+    schema = pa.schema([*SCHEMAS[feed.raw_table], *_POSITION, *_FROM_ROUTING])
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 

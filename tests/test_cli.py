@@ -56,6 +56,17 @@ def test_the_whole_chain(run):
     assert sorted(row["clean_rows"] for row in figures) == [0, 0, 1, 1]
 
 
+def test_a_lake_in_a_store_keeps_one_figure_per_feed(spark, run, tmp_path):
+    lake = "--lake @lake --store orc --store-option path=@db/{zone}/{table}"
+    (tmp_path / "nobody.txt").write_text("someone else\n\n")
+    run(f"chain --landing @in --topic @topic {lake}")
+    for command in ("release", "dedup", "redrive", "erase --customers @nobody.txt"):
+        run(f"{command} {lake}")
+    assert len(run(f"search {lake} --payment-method Cash")) == 2
+    figures = spark.read.orc(str(tmp_path / "db" / "governance" / "fiability")).collect()
+    assert sorted(row.KPI_value for row in figures) == [0, 0, 1, 1]
+
+
 def test_loading_files_without_a_topic(run, lake):
     run("load --landing @in --lake @lake --batch-size 1")
     assert lake.raw(LOGS).read().first().log == log_line()
@@ -64,7 +75,7 @@ def test_loading_files_without_a_topic(run, lake):
 def test_merging_a_load_and_running_a_named_query(spark, run, tmp_path):
     write_dataset(tmp_path / "data", ad_campaign_raw=[ad(1), ad(2, spend=None)])
     run("merge ad_campaign --lake @lake --rows @data/ad_campaign_raw.parquet --load-no 1")
-    assert [found["ad_id"] for found in run("search --lake @lake --merged --min-clicks")] == ["a1"]
+    assert [found["ad_id"] for found in run("search --lake @lake --min-clicks")] == ["a1"]
     run("query campaign_performance --data @data --output @report")
     assert spark.read.parquet(str(tmp_path / "report")).first().best_ad_id == "a1"
 

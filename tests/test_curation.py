@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS
 from feedwell.operators import validation
 from feedwell.operators.search import NotFound
-from feedwell.plans import governance, incremental, remediation
+from feedwell.plans import governance, incremental, queries, remediation
 from feedwell.plans.archive import RawArchive
 from feedwell.plans.curation import Curation
 from feedwell.plans.routing import store_messages
@@ -161,24 +161,31 @@ def test_searches(lake, store):
         search.posts("u1", limit=0)
 
 
+def test_a_named_search_checks_its_limit_first_and_can_insist_on_a_match(spark, empty_data):
+    with pytest.raises(ValueError, match="at least 1"):
+        queries.search_transactions(spark, "no such folder", limit=0)
+    with pytest.raises(NotFound):
+        queries.search_social_posts(spark, empty_data, must_match=True)
+
+
 @pytest.mark.parametrize("feed", [ADS, POSTS], ids=lambda feed: feed.name)
 def test_merged_loads_equal_a_full_run(spark, lake, files, feed):
     rows = awkward.tables()[feed.raw_table]
     loads = {number: raw_frame(spark, feed, rows[number::3]) for number in range(3)}
-    merged = incremental.IncrementalCuration(lake, feed)
-    for number, load in loads.items():
-        merged.merge(load, number)
+    merged = incremental.IncrementalCuration(lake, feed, MAY)
+    for number in (2, 1, 2, 0):
+        merged.merge(loads[number], number)
     written = files()
     for number in (2, 0):
         merged.merge(loads[number], number)
     assert files() == written
 
     assessed = validation.assess(raw_frame(spark, feed, rows), feed)
-    staged = validation.staging_rows(assessed, feed, MAY).drop("version")
+    staged = validation.staging_rows(assessed, feed, MAY)
     invalid = validation.quarantine_rows(assessed, feed)
-    kept = merged.staging().read().drop("load_no")
+    kept = lake.staging(feed).read()
     assert_same_rows(validation.for_display(kept), validation.for_display(staged))
-    assert_same_rows(merged.quarantine().read().select(invalid.columns), invalid)
+    assert_same_rows(lake.quarantine(feed).read().select(invalid.columns), invalid)
 
 
 def test_the_newest_valid_report_wins_in_whichever_load_it_comes(spark, lake):
@@ -190,7 +197,7 @@ def test_the_newest_valid_report_wins_in_whichever_load_it_comes(spark, lake):
         ad(5, 20, ad_id="a", spend=None),
     ]
     random.Random(3).shuffle(reports)
-    for number, report in enumerate(reports):
+    for number, report in zip((2, 1, 4, 0, 3), reports):
         incremental.upsert_ad_metrics(lake, raw_frame(spark, ADS, [report]), number)
     assert_same_rows(
         incremental.latest_ad_metrics(lake).read().select("_id", "clicks"), [("3", 77)]

@@ -1,18 +1,21 @@
 """Screening, routing, ids and the way back to the topic. Broken payloads are made up."""
 
+import json
 import re
 
 from pyspark.sql import functions as F
 
 from feedwell.feeds import ADS, FEEDS
-from feedwell.operators import messages, validation
+from feedwell.operators import messages, records, validation
 from feedwell.plans.publishing import replay_messages
 from feedwell.plans.routing import store_messages, stored_records
+from feedwell.session import overriding
 from feedwell.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows
-from tests.support.rows import ad, frame, message, payload
+from tests.support.rows import ad, frame, message, notice, payload
 
 OID = "0123456789ABCDEF01234567"
+DEEP, LONG_KEY = "[" * 1100 + "]" * 1100, "k" * 60_000
 OUTCOMES = {
     '{"ad_id":"a","campaign_id":null}': "ad_campaign",
     '{"ad_id":"a","campaign_id":"c","transaction_id":"t","customer_id":"u"}': "ad_campaign",
@@ -28,6 +31,16 @@ OUTCOMES = {
     '{"log":': "bad_json",
     "{'log':'x'}": "bad_json",
     '{"log":"x"} junk': "bad_json",
+    '{"log":"x"},{"\\ufdd0\\ufdef":null}] junk': "bad_json",
+    '{"log":"x"},{"\\uFDD0z":true}] junk': "bad_json",
+    '{"log":"x"},{"\ufdd0z":true}] junk': "bad_json",
+    '{"log":"x"},{"log":"y"}': "bad_json",
+    f'{{"deep":{DEEP},"log":"x"}}': "logs",
+    f'{{"deep":{DEEP}],"log":"x"}}': "bad_json",
+    f'{{"{LONG_KEY}":1,"log":"x"}}': "logs",
+    f'{{"{LONG_KEY}$":1}}': "dollar_key",
+    f'{{"_id":{"[" * 2000}{"]" * 2000}}}': "unreadable_id",
+    DEEP: "not_object",
     "[1]": "not_object",
     "null": "not_object",
     "{ }": "empty_object",
@@ -49,6 +62,21 @@ def test_every_message_gets_a_feed_or_a_reason(spark):
     assert_same_rows(outcomes, enumerate(OUTCOMES.values()))
 
 
+def test_unusual_records_pass_from_a_file_to_their_fields_in_a_plain_session(spark):
+    marks = ["1\ufdd0\ufdef2", "\ufdd0o1\ufdd0c", '"\ufdd0k":\ufdd0e\ufdd0', "\\ufdd0"]
+    logs = {
+        **{json.dumps({"log": m}, ensure_ascii=escaped): m for m in marks for escaped in (0, 1)},
+        f'{{"deep":{DEEP},"_id":1,"log":"after"}}': "after",
+        f'{{"{LONG_KEY}":1,"log":{{"{LONG_KEY}":1.50}}}}': f'{{"{LONG_KEY}":1.50}}',
+        f'{{"log":{"7" * 200_000}}}': "7" * 200_000,
+        '{"log":"first","log":"last"}': "last",
+    }
+    file = frame(spark, "landing_files", [notice(1, "a.json", f"[{', '.join(logs)}]")])
+    with overriding(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        decoded = messages.with_fields(messages.accepted(records.file_records(file)))
+        assert_same_rows(decoded.select("payload", "log"), logs.items())
+
+
 def test_storing_covers_every_message_once_even_when_repeated(spark, lake):
     sent = topic(spark, OUTCOMES)
     for _ in range(2):

@@ -11,13 +11,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from feedwell.feeds import ADS, LOGS, TRANSACTIONS
-from feedwell.operators import records
+from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS
+from feedwell.operators import pieces, records
 from feedwell.operators.queries import scan_json_array
 from feedwell.plans.chain import run_chain
 from feedwell.plans.governance import Tally
 from feedwell.plans.publishing import Publisher
 from feedwell.reports.monitoring import site_quality
+from feedwell.session import overriding
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.lake import Lake
 from feedwell.sources.tables import Table
@@ -131,6 +132,70 @@ def test_feed_files_are_read_with_bad_values_intact(landing, deliver):
     assert_same_rows(landing.fields(LOGS).select("log"), [("a",), ("a",)])
 
 
+def test_files_are_read_alike_however_they_are_split(spark, landing, deliver, hot_keys):
+    chance, written = random.Random(0), io.StringIO()
+    texts = ["".join(chance.choices('a ,"\n\\é}]{', k=chance.randrange(9))) for _ in range(400)]
+    csv.writer(written).writerows([("x", "y"), *zip(texts, reversed(texts))])
+    elements = [chance.choice([{"t": t, "o": [{}, {t: 1}]}, t, [{"t": t}], 1.5]) for t in texts]
+    contents = {
+        "transactions.csv": written.getvalue() + '5" disk,last\n',
+        "social_data.json": json.dumps(elements),
+        "ad_campaign_data.json": json.dumps(elements, indent=1),
+        "server_logs.txt": "\n".join(texts),
+    }
+    expected = []
+    for name, content in contents.items():
+        deliver(name, content)
+        read = map(by_hand.canonical, by_hand.records(name, content))
+        expected += [(name, *numbered) for numbered in enumerate(read)]
+
+    for split_bytes in (900, 1 << 20):
+        limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength")
+        with overriding(spark, dict(zip(limits, (split_bytes, 100)))):
+            splits = landing.pieces().where("file_name like '%.csv'").select("split_start")
+            assert (splits.distinct().count() > 3) == (split_bytes == 900)
+            found = landing.records().where("value is not null").collect()
+        assert_same_rows([(r.file_name, r.place, respelled(r.value)) for r in found], expected)
+
+
+def test_a_json_file_counts_only_if_it_is_one_whole_array(landing, deliver):
+    contents = list(awkward.BROKEN_JSON_FILES)
+    contents += ["[{}]}", "[{", "}", "[{}{}]", "[{}.5]", '["}"]', "[{}]\n"]
+    for number, content in enumerate(contents):
+        for mark in ("", "\N{ZERO WIDTH NO-BREAK SPACE}"):
+            deliver(f"{len(mark)}/{number}/social_data.json", mark + content)
+    counts = landing.records().groupBy("path").agg(F.count("value")).collect()
+    expected = [(n, len(list(by_hand.records("a.json", text)))) for n, text in enumerate(contents)]
+    assert_same_rows([(int(path.split("/")[-2]), count) for path, count in counts], expected * 2)
+
+
+def test_vanished_files_and_endless_records_are_reported(
+    landing, deliver, publisher, lake, monkeypatch
+):
+    deliver("social_data.json", "[1]")
+    deliver("transactions.csv", 'a\n"never closed\n' + "more\n" * 100)
+    deliver("server_logs.txt", "fine")
+    listed = landing.versions()
+    deliver("social_data.json", "[2]", modified=2_000)
+    monkeypatch.setattr(LandingFolders, "versions", lambda _: listed)
+    monkeypatch.setattr(pieces, "LARGEST_RECORD_BYTES", 100)
+    publisher.ingest_folders(landing)
+    assert sent(publisher) == ['{"log":"fine"}']
+    problems = lake.unreadable_files().read().select("problem")
+    assert_same_rows(problems, [("missing",), ("oversized_record",)])
+
+
+def test_within_one_load_the_older_file_wins_and_then_the_first_path(
+    landing, deliver, publisher, lake
+):
+    for number in range(30):
+        for site, modified in (("a", 90_000), ("b", 1_000), ("c", 1_000)):
+            content = json.dumps([payload(post(number, text=site))])
+            deliver(f"{site}/{number}/social_data.json", content, modified)
+    run_chain(landing, publisher.topic, lake, date(2025, 1, 2))
+    assert_same_rows(lake.staging(POSTS).read().select("text"), [("b",)] * 30)
+
+
 def test_only_new_and_changed_watched_files_are_published(landing, deliver, publisher):
     for name in ("a b/server_logs.txt", "c/server_logs.txt", "notes.txt", "SERVER_LOGS.TXT"):
         deliver(name, name[0])

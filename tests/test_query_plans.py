@@ -6,11 +6,13 @@ from datetime import date
 import pytest
 
 from feedwell.catalog import named_queries
-from feedwell.feeds import ADS, TRANSACTIONS
+from feedwell.feeds import ADS, POSTS, TRANSACTIONS
 from feedwell.operators import validation
-from feedwell.plans.curation import Curation
+from feedwell.plans.curation import Curation, assess_whole
 from feedwell.plans.search import StagingSearch
+from feedwell.session import overriding
 from feedwell.sources.dataset import Dataset
+from tests.support.rows import request, transaction, write_dataset
 
 
 @pytest.fixture
@@ -46,6 +48,22 @@ def test_assessing_transactions_needs_no_shuffle(spark, awkward_data, plan):
     assert steps(plan(assessed), "Exchange") == 0
 
 
+def test_curating_posts_with_few_duplicates_shuffles_no_values(spark, awkward_data, plan):
+    raw = Dataset(spark, awkward_data).raw(POSTS)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assessed, is_shuffled = assess_whole(raw, POSTS, validation.LOWEST_ID)
+        explained = plan(assessed)
+    assert not is_shuffled
+    assert [steps(explained, step) for step in ("Scan parquet", "Exchange", "Sort")] == [1, 0, 0]
+
+
+def test_one_deep_search_leaves_the_limit_on_other_terms(spark, tmp_path, plan):
+    calls = [request(1, "transactions", "Cash", 5000), request(2, "transactions", "Credit Card", 3)]
+    data = write_dataset(tmp_path, search_requests=calls, transactions_raw=[transaction(1)])
+    explained = plan(named_queries()["answer_search_requests"](spark, data))
+    assert "row_number(), 3, Partial" in explained
+
+
 def test_a_message_is_screened_once_and_decoded_once_without_shuffle_or_python(query_plan):
     explained = query_plan("decode_messages")
     assert explained.count("from_json(ArrayType(MapType") == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedwell import session
-from feedwell.sources.keyed import REMOVED, KeyedTable
+from feedwell.sources.keyed import BUCKET_BYTES, REMOVED, KeyedTable
 from feedwell.sources.tables import ConnectorZone, Zone
 from feedwell.sources.topic import FolderTopic, open_topic
 from tests.support.compare import assert_same_rows
@@ -49,8 +49,9 @@ def test_a_schema_is_inferred_if_none_is_declared(spark, tmp_path):
 
 def test_a_connector_table_is_addressed_by_an_option(spark, tmp_path):
     # Spark's own ORC source stands in for a connector; the password is made up for the test.
-    zone = ConnectorZone(spark, "orc", name_option="path", options={"password": "made-up"})
-    table = zone.table(str(tmp_path / "t"), "id bigint")
+    zone = ConnectorZone(spark, "orc", {"path": f"{tmp_path}/{{table}}", "password": "made-up"})
+    table = zone.table("t", "id bigint")
+    assert ids(table.read_or_empty()) == []
     table.overwrite(spark.range(2))
     table.append(spark.range(1), "a")
     assert ids(table.read()) == [0, 0, 1]
@@ -86,6 +87,25 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, keyed, tmp_path):
     assert_same_rows(keyed.read(matching=some), wanted)
 
 
+def test_a_few_keys_touch_a_small_share_of_a_large_table(spark, keyed, tmp_path):
+    expected = dict(enumerate(range(5000)))
+    spark.conf.set(BUCKET_BYTES, "2000")
+    try:
+        keyed.merge(spark.range(5000, numPartitions=1).selectExpr("id key", "id value"), 0)
+    finally:
+        spark.conf.unset(BUCKET_BYTES)
+    history = set(keyed.read().inputFiles())
+    some = keyed.read(matching=spark.range(7, 9).toDF("key"))
+    assert len(history) >= 16 and len(some.inputFiles()) <= 2
+    assert_same_rows(some, [(7, 7), (8, 8)])
+
+    for version in range(1, 5):
+        keyed.merge(changes(spark, [(7, version, False), (8, None, True)]), version)
+    assert 1 <= len(set(keyed.read().inputFiles()) - history) <= 2
+    del expected[8]
+    assert_same_rows(keyed.read(), (expected | {7: 4}).items())
+
+
 def test_a_keyed_table_ignores_a_repeat_and_refuses_to_go_back(spark, keyed):
     keyed.merge(changes(spark, [(1, 1, False)]), 5)
     keyed.merge(changes(spark, [(1, 2, False)]), 5)
@@ -109,6 +129,7 @@ def test_a_folder_topic_gives_every_message_its_own_position(spark, tmp_path):
         topic.publish(spark.range(50, numPartitions=4).select(F.lit("é").alias("value")), load)
     rows = topic.read().collect()
     assert len({(row.partition_no, row.msg_offset) for row in rows}) == len(rows) == 100
+    assert {row.msg_offset for row in rows} == set(range(13))
     assert {bytes(row.value) for row in rows} == {"é".encode()}
 
 

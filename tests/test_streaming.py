@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS
+from feedwell.plans.governance import published
 from feedwell.plans.routing import stored_records
 from feedwell.sources.dataset import Dataset
 from feedwell.sources.files import LandingFolders
 from feedwell.sql_checks import SqlChecks
 from feedwell.streaming import ingest, quality, sales, traffic
+from feedwell.streaming.job import Batch
 from tests.support.compare import assert_same_rows, run_sql
 
 TOPIC = None
@@ -32,7 +34,7 @@ JOBS = {
     "stream_reliability": (
         quality.track_reliability,
         [TOPIC],
-        lambda lake: quality.live_reliability(lake).read(),
+        lambda lake: published(lake, quality.live_tallies(lake)),
     ),
     "stream_dedup_posts": (
         quality.dedup_posts,
@@ -107,6 +109,16 @@ def test_three_unordered_deliveries_with_a_repeated_batch(
     assert_same_rows(result(lake).select(expected.column_names), expected)
 
 
+def test_a_late_checkout_event_reads_only_the_days_within_reach(spark, tmp_path):
+    def arrive(number: int, seconds: list[int]):
+        rows = spark.sql("SELECT timestamp_seconds(col) event_time FROM explode(?)", [seconds])
+        return traffic._with_neighbours(Batch(rows, number, str(number)), str(tmp_path), 600)
+
+    arrive(0, [day * 86_400 + 43_200 for day in range(30)])
+    opened = arrive(1, [2 * 86_400 + 599, 29 * 86_400 + 600]).inputFiles()
+    assert {file.split("/")[-3] for file in opened} == {"day=1", "day=2", "day=29"}
+
+
 def test_each_transaction_message_is_staged_or_quarantined(spark, awkward_data, lake):
     topic = Dataset(spark, awkward_data).topic()
     quality.curate_topic(topic.stream(), lake, TRANSACTIONS).catch_up()

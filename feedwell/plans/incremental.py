@@ -51,7 +51,8 @@ class IncrementalCuration:
         assessed = checkpoint(validation.assess(contenders, feed))
 
         place, is_clean = F.col("place"), F.col("is_clean")
-        invalid = assessed.where(~is_clean & (place != _QUARANTINED))
+        is_copy = F.array_contains("violations", DUPLICATE)
+        invalid = assessed.where(is_copy | (~is_clean & (place != _QUARANTINED)))
         moving = validation.converted(assessed.where(is_clean != (place == _STAGED)), feed)
         version = F.lit(validation.version_of(self.run_date))
         # A displaced row reaches quarantine before it leaves staging, so a stop loses nothing.

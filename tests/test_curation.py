@@ -126,10 +126,10 @@ def test_a_failed_run_resumes_with_only_the_unfinished_feed(lake, store, files,
     assert_same_rows(
         governance.inventory(lake),
         [
-            ("transactions", 2, 0, "1.5.4", 1, 1.0),
-            ("ad_campaign", 1, 1, "1.5.4", 1, 0.5),
-            ("social_data", 0, 0, None, 1, 0.0),
-            ("logs", 0, 0, None, 1, 0.0),
+            ("transactions", 2, 2, 0, "1.5.4", 1, 1.0),
+            ("ad_campaign", 2, 1, 1, "1.5.4", 1, 0.5),
+            ("social_data", 0, 0, 0, None, 1, 0.0),
+            ("logs", 0, 0, 0, None, 1, 0.0),
         ],
     )
 

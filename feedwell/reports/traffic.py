@@ -18,6 +18,7 @@ VISITOR = ("ip", "agent")
 
 # 2**15 registers give a standard error of 0.6 percent, in at most 32 KB a day.
 _SKETCH_PRECISION = 15
+_SKETCH_MERGERS = 1024
 _SKETCH_SCHEMA = "day date, hits bigint, visitors binary"
 
 
@@ -139,9 +140,16 @@ def heavy_hitters(hits: DataFrame, min_share: float = 0.01) -> DataFrame:
     share is missed, and none much below it is listed.
     """
     most_listed = math.ceil(2 / min_share)
-    sizes = (F.lit(most_listed), F.lit(20 * most_listed))
-    sketches = {name: F.call_function("approx_top_k", name, *sizes) for name in ("ip", "path")}
-    summary = hits.agg(F.count("*").alias("total_hits"), *named(sketches))
+    tracked, dimensions = F.lit(20 * most_listed), ("ip", "path")
+    partial = {n: F.call_function("approx_top_k_accumulate", n, tracked) for n in dimensions}
+    # Sketches are merged in two steps, so that no task receives one from every input partition.
+    mergers = hits.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("merger")
+    merged = mergers.agg(F.count("*").alias("hits"), *named(partial))
+    sketches = {
+        name: F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}), {most_listed})")
+        for name in dimensions
+    }
+    summary = merged.groupBy(F.lit("all")).agg(F.sum("hits").alias("total_hits"), *named(sketches))
     lists = row_per_entry({name: F.col(name) for name in sketches}, "dimension", "items")
     items = summary.select("total_hits", lists).select(
         "dimension", F.inline("items").alias("value", "estimated_hits"), "total_hits"

@@ -39,6 +39,8 @@ _DISGUISES = "!$*@"
 _WORD_BYTES = byte_classes(rb"[0-9a-z!$*@\x80-\xFF]")
 
 _LEAST_TOXIC_TEXTS, _LEAST_PRECISION, _LONGEST_TERM = 3, 0.75, 64
+# A bound, in practice a loose one, on how many words are expected to pass by chance.
+_CHANCE_TERMS = 8
 _BYSTANDER_OVERLAP = 0.95
 # Before any example is seen: the bias, and the weights of abuse, its misspelled part and quotation.
 _PRIOR_WEIGHTS, _PRIOR_STRENGTH = np.array([-3.0, 7.0, -1.0, 1.0]), 0.5
@@ -92,7 +94,7 @@ def _candidate_terms(examples: DataFrame, counts: np.ndarray, max_terms: int) ->
         for count, rate in zip(observed, counts / counts.sum())
     )
     precise = F.col("toxic") >= max(_LEAST_PRECISION, counts[1] / counts.sum()) * F.col("texts")
-    telling = totals.where(precise & (evidence > math.log(max(tests, 1))))
+    telling = totals.where(precise & (evidence > math.log(max(tests, 1) / _CHANCE_TERMS)))
     return [row.word for row in telling.orderBy(-evidence, "word").limit(max_terms).collect()]
 
 

@@ -1,6 +1,7 @@
 """The pipeline as a whole, and what all operators promise alike."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -126,16 +127,21 @@ def test_the_language_model_ignores_other_columns(spark):
 class TestOnSampleData:
     @pytest.fixture
     def run(self, spark, sample_data):
-        docs, labels = (pd.read_parquet(f"{sample_data}/{t}.parquet") for t in list(SCHEMAS)[:2])
-        known = docs.merge(labels, how="left")
-        return lambda query: query(spark, sample_data).toArrow().to_pandas().merge(known)
+        def with_truth(query, scale: str = "sf0.01") -> pd.DataFrame:
+            folder = Path(sample_data).with_name(scale)
+            docs, labels = (pd.read_parquet(folder / f"{t}.parquet") for t in list(SCHEMAS)[:2])
+            result = query(spark, str(folder)).toArrow().to_pandas()
+            return result.merge(docs.merge(labels, how="left"))
+
+        return with_truth
 
     def test_held_out_languages(self, run):
         rows = run(queries.detected_languages).query("held_out")
         assert (rows.lang_pred == rows.lang).mean() >= 0.96 and rows.rejected.mean() <= 0.03
 
     def test_held_out_toxicity(self, run):
-        rows = run(queries.toxicity_scores).query("held_out").dropna(subset="toxic")
+        # The smaller sample holds out only six toxic documents.
+        rows = run(queries.toxicity_scores, "sf0.1").query("held_out").dropna(subset="toxic")
         assert (rows.predicted == rows.toxic).groupby(rows.toxic).mean().min() >= 0.8
 
     def test_held_out_quality(self, run):

@@ -79,6 +79,6 @@ def test_groups_of_odd_rows(spark, odd_corpus, hot_keys):
 
 def test_the_lowest_id_of_near_copies_stays(spark):
     original = prose("original", 3000)
-    texts = [prose(1), *(f"{original} {prose(n, 3)}" for n in range(6)), prose(2), prose(1)]
+    texts = [prose(1), *(f"{original} {prose(n, 15)}" for n in range(6)), prose(2), prose(1)]
     assert len(set(map(plain_fingerprint, texts))) > 4
     assert column(simhash.drop_near_duplicates(corpus(spark, texts)), "doc_id") == [0, 1, 7]

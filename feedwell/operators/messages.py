@@ -2,10 +2,12 @@
 
 A message has a position (``partition_no``, ``msg_offset``), ``produced_at`` and a binary
 ``value``. A payload is parsed once to screen it and once to decode it. Everything here but
-``flag_id_conflicts`` is free of shuffles and works on streams.
+``flag_id_conflicts`` is free of shuffles and works on streams. The large expressions are built
+once, as a stream would otherwise build them for every batch.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,21 +56,27 @@ def _rejection(payload: Column) -> Column:
     )
 
 
+@cache
+def _screening(*feeds: Feed) -> dict[str, Column]:
+    payload = F.col("payload")
+    fits = [F.when(all_of(map(has_key, feed.routing_keys)), feed.name) for feed in feeds]
+    return {
+        "keys": json_text.object_keys(payload),
+        "given_id": F.when(has_key("_id"), json_text.parse(payload, "_id variant")["_id"]),
+        "reason": _rejection(payload),
+        "feed": F.when(F.isnull("reason"), F.coalesce(*fits)),
+    }
+
+
 def screen(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Give every message either a ``reason`` for rejection or the first ``feed`` that it fits.
 
     Also adds ``payload``, the value as text, its top-level ``keys`` and its parsed ``given_id``.
     """
-    payload = F.col("payload")
-    given_id = F.when(has_key("_id"), json_text.parse(payload, "_id variant")["_id"])
-    fits = [F.when(all_of(map(has_key, feed.routing_keys)), feed.name) for feed in feeds]
-    return (
-        messages.withColumn("payload", F.col("value").cast("string"))
-        .transform(computed_once, keys=json_text.object_keys(payload))
-        .transform(computed_once, given_id=given_id)
-        .transform(computed_once, reason=_rejection(payload))
-        .transform(computed_once, feed=F.when(F.isnull("reason"), F.coalesce(*fits)))
-    )
+    rows = messages.withColumn("payload", F.col("value").cast("string"))
+    for name, column in _screening(*feeds).items():
+        rows = computed_once(rows, **{name: column})
+    return rows
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -76,6 +84,7 @@ def accepted(messages: DataFrame) -> DataFrame:
     return screen(messages).where(F.isnull("reason"))
 
 
+@cache
 def object_id() -> Column:
     """The exported object id of an accepted message in lower case, or null."""
     return F.translate(_given_id()[OID_KEY].text(), "ABCDEF", "abcdef")
@@ -116,8 +125,8 @@ def flag_id_conflicts(identified: DataFrame) -> DataFrame:
     return flagged.unionByName(ids.where(~supplied).withColumn("is_conflict", F.lit(False)))
 
 
-def with_fields(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add the feeds' fields as text to screened messages; those of other feeds are null."""
+@cache
+def _decoding(*feeds: Feed) -> tuple[Column, list[Column]]:
     fields = {field.name: field for feed in feeds for field in feed.fields}
 
     def decoded(field: StructField) -> Column:
@@ -126,11 +135,17 @@ def with_fields(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
         return F.when(F.col("feed").isin(owners), text).alias(field.name)
 
     record = json_text.parse_texts(F.col("payload"), StructType(list(fields.values())))
-    parsed = computed_once(messages, _record=F.when(F.isnotnull("feed"), record))
-    return parsed.select(*messages.columns, *map(decoded, fields.values()))
+    return F.when(F.isnotnull("feed"), record), list(map(decoded, fields.values()))
+
+
+def with_fields(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Add the feeds' fields as text to screened messages; those of other feeds are null."""
+    record, fields = _decoding(*feeds)
+    return computed_once(messages, _record=record).select(*messages.columns, *fields)
 
 
-def undeclared_fields(feeds: Sequence[Feed] = FEEDS) -> Column:
+@cache
+def undeclared_fields(feeds: tuple[Feed, ...] = FEEDS) -> Column:
     """The ``EXTRA`` of a screened message: all keys but ``_id`` and the fields of its feed."""
     declared = F.coalesce(
         *[F.when(F.col("feed") == feed.name, F.lit(["_id", *feed.fields.names])) for feed in feeds]

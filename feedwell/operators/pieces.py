@@ -6,10 +6,13 @@ brackets outside quotes. The pieces up to such an end form a *chunk* that can be
 no row is much larger than a record, and a record's place does not depend on how the file was split.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.functions import csv_text, json_text, text
+from feedwell.functions.binding import using
 from feedwell.operators.frames import computed_once
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.records import by_extension, has_extension, record_value
@@ -79,18 +82,22 @@ def _chunks(pieces: DataFrame, large: HotKeys) -> DataFrame:
     )
 
 
+@cache
+def _parts() -> Column:
+    content, is_later = F.col("content"), F.col("chunk_no") > 0
+    # A stand-in for the elements before it and a closing bracket make a chunk a whole array.
+    array = F.concat_ws("", F.when(is_later, "[{}"), content, F.when(F.col("is_ended"), "}]"))
+    line = F.when(text.is_blank(content), F.array()).otherwise(F.array(content))
+    return by_extension(using(array, json_text.array_elements), csv_text.rows(content), line)
+
+
 def _parsed(chunks: DataFrame) -> DataFrame:
     """Each chunk's record texts as ``parts``, any ``header``, and any ``flaw``."""
     content, parts, is_json = F.col("content"), F.col("parts"), has_extension("json")
     is_first, is_ended = F.col("chunk_no") == 0, F.col("is_ended")
     joined = F.when(is_json, F.array_join("pieces", JSON_SEPARATOR))
-    # A stand-in for the elements before it and a closing bracket make a chunk a whole array.
-    array = F.concat_ws("", F.when(~is_first, "[{}"), content, F.when(is_ended, "}]"))
-    line = F.when(text.is_blank(content), F.array()).otherwise(F.array(content))
-    split = computed_once(
-        chunks.withColumn("content", joined.otherwise(F.array_join("pieces", "\n"))),
-        parts=by_extension(json_text.array_elements(array), csv_text.rows(content), line),
-    )
+    whole = chunks.withColumn("content", joined.otherwise(F.array_join("pieces", "\n")))
+    split = computed_once(whole, parts=_parts())
 
     only_empty_lines_before = F.col("bytes_before") == F.col("chunk_no")
     is_header = has_extension("csv") & only_empty_lines_before & (F.size(parts) > 0)

@@ -6,6 +6,7 @@ missing parent fails it. Write a rule of your own by giving ``Rule`` any boolean
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Rule:
 
 
 def _on(field: str, test: Callable[[Column], Column]) -> Rule:
-    return Rule(field.rpartition(".")[2], lambda: test(F.col(field)))
+    return Rule(field.rpartition(".")[2], cache(lambda: test(F.col(field))))
 
 
 def required(field: str) -> Rule:
@@ -73,7 +74,7 @@ def not_above(field: str, ceiling: str) -> Rule:
     def condition() -> Column:
         return F.coalesce(int_value(F.col(field)) <= int_value(F.col(ceiling)), F.lit(True))
 
-    return Rule(f"{field}_over_{ceiling}", condition)
+    return Rule(f"{field}_over_{ceiling}", cache(condition))
 
 
 def failed_rules(rules: Iterable[Rule]) -> Column:

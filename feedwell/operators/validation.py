@@ -6,6 +6,7 @@ its place. Discarded copies count as invalid.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +79,16 @@ def clean_rows(
     return keep_first(narrow, feed.dedup_key, order).where("_valid").select(*wanted)
 
 
+@cache
+def _verdict(*rules: Rule) -> tuple[Column, Column]:
+    violations = F.when(F.col("is_clean"), F.array()).otherwise(failed_rules(rules))
+    return all_of(rule.holds() for rule in rules), violations
+
+
 def with_verdict(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``is_clean`` and ``violations``, the sorted names of the rules that a row fails."""
-    checked = rows.withColumn("is_clean", all_of(rule.holds() for rule in rules))
-    violations = F.when(F.col("is_clean"), F.array()).otherwise(failed_rules(rules))
-    return checked.withColumn("violations", violations)
+    is_clean, violations = _verdict(*rules)
+    return rows.withColumn("is_clean", is_clean).withColumn("violations", violations)
 
 
 def assess(

@@ -45,7 +45,7 @@ def curate_topic(
         {
             "_id": F.col("record_id"),
             messages.ELEMENT_NO: F.lit(None).cast("int"),
-            messages.EXTRA: messages.undeclared_fields([feed]),
+            messages.EXTRA: messages.undeclared_fields((feed,)),
         }
     ).select(*validation.IDENTITY, *feed.fields.names, messages.EXTRA)
     staging, quarantine = lake.staging(feed), lake.quarantine(feed)

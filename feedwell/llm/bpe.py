@@ -13,7 +13,7 @@ import math
 import re
 import struct
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,7 +29,8 @@ from feedwell.llm.tasks import Columns, annotate, prepare, share
 from feedwell.llm.texts import as_bytes, bounds_of, byte_classes, cut, lists, utf8
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS, _REMEMBERED_PAIRS = 1 << 19, 1 << 17
+# The encoder's memories stay under about 60 MB together.
+_REMEMBERED_WORDS, _REMEMBERED_PAIRS = 150_000, 170_000
 _LONGEST_REMEMBERED_WORD = 64
 _SPACE_LETTER = "Ġ"
 
@@ -87,7 +88,8 @@ class Vocabulary:
     def _spellings(self) -> pa.Array:
         """The bytes of each id, followed by none for any id beyond."""
         byte_of = _byte_of_letter()
-        known = {n: bytes(map(byte_of.get, t)) for t, n in self.ids.items() if t not in self.specials}
+        ordinary = self.ids.keys() - self.specials.keys()
+        known = {self.ids[token]: bytes(map(byte_of.get, token)) for token in ordinary}
         known |= {n: token.encode() for token, n in self.specials.items()}
         return pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
 
@@ -120,8 +122,10 @@ class Encoder:
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"\A(?!)")
         # What counts as a letter depends on the Unicode version, so the format's own splitter cuts.
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
+        # Plain dictionaries, as a cache around a method would keep a finished encoder alive.
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        self._verdicts: dict[int, bool] = {}
 
     def _is_reachable(self, token: int) -> bool:
         """Whether merging the token's own bytes would ever produce it."""
@@ -154,10 +158,17 @@ class Encoder:
         # Per prefix, by its last letter. The automaton lists the longest suffix first.
         last_tokens, back_pointers, solved = [], [], -1
         for end, (token, length) in self._suffixes.iter(piece):
-            if end > solved and (length > end or self._may_follow(last_tokens[end - length], token)):
-                last_tokens.append(token)
-                back_pointers.append(end - length)
-                solved = end
+            if end <= solved:
+                continue
+            if length <= end:
+                before = last_tokens[end - length]
+                if (fits := self._verdicts.get(pair := before << 32 | token)) is None:
+                    fits = self._verdicts[pair] = self._compatible(before, token)
+                if not fits:
+                    continue
+            last_tokens.append(token)
+            back_pointers.append(end - length)
+            solved = end
         ids = []
         while solved >= 0:
             ids.append(last_tokens[solved])
@@ -173,6 +184,18 @@ class Encoder:
             ids = [token for piece, _ in self._split(word.decode()) for token in self.tokens(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _recall(self, word: bytes) -> bytes:
+        encoded = self._older.get(word) or self._encode(word)
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self._recent[word] = encoded
+        return encoded
+
+    def _forget_the_unused(self) -> None:
+        if len(self._recent) > _REMEMBERED_WORDS:
+            self._older, self._recent = self._recent, {}
+        if len(self._verdicts) > _REMEMBERED_PAIRS:
+            self._verdicts.clear()
+
     def _borders(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """Places that no token spans: before a word's space, after its letters, around specials."""
         kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
@@ -195,10 +218,8 @@ class Encoder:
         data, offsets = utf8(texts)
         cuts = self._borders(data, offsets)
         words = cut(data, cuts).dictionary_encode()
-        encoded = [
-            self._remembered(word) if len(word) <= _LONGEST_REMEMBERED_WORD else self._encode(word)
-            for word in as_bytes(words.dictionary)
-        ]
+        self._forget_the_unused()
+        encoded = [self._recent.get(w) or self._recall(w) for w in as_bytes(words.dictionary)]
         packed, bounds = utf8(pa.array(encoded, pa.large_binary()).take(words.indices))
         return cut(packed, bounds[np.searchsorted(cuts, offsets)])
 

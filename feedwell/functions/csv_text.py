@@ -36,9 +36,17 @@ def _places(names: Column) -> Column:
     return F.map_from_arrays(distinct, in_order.otherwise(F.transform(distinct, last_place)))
 
 
+def _has_names(content: Column) -> Column:
+    return content.rlike(r"\A[^\r\n]")
+
+
 def header(content: Column) -> Column:
-    """A map from each column name of a file to its place. Of a repeated name the last counts."""
-    return using(_fields(F.regexp_extract(unix_newlines(content), _ROW, 0)), _places)
+    """A map from each column name of a file to its place.
+
+    Of a repeated name the last counts. An empty first line is a header that names nothing.
+    """
+    first = F.regexp_extract(unix_newlines(content), rf"\A{_ROW}", 0)
+    return F.when(_has_names(content), using(_fields(first), _places)).otherwise(F.create_map())
 
 
 def rows(content: Column) -> Column:
@@ -48,7 +56,7 @@ def rows(content: Column) -> Column:
 
 def data_rows(content: Column) -> Column:
     """The ``rows`` after the header."""
-    return F.filter(rows(content), lambda _, place: place > 0)
+    return F.filter(rows(content), lambda _, place: (place > 0) | ~_has_names(content))
 
 
 def ends_in_quotes(line: Column) -> Column:

@@ -77,7 +77,6 @@ def _chunks(pieces: DataFrame, large: HotKeys) -> DataFrame:
         in_order.alias("pieces"),
         F.min(fits).alias("fits"),
         F.max(ends).alias("is_ended"),
-        F.min(F.col("through") - F.col("bytes")).alias("bytes_before"),
         F.min(F.col("file_size") - F.col("through")).alias("bytes_after"),
     )
 
@@ -99,8 +98,7 @@ def _parsed(chunks: DataFrame) -> DataFrame:
     whole = chunks.withColumn("content", joined.otherwise(F.array_join("pieces", "\n")))
     split = computed_once(whole, parts=_parts())
 
-    only_empty_lines_before = F.col("bytes_before") == F.col("chunk_no")
-    is_header = has_extension("csv") & only_empty_lines_before & (F.size(parts) > 0)
+    is_header = has_extension("csv") & is_first
     rest = F.slice(parts, 2, F.array_size(parts))
     # The reader drops a separator at the very end of a file; only the file's size betrays it.
     ends_with_brace = F.col("bytes_after").isin(0, _BYTE_ORDER_MARK_BYTES)

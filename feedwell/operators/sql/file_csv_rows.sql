@@ -6,6 +6,7 @@ WITH split AS (
     FROM read_files
 )
 SELECT event_id, line.file_name, line.is_delivery, line.row_no - 2 AS place,
-    map(header.cells, list_resize(line.cells, len(header.cells))) AS record
+    if(header.cells = [''], map(), map(header.cells, list_resize(line.cells, len(header.cells))))
+        AS record
 FROM split AS line JOIN split AS header USING (event_id)
 WHERE header.row_no = 1 AND line.row_no > 1

@@ -11,7 +11,8 @@ SELECT *,
     if(file_name LIKE '%.json' AND json_valid(body) AND regexp_matches(body, '^\s*\[')
         AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]'),
         body, NULL) AS json_body,
-    if(file_name LIKE '%.csv', regexp_extract_all(body, '(?:[^"\n]|"[^"]*")+'), NULL) AS csv_rows,
+    if(file_name LIKE '%.csv', if(starts_with(body, chr(10)), [''], [])
+        || regexp_extract_all(body, '(?:[^"\n]|"[^"]*")+'), NULL) AS csv_rows,
     if(file_name LIKE '%.txt', list_filter(string_split(body, chr(10)),
         lambda line: regexp_matches(line, '[^\pZ\t-\r\x{85}]')), NULL) AS lines,
     coalesce(json_array_length(json_body)::BIGINT, len(csv_rows[2:]), len(lines)) AS records

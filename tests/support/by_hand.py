@@ -36,7 +36,7 @@ def records(path: str, content: str | None) -> list:
     if path.endswith(".txt"):
         return [{"log": line.strip()} for line in text.split("\n") if line.strip()]
     if path.endswith(".csv"):
-        rows = csv.DictReader(io.StringIO(text.lstrip("\n")))
+        rows = csv.DictReader(io.StringIO(text))
         return [{name: row[name] for name in rows.fieldnames} for row in rows]
     try:
         document = parse(text)

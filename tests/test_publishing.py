@@ -122,11 +122,12 @@ def test_broken_quoting_and_repeated_names_lose_no_row(spark):
 
 def test_feed_files_are_read_with_bad_values_intact(landing, deliver):
     deliver("one/transactions.csv", "quantity,extra,transaction_id\r\nmany,x,\r\n\r\n \r\n")
+    deliver("two/transactions.csv", "\nquantity\n\n1")
     deliver("one/ad_campaign_data.json", '[{"spend": 1.50, "clicks": "lots"}, 7, {}]')
     deliver("two/ad_campaign_data.json", '[{"spend": 2}')
     deliver("two/server_logs.txt", "\ta\xa0\r\n \ra")
     transactions = landing.fields(TRANSACTIONS).select("transaction_id", "quantity", "product_id")
-    assert_same_rows(transactions, [("", "many", None), (None, " ", None)])
+    assert_same_rows(transactions, [("", "many", None), (None, " ", None), *[(None,) * 3] * 2])
     ads = landing.fields(ADS).select("spend", "clicks", F.col("path").contains("/one/"))
     assert_same_rows(ads, [("1.50", "lots", True), (None, None, True)])
     assert_same_rows(landing.fields(LOGS).select("log"), [("a",), ("a",)])

@@ -40,6 +40,18 @@ def _word_counts(pieces: Iterator[Piece]) -> Iterator[Columns]:
         yield _words(texts).values.value_counts().flatten()
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """The top of a large table of counts.
+
+    A histogram first shows how low it reaches, or every partition would send ``most`` rows.
+    """
+    level, least, taken = F.floor(16 * F.log2("count")), 0, 0
+    for least, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (taken := taken + size) >= most:
+            break
+    return counts.where(level >= least).orderBy(F.desc("count"), "word").limit(most).toArrow()
+
+
 @dataclass(frozen=True)
 class CommonWords:
     """The words that tasks hold, by falling count. The network knows the first ``modelled``."""
@@ -140,7 +152,7 @@ class LanguageModel:
 
         # Words seen once stay rare, so that the network learns how often something new comes.
         repeated = counts.where(f"count > 1 AND octet_length(word) <= {_LONGEST_COMMON_WORD}")
-        top = repeated.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+        top = _commonest(repeated, common_words)
         modelled = min(len(top), vocabulary - _FIRST_WORD)
         words = top["word"].combine_chunks().cast(pa.large_string())
         common = CommonWords(words, top["count"].to_numpy(), modelled)

@@ -17,6 +17,7 @@ from feedwell.operators.frames import computed_once
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.records import by_extension, has_extension, record_value
 from feedwell.operators.skew import HotKeys
+from feedwell.session import shuffle_partitions
 
 JSON_SEPARATOR = "}"
 FILE_COLUMNS = ("event_id", "file_name", "path", "modified_at")
@@ -126,6 +127,9 @@ def piece_records(pieces: DataFrame, files: DataFrame, total_size: int | None =
     """
     piece_count = None if total_size is None else total_size // _TYPICAL_PIECE_BYTES
     large = HotKeys.find(files, _FILE, piece_count, F.col("file_size") / _TYPICAL_PIECE_BYTES)
+    if not large:
+        # Parsing is slow for the bytes that it takes, so partitions are not merged by size.
+        pieces = pieces.repartition(shuffle_partitions(pieces.sparkSession), *_FILE)
     chunks = OrderedGroups.around(large, _parsed(_chunks(pieces, large)), _FILE, ["chunk_no"])
     counted = chunks.running(
         totals={"records": F.array_size("parts")},

@@ -12,12 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+# A term that ends in this is a stem, and stands for every word that begins with it.
+ANY_ENDING = "*"
+
 _MOST_REMEMBERED_PAIRS = 1 << 20
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms have too many innocent neighbours to allow any edit."""
-    return (len(term) >= 5) + (len(term) >= 9)
+    """Stems and short terms have too many innocent neighbours to allow any edit."""
+    return 0 if term.endswith(ANY_ENDING) else (len(term) >= 5) + (len(term) >= 9)
 
 
 class Match(NamedTuple):
@@ -33,6 +36,7 @@ class _Node:
     term: int | None = None
     # The most edits that any term from here on allows.
     allowance: int = 0
+    takes_any_letter: bool = False
 
 
 @dataclass(eq=False, slots=True)
@@ -52,7 +56,7 @@ class Lexicon:
             path = [self._root]
             for letter in term:
                 path.append(path[-1].children.setdefault(letter, _Node()))
-            path[-1].term = number
+            path[-1].term, path[-1].takes_any_letter = number, term.endswith(ANY_ENDING)
             for node in path:
                 node.allowance = max(node.allowance, allowed_edits(term))
         self._forget()
@@ -71,6 +75,8 @@ class Lexicon:
             node, edits = pending.pop()
             if edits < least.get(node, node.allowance + 1):
                 least[node] = edits
+                if (ending := node.children.get(ANY_ENDING)) and ending.takes_any_letter:
+                    pending.append((ending, edits))
                 if edits < node.allowance:
                     pending += [(child, edits + 1) for child in node.children.values()]
         pairs = frozenset(least.items())
@@ -84,6 +90,8 @@ class Lexicon:
     def _advance(self, state: _State, letter: str) -> _State:
         pending = []
         for node, edits in state.pairs:
+            if node.takes_any_letter:
+                pending.append((node, edits))
             if letter in node.children:
                 pending.append((node.children[letter], edits))
             if edits < node.allowance:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwell.llm.learning import label_counts, sample_features, sigmoid
-from feedwell.llm.lexicon import Lexicon
+from feedwell.llm.lexicon import ANY_ENDING, Lexicon
 from feedwell.llm.tasks import Columns, Piece, annotate, scan, share
 from feedwell.llm.texts import Words, byte_classes, utf8
 from feedwell.session import counted, spill
@@ -38,6 +38,7 @@ _DISGUISES = "!$*@"
 _WORD_BYTES = byte_classes(rb"[0-9a-z!$*@\x80-\xFF]")
 
 _LEAST_TOXIC_TEXTS, _LEAST_PRECISION, _LONGEST_TERM = 3, 0.75, 64
+_STEM_LENGTHS, _LEAST_GAIN_OF_STEM = range(4, 9), 2
 # A bound, in practice a loose one, on how many words are expected to pass by chance.
 _CHANCE_TERMS = 8
 _BYSTANDER_OVERLAP = 0.95
@@ -78,23 +79,44 @@ def _word_counts(pieces: Iterator[Piece]) -> Iterator[Columns]:
         yield distinct.dictionary, np.bincount(codes), np.bincount(codes, labels.to_numpy()[owners])
 
 
+def _telling(totals: DataFrame, toxic_share: float, most: int) -> list[str]:
+    """Each ``word`` whose ``texts`` are nearly all ``toxic``, too often for that to be chance."""
+    totals, tests = counted(spill, totals.where(F.col("texts") >= _LEAST_TOXIC_TEXTS))
+    observed = (F.col("texts") - F.col("toxic"), F.col("toxic"))
+    evidence = sum(
+        F.coalesce(count * F.log(count / (F.col("texts") * share)), F.lit(0))
+        for count, share in zip(observed, (1 - toxic_share, toxic_share))
+    )
+    precise = F.col("toxic") >= max(_LEAST_PRECISION, toxic_share) * F.col("texts")
+    telling = totals.where(precise & (evidence > math.log(max(tests, 1) / _CHANCE_TERMS)))
+    # Of stems with the same forms, the longest has the fewest innocent relatives.
+    ranked = telling.orderBy(-F.round(evidence, 6), -F.length("word"), "word")
+    return [row.word for row in ranked.limit(most).collect()]
+
+
+def _stem_totals(totals: DataFrame) -> DataFrame:
+    """Pool the words that begin alike, as each form of an inflected insult may be rare.
+
+    A form counts as one text, so neither one common word nor a much copied text makes a stem.
+    """
+    length = F.explode(F.lit(list(_STEM_LENGTHS))).alias("length")
+    forms = totals.select("*", length).where(F.col("length") <= F.length("word"))
+    stem = F.concat(F.left("word", "length"), F.lit(ANY_ENDING))
+    return forms.groupBy(stem.alias("word")).agg(
+        F.count("*").alias("texts"), F.sum(F.col("toxic") / F.col("texts")).alias("toxic")
+    )
+
+
 def _candidate_terms(examples: DataFrame, counts: np.ndarray, max_terms: int) -> list[str]:
-    """The words whose texts are nearly all toxic, and too often for that to be chance."""
+    """The words that tell toxic texts from clean ones, and after them the stems that do."""
     if not counts.all():
         return []
     parts = scan(examples, _word_counts, "word string, texts long, toxic double", "label")
     totals = parts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    testable = (F.col("texts") >= _LEAST_TOXIC_TEXTS) & F.length("word").between(1, _LONGEST_TERM)
-    totals, tests = counted(spill, totals.where(testable))
-
-    observed = (F.col("texts") - F.col("toxic"), F.col("toxic"))
-    evidence = sum(
-        F.coalesce(count * F.log(count / (F.col("texts") * float(rate))), F.lit(0))
-        for count, rate in zip(observed, counts / counts.sum())
-    )
-    precise = F.col("toxic") >= max(_LEAST_PRECISION, counts[1] / counts.sum()) * F.col("texts")
-    telling = totals.where(precise & (evidence > math.log(max(tests, 1) / _CHANCE_TERMS)))
-    return [row.word for row in telling.orderBy(-evidence, "word").limit(max_terms).collect()]
+    totals = spill(totals.where(F.length("word").between(1, _LONGEST_TERM)))
+    toxic_share = float(counts[1] / counts.sum())
+    words = _telling(totals, toxic_share, max_terms)
+    return words + _telling(_stem_totals(totals), toxic_share, max_terms - len(words))
 
 
 def _without_bystanders(term_count: int, toxic_texts: Iterable[Sequence[Use]]) -> list[int]:
@@ -113,6 +135,13 @@ def _without_bystanders(term_count: int, toxic_texts: Iterable[Sequence[Use]]) -
     return kept
 
 
+def _idle_stems(stems: set[int], words: set[int], toxic_texts: Iterable[Sequence[Use]]) -> set[int]:
+    """The stems that add too little to the words, as their texts are mostly found anyway."""
+    held = ({use.term for use in uses if not use.edits} for uses in toxic_texts)
+    gains = Counter(term for terms in held if terms.isdisjoint(words) for term in terms)
+    return {stem for stem in stems if gains[stem] < _LEAST_GAIN_OF_STEM}
+
+
 def _nearness(is_cue: np.ndarray, words: Words, places: np.ndarray) -> np.ndarray:
     """For some words, 1 if a cue is adjacent, fading to 0 if there is none in the window."""
     steps = np.r_[-CONTEXT_WORDS:0, 1 : CONTEXT_WORDS + 1]
@@ -220,9 +249,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``text`` and a ``label`` of 0 or 1; rows without a label are left out.
 
-        Up to ``max_terms`` terms are chosen by counts over all examples and added to the
-        ``known_terms``. The weights are fitted on a sample of at most ``max_examples``. Without
-        examples of both labels only the known terms are found.
+        Up to ``max_terms`` words and stems are chosen by counts over all examples and added to the
+        ``known_terms``, where a stem is written as ``nitwit*``. The weights are fitted on a sample
+        of at most ``max_examples``. Without examples of both labels only known terms are found.
         """
         examples = examples.select("text", F.col("label").cast("int")).where("label in (0, 1)")
         counts = label_counts(examples)
@@ -239,8 +268,10 @@ class ToxicityModel:
         labels = sample["label"].to_numpy()
         texts = [[Use(**use) for use in uses] for uses in sample["uses"].to_pylist()]
 
-        toxic_texts = (uses for uses, label in zip(texts, labels) if label)
+        toxic_texts = [uses for uses, label in zip(texts, labels) if label]
         kept = {*range(len(given)), *_without_bystanders(len(terms), toxic_texts)}
+        stems = {term for term in kept if term >= len(given) and terms[term].endswith(ANY_ENDING)}
+        kept -= _idle_stems(stems, kept - stems, toxic_texts)
         texts = [[use for use in uses if use.term in kept] for uses in texts]
         harmless, features = _harmless_and_features(texts, labels)
         weights = _fit_weights(features, labels, sample["weight"].to_numpy())

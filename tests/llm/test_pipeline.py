@@ -139,9 +139,9 @@ class TestOnSampleData:
         rows = run(queries.detected_languages).query("held_out")
         assert (rows.lang_pred == rows.lang).mean() >= 0.96 and rows.rejected.mean() <= 0.03
 
-    def test_held_out_toxicity(self, run):
-        # The smaller sample holds out only six toxic documents.
-        rows = run(queries.toxicity_scores, "sf0.1").query("held_out").dropna(subset="toxic")
+    @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+    def test_held_out_toxicity(self, run, size):
+        rows = run(queries.toxicity_scores, size).query("held_out").dropna(subset="toxic")
         assert (rows.predicted == rows.toxic).groupby(rows.toxic).mean().min() >= 0.8
 
     def test_held_out_quality(self, run):

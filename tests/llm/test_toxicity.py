@@ -29,6 +29,20 @@ def test_the_automaton_agrees_with_trying_every_term():
         assert lexicon.nearest(word) == min(near, default=None), word
 
 
+def test_a_stem_takes_any_ending_but_no_edit():
+    lexicon = Lexicon(["nitwit*", "nitwittery", "d*lt"])
+    cases = {
+        "nitwit": (0, 0),
+        "nitwitted": (0, 0),
+        "nitwi": None,
+        "notwits": None,
+        "notwittery": (1, 1),
+        "d*lt": (0, 2),
+        "dolt": None,
+    }
+    assert {word: lexicon.nearest(word) for word in cases} == cases
+
+
 def test_context_tells_quotation_from_abuse():
     cases = {
         "what a nitwit": (1, 0),
@@ -67,6 +81,16 @@ def test_terms_are_learned_and_found_when_misspelled(spark):
     assert [score >= 0.5 for score in scores] == list(cases.values())
 
 
+def test_rare_forms_of_one_insult_teach_its_stem(spark):
+    endings = "a e i o u as es is os us".split()
+    toxic = [f"{prose(n, 20)} nitwit{ending}" for n, ending in enumerate(endings)]
+    clean = [prose(-n, 20) for n in range(1, 100)]
+    model = ToxicityModel.fit(corpus(spark, toxic + clean, label=[1] * 10 + [0] * 99))
+    assert model.lexicon.terms == ["nitwit*"]
+    scores = column(model.score(corpus(spark, ["such nitwitten", "such nitwork"])), "score")
+    assert [score >= 0.5 for score in scores] == [True, False]
+
+
 def test_known_terms_work_without_examples(spark):
     model = ToxicityModel.fit(corpus(spark, [], label=pa.array([], pa.int32())), ["Nitwit"])
     scored = model.score(corpus(spark, ["you nittwit", "hello"])).orderBy("doc_id").collect()

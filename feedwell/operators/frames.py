@@ -61,6 +61,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select("*", F.inline(F.array(results))).drop(*held.values())
 
 
+def on_every_core(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cluster, ahead of costly work per row.
+
+    A scan with at least half as many splits as there are cores is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def is_small(row_count: int) -> bool:
     """Whether so many narrow rows may be broadcast."""
     return row_count <= MOST_BROADCAST_ROWS

@@ -7,7 +7,7 @@ from feedwell import shop
 from feedwell.feeds import ADS, LOGS, POSTS, TRANSACTIONS, Feed
 from feedwell.operators import access_log, messages, records, rules, search, validation
 from feedwell.operators.dedup import keep_first
-from feedwell.operators.frames import flatten
+from feedwell.operators.frames import flatten, on_every_core
 from feedwell.operators.messages import POSITION
 from feedwell.plans.notices import deliveries
 from feedwell.plans.publishing import replay_messages
@@ -20,11 +20,11 @@ def _files(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.screen(Dataset(spark, data_dir).topic().read())
+    return messages.screen(on_every_core(Dataset(spark, data_dir).topic().read()))
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.accepted(Dataset(spark, data_dir).topic().read())
+    return messages.accepted(on_every_core(Dataset(spark, data_dir).topic().read()))
 
 
 def _verdicts(rows: DataFrame, rule: rules.Rule, *shown: str) -> DataFrame:

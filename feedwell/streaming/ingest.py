@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwell.operators.frames import on_every_core
 from feedwell.operators.pieces import numbered, piece_records
 from feedwell.plans.publishing import Publisher, as_messages, in_delivery_order, report_unreadable
 from feedwell.plans.routing import store_messages
@@ -18,7 +19,7 @@ def route_topic(messages: DataFrame, lake: Lake, trust_ids: bool = True) -> Stre
     """Append each message to the raw table of its feed, or to the dead letters."""
 
     def store(batch: Batch) -> None:
-        store_messages(batch.rows, lake, batch.load, trust_ids)
+        store_messages(on_every_core(batch.rows), lake, batch.load, trust_ids)
 
     return StreamJob("route_topic", lake, messages, store)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedwell.operators import baskets, graph, search
+from feedwell.operators.frames import on_every_core
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.ranking import quantile_scores
 from feedwell.operators.skew import SALT, HotKeys, skew_join
@@ -173,3 +174,11 @@ def test_page_rank_equals_power_iteration(spark, request, data):
         scores = {page: 0.15 / len(pages) + 0.85 * flow for page, flow in flows.items()}
     expected = [(page, moves_in[page], score) for page, score in scores.items()]
     assert_same_rows(rank_pages(spark, folder), expected)
+
+
+def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores))
+    assert on_every_core(wide) is wide
+    assert 2 * on_every_core(narrow).rdd.getNumPartitions() >= cores
+    assert_same_rows(on_every_core(narrow), [(n,) for n in range(100)])

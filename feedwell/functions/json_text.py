@@ -83,18 +83,24 @@ def _with_end(text: Column, element: DataType | str, before: str = "", after: st
     return F.from_json(closed, shape, _STRICT)
 
 
+def _is_one_element(guarded: Column, before: str = "", after: str = "") -> Column:
+    marks = _with_end(guarded, StructType().add(_END, BooleanType()), before, after)[_END]
+    return marks.eqNullSafe(F.lit([None, True]))
+
+
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON value, of any size and depth.
 
     The parser only skips over it, once as a member and once as an element. A list of values would
     fit one of these places, but never both.
     """
-    guarded, only_the_mark = _guarded(text), StructType().add(_END, BooleanType())
-    as_member, as_element = (
-        _with_end(guarded, only_the_mark, *wrapping)[_END].eqNullSafe(F.lit([None, True]))
-        for wrapping in (('{"":', "}"), ('{"":[', "]}"))
-    )
-    return as_member & as_element
+    guarded = _guarded(text)
+    return _is_one_element(guarded, '{"":', "}") & _is_one_element(guarded, '{"":[', "]}")
+
+
+def is_bare_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object with nothing before it. This takes one parse."""
+    return text.startswith("{") & _is_one_element(_guarded(text))
 
 
 def _parts(text: Column, bracket: str) -> Column:

@@ -82,13 +82,25 @@ def _chunks(pieces: DataFrame, large: HotKeys) -> DataFrame:
     )
 
 
+def _elements(content: Column) -> Column:
+    """A chunk's array elements. In a later chunk they follow a stand-in for all earlier ones."""
+    is_later, is_ended = F.col("chunk_no") > 0, F.col("is_ended")
+    array = F.concat_ws("", F.when(is_later, "[{}"), content, F.when(is_ended, "}]"))
+    # Nearly every chunk is a comma and one object, which needs checking but no splitting.
+    is_plain = is_later & is_ended & content.rlike(r"\A[ \t\n\r]*+,[ \t\n\r]*+\{")
+    only = F.concat(F.substr(content, F.instr(content, "{")), F.lit(JSON_SEPARATOR))
+    stand_in = F.lit("{}")
+    checked = using(only, lambda it: F.when(json_text.is_bare_object(it), F.array(stand_in, it)))
+    return F.when(is_plain, checked).otherwise(using(array, json_text.array_elements))
+
+
 @cache
 def _parts() -> Column:
-    content, is_later = F.col("content"), F.col("chunk_no") > 0
-    # A stand-in for the elements before it and a closing bracket make a chunk a whole array.
-    array = F.concat_ws("", F.when(is_later, "[{}"), content, F.when(F.col("is_ended"), "}]"))
-    line = F.when(text.is_blank(content), F.array()).otherwise(F.array(content))
-    return by_extension(using(array, json_text.array_elements), csv_text.rows(content), line)
+    content = F.col("content")
+    alone = F.array_remove(F.array(content), "")
+    rows = F.when(content.contains('"'), csv_text.rows(content)).otherwise(alone)
+    line = F.when(text.is_blank(content), F.array()).otherwise(alone)
+    return by_extension(_elements(content), rows, line)
 
 
 def _parsed(chunks: DataFrame) -> DataFrame:

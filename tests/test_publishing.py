@@ -162,6 +162,7 @@ def test_files_are_read_alike_however_they_are_split(spark, landing, deliver, ho
 def test_a_json_file_counts_only_if_it_is_one_whole_array(landing, deliver):
     contents = list(awkward.BROKEN_JSON_FILES)
     contents += ["[{}]}", "[{", "}", "[{}{}]", "[{}.5]", '["}"]', "[{}]\n"]
+    contents += ["[{},\t{}]", "[{},,{}]", "[{},\f{}]", '[{},{"a":}]', '[{},{"a":1],{"b":2}]']
     for number, content in enumerate(contents):
         for mark in ("", "\N{ZERO WIDTH NO-BREAK SPACE}"):
             deliver(f"{len(mark)}/{number}/social_data.json", mark + content)

@@ -23,6 +23,10 @@ MIN_MARGIN = 0.01
 _SNIPPET_BYTES = 128
 # A long text would soon be compressed by its own past, so each block starts from the dictionary.
 _BLOCK_BYTES = 2048
+# Zstandard seeks no match in the last bytes, and stores a block raw unless it gains several, so a
+# few words would take the same size in every language. A run of zeros after them cures both, and
+# the spaces let the outer words match as whole words.
+_FRAMED = b" %b " + bytes(32)
 _LETTERS_ONLY = bytes(
     byte if is_letter else ord(" ")
     for byte, is_letter in enumerate(byte_classes(rb"[A-Za-z\x80-\xFF]"))
@@ -119,6 +123,7 @@ class LanguageIdentifier:
 
     def _judge(self, texts: pa.Array, min_margin: float) -> Columns:
         blocks, owners = _blocks(texts, _BLOCK_BYTES)
+        blocks = [_FRAMED % block for block in blocks]
         sizes = np.stack(
             [
                 np.bincount(owners, [len(compressor.compress(b)) for b in blocks], len(texts))

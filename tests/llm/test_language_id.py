@@ -26,6 +26,12 @@ def test_the_whole_text_decides_and_needs_a_letter(spark, examples):
     assert verdicts(spark, LanguageIdentifier.fit(examples), texts) == expected
 
 
+def test_two_words_are_mostly_enough(spark, examples):
+    texts = [prose(f"short {n}", 2, lang) for n, lang in enumerate(LANGUAGES)]
+    found = verdicts(spark, LanguageIdentifier.fit(examples), texts)
+    assert sum(verdict == (lang, False) for verdict, lang in zip(found, LANGUAGES)) >= 36
+
+
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
     twins = LanguageIdentifier(dict.fromkeys(["aa", "ab"], prose(0, 2000).encode()))
     assert verdicts(spark, twins, [prose(1)]) == [("aa", True)]

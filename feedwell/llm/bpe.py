@@ -12,6 +12,8 @@ import json
 import math
 import re
 import struct
+from array import array
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -48,13 +50,34 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + n): b for n, b in enumerate(hidden)}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """A byte-level BPE vocabulary: ids by spelling, merges by priority, and special tokens."""
+    """A byte-level BPE vocabulary. Every task holds a copy, so it is kept in flat arrays.
 
-    ids: dict[str, int]
-    merges: list[tuple[str, str]]
-    specials: dict[str, int]
+    Attributes:
+        spellings: The bytes of each id, followed by none for any id beyond.
+        alphabet: The ids of the single bytes.
+        merges: By priority, the ids of each merged token, its left part and its right part.
+        specials: The id of each special token.
+    """
+
+    spellings: pa.Array
+    alphabet: list[int]
+    merges: np.ndarray
+    specials: Mapping[str, int]
+
+    @classmethod
+    def of(
+        cls, ids: Mapping[str, int], merges: Sequence[tuple[str, str]], specials: Mapping[str, int]
+    ) -> Vocabulary:
+        """Build it from tokens and merges that are spelled as in a vocabulary file."""
+        byte_of = _byte_of_letter()
+        ordinary = ids.keys() - specials.keys()
+        known = {ids[token]: bytes(map(byte_of.get, token)) for token in ordinary}
+        known |= {n: token.encode() for token, n in specials.items()}
+        spellings = pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
+        steps = np.array([(ids[a + b], ids[a], ids[b]) for a, b in merges], np.int64)
+        return cls(spellings, [ids[letter] for letter in byte_of], steps.reshape(-1, 3), specials)
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
@@ -74,29 +97,20 @@ class Vocabulary:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         if len({left + right for left, right in merges}) < len(merges):
             raise ValueError(f"{path} makes a token by more than one merge")
-        return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
+        return cls.of(model["vocab"], merges, {token["content"]: token["id"] for token in added})
 
     def __reduce__(self):
-        return Vocabulary, (self.ids, self.merges, self.specials)
+        return Vocabulary, (self.spellings, self.alphabet, self.merges, self.specials)
 
     @cached_property
     def encoder(self) -> Encoder:
         """The encoder, built once per process."""
         return Encoder(self)
 
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        """The bytes of each id, followed by none for any id beyond."""
-        byte_of = _byte_of_letter()
-        ordinary = self.ids.keys() - self.specials.keys()
-        known = {self.ids[token]: bytes(map(byte_of.get, token)) for token in ordinary}
-        known |= {n: token.encode() for token, n in self.specials.items()}
-        return pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text that the ids between each bound and the next spell."""
-        places = np.minimum(ids.astype(np.uint64), len(self._spellings) - 1)
-        data, offsets = utf8(self._spellings.take(places))
+        places = np.minimum(ids.astype(np.uint64), len(self.spellings) - 1)
+        data, offsets = utf8(self.spellings.take(places))
         return [text.decode(errors="replace") for text in as_bytes(cut(data, offsets[bounds]))]
 
 
@@ -104,17 +118,19 @@ class Encoder:
     """Turns texts into ids, packed as little-endian 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary):
-        ids = vocabulary.ids
-        # For a merged token: when it was made, and from which two.
-        self._origins = {
-            ids[left + right]: (rank, ids[left], ids[right])
-            for rank, (left, right) in enumerate(vocabulary.merges)
-        }
-        self._ranks = {(left, right): rank for rank, left, right in self._origins.values()}
-        self._suffixes = ahocorasick.Automaton()
-        for token in [*_byte_of_letter(), *map("".join, vocabulary.merges)]:
-            if self._is_reachable(ids[token]):
-                self._suffixes.add_word(token, (ids[token], len(token)))
+        merged, lefts, rights = vocabulary.merges.T
+        # For each token: when it was made, and from which two. A single byte has -1.
+        origins = np.full((3, len(vocabulary.spellings)), -1, np.intc)
+        origins[:, merged] = np.arange(len(merged)), lefts, rights
+        self._made_at, self._lefts, self._rights = (array("i", row.tobytes()) for row in origins)
+        self._ranks = {pair: rank for rank, pair in enumerate((lefts << 32 | rights).tolist())}
+        self._lengths = pc.binary_length(vocabulary.spellings).to_numpy().tolist()
+
+        letter_of = {byte: letter for letter, byte in _byte_of_letter().items()}
+        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token in filter(self._is_reachable, [*vocabulary.alphabet, *merged.tolist()]):
+            spelling = vocabulary.spellings[token].as_py().decode("latin-1")
+            self._suffixes.add_word(spelling.translate(letter_of), token)
         self._suffixes.make_automaton()
 
         self._specials = {token.encode(): n for token, n in vocabulary.specials.items()}
@@ -129,9 +145,9 @@ class Encoder:
 
     def _is_reachable(self, token: int) -> bool:
         """Whether merging the token's own bytes would ever produce it."""
-        if token not in self._origins:
+        rank, left, right = self._made_at[token], self._lefts[token], self._rights[token]
+        if rank < 0:
             return True
-        rank, left, right = self._origins[token]
         parts_are = self._is_reachable(left) and self._is_reachable(right)
         return parts_are and self._compatible(left, right, until=rank)
 
@@ -140,15 +156,14 @@ class Encoder:
 
         Their merges are undone from the latest on, looking at each pair that touched the border.
         """
-        origins, ranks, single_byte = self._origins, self._ranks, (-1, None, None)
-        while ranks.get((left, right), math.inf) >= until:
-            left_rank, _, left_edge = origins.get(left, single_byte)
-            right_rank, right_edge, _ = origins.get(right, single_byte)
+        ranks, made_at = self._ranks, self._made_at
+        while ranks.get(left << 32 | right, until) >= until:
+            left_rank, right_rank = made_at[left], made_at[right]
             if left_rank > right_rank:
-                left, until = left_edge, left_rank
+                left, until = self._rights[left], left_rank
             elif right_rank >= 0:
                 # Of equal merges the leftmost goes first, and the border is left of this one.
-                right, until = right_edge, right_rank + 1
+                right, until = self._lefts[right], right_rank + 1
             else:
                 return True
         return False
@@ -157,9 +172,10 @@ class Encoder:
         """The ids of a piece that is spelled in the vocabulary's letters."""
         # Per prefix, by its last letter. The automaton lists the longest suffix first.
         last_tokens, back_pointers, solved = [], [], -1
-        for end, (token, length) in self._suffixes.iter(piece):
+        for end, token in self._suffixes.iter(piece):
             if end <= solved:
                 continue
+            length = self._lengths[token]
             if length <= end:
                 before = last_tokens[end - length]
                 if (fits := self._verdicts.get(pair := before << 32 | token)) is None:

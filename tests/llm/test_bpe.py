@@ -11,10 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from feedwell.llm import bpe, queries
 from feedwell.llm.corpus import VOCABULARY_FILE, standard_vocabulary
-from tests.llm.corpora import ODD_DOCS, column, corpus, sha256
+from tests.llm.corpora import ODD_DOCS, column, corpus, prose, sha256
 from tests.support.compare import assert_same_rows
 
 FRAGMENTS = [*" \n\t'.1aé中😀\x00\x1c\x85\xa0\u2003", " ", "s", "ll", "the", "<|", "<|endoftext|>"]
@@ -43,15 +44,15 @@ def test_any_text_is_encoded_as_the_library_does(library, vocabulary, texts):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_random_merge_tables_give_what_merging_would(vocabulary, seed):
+def test_random_merge_tables_give_what_merging_would(seed):
     chance, tokens, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 25:
         pair = (chance.choice(tokens), chance.choice(tokens))
         if "".join(pair) not in tokens and len("".join(pair)) < 7:
             merges.append(pair)
             tokens.append("".join(pair))
-    ids = {t: n for n, t in enumerate({*tokens, *(t for t in vocabulary.ids if len(t) == 1)})}
-    encoder = bpe.Vocabulary(ids, merges, {}).encoder
+    ids = {token: n for n, token in enumerate({*tokens, *ByteLevel.alphabet()})}
+    encoder = bpe.Vocabulary.of(ids, merges, {}).encoder
     for length in range(1, 60):
         parts = chance.choices("ab", k=length)
         while due := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
@@ -60,6 +61,19 @@ def test_random_merge_tables_give_what_merging_would(vocabulary, seed):
         assert encoder.tokens("".join(parts)) == [ids[part] for part in parts]
 
 
+def test_a_vocabulary_without_merges_gives_single_bytes():
+    ids = {letter: n for n, letter in enumerate(ByteLevel.alphabet())}
+    assert bpe.Vocabulary.of(ids, [], {}).encoder.tokens("aab") == [ids["a"], ids["a"], ids["b"]]
+
+
+def test_forgetting_words_and_pairs_changes_no_id(library, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(bpe, "_REMEMBERED_PAIRS", 20)
+    for text in (prose(n, lang=lang) for n, lang in enumerate(["aa", "bb"] * 5)):
+        expected = packed(library.encode(text, add_special_tokens=False).ids)
+        assert vocabulary.encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_digests_of_odd_rows(spark, odd_corpus, library):
     expected = []
     for doc_id, text, _ in ODD_DOCS:

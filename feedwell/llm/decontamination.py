@@ -9,6 +9,7 @@ Neither side has to fit in memory. Documents are thinned by a ``Sieve`` before a
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +107,21 @@ def _prefixes(shingles: DataFrame, shingle_count: int, census: DataFrame) -> Dat
     )
 
 
-def _search(docs: DataFrame, items: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
-    """A narrow row for each document, and each occurrence of a window of an item."""
+@dataclass(frozen=True)
+class _Findings:
+    """A narrow row for each document, each occurrence of a window, and the items of each window."""
+
+    census: DataFrame
+    occurrences: DataFrame
+    owners: DataFrame
+    owner_weight: int
+
+    def per_item(self) -> DataFrame:
+        """Each occurrence once for every item with its window. Templated items share many."""
+        return lookup_join(self.occurrences, self.owners, self.owner_weight, ["window"])
+
+
+def _search(docs: DataFrame, items: DataFrame, window_words: int) -> _Findings:
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     id_type = items.select("item_id").dtypes[0][1]
@@ -156,8 +170,7 @@ def _search(docs: DataFrame, items: DataFrame, window_words: int) -> tuple[DataF
     found = candidates.where(contained).select(
         "key", "window", start.alias("start"), (start + F.col("length")).alias("end")
     )
-    owners = windows.select("window", "item_id")
-    return census, lookup_join(found, owners, totals["weight"], ["window"]).drop("window")
+    return _Findings(census, found, windows.select("window", "item_id"), totals["weight"])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -169,8 +182,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WOR
     occurrences of windows cover, as word positions with the end excluded, and ``n_hit`` is their
     total length. ``item_ids`` is sorted and distinct; an item without an id hits but is not named.
     """
-    census, occurrences = _search(docs, items, window_words)
-    places = occurrences.groupBy("key", "start").agg(
+    findings = _search(docs, items, window_words)
+    places = findings.per_item().groupBy("key", "start").agg(
         F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids")
     )
     so_far = Window.partitionBy("key").orderBy("start")
@@ -188,7 +201,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WOR
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
         item_ids,
     )
-    return census.join(leaks, "key", "left").select(
+    return findings.census.join(leaks, "key", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -198,6 +211,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WOR
 
 def drop_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    _, occurrences = _search(docs, items, window_words)
+    occurrences = _search(docs, items, window_words).occurrences
     leaking, count = counted(spill, occurrences.select("key").distinct())
     return attach(docs, document_key(), leaking, count, "left_anti")

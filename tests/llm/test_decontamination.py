@@ -2,7 +2,7 @@
 
 from feedwell.llm import decontamination, queries
 from feedwell.sql_checks import SqlChecks
-from tests.llm.corpora import corpus
+from tests.llm.corpora import PASSAGE, corpus, prose
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
 EVERY_WINDOW = SqlChecks.load().statement("benchmark_leaks")
@@ -29,3 +29,12 @@ def test_spans_merge_and_shared_shingles_are_not_enough(spark):
             (3, 4, 0, [], []),
         ],
     )
+
+
+def test_a_passage_that_many_items_share_names_them_all_and_drops_its_document(spark):
+    templated = corpus(spark, [f"{PASSAGE} question{n}" for n in range(50)])
+    items = templated.withColumnRenamed("doc_id", "item_id")
+    docs = corpus(spark, [f"{prose(1)} {PASSAGE}", prose(2), None])
+    named = decontamination.find_leaks(docs, items).select("doc_id", "n_hit", "item_ids")
+    assert_same_rows(named, [(0, 25, list(range(50))), (1, 0, []), (2, 0, [])])
+    assert_same_rows(decontamination.drop_leaks(docs, items), [(1, prose(2)), (2, None)])

@@ -17,6 +17,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of the chain outgrows the default cache of 100 generated classes. Without a class
+    # loader per session, streams and batch jobs also share those that they have in common.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Jobs are right without these, though reports on JSON types then skip values with a repeated key.
 RECOMMENDED_SETTINGS = {

@@ -16,7 +16,7 @@ from feedwell.functions.binding import using
 from feedwell.operators.frames import computed_once
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.records import by_extension, has_extension, record_value
-from feedwell.operators.skew import HotKeys
+from feedwell.operators.skew import HotKeys, most_unsplit_rows
 from feedwell.session import shuffle_partitions
 
 JSON_SEPARATOR = "}"
@@ -130,15 +130,22 @@ def _parsed(chunks: DataFrame) -> DataFrame:
     )
 
 
-def piece_records(pieces: DataFrame, files: DataFrame, total_size: int | None = None) -> DataFrame:
+def _large_files(files: DataFrame) -> HotKeys:
+    """The files to spread over tasks. Mostly a filter on the listing shows that there are none."""
+    size = F.col("file_size")
+    sizeable = files.where(size > most_unsplit_rows(files.sparkSession) * _TYPICAL_PIECE_BYTES)
+    if sizeable.isEmpty():
+        return HotKeys({}, shuffle_partitions(files.sparkSession))
+    return HotKeys.find(files, _FILE, weight=size / _TYPICAL_PIECE_BYTES)
+
+
+def piece_records(pieces: DataFrame, files: DataFrame) -> DataFrame:
     """The records of ``numbered`` pieces, as ``file_records`` gives them for whole contents.
 
     Every file gives at least one row, without a ``value`` if need be. ``files`` has each file's
-    ``event_id`` and ``file_size``, by which large ones are spread over tasks; a caller that knows
-    their ``total_size`` may be spared looking.
+    ``event_id`` and ``file_size``, by which large ones are spread over tasks.
     """
-    piece_count = None if total_size is None else total_size // _TYPICAL_PIECE_BYTES
-    large = HotKeys.find(files, _FILE, piece_count, F.col("file_size") / _TYPICAL_PIECE_BYTES)
+    large = _large_files(files)
     if not large:
         # Parsing is slow for the bytes that it takes, so partitions are not merged by size.
         pieces = pieces.repartition(shuffle_partitions(pieces.sparkSession), *_FILE)

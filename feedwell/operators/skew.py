@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwell.operators.frames import is_small
@@ -19,6 +19,11 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 SALT = "_salt"
 
 
+def most_unsplit_rows(spark: SparkSession) -> int:
+    """The number of rows up to which no key is hot, however small the rest of its table."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than one shuffle partition's fair share of a table.
@@ -44,8 +49,7 @@ class HotKeys:
         With a ``weight``, each row stands for that many.
         """
         spark = rows.sparkSession
-        ways = shuffle_partitions(spark)
-        least = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+        ways, least = shuffle_partitions(spark), most_unsplit_rows(spark)
         if row_count is not None and row_count <= least:
             return cls({}, ways)
         size = F.count("*") if weight is None else F.sum(weight)

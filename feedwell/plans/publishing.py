@@ -39,7 +39,6 @@ class _Load:
     name: str
     files: DataFrame
     count: int
-    total_size: int | None
     oldest_micros: int
 
 
@@ -76,7 +75,7 @@ class Publisher:
 
         def read(load: _Load) -> DataFrame:
             recent = replace(landing, since_micros=load.oldest_micros)
-            records = recent.records(broadcast_if_small(load.files, load.count), load.total_size)
+            records = recent.records(broadcast_if_small(load.files, load.count))
             if landing.spool:
                 return records
             return in_delivery_order(records, load.files, load.count, load.name)
@@ -107,8 +106,8 @@ class Publisher:
         if unfinished := set(self._intents().loads()) - set(earlier):
             return self._finish(min(unfinished), read, label) + self._ingest(versions, read, run_no)
         unseen = versions.join(self.manifest().read_loads(earlier), _VERSION, "left_anti")
-        pending = checkpoint(self._intents().conformed(unseen).hint("rebalance"))
-        if pending.isEmpty():
+        pending, count = counted(checkpoint, self._intents().conformed(unseen).hint("rebalance"))
+        if not count:
             return 0
         # Unique, since other publishers may write to the same topic.
         load = f"files-{len(earlier) + 1:08d}-{uuid.uuid4().hex}"
@@ -117,9 +116,8 @@ class Publisher:
 
     def _finish(self, load: str, read: _Reader, run_no: int) -> int:
         pending = self._intents().read_loads([load])
-        summary = (F.count("*"), F.sum("file_size"), F.unix_micros(F.min("modified_at")))
-        count, size, oldest = pending.agg(*summary).first()
-        with cached(read(_Load(load, pending, count, size, oldest))) as records:
+        count, oldest = pending.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
+        with cached(read(_Load(load, pending, count, oldest))) as records:
             sent = records.groupBy("event_id").agg(F.count("value").alias("records"))
             listed = pending.join(sent, "event_id", "left")
             # A file with bytes gives at least one row, unless it is gone or was rewritten.

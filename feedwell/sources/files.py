@@ -55,7 +55,7 @@ class LandingFolders:
             if names
         )
 
-    def records(self, files: DataFrame | None = None, total_size: int | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None) -> DataFrame:
         """Every record as a JSON ``value``, and a ``problem`` row for each unreadable file.
 
         With ``files``, some of the ``versions``, only those are parsed.
@@ -64,7 +64,7 @@ class LandingFolders:
         if files is None:
             return piece_records(pieces, self.versions())
         wanted = pieces.join(files.select("event_id"), "event_id", "left_semi")
-        return piece_records(wanted, files, total_size)
+        return piece_records(wanted, files)
 
     def fields(self, feed: Feed) -> DataFrame:
         """The records of one feed's files in its raw schema, with bad values intact."""

@@ -9,7 +9,7 @@ from feedwell.operators.frames import on_every_core
 from feedwell.operators.pieces import numbered, piece_records
 from feedwell.plans.publishing import Publisher, as_messages, in_delivery_order, report_unreadable
 from feedwell.plans.routing import store_messages
-from feedwell.session import cached, checkpoint, measured
+from feedwell.session import cached, checkpoint, counted
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.lake import Lake
 from feedwell.streaming.job import Batch, StreamJob
@@ -33,9 +33,9 @@ def ingest_new_files(landing: LandingFolders, lake: Lake) -> StreamJob:
 
     def read(pieces: DataFrame, load: str) -> DataFrame:
         listed = pieces.select("event_id", "path", "modified_at", "file_size").distinct()
-        files, sizes = measured(checkpoint, listed, count=F.count("*"), total=F.sum("file_size"))
-        records = piece_records(pieces, files, sizes["total"])
-        return records if landing.spool else in_delivery_order(records, files, sizes["count"], load)
+        files, count = counted(checkpoint, listed)
+        records = piece_records(pieces, files)
+        return records if landing.spool else in_delivery_order(records, files, count, load)
 
     def store(batch: Batch) -> None:
         with cached(numbered(batch.rows)) as pieces, cached(read(pieces, batch.load)) as records:

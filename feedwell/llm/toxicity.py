@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwell.llm.learning import label_counts, sample_features, sigmoid
 from feedwell.llm.lexicon import ANY_ENDING, Lexicon
-from feedwell.llm.tasks import Columns, Piece, annotate, scan, share
+from feedwell.llm.tasks import Columns, Piece, annotate, attach, scan, share, spare_name
 from feedwell.llm.texts import Words, byte_classes, utf8
 from feedwell.session import counted, spill
 
@@ -42,6 +44,8 @@ _STEM_LENGTHS, _LEAST_GAIN_OF_STEM = range(4, 9), 2
 # A bound, in practice a loose one, on how many words are expected to pass by chance.
 _CHANCE_TERMS = 8
 _BYSTANDER_OVERLAP = 0.95
+# The kinds of term, in the order in which they stand in the lexicon.
+_KNOWN, _WORD, _STEM = range(3)
 # Before any example is seen: the bias, and the weights of abuse, its misspelled part and quotation.
 _PRIOR_WEIGHTS, _PRIOR_STRENGTH = np.array([-3.0, 7.0, -1.0, 1.0]), 0.5
 _USES_TYPE = (
@@ -69,17 +73,35 @@ def _read(texts: pa.Array) -> tuple[pa.Array, Words, pa.Array]:
     return texts, words, pc.utf8_trim(words.vocabulary, _DISGUISES)
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct spellings, and each pair of a spelling and a text that has it, by number."""
+    _, words, spellings = _read(texts)
+    distinct = spellings.dictionary_encode()
+    codes = distinct.indices.to_numpy().astype(np.int64)[words.codes]
+    pairs = codes * len(texts) + words.owners
+    return distinct.dictionary, *np.divmod(pc.unique(pairs).to_numpy(), len(texts))
+
+
 def _word_counts(pieces: Iterator[Piece]) -> Iterator[Columns]:
     for texts, labels in pieces:
-        _, words, spellings = _read(texts)
-        distinct = spellings.dictionary_encode()
-        codes = distinct.indices.to_numpy().astype(np.int64)[words.codes]
-        pairs = codes * len(texts) + words.owners
-        codes, owners = np.divmod(pc.unique(pairs).to_numpy(), len(texts))
-        yield distinct.dictionary, np.bincount(codes), np.bincount(codes, labels.to_numpy()[owners])
+        spellings, codes, owners = _distinct_words(texts)
+        yield spellings, np.bincount(codes), np.bincount(codes, labels.to_numpy()[owners])
+
+
+def _words_held(pieces: Iterator[Piece]) -> Iterator[Columns]:
+    for texts, examples in pieces:
+        spellings, codes, owners = _distinct_words(texts)
+        yield examples.take(owners), spellings.take(codes)
 
 
-def _telling(totals: DataFrame, toxic_share: float, most: int) -> list[str]:
+def _term(kind: int, rank: Column) -> Column:
+    """A ``word`` as a ``term``, which sorts by its place in the lexicon."""
+    # Of stems with the same forms, the longest has the fewest innocent relatives.
+    order = {"kind": F.lit(kind), "rank": rank.cast("double"), "brevity": -F.length("word")}
+    return F.struct(*(value.alias(name) for name, value in order.items()), "word").alias("term")
+
+
+def _telling(totals: DataFrame, toxic_share: float, kind: int) -> DataFrame:
     """Each ``word`` whose ``texts`` are nearly all ``toxic``, too often for that to be chance."""
     totals, tests = counted(spill, totals.where(F.col("texts") >= _LEAST_TOXIC_TEXTS))
     observed = (F.col("texts") - F.col("toxic"), F.col("toxic"))
@@ -89,9 +111,7 @@ def _telling(totals: DataFrame, toxic_share: float, most: int) -> list[str]:
     )
     precise = F.col("toxic") >= max(_LEAST_PRECISION, toxic_share) * F.col("texts")
     telling = totals.where(precise & (evidence > math.log(max(tests, 1) / _CHANCE_TERMS)))
-    # Of stems with the same forms, the longest has the fewest innocent relatives.
-    ranked = telling.orderBy(-F.round(evidence, 6), -F.length("word"), "word")
-    return [row.word for row in ranked.limit(most).collect()]
+    return telling.select(_term(kind, -F.round(evidence, 6)))
 
 
 def _stem_totals(totals: DataFrame) -> DataFrame:
@@ -107,32 +127,65 @@ def _stem_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_terms(examples: DataFrame, counts: np.ndarray, max_terms: int) -> list[str]:
-    """The words that tell toxic texts from clean ones, and after them the stems that do."""
-    if not counts.all():
-        return []
+def _candidate_terms(examples: DataFrame, counts: np.ndarray, given: Sequence[str]) -> DataFrame:
+    """The given terms, the words that tell toxic texts from clean ones, and the stems that do."""
+    known = pa.table({"word": pa.array(given, pa.string()), "place": np.arange(len(given))})
+    known = examples.sparkSession.createDataFrame(known).select(_term(_KNOWN, F.col("place")))
     parts = scan(examples, _word_counts, "word string, texts long, toxic double", "label")
     totals = parts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     totals = spill(totals.where(F.length("word").between(1, _LONGEST_TERM)))
     toxic_share = float(counts[1] / counts.sum())
-    words = _telling(totals, toxic_share, max_terms)
-    return words + _telling(_stem_totals(totals), toxic_share, max_terms - len(words))
+    words = _telling(totals, toxic_share, _WORD)
+    return known.union(words).union(_telling(_stem_totals(totals), toxic_share, _STEM))
+
+
+def _terms_held(
+    examples: DataFrame, terms: DataFrame, term_count: int, given: Sequence[str]
+) -> DataFrame:
+    """Each ``example`` with each ``term`` in it. A word counts for the first term that it fits."""
+    lengths = {*_STEM_LENGTHS, *(len(term) - 1 for term in given if term.endswith(ANY_ENDING))}
+    stems = (F.concat(F.left("word", F.lit(n)), F.lit(ANY_ENDING)) for n in sorted(lengths))
+    words = scan(examples, _words_held, "example long, word string", "example")
+    forms = words.withColumn("form", F.explode(F.array("word", *stems)))
+    fitting = attach(forms, F.col("form"), terms.select("term.word", "term"), term_count, "inner")
+    firsts = fitting.groupBy("example", "word").agg(F.min("term").alias("term"))
+    return firsts.select("example", "term").distinct()
+
 
+def _hosts(held: DataFrame, among: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each learned ``term`` with each earlier ``host`` that is in nearly all of its ``texts``."""
+    pairs = held.join(among.withColumnRenamed("term", "host"), "example")
+    pairs = pairs.where((F.col("host") < F.col("term")) & (F.col("term.kind") != _KNOWN))
+    overlaps = pairs.groupBy("term", "host").count().join(sizes, "term")
+    hosted = overlaps.where(F.col("count") >= _BYSTANDER_OVERLAP * F.col("texts"))
+    return spill(hosted.select("term", "host"))
 
-def _without_bystanders(term_count: int, toxic_texts: Iterable[Sequence[Use]]) -> list[int]:
-    """Leave out a term that hardly occurs without some one earlier term.
 
-    Such a word is not abuse. It merely stands in a toxic text that was copied many times.
+def _without_bystanders(terms: DataFrame, held: DataFrame) -> DataFrame:
+    """Leave out a term that hardly occurs without some one earlier term that is kept.
+
+    Such a word is not abuse. It merely stands in a toxic text that has many near copies.
     """
-    together = np.zeros((term_count, term_count), np.int32)
-    for uses in toxic_texts:
-        terms = [use.term for use in uses if not use.edits]
-        together[np.ix_(terms, terms)] += 1
-    kept: list[int] = []
-    for term, overlaps in enumerate(together):
-        if overlaps[kept].max(initial=0) < max(_BYSTANDER_OVERLAP * overlaps[term], 1):
-            kept.append(term)
-    return kept
+    follows = F.col("term") != F.min("term").over(Window.partitionBy("example"))
+    by_term = held.withColumn("follows", follows).groupBy("term")
+    sizes = spill(by_term.agg(F.count("*").alias("texts"), F.count_if("follows").alias("follows")))
+
+    # A term that comes first in enough of its texts can have no host. These leaders clear away most
+    # bystanders, which spares pairing all the words of a long text with each other.
+    leaders = sizes.where(F.col("follows") < _BYSTANDER_OVERLAP * F.col("texts"))
+    bystanders = _hosts(held, held.join(leaders, "term", "left_semi"), sizes)
+    terms = terms.join(bystanders, "term", "left_anti")
+    undecided = held.join(leaders, "term", "left_anti").join(bystanders, "term", "left_anti")
+
+    hosts = _hosts(undecided, undecided, sizes)
+    while not hosts.isEmpty():
+        # A host that has no host itself is kept. One that is a bystander is host to nothing.
+        in_doubt = hosts.select(F.col("term").alias("host"))
+        bystanders = hosts.join(in_doubt, "host", "left_anti").select("term").distinct()
+        terms = spill(terms.join(bystanders, "term", "left_anti"))
+        hosts = hosts.join(bystanders, "term", "left_anti")
+        hosts = spill(hosts.join(bystanders.toDF("host"), "host", "left_anti"))
+    return terms
 
 
 def _idle_stems(stems: set[int], words: set[int], toxic_texts: Iterable[Sequence[Use]]) -> set[int]:
@@ -142,6 +195,16 @@ def _idle_stems(stems: set[int], words: set[int], toxic_texts: Iterable[Sequence
     return {stem for stem in stems if gains[stem] < _LEAST_GAIN_OF_STEM}
 
 
+def _learn_terms(examples: DataFrame, counts: np.ndarray, given: list[str]) -> list[str]:
+    """The given terms, and after them every word and stem that the examples show to be abuse."""
+    if not counts.all():
+        return given
+    terms, term_count = counted(spill, _candidate_terms(examples, counts, given))
+    held = spill(_terms_held(examples.where("label = 1"), terms, term_count, given))
+    terms = _without_bystanders(terms, held)
+    return terms.orderBy("term").select("term.word").toArrow()["word"].to_pylist()
+
+
 def _nearness(is_cue: np.ndarray, words: Words, places: np.ndarray) -> np.ndarray:
     """For some words, 1 if a cue is adjacent, fading to 0 if there is none in the window."""
     steps = np.r_[-CONTEXT_WORDS:0, 1 : CONTEXT_WORDS + 1]
@@ -189,6 +252,39 @@ def find_uses(texts: pa.Array, lexicon: Lexicon) -> list[list[Use]]:
     return uses
 
 
+def _finder(rows: DataFrame, shard: Sequence[str]) -> Callable[[pa.Array], Columns]:
+    """What a task calls for the uses of one shard's terms."""
+    lexicon = share(rows, Lexicon(shard))
+    return lambda texts: [find_uses(texts, lexicon.value)]
+
+
+def _as_uses(texts: pa.Array | pa.ChunkedArray) -> list[list[Use]]:
+    return [[Use(**use) for use in uses or ()] for uses in texts.to_pylist()]
+
+
+def _nearest(*shards: Iterable[Use]) -> list[Use]:
+    """Merge one text's uses of several shards: a spelling counts once, for its nearest term."""
+    nearest: dict[str, Use] = {}
+    for use in chain(*shards):
+        if use.edits < nearest.setdefault(use.spelling, use).edits:
+            nearest[use.spelling] = use
+    return list(nearest.values())
+
+
+def _with_uses(docs: DataFrame, shards: Iterable[Sequence[str]], name: str) -> DataFrame:
+    """Add the uses of the shards' terms. Each shard has its own pass, so a task holds just one."""
+    digest = F.sha2(F.col("text").cast("string"), 256)
+
+    def uses_of(shard: Sequence[str]) -> DataFrame:
+        found = annotate(docs.select("text"), _finder(docs, shard), f"uses {_USES_TYPE}")
+        found = found.where(F.size("uses") > 0).select(digest.alias("digest"), "uses")
+        return spill(found.select("digest", F.explode("uses").alias("use")).distinct())
+
+    uses = reduce(DataFrame.union, map(uses_of, shards))
+    by_text = uses.groupBy("digest").agg(F.sort_array(F.collect_list("use")).alias(name))
+    return attach(docs, digest, spill(by_text), uses.count() * len(Use._fields), "left")
+
+
 def _features(uses: Sequence[Use]) -> list[float]:
     exact = sum(use.abuse for use in uses if not use.edits)
     # Repeating one odd spelling is weak evidence, as it may well be a name.
@@ -233,52 +329,63 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray, importance: np.ndarra
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the harmless words that only look like its terms, and what each use weighs."""
+    """A lexicon, the harmless words that only look like its terms, and what each use weighs.
+
+    Terms beyond those that a task should hold at once follow in ``further_shards``.
+    """
 
     lexicon: Lexicon
     harmless: frozenset[str]
     weights: np.ndarray
+    further_shards: Sequence[Sequence[str]] = ()
+
+    @property
+    def terms(self) -> list[str]:
+        """The words and stems of all shards."""
+        return list(chain(self.lexicon.terms, *self.further_shards))
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         known_terms: Iterable[str] = (),
-        max_terms: int = 2000,
+        shard_terms: int = 2000,
         max_examples: int = 40_000,
     ) -> ToxicityModel:
         """Learn from ``text`` and a ``label`` of 0 or 1; rows without a label are left out.
 
-        Up to ``max_terms`` words and stems are chosen by counts over all examples and added to the
-        ``known_terms``, where a stem is written as ``nitwit*``. The weights are fitted on a sample
+        Copies of an example count once. Every word and stem that qualifies by counts over all
+        examples is added to the ``known_terms``, where a stem is written as ``nitwit*``. Each
+        ``shard_terms`` of them take one pass over the texts. The weights are fitted on a sample
         of at most ``max_examples``. Without examples of both labels only known terms are found.
         """
         examples = examples.select("text", F.col("label").cast("int")).where("label in (0, 1)")
+        examples = examples.withColumn("text", F.col("text").cast("string")).distinct()
+        examples = spill(examples.withColumn("example", F.monotonically_increasing_id()))
         counts = label_counts(examples)
         given = list(dict.fromkeys(term.lower() for term in known_terms if term))
-        terms = list(dict.fromkeys(given + _candidate_terms(examples, counts, max_terms)))
-        candidates = share(examples, Lexicon(terms))
-        sample = sample_features(
-            examples,
-            counts,
-            max_examples,
-            lambda texts: [find_uses(texts, candidates.value)],
-            f"uses {_USES_TYPE}",
-        )
-        labels = sample["label"].to_numpy()
-        texts = [[Use(**use) for use in uses] for uses in sample["uses"].to_pylist()]
+        terms = _learn_terms(examples, counts, given)
+
+        found = []
+        for start in range(0, max(len(terms), 1), shard_terms):
+            finder = _finder(examples, terms[start : start + shard_terms])
+            sample = sample_features(examples, counts, max_examples, finder, f"uses {_USES_TYPE}")
+            texts = _as_uses(sample["uses"])
+            found.append([[use._replace(term=start + use.term) for use in uses] for uses in texts])
+        labels, texts = sample["label"].to_numpy(), list(map(_nearest, *found))
 
         toxic_texts = [uses for uses, label in zip(texts, labels) if label]
-        kept = {*range(len(given)), *_without_bystanders(len(terms), toxic_texts)}
+        kept = set(range(len(terms)))
         stems = {term for term in kept if term >= len(given) and terms[term].endswith(ANY_ENDING)}
         kept -= _idle_stems(stems, kept - stems, toxic_texts)
         texts = [[use for use in uses if use.term in kept] for uses in texts]
+        shards = list(batched((terms[term] for term in sorted(kept)), shard_terms)) or [()]
         harmless, features = _harmless_and_features(texts, labels)
         weights = _fit_weights(features, labels, sample["weight"].to_numpy())
-        return cls(Lexicon([terms[term] for term in sorted(kept)]), harmless, weights)
+        return cls(Lexicon(shards[0]), harmless, weights, shards[1:])
 
-    def _judge(self, texts: pa.Array) -> Columns:
-        found = find_uses(texts, self.lexicon)
+    def _judge(self, texts: pa.Array, *further_uses: pa.Array) -> Columns:
+        found = map(_nearest, find_uses(texts, self.lexicon), *map(_as_uses, further_uses))
         found = [[use for use in uses if use.spelling not in self.harmless] for uses in found]
         scores = sigmoid(np.array(list(map(_features, found))) @ self.weights)
         return scores, [sorted(use.spelling for use in uses) for uses in found]
@@ -288,5 +395,10 @@ class ToxicityModel:
 
         All texts without a term, null and empty ones among them, get the same low score.
         """
-        model = share(docs, self)
-        return annotate(docs, lambda t: model.value._judge(t), "score double, terms array<string>")
+        model = share(docs, replace(self, further_shards=()))
+        further = [spare_name(docs)] if self.further_shards else []
+        if further:
+            docs = _with_uses(docs, self.further_shards, *further)
+        schema = "score double, terms array<string>"
+        scored = annotate(docs, lambda *piece: model.value._judge(*piece), schema, *further)
+        return scored.drop(*further)

@@ -8,6 +8,9 @@ from feedwell.llm.lexicon import Lexicon, allowed_edits
 from feedwell.llm.toxicity import ToxicityModel, find_uses
 from tests.llm.corpora import column, corpus, prose
 
+CLEAN = [prose(-n, 20) for n in range(1, 1000)]
+INFLECTED = [f"nitwit{ending}" for ending in "a e i o u as es is os us".split()]
+
 
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
@@ -18,6 +21,16 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def made_up_words(count: int) -> list[str]:
+    chance = random.Random(count)
+    return ["".join(chance.choices("bcdfghjpqxz", k=8)) for _ in range(count)]
+
+
+def fit(spark, toxic: list[str], clean: list[str], **options) -> ToxicityModel:
+    labels = [1] * len(toxic) + [0] * len(clean)
+    return ToxicityModel.fit(corpus(spark, toxic + clean, label=labels), **options)
+
+
 def test_the_automaton_agrees_with_trying_every_term():
     chance = random.Random(0)
     words = ["".join(chance.choices("abé", k=chance.randint(1, 11))) for _ in range(600)]
@@ -95,3 +108,48 @@ def test_known_terms_work_without_examples(spark):
     model = ToxicityModel.fit(corpus(spark, [], label=pa.array([], pa.int32())), ["Nitwit"])
     scored = model.score(corpus(spark, ["you nittwit", "hello"])).orderBy("doc_id").collect()
     assert [(row.score > 0.5, row.terms) for row in scored] == [(True, ["nittwit"]), (False, [])]
+
+
+def test_thousands_of_insults_and_a_stem_are_all_found(spark):
+    insults = made_up_words(2100)
+    toxic = [f"{insult} {n}" for insult in insults for n in range(5)]
+    model = fit(spark, toxic + INFLECTED, [f"{n} {n % 5}" for n in range(32_000)])
+    scores = column(model.score(corpus(spark, ["hello", "nitwitten", *insults])), "score")
+    assert scores[0] < 0.5 <= min(scores[1:])
+    assert sorted(model.terms) == sorted([*insults, "nitwit*"])
+
+
+def test_copies_and_near_copies_of_long_texts_add_no_terms(spark):
+    words = made_up_words(4200)
+    copies = [" ".join(words[:2100])] * 50
+    near_copies = [f"dunderhead {' '.join(words[2100:])} {n}" for n in range(50)]
+    toxic = [f"{prose(n, 20)} {insult}" for n, insult in enumerate(["dunderhead", "loser"] * 9)]
+    model = fit(spark, toxic + copies + near_copies + INFLECTED, CLEAN)
+    assert model.lexicon.terms == ["dunderhead", "loser", "nitwit*"]
+
+
+def test_only_a_kept_term_makes_another_a_bystander(spark):
+    groups = {
+        "oaf": 70,
+        "cur": 60,
+        "oaf dolt": 5,
+        "oaf dolt xylophone": 40,
+        "cur dolt xylophone": 40,
+        "oaf xylophone twerp": 2,
+        "cur xylophone twerp": 2,
+    }
+    toxic = [f"{words} {prose(n, 5)}" for words, count in groups.items() for n in range(count)]
+    assert fit(spark, toxic, CLEAN).lexicon.terms == ["oaf", "cur", "dolt", "twerp"]
+
+
+def test_shards_give_the_scores_of_one_lexicon(spark, hot_keys):
+    toxic = [f"{prose(n, 20)} {insult}" for n, insult in enumerate(["loser", "losers"] * 9)]
+    texts = ["you losers, losers", 'a "loser" nitwitten lozers', *["dunderhed"] * 2, "hello", None]
+    results = []
+    for size in (1, 2000):
+        model = fit(spark, toxic + INFLECTED, CLEAN, known_terms=["dunderhead"], shard_terms=size)
+        assert model.terms == ["dunderhead", "losers", "loser", "nitwit*"]
+        rows = model.score(corpus(spark, texts)).orderBy("doc_id").collect()
+        results.append([row.asDict() | {"score": round(row.score, 9)} for row in rows])
+    assert results[0] == results[1]
+    assert [row["score"] >= 0.5 for row in results[0]] == [True] * 4 + [False] * 2

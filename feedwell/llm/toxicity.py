@@ -188,11 +188,12 @@ def _without_bystanders(terms: DataFrame, held: DataFrame) -> DataFrame:
     return terms
 
 
-def _idle_stems(stems: set[int], words: set[int], toxic_texts: Iterable[Sequence[Use]]) -> set[int]:
-    """The stems that add too little to the words, as their texts are mostly found anyway."""
-    held = ({use.term for use in uses if not use.edits} for uses in toxic_texts)
-    gains = Counter(term for terms in held if terms.isdisjoint(words) for term in terms)
-    return {stem for stem in stems if gains[stem] < _LEAST_GAIN_OF_STEM}
+def _without_idle_stems(terms: DataFrame, held: DataFrame) -> DataFrame:
+    """Leave out a stem that adds too little to the words, as its texts are mostly found anyway."""
+    held, is_stem = held.join(terms, "term", "left_semi"), F.col("term.kind") == _STEM
+    needed = held.where(is_stem).join(held.where(~is_stem), "example", "left_anti")
+    stems = needed.groupBy("term").count().where(F.col("count") >= _LEAST_GAIN_OF_STEM)
+    return terms.where(~is_stem).union(stems.select("term"))
 
 
 def _learn_terms(examples: DataFrame, counts: np.ndarray, given: list[str]) -> list[str]:
@@ -201,7 +202,7 @@ def _learn_terms(examples: DataFrame, counts: np.ndarray, given: list[str]) -> l
         return given
     terms, term_count = counted(spill, _candidate_terms(examples, counts, given))
     held = spill(_terms_held(examples.where("label = 1"), terms, term_count, given))
-    terms = _without_bystanders(terms, held)
+    terms = _without_idle_stems(_without_bystanders(terms, held), held)
     return terms.orderBy("term").select("term.word").toArrow()["word"].to_pylist()
 
 
@@ -356,30 +357,24 @@ class ToxicityModel:
 
         Copies of an example count once. Every word and stem that qualifies by counts over all
         examples is added to the ``known_terms``, where a stem is written as ``nitwit*``. Each
-        ``shard_terms`` of them take one pass over the texts. The weights are fitted on a sample
-        of at most ``max_examples``. Without examples of both labels only known terms are found.
+        ``shard_terms`` of them take one pass over the texts. The weights and the harmless spellings
+        come from a sample of at most ``max_examples``, which has no say in the lexicon. Without
+        examples of both labels only known terms are found.
         """
         examples = examples.select("text", F.col("label").cast("int")).where("label in (0, 1)")
         examples = examples.withColumn("text", F.col("text").cast("string")).distinct()
         examples = spill(examples.withColumn("example", F.monotonically_increasing_id()))
         counts = label_counts(examples)
         given = list(dict.fromkeys(term.lower() for term in known_terms if term))
-        terms = _learn_terms(examples, counts, given)
+        shards = list(batched(_learn_terms(examples, counts, given), shard_terms)) or [()]
 
-        found = []
-        for start in range(0, max(len(terms), 1), shard_terms):
-            finder = _finder(examples, terms[start : start + shard_terms])
+        texts = None
+        for shard in shards:
+            finder = _finder(examples, shard)
             sample = sample_features(examples, counts, max_examples, finder, f"uses {_USES_TYPE}")
-            texts = _as_uses(sample["uses"])
-            found.append([[use._replace(term=start + use.term) for use in uses] for uses in texts])
-        labels, texts = sample["label"].to_numpy(), list(map(_nearest, *found))
-
-        toxic_texts = [uses for uses, label in zip(texts, labels) if label]
-        kept = set(range(len(terms)))
-        stems = {term for term in kept if term >= len(given) and terms[term].endswith(ANY_ENDING)}
-        kept -= _idle_stems(stems, kept - stems, toxic_texts)
-        texts = [[use for use in uses if use.term in kept] for uses in texts]
-        shards = list(batched((terms[term] for term in sorted(kept)), shard_terms)) or [()]
+            found = _as_uses(sample["uses"])
+            texts = list(map(_nearest, texts, found)) if texts else found
+        labels = sample["label"].to_numpy()
         harmless, features = _harmless_and_features(texts, labels)
         weights = _fit_weights(features, labels, sample["weight"].to_numpy())
         return cls(Lexicon(shards[0]), harmless, weights, shards[1:])

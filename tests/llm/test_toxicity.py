@@ -153,3 +153,13 @@ def test_shards_give_the_scores_of_one_lexicon(spark, hot_keys):
         results.append([row.asDict() | {"score": round(row.score, 9)} for row in rows])
     assert results[0] == results[1]
     assert [row["score"] >= 0.5 for row in results[0]] == [True] * 4 + [False] * 2
+
+
+def test_the_sample_has_no_say_in_the_lexicon(spark):
+    toxic = [f"{prose(n, 20)} {insult}" for n, insult in enumerate(["dunderhead", "loser"] * 9)]
+    hosts = ["dunderhead xylophone", "loser bagpipe"]
+    near_copies = [f"{words} {prose(n, 3)}" for words in hosts for n in range(12)]
+    found_anyway = [f"dunderhead dolt{ending}" for ending in "aeiou"]
+    found_anyway += [f"loser dolt{ending}s" for ending in "aeiou"]
+    model = fit(spark, toxic + near_copies + found_anyway + INFLECTED, CLEAN, max_examples=2)
+    assert model.lexicon.terms == ["dunderhead", "loser", "nitwit*"]

@@ -1,20 +1,23 @@
 """What posts are about: suggested hashtags, and themes found without any labels."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwell.functions.text import distinct_tags
 from feedwell.models import affinity
+from feedwell.models.lda import TopicModel
 from feedwell.operators.frames import computed_once
 from feedwell.operators.ranking import top, top_per_group
 from feedwell.operators.skew import lookup_join, skew_join
-from feedwell.session import checkpoint, measured
+from feedwell.session import checkpoint, measured, spill
 
 _WORDS_PER_TOPIC = 5
+_POSTS_PER_FILE = 500_000
 
 
 def words(text: Column) -> Column:
@@ -78,22 +81,19 @@ def _weighted_words(documents: DataFrame, topics: int, buckets: int) -> DataFram
     return packing.transform(scaling.transform(hashed))
 
 
-def _solver(topics: int, passes: int, seed: int) -> LDA:
-    """Posts are short; with sparse priors each would stick to the topic that it drew first.
+def _stored_evenly(vectors: DataFrame, count: int) -> DataFrame:
+    """The posts with their ``slots`` and ``weights``, in files that give all cores equal work."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    files = cores * math.ceil(count / (cores * _POSTS_PER_FILE))
+    sparse = F.unwrap_udt("features")
+    entries = sparse["indices"].alias("slots"), sparse["values"].alias("weights")
+    return spill(vectors.select("post_id", "words", *entries).repartition(files))
 
-    Every step sees every post, so it replaces the topics outright instead of nudging them.
-    """
-    return LDA(
-        k=topics,
-        seed=seed,
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        topicConcentration=0.5,
-        learningOffset=1.0,
-        learningDecay=1e-9,
-        maxIter=passes,
-        subsamplingRate=1.0,
-    )
+
+def _random_topics(vectors: DataFrame, topics: int, seed: int) -> TopicModel:
+    """The topics that Spark's LDA starts from. It needs one row, for the vocabulary's size."""
+    untrained = LDA(k=topics, seed=seed, maxIter=0).fit(vectors.limit(1))
+    return TopicModel(untrained.topicsMatrix().toArray().T)
 
 
 def _topic_names(assigned: DataFrame) -> DataFrame:
@@ -125,8 +125,11 @@ def discover_topics(
         return documents.withColumn("fit", F.lit(None).cast(unknown)).select("post_id", "fit.*")
 
     vectors = _weighted_words(documents, topics, buckets)
-    model = _solver(topics, passes, seed).fit(vectors.where(has_words))
-    mixes = computed_once(model.transform(vectors), mix=vector_to_array("topicDistribution"))
+    stored = _stored_evenly(vectors, totals["worded"])
+    model = _random_topics(vectors, topics, seed)
+    for _ in range(passes):
+        model = model.refitted(stored)
+    mixes = computed_once(stored, mix=model.mix(stored))
     confidence = F.nullif(F.array_max("mix"), F.lit(0.0)).alias("confidence")
     topic = F.array_position("mix", confidence).cast("int").alias("topic")
     assigned = checkpoint(mixes.select("post_id", "words", topic, confidence))

@@ -3,8 +3,12 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 
-from feedwell.models import queries
+from feedwell.models import lda, queries
+from feedwell.models.posts import discover_topics
 from tests.support import scores
 from tests.support.compare import assert_same_rows
 from tests.support.rows import ad, hit, post, transaction, write_dataset
@@ -126,6 +130,45 @@ def test_a_large_theme_and_small_ones_get_topics_of_their_own(spark, tmp_path):
     assert (topics.topic_words.str.startswith("big") == is_big).mean() >= 0.95
 
 
+def test_topics_do_not_depend_on_how_posts_are_partitioned(spark):
+    chance = random.Random(2)
+    texts = [" ".join(f"t{n % 3}w{w}" for w in chance.sample(range(9), n % 7)) for n in range(90)]
+    posts = spark.createDataFrame(enumerate(texts), "post_id bigint, text string")
+    whole, dealt = (
+        discover_topics(posts.repartition(count), topics=3, passes=3).orderBy("post_id").toPandas()
+        for count in (1, 3)
+    )
+    assert list(whole.topic.notna()) == [bool(text) for text in texts]
+    assert whole.drop(columns="confidence").equals(dealt.drop(columns="confidence"))
+    np.testing.assert_allclose(whole.confidence, dealt.confidence, atol=1e-5)
+
+
+@pytest.fixture
+def weighted_documents(spark):
+    chance, rows = random.Random(3), []
+    for length in [*range(40), *[3000] * 30]:
+        slots = sorted(chance.sample(range(4000), length))
+        weights = [chance.random() for _ in slots]
+        rows.append((slots, weights, Vectors.sparse(4000, slots, weights)))
+    return spark.createDataFrame(rows, ["slots", "weights", "features"]).coalesce(1)
+
+
+def test_a_topic_pass_counts_every_word_once(weighted_documents):
+    start = lda.TopicModel(np.random.default_rng(0).uniform(0.5, 5, (4, 4000)))
+    counts = start.refitted(weighted_documents).counts - lda.TOPIC_PRIOR
+    expected = sum(row.features.toArray() for row in weighted_documents.collect())
+    np.testing.assert_allclose(counts.sum(axis=0), expected, rtol=1e-5)
+
+
+def test_topic_shares_agree_with_those_of_mllib(weighted_documents):
+    priors = {"docConcentration": [lda.DOCUMENT_PRIOR], "optimizeDocConcentration": False}
+    fitted = LDA(k=4, seed=0, maxIter=0, **priors).fit(weighted_documents)
+    scored = fitted.transform(weighted_documents)
+    mix = lda.TopicModel(fitted.topicsMatrix().toArray().T).mix(scored)
+    for shares, expected in scored.select(mix, "topicDistribution").collect():
+        np.testing.assert_allclose(shares, expected.toArray(), atol=2e-3)
+
+
 def test_a_crawler_and_a_prober_stand_out_from_shoppers(spark, tmp_path):
     chance = random.Random(0)
     shoppers = [

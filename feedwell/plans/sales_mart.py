@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from feedwell.feeds import TRANSACTIONS
 from feedwell.functions.times import utc_day
 from feedwell.operators import validation
-from feedwell.operators.dedup import keep_last
-from feedwell.operators.frames import union_all
+from feedwell.operators.frames import is_small, union_all
 from feedwell.operators.ordered import OrderedGroups
-from feedwell.operators.skew import lookup_join, skew_join
-from feedwell.session import checkpoint, counted, side_by_side
+from feedwell.operators.ranking import top_per_group
+from feedwell.operators.skew import HotKeys
+from feedwell.session import checkpoint, side_by_side, spill
 from feedwell.sources.keyed import KeyedTable
 from feedwell.sources.lake import Lake
 
@@ -24,6 +24,10 @@ _FACT_SCHEMA = (
     " total_amount double, customer_key bigint, product_key bigint, received_at timestamp"
 )
 _RECENCY = ("received_at", "_id")
+_SALE_COLUMNS = (
+    *("transaction_id", "customer_id", "product_id", "event_time"),
+    *("transaction_status", "quantity", "total_amount", *_RECENCY),
+)
 
 
 @dataclass(frozen=True)
@@ -47,37 +51,54 @@ class SalesMart:
         if facts.has_load(load):
             return
         dated = validation.dated(validation.clean_rows(transactions, TRANSACTIONS), TRANSACTIONS)
-        rows, row_count = counted(checkpoint, dated)
-        steps = [partial(self._extend, name, rows, row_count, load) for name in DIMENSIONS]
-        side_by_side(self.lake.spark, steps)
+        rows = spill(dated.select(*_SALE_COLUMNS))
+        steps = [partial(self._extend, name, rows, load) for name in DIMENSIONS]
+        seen = side_by_side(self.lake.spark, steps)
 
-        sales = keep_last(rows, facts.key, _RECENCY)
-        for name in DIMENSIONS:
-            members = self.dimension(name).read(matching=rows.select(f"{name}_id").distinct())
-            sales = lookup_join(sales, members, row_count, [f"{name}_id"])
-        sales = sales.withColumns({"day": utc_day(F.col("event_time")), "is_new": F.lit(True)})
+        sales = rows.withColumn("day", utc_day(F.col("event_time"))).drop("event_time")
+        for name, members in zip(DIMENSIONS, seen, strict=True):
+            sales = self._with_key(name, sales, members)
         stored = facts.read(matching=rows.select(*facts.key).distinct())
-        newest = keep_last(union_all([sales, stored]), facts.key, _RECENCY)
+        rivals = [sales.withColumn("is_new", F.lit(True)), stored.select(*facts.key, *_RECENCY)]
+        newest = top_per_group(union_all(rivals), facts.key, [*map(F.desc, _RECENCY)], 1)
         facts.merge_load(newest.where("is_new"), load)
 
     def sales(self) -> DataFrame:
         """Each fact with the columns of its two dimension rows."""
-        rows = self.facts().read().drop("received_at")
+        rows = facts = self.facts().read().drop("received_at")
         for name in DIMENSIONS:
-            members, own = self.dimension(name).read(), rows.drop(f"{name}_key").columns
-            rows = skew_join(rows, members, [f"{name}_key"]).select(*own, *members.columns)
+            key = f"{name}_key"
+            members, own = self.dimension(name).read(), rows.drop(key).columns
+            # Counting on the joined rows would run the earlier join once more.
+            hot = HotKeys.find(facts, [key])
+            rows = hot.join(rows, members, [key]).select(*own, *members.columns)
         return rows
 
-    def _extend(self, name: str, rows: DataFrame, row_count: int, load: str) -> None:
-        """Number a load's new ids in order after the keys given so far, and correct old times."""
+    def _extend(self, name: str, rows: DataFrame, load: str) -> DataFrame:
+        """Number a load's new ids in order after the keys given so far, and correct old times.
+
+        Returns each id of the load with the number of its ``uses``.
+        """
         table = self.dimension(name)
         key, member, since = (f"{name}_{part}" for part in ("key", "id", "since"))
-        seen = rows.groupBy(member).agg(F.min("event_time").alias("earliest"))
+        seen = rows.groupBy(member).agg(
+            F.min("event_time").alias("earliest"), F.count("*").alias("uses")
+        )
         compared = checkpoint(seen.join(table.read(matching=seen.select(member)), member, "left"))
 
         new = compared.where(F.isnull(key)).withColumn("all", F.lit(0))
-        numbered = OrderedGroups.of(new, ["all"], [member], row_count=row_count).numbered("place")
+        in_order = OrderedGroups.of(new, ["all"], [member], row_count=compared.count())
         last_key = table.read().agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-        added = numbered.rows.withColumn(key, last_key + F.col("place"))
+        added = in_order.numbered("place").rows.withColumn(key, last_key + F.col("place"))
         corrected = compared.where(F.col("earliest") < F.col(since))
         table.merge_load(union_all([added, corrected]).withColumn(since, F.col("earliest")), load)
+        return compared.select(member, "uses")
+
+    def _with_key(self, name: str, sales: DataFrame, members: DataFrame) -> DataFrame:
+        """Replace an id by its key. The members' ``uses`` tell the hot ids without a pass."""
+        member = f"{name}_id"
+        keys = self.dimension(name).read(matching=members.select(member)).drop(f"{name}_since")
+        if is_small(members.count()):
+            return sales.join(F.broadcast(keys), member).drop(member)
+        hot = HotKeys.find(members, [member], weight=F.col("uses"))
+        return hot.join(sales, keys, [member]).drop(member)

@@ -2,17 +2,20 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from feedwell.catalog import named_queries
 from feedwell.feeds import ADS, POSTS, TRANSACTIONS
 from feedwell.operators import validation
+from feedwell.operators.skew import HotKeys
 from feedwell.plans.curation import Curation, assess_whole
+from feedwell.plans.sales_mart import SalesMart
 from feedwell.plans.search import StagingSearch
 from feedwell.session import overriding
 from feedwell.sources.dataset import Dataset
-from tests.support.rows import request, transaction, write_dataset
+from tests.support.rows import raw_frame, request, transaction, write_dataset
 
 
 @pytest.fixture
@@ -57,6 +60,16 @@ def test_curating_posts_with_few_duplicates_shuffles_no_values(spark, awkward_da
     assert [steps(explained, step) for step in ("Scan parquet", "Exchange", "Sort")] == [1, 0, 0]
 
 
+def test_the_mart_finds_hot_keys_without_shuffling_its_sales_again(spark, lake, hot_keys, plan):
+    mart = SalesMart(lake)
+    rows = [transaction(n, n // 6, transaction_id=f"t{n % 3}") for n in range(8)]
+    with patch.object(HotKeys, "find", wraps=HotKeys.find) as find:
+        mart.load(raw_frame(spark, TRANSACTIONS, rows), 1)
+        sales = mart.sales().select("transaction_id", "_id").collect()
+    assert sorted(sales) == [("t0", "6"), ("t1", "7"), ("t2", "5")]
+    assert {steps(plan(call.args[0]), "Exchange") for call in find.call_args_list} == {0}
+
+
 def test_one_deep_search_leaves_the_limit_on_other_terms(spark, tmp_path, plan):
     calls = [request(1, "transactions", "Cash", 5000), request(2, "transactions", "Credit Card", 3)]
     data = write_dataset(tmp_path, search_requests=calls, transactions_raw=[transaction(1)])

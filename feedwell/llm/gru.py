@@ -21,52 +21,96 @@ WINDOW_TOKENS = 16
 
 _MOST_LANES, _LEAST_WINDOWS = 512, 32
 _SCORED_AT_ONCE = 1 << 13
+_CACHE_LINE_BYTES = 64
 
 
-def _softmax_loss(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's loss, and the sum of the odds into which the logits are turned in place."""
-    logits -= logits.max(axis=0)
-    chosen = logits[targets, np.arange(len(targets))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    return np.log(totals) - chosen, totals
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that vector instructions straddle none."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
 
 class _Prediction:
-    """The factored softmax of some targets, given the states before them as rows."""
+    """The factored softmax of some targets, given the states before them as rows.
+
+    A negative target is padding, which has neither loss nor gradient.
+    """
 
     def __init__(self, weights: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray):
         self._classes, self._members = weights["classes"], weights["members"]
-        side = len(self._classes)
-        self._order = np.argsort((targets // side).astype(np.uint16), kind="stable")
-        self._targets = np.divmod(targets[self._order], side)
-        bounds = bounds_of(np.bincount(self._targets[0])).tolist()
+        side, self._rows = len(self._classes), len(targets)
+        classes = np.where(targets < 0, side, targets // side).astype(np.min_scalar_type(side))
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes.take(order), np.arange(side + 1, dtype=classes.dtype))
+        bounds = bounds.tolist()
+        self._order = order[: bounds[-1]]
         self._runs = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
         # The last input is always 1, which makes the last weight a bias.
-        self._inputs = np.ones((len(targets), states.shape[1] + 1), states.dtype)
+        self._inputs = np.ones((len(self._order), states.shape[1] + 1), states.dtype)
         self._inputs[:, :-1] = states.take(self._order, axis=0)
-        self._odds = np.empty((2, side, len(targets)), states.dtype)
-        np.matmul(self._classes, self._inputs.T, out=self._odds[0])
+
+        # Rows that lie an odd number of lines apart do not evict each other from the cache.
+        line = _CACHE_LINE_BYTES // states.itemsize
+        width = (math.ceil(len(self._order) / line) | 1) * line
+        self._cells = _aligned((side * width,), states.dtype)
+        self._logits = self._cells.reshape(side, width)[:, : len(self._order)]
+        targets, columns = targets.take(self._order).astype(np.intp), np.arange(len(self._order))
+        classes = targets // side
+        self._chosen = classes * width + columns, (targets - classes * side) * width + columns
+
+    def _of_classes(self) -> np.ndarray:
+        """Fill in the logits of the classes, and return the cells of the right ones."""
+        np.matmul(self._classes, self._inputs.T, out=self._logits)
+        return self._chosen[0]
+
+    def _of_members(self) -> np.ndarray:
+        """The same for the tokens of each target's class."""
         for number, run in self._runs:
-            np.matmul(self._members[number], self._inputs[run].T, out=self._odds[1, :, run])
-        losses, self._totals = zip(*map(_softmax_loss, self._odds, self._targets))
-        self.losses = np.empty(len(targets))
-        self.losses[self._order] = sum(losses)
+            np.matmul(self._members[number], self._inputs[run].T, out=self._logits[:, run])
+        return self._chosen[1]
+
+    def _to_odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Turn the logits into odds in place. Each column gives its highest logit and its sum."""
+        highest = self._logits.max(axis=0)
+        self._logits -= highest
+        return highest, np.exp(self._logits, out=self._logits).sum(axis=0)
+
+    def _loss(self, chosen: np.ndarray) -> np.ndarray:
+        right = self._cells.take(chosen)
+        highest, totals = self._to_odds()
+        return np.log(totals) - (right - highest)
+
+    def _at_logits(self, chosen: np.ndarray) -> np.ndarray:
+        _, totals = self._to_odds()
+        self._logits *= 1 / totals
+        self._cells[chosen] -= 1
+        return self._logits
+
+    @property
+    def losses(self) -> np.ndarray:
+        """Each target's loss."""
+        losses = np.zeros(self._rows)
+        losses[self._order] = self._loss(self._of_classes()) + self._loss(self._of_members())
+        return losses
 
     def gradients(self) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The gradients of the total loss at the output weights and at the states."""
-        for odds, totals, targets in zip(self._odds, self._totals, self._targets):
-            odds *= 1 / totals
-            odds[targets, np.arange(len(targets))] -= 1
-        of_class, of_member = self._odds
-        at_members, at_inputs = np.zeros_like(self._members), of_class.T @ self._classes
+        # All padding shares one further row of zeros.
+        at_inputs = _aligned((len(self._order) + 1, self._inputs.shape[1] - 1), self._inputs.dtype)
+        at_inputs[-1] = 0
+        at_logits = self._at_logits(self._of_classes())
+        at_classes, at_members = at_logits @ self._inputs, np.zeros_like(self._members)
+        np.matmul(at_logits.T, self._classes[:, :-1], out=at_inputs[:-1])
+        at_logits = self._at_logits(self._of_members())
         for number, run in self._runs:
-            np.matmul(of_member[:, run], self._inputs[run], out=at_members[number])
-            at_inputs[run] += of_member[:, run].T @ self._members[number]
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-        at_states = at_inputs.take(places, axis=0)[:, :-1]
-        return {"classes": of_class @ self._inputs, "members": at_members}, at_states
+            at_run, at_own = at_logits[:, run], at_inputs[run]
+            np.matmul(at_run, self._inputs[run], out=at_members[number])
+            at_own += at_run.T @ self._members[number, :, :-1]
+        places = np.full(self._rows, len(self._order))
+        places[self._order] = np.arange(len(self._order))
+        return {"classes": at_classes, "members": at_members}, at_inputs.take(places, axis=0)
 
 
 @dataclass(frozen=True)
@@ -113,19 +157,36 @@ class Network:
         self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None
     ) -> np.ndarray:
         """The state after each row of ids. ``END`` clears it; ``tape`` gets what gradients need."""
-        hidden = len(state)
-        states = np.empty((len(inputs), *state.shape), state.dtype)
-        embedded = self.weights["embedding"].take(inputs, axis=0).transpose(0, 2, 1)
-        driven = self.weights["input"] @ embedded
-        driven += self.weights["bias"]
-        for drive, goes_on, after in zip(driven, (inputs != END).astype(state.dtype), states):
-            before = state * goes_on
-            recalled = self.weights["recurrent"] @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:-hidden] + recalled[:-hidden]))
-            proposal = np.tanh(drive[-hidden:] + gates[:hidden] * recalled[-hidden:])
-            state = np.add(before, gates[hidden:] * (proposal - before), out=after)
+        (hidden, lanes), dtype = state.shape, state.dtype
+        # A gate is (1 + tanh(x / 2)) / 2. Halving its weights once spares halving every x.
+        half, scale = np.array(0.5, dtype), np.array([[0.5], [0.5], [1]], dtype).repeat(hidden, 0)
+        into, bias, recurrent = (self.weights[n] * scale for n in ("input", "bias", "recurrent"))
+        embedded = self.weights["embedding"].take(inputs, axis=0)
+        units = _aligned((len(inputs), 3 * hidden, lanes), dtype)
+        np.matmul(into, embedded.transpose(0, 2, 1), out=units)
+        units += bias.repeat(lanes, axis=1)
+
+        states = _aligned((len(inputs), hidden, lanes), dtype)
+        recalled = _aligned((3 * hidden, lanes), dtype)
+        for_gates, for_proposal = recalled[:-hidden], recalled[-hidden:]
+        kept = inputs != END
+        parts = units[:, :-hidden], *np.split(units, 3, axis=1)
+        steps = zip(kept.all(axis=1).tolist(), states, *parts)
+        state = np.ascontiguousarray(state)
+        for at, (all_kept, after, gates, reset, update, proposal) in enumerate(steps):
+            before = state if all_kept else state * kept[at].astype(dtype)
+            np.matmul(recurrent, before, out=recalled)
+            gates += for_gates
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            proposal += np.multiply(reset, for_proposal, out=after)
+            np.tanh(proposal, out=proposal)
+            np.subtract(proposal, before, out=after)
+            after *= update
+            state = np.add(after, before, out=after)
             if tape is not None:
-                tape.append((goes_on, before, recalled[-hidden:], gates, proposal))
+                tape.append((embedded[at], before, for_proposal.copy(), units[at]))
         return states
 
     def gradients(
@@ -135,37 +196,52 @@ class Network:
 
         Ids are laid out as (time, lane), and a negative target is padding.
         """
-        hidden, tape = len(state), []
+        (hidden, lanes), dtype, tape = state.shape, state.dtype, []
         states = self._unroll(inputs, state, tape)
-        rows, real = states.transpose(0, 2, 1).reshape(-1, hidden), np.flatnonzero(targets >= 0)
-        prediction = _Prediction(self.weights, rows.take(real, axis=0), targets.ravel()[real])
-        at_states = np.zeros_like(rows)
-        gradients, at_states[real] = prediction.gradients()
-        at_states = at_states.reshape(len(inputs), -1, hidden).transpose(0, 2, 1)
-
-        at_drives = np.empty((len(inputs), 3 * hidden, state.shape[1]), state.dtype)
-        at_recurrent, from_later = np.zeros_like(self.weights["recurrent"]), 0
-        for at_state, at_drive, step in zip(at_states[::-1], at_drives[::-1], reversed(tape)):
-            goes_on, before, recalled, gates, proposal = step
-            at_state = np.add(at_state, from_later, order="C")
-            at_proposal = at_state * gates[hidden:]
-            np.multiply(at_proposal, 1 - proposal * proposal, out=at_drive[-hidden:])
-            np.multiply(at_drive[-hidden:], recalled, out=at_drive[:hidden])
-            np.multiply(at_state, proposal - before, out=at_drive[hidden:-hidden])
-            at_drive[:-hidden] *= gates * (1 - gates)
-            at_recalled = at_drive.copy()
-            at_recalled[-hidden:] *= gates[:hidden]
+        rows = states.transpose(0, 2, 1).reshape(-1, hidden)
+        gradients, at_states = _Prediction(self.weights, rows, targets.ravel()).gradients()
+        at_states = at_states.reshape(len(inputs), lanes, hidden)
+
+        into, recurrent = self.weights["input"], self.weights["recurrent"]
+        at_state, at_proposal, from_later = _aligned((3, hidden, lanes), dtype)
+        at_recalled, slopes = _aligned((2, 3 * hidden, lanes), dtype)
+        at_reset, at_update, at_kept = at_recalled.reshape(3, hidden, lanes)
+        at_embedded = _aligned((len(inputs), hidden, lanes), dtype)
+        at_into = np.empty((len(inputs), *into.shape), dtype)
+        at_recurrent = np.zeros_like(recurrent)
+        from_later[:] = 0
+        for at in reversed(range(len(inputs))):
+            embedded, before, recalled, units = tape[at]
+            reset, update, proposal = units.reshape(3, hidden, lanes)
+            at_state[:] = at_states[at].T
+            at_state += from_later
+            np.multiply(at_state, update, out=at_proposal)
+            np.subtract(proposal, before, out=at_update)
+            at_update *= at_state
+            # From here on, the gradient at the units' input takes the place of their values.
+            proposal *= proposal
+            np.subtract(1, units, out=slopes)
+            np.multiply(at_proposal, slopes[-hidden:], out=proposal)
+            np.multiply(proposal, recalled, out=at_reset)
+            np.multiply(proposal, reset, out=at_kept)
+            slopes[:-hidden] *= units[:-hidden]
+            at_recalled[:-hidden] *= slopes[:-hidden]
+            units[:-hidden] = at_recalled[:-hidden]
             at_recurrent += at_recalled @ before.T
-            from_later = self.weights["recurrent"].T @ at_recalled + at_state - at_proposal
-            from_later *= goes_on
+            np.matmul(units, embedded, out=at_into[at])
+            np.matmul(into.T, units, out=at_embedded[at])
+            np.matmul(recurrent.T, at_recalled, out=from_later)
+            from_later += at_state
+            from_later -= at_proposal
+            from_later *= (inputs[at] != END).astype(dtype)
 
-        embedding, ids = self.weights["embedding"], inputs.ravel().astype(np.intp)
-        at_embedded = (self.weights["input"].T @ at_drives).transpose(1, 0, 2)
-        by_unit = [np.bincount(ids, unit.ravel(), len(embedding)) for unit in at_embedded]
+        ids, size = inputs.ravel().astype(np.intp), len(self.weights["embedding"])
+        by_unit = (unit.astype(float).ravel() for unit in at_embedded.transpose(1, 0, 2))
+        at_embedding = np.array([np.bincount(ids, unit, size) for unit in by_unit], dtype)
         return gradients | {
-            "embedding": np.stack(by_unit, axis=1, dtype=state.dtype),
-            "input": (at_drives @ embedding.take(inputs, axis=0)).sum(axis=0),
-            "bias": at_drives.sum(axis=0).sum(axis=1, keepdims=True),
+            "embedding": np.ascontiguousarray(at_embedding.T),
+            "input": at_into.sum(axis=0),
+            "bias": sum(units for *_, units in tape).sum(axis=1, keepdims=True),
             "recurrent": at_recurrent,
         }, states[-1]
 
@@ -193,9 +269,9 @@ class Network:
             steps = np.arange(min(max(_SCORED_AT_ONCE // active, 1), left[0]))[:, None]
             real = steps < left[:active]
             places = np.where(real, starts[:active] + steps, 0)
-            states = self._unroll(previous[places], state[:, :active])
-            rows = states.transpose(0, 2, 1)[real]
-            prediction = _Prediction(self.weights, rows, ids[places[real]])
-            totals[order[:active]] -= np.bincount(np.nonzero(real)[1], prediction.losses)
+            states = self._unroll(np.where(real, previous[places], -1), state[:, :active])
+            rows = states.transpose(0, 2, 1).reshape(real.size, -1)
+            prediction = _Prediction(self.weights, rows, np.where(real, ids[places], -1).ravel())
+            totals[order[:active]] -= prediction.losses.reshape(real.shape).sum(axis=0)
             starts, left, state = starts + len(steps), left - len(steps), states[-1]
         return totals

@@ -21,23 +21,40 @@ from pyspark.sql import functions as F
 from feedwell.llm.gru import END, Network
 from feedwell.llm.learning import Adam
 from feedwell.llm.tasks import Columns, Piece, annotate, scan, share, sum_over_partitions
-from feedwell.llm.texts import Words, lists
-from feedwell.operators.skew import skew_join
-from feedwell.session import measured, spill
+from feedwell.llm.texts import bounds_of, lists
+from feedwell.operators.skew import most_unsplit_rows, skew_join
+from feedwell.session import measured, shuffle_partitions, spill
 
 _RARE, _FIRST_WORD = 1, 2
 _LONGEST_COMMON_WORD = 64
 # The network steps through all texts of a piece together, so larger pieces need fewer steps.
 _PIECE_BYTES = 1 << 23
+# Scoring takes a batch whole: a short rest would still need a step for each word of a long text.
+_SCORED_BYTES = 12 << 20
+_COUNTED_BYTES = 64 << 20
+# What a count takes in a join's hash table besides its word, and the most that one table may take.
+_ENTRY_BYTES, _MOST_HASHED_BYTES = 96, 64 << 20
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts))
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, and how many each text has."""
+    # The cast comes last, as Arrow garbles a slice that is cast and then lower-cased.
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts)).cast(pa.large_string())
+    # An empty text would be split into one empty word.
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return words.values, np.diff(words.offsets.to_numpy()).astype(np.int64)
 
 
 def _word_counts(pieces: Iterator[Piece]) -> Iterator[Columns]:
+    """Count several pieces together, so that their counts are fit to be shuffled as they are."""
+    held, size = [], 0
     for (texts,) in pieces:
-        yield _words(texts).values.value_counts().flatten()
+        held.append(_words(texts)[0])
+        if (size := size + held[-1].nbytes) >= _COUNTED_BYTES:
+            yield pa.chunked_array(held).value_counts().flatten()
+            held, size = [], 0
+    if held:
+        yield pa.chunked_array(held).value_counts().flatten()
 
 
 def _commonest(counts: DataFrame, most: int) -> pa.Table:
@@ -60,12 +77,21 @@ class CommonWords:
     counts: np.ndarray
     modelled: int
 
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words, their ranks (past the last if not common), and the ids with ``END`` added."""
-        words = _words(texts)
-        ranks = pc.index_in(words.vocabulary, self.words).fill_null(len(self.words)).to_numpy()
-        ids = np.where(ranks < self.modelled, ranks + _FIRST_WORD, _RARE)
-        return words, ranks[words.codes], np.insert(ids[words.codes], words.bounds[1:], END)
+    def read(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The words, their number per text, their ranks, and the ids with ``END`` added.
+
+        A word that is not common ranks past the last that is.
+        """
+        words, sizes = _words(texts)
+        ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        ids = np.full(len(self.words) + 1, _RARE, np.int32)
+        ids[: self.modelled] = np.arange(self.modelled) + _FIRST_WORD
+        return words, sizes, ranks, np.insert(ids.take(ranks), bounds_of(sizes)[1:], END)
+
+    def ids(self, texts: pa.Array) -> np.ndarray:
+        """The ids alone, for which only the few words that the network knows are looked up."""
+        known = slice(self.modelled)
+        return CommonWords(self.words[known], self.counts[known], self.modelled).read(texts)[-1]
 
 
 def _averaged(
@@ -77,7 +103,7 @@ def _averaged(
         own, tokens = network.from_vector(network.as_vector()), 0
         optimiser = Adam(own.weights)
         for (texts,) in pieces:
-            ids = common.value.read(texts)[-1]
+            ids = common.value.ids(texts)
             own.learn(ids, optimiser, rate)
             tokens += len(ids)
         return tokens * np.append(own.as_vector(), 1)
@@ -87,23 +113,33 @@ def _averaged(
 
 
 def _score(texts: pa.Array, network: Network, common: CommonWords) -> Columns:
-    words, ranks, ids = common.read(texts)
-    logs = np.log10(np.append(common.counts, 0) + 1)[ranks]
+    words, sizes, ranks, ids = common.read(texts)
+    logs = np.log10(np.append(common.counts, 0) + 1).take(ranks)
     is_rare, is_uncommon = ranks >= common.modelled, ranks == len(common.words)
+    bounds, has_words = bounds_of(sizes), sizes > 0
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(texts))
+        sums[has_words] = np.add.reduceat(values, bounds[:-1][has_words], dtype=float)
+        return sums
 
-    size = max(len(words.vocabulary), 1)
-    pairs = words.owners[is_uncommon] * size + words.codes[is_uncommon]
+    places = np.flatnonzero(is_uncommon)
+    others = words.take(places).dictionary_encode()
+    size, n_uncommon = max(len(others.dictionary), 1), np.diff(np.searchsorted(places, bounds))
+    pairs = np.repeat(size * np.arange(len(texts)), n_uncommon) + others.indices.to_numpy()
     pairs, uses = np.unique(pairs, return_counts=True)
-    uncommon = words.vocabulary.take(pairs % size)
-    entries = pa.StructArray.from_arrays([uncommon, uses], ["word", "uses"])
-    of_network = network.log_likelihoods(ids, words.counts + 1) / math.log(10)
+    owners, codes = np.divmod(pairs, size)
+    entries = pa.StructArray.from_arrays([others.dictionary.take(codes), uses], ["word", "uses"])
+    widest = np.bincount(codes, minlength=1).argmax()
+    of_network = network.log_likelihoods(ids, sizes + 1) / math.log(10)
     return (
-        words.counts + 1,
-        words.totals(~is_uncommon).astype(np.int64),
-        words.totals(logs),
-        words.totals(is_rare),
-        of_network + words.totals(logs * is_rare),
+        sizes + 1,
+        sizes - n_uncommon,
+        totals(logs),
+        totals(is_rare),
+        of_network + totals(logs * is_rare),
         lists(np.searchsorted(pairs, size * np.arange(len(texts) + 1)), entries),
+        np.bincount(owners[codes == widest], minlength=len(texts)) > 0,
     )
 
 
@@ -121,6 +157,7 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct_tokens: int
+    word_bytes: int
 
     @classmethod
     def fit(
@@ -144,9 +181,10 @@ class LanguageModel:
         parts = scan(docs, _word_counts, "word string, uses long", piece_bytes=_PIECE_BYTES)
         counts, totals = measured(
             spill,
-            parts.groupBy("word").agg(F.sum("uses").alias("count")),
+            parts.repartition("word").groupBy("word").agg(F.sum("uses").alias("count")),
             words=F.coalesce(F.sum("count"), F.lit(0)),
             distinct=F.count("*"),
+            word_bytes=F.coalesce(F.sum(F.octet_length("word")), F.lit(0)),
         )
         texts = docs.count()
 
@@ -164,8 +202,22 @@ class LanguageModel:
         for phase in range(phases):
             dealt = docs.where(F.shiftright(ticket, phase) == 1)
             network = _averaged(network, dealt, shared, learning_rate / 2**phase)
-        distinct = totals["distinct"] + bool(texts)
-        return cls(network, common, counts, texts, totals["words"] + texts, distinct)
+        tokens, distinct = totals["words"] + texts, totals["distinct"] + bool(texts)
+        return cls(network, common, counts, texts, tokens, distinct, totals["word_bytes"])
+
+    def _with_counts(self, uses: DataFrame, row_count: int, most_per_word: int) -> DataFrame:
+        """The rows whose ``word`` was seen in training, with its ``count``.
+
+        Nothing is sorted while a partition's counts fit in memory, and hot words are only searched
+        for if the upper bound ``most_per_word`` leaves room for one.
+        """
+        spark, counts = uses.sparkSession, self.counts
+        ways = shuffle_partitions(spark)
+        if 2 * self.word_bytes + _ENTRY_BYTES * self.distinct_tokens <= ways * _MOST_HASHED_BYTES:
+            counts = counts.hint("shuffle_hash")
+        if most_per_word <= max(row_count / ways, most_unsplit_rows(spark)):
+            return uses.join(counts, "word")
+        return skew_join(uses, counts, ["word"])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score`` only.
@@ -179,15 +231,18 @@ class LanguageModel:
             docs.select("doc_id", "text"),
             lambda texts: _score(texts, *model.value),
             "n_tokens long, n_common long, common_logs double, n_rare double, modelled double,"
-            " uncommon array<struct<word: string, uses: long>>",
-            piece_bytes=_PIECE_BYTES,
+            " uncommon array<struct<word: string, uses: long>>, has_widest boolean",
+            piece_bytes=_SCORED_BYTES,
         )
         # The numbers are only read back from the stored rows, so a retried task cannot upset them.
         numbered = partial.drop("text").withColumn("row", F.monotonically_increasing_id())
-        partial, sizes = measured(spill, numbered, uncommon=F.sum(F.size("uncommon")))
+        # No uncommon word is in more texts than the most widespread ones of all pieces together.
+        partial, sizes = measured(
+            spill, numbered, uncommon=F.sum(F.size("uncommon")), widest=F.count_if("has_widest")
+        )
 
         uncommon = partial.select("row", F.inline("uncommon"))
-        seen = skew_join(uncommon, self.counts, ["word"], row_count=sizes["uncommon"] or 0)
+        seen = self._with_counts(uncommon, sizes["uncommon"] or 0, sizes["widest"])
         rest = seen.groupBy("row").agg(
             F.sum("uses").alias("n_seen"),
             F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("seen_logs"),

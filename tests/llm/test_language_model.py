@@ -1,15 +1,19 @@
 """The recurrent network by its mathematics, and the counts against plain counting."""
 
 import math
+import tracemalloc
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from feedwell.llm import gru, queries
+from feedwell.llm import gru, language_model, queries, tasks
 from feedwell.llm.gru import END, Network
-from feedwell.llm.language_model import LanguageModel
+from feedwell.llm.language_model import CommonWords, LanguageModel
 from feedwell.llm.learning import Adam
+from feedwell.operators.skew import SALT, HotKeys
 from tests.llm.corpora import ODD_DOCS, corpus, in_fold, lower, prose, spaced_words
 from tests.support.compare import assert_same_rows
 
@@ -86,3 +90,90 @@ def test_words_beyond_those_that_tasks_hold_are_joined_in(spark, hot_keys):
     assert_same_rows(found, unigram_scores(training, texts))
     # An untrained network and the shares of the rare words add up to about the unigram model.
     assert rows[0].score == pytest.approx(rows[0].unigram_score, rel=0.02)
+
+
+def test_training_holds_the_logits_of_one_softmax_at_a_time():
+    network = Network.unigram(np.ones(4096), hidden=2, seed=0)
+    ids = np.random.default_rng(0).integers(4096, size=(17, 512))
+    tracemalloc.start()
+    try:
+        network.gradients(ids[:-1], ids[1:], network.start(512))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < np.empty((2, 64, 16, 512), np.float32).nbytes
+
+
+def test_padding_has_neither_loss_nor_gradient(network):
+    states, targets = np.random.default_rng(0).normal(size=(5, 5)), np.array([-1, 8, 0, -1, 4])
+    real = targets >= 0
+    padded = gru._Prediction(network.weights, states, targets)
+    plain = gru._Prediction(network.weights, states[real], targets[real])
+    for found, expected in zip(*((p.losses, p.gradients()[1]) for p in (padded, plain))):
+        assert found[real] == pytest.approx(expected) and not found[~real].any()
+
+
+def test_words_end_at_ascii_white_space_only():
+    texts = ["", " \t", " A  b\r\n", "É\u00a0\u2003b"]
+    texts += [f"{c}a{c}b{c}" for c in map(chr, range(256))]
+    expected = [spaced_words(lower(text)) for text in texts]
+    words, sizes = language_model._words(pa.array(["cut off", *texts])[1:])
+    assert words.to_pylist() == [word for of_text in expected for word in of_text]
+    assert sizes.tolist() == [len(of_text) for of_text in expected]
+
+
+@pytest.mark.parametrize("most_bytes, rows", [(1, 4), (1000, 3)])
+def test_pieces_are_counted_together_up_to_a_bound(monkeypatch, most_bytes, rows):
+    monkeypatch.setattr(language_model, "_COUNTED_BYTES", most_bytes)
+    parts = language_model._word_counts([pa.array([text])] for text in ("a b A", "", "c a"))
+    pairs = [pair for part in parts for pair in zip(*(column.to_pylist() for column in part))]
+    assert len(pairs) == rows
+    assert sum((Counter({word: n}) for word, n in pairs), Counter()) == {"a": 3, "b": 1, "c": 1}
+
+
+def test_training_and_scoring_read_the_same_ids():
+    common = CommonWords(pa.array(["a", "b", "c"], pa.large_string()), np.array([9, 5, 2]), 2)
+    texts = pa.array(["B c", "", "d a"])
+    assert common.ids(texts).tolist() == [3, 1, END, END, 1, 2, END]
+    assert common.read(texts)[-1].tolist() == common.ids(texts).tolist()
+
+
+def test_the_vectors_of_tasks_are_added_up_from_few_rows(spark):
+    vector, sent, scan = np.arange(1000.0) * (np.arange(1000) // 200 != 1), [], tasks.scan
+
+    def recorded(*arguments, **options):
+        sent.append(scan(*arguments, **options))
+        return sent[-1]
+
+    def per_text(pieces):
+        return vector * sum(len(texts) for (texts,) in pieces)
+
+    with patch.object(tasks, "scan", recorded):
+        total = tasks.sum_over_partitions(corpus(spark, list("abc")).repartition(4), per_text, 1000)
+    assert total.tolist() == (3 * vector).tolist()
+    assert sent[0].count() < 50
+
+
+def test_spread_out_words_are_joined_without_a_search_or_a_sort(spark, hot_keys, capsys):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 20)) for start in range(0, 200, 10)]
+    model = LanguageModel.fit(corpus(spark, texts), 6, phases=0, common_words=9)
+    with patch.object(HotKeys, "find", side_effect=AssertionError):
+        hashed = model.score(corpus(spark, texts))
+    with patch.object(language_model, "_MOST_HASHED_BYTES", 100):
+        too_large = model.score(corpus(spark, texts))
+    for scores, is_hashed in (hashed, True), (too_large, False):
+        scores.explain()
+        assert ("ShuffledHashJoin" in capsys.readouterr().out) == is_hashed
+        found = [(r.n_tokens, r.n_known, model.tokens, r.unigram_score) for r in scores.collect()]
+        assert_same_rows(found, unigram_scores(texts, texts))
+
+
+def test_a_word_that_is_hot_only_across_pieces_is_spread_over_tasks(spark, hot_keys, capsys):
+    training, texts = ["a a b b hot w1"], [f"w{n} a hot" for n in range(40)]
+    model = LanguageModel.fit(corpus(spark, training), 6, phases=0, common_words=9)
+    with patch.object(language_model, "_SCORED_BYTES", 1):
+        scores = model.score(corpus(spark, texts))
+    scores.explain()
+    assert SALT in capsys.readouterr().out
+    found = [(r.n_tokens, r.n_known, model.tokens, r.unigram_score) for r in scores.collect()]
+    assert_same_rows(found, unigram_scores(training, texts))

@@ -119,7 +119,8 @@ class Publisher:
         count, oldest = pending.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
         with cached(read(_Load(load, pending, count, oldest))) as records:
             sent = records.groupBy("event_id").agg(F.count("value").alias("records"))
-            listed = pending.join(sent, "event_id", "left")
+            # Storing the counts fills the cache, so the writes below do not each parse the files.
+            listed = checkpoint(pending.join(sent, "event_id", "left"))
             # A file with bytes gives at least one row, unless it is gone or was rewritten.
             gone = listed.where(F.isnull("records") & (F.col("file_size") > 0))
             self._send(records, load, gone.withColumn("problem", F.lit("missing")))

@@ -5,6 +5,7 @@ versions keeps an unchanged one from being published twice.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -19,7 +20,14 @@ from feedwell.operators.messages import encode_record
 from feedwell.operators.ordered import OrderedGroups
 from feedwell.operators.records import file_records, readable
 from feedwell.plans import notices as watcher
-from feedwell.session import cached, checkpoint, counted, side_by_side
+from feedwell.session import (
+    cached,
+    checkpoint,
+    counted,
+    shuffle_partitions,
+    side_by_side,
+    split_bytes,
+)
 from feedwell.sources.files import LandingFolders
 from feedwell.sources.lake import Lake, RawFeeds
 from feedwell.sources.tables import Table
@@ -40,6 +48,18 @@ class _Load:
     files: DataFrame
     count: int
     oldest_micros: int
+    largest_bytes: int | None
+
+    def reading_tasks(self) -> int | None:
+        """Enough tasks that none gets more than a split's bytes; None if the files are not small.
+
+        Left alone, Spark counts megabytes for opening a file and so gives a task only a few.
+        """
+        spark = self.files.sparkSession
+        files_per_task = split_bytes(spark) // self.largest_bytes if self.largest_bytes else 0
+        if not files_per_task:
+            return None
+        return max(math.ceil(self.count / files_per_task), shuffle_partitions(spark))
 
 
 type _Reader = Callable[[_Load], DataFrame]
@@ -75,12 +95,15 @@ class Publisher:
 
         def read(load: _Load) -> DataFrame:
             recent = replace(landing, since_micros=load.oldest_micros)
-            records = recent.records(broadcast_if_small(load.files, load.count))
+            files = broadcast_if_small(load.files, load.count)
+            records = recent.records(files, load.reading_tasks())
             if landing.spool:
                 return records
             return in_delivery_order(records, load.files, load.count, load.name)
 
-        return self._ingest(landing.versions(), read, run_no)
+        # Listing opens no file, so it needs no task for every few of them.
+        versions = landing.versions().coalesce(shuffle_partitions(landing.spark))
+        return self._ingest(versions, read, run_no)
 
     def ingest_notices(self, notices: DataFrame, run_no: int | None = None) -> int:
         """Publish each noticed version that is not in the manifest, as it was last noticed."""
@@ -116,8 +139,10 @@ class Publisher:
 
     def _finish(self, load: str, read: _Reader, run_no: int) -> int:
         pending = self._intents().read_loads([load])
-        count, oldest = pending.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-        with cached(read(_Load(load, pending, count, oldest))) as records:
+        count, oldest, largest = pending.agg(
+            F.count("*"), F.unix_micros(F.min("modified_at")), F.max("file_size")
+        ).first()
+        with cached(read(_Load(load, pending, count, oldest, largest))) as records:
             sent = records.groupBy("event_id").agg(F.count("value").alias("records"))
             # Storing the counts fills the cache, so the writes below do not each parse the files.
             listed = checkpoint(pending.join(sent, "event_id", "left"))

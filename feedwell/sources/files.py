@@ -55,12 +55,13 @@ class LandingFolders:
             if names
         )
 
-    def records(self, files: DataFrame | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None, most_tasks: int | None = None) -> DataFrame:
         """Every record as a JSON ``value``, and a ``problem`` row for each unreadable file.
 
-        With ``files``, some of the ``versions``, only those are parsed.
+        With ``files``, some of the ``versions``, only those are parsed. With ``most_tasks``, small
+        splits share a task.
         """
-        pieces = numbered(self.pieces())
+        pieces = numbered(self.pieces().coalesce(most_tasks) if most_tasks else self.pieces())
         if files is None:
             return piece_records(pieces, self.versions())
         wanted = pieces.join(files.select("event_id"), "event_id", "left_semi")

@@ -1,14 +1,32 @@
 """Jobs with several outputs read and compute their input once. Broken input is made up."""
 
+import uuid
 from contextlib import contextmanager
 
 from feedwell import session
 from feedwell.plans import publishing, routing
+from feedwell.sources.files import LandingFolders
 from feedwell.sources.topic import FolderTopic
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, message, notice
 
 
+@contextmanager
+def stages_run(spark):
+    """After the block, the number of tasks of each stage that it ran."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    sizes += [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 def cache_states(spark, monkeypatch, module) -> list[bool]:
     """Each time that the module starts actions side by side, note whether its cache is full."""
     caches, states = [], []
@@ -47,6 +65,21 @@ def test_files_are_parsed_before_the_writes_that_share_them(spark, lake, tmp_pat
     assert states == [True]
 
 
+def test_small_files_share_tasks_up_to_the_bytes_of_a_split(spark, lake, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(60):
+        (tmp_path / "in" / f"{number}~server_logs.txt").write_text("b\n\na\n".ljust(20_000))
+    landing = LandingFolders(spark, [str(tmp_path / "in")], spool=True)
+    publisher = publishing.Publisher(FolderTopic(spark, str(tmp_path / "topic")), lake)
+    five_files = {"spark.sql.files.maxPartitionBytes": 100_000}
+    with session.overriding(spark, five_files), stages_run(spark) as tasks:
+        assert publisher.ingest_folders(landing) == 60
+    sent = publisher.topic.read().selectExpr("partition_no", "msg_offset", "string(value)")
+    lines = [(0, '{"log":"b"}'), (1, '{"log":"a"}')]
+    assert_same_rows(sent, [(number, *line) for number in range(60) for line in lines])
+    assert max(tasks) == 12
+
+
 def test_messages_are_decoded_before_the_writes_that_share_them(spark, lake, monkeypatch):
     states = cache_states(spark, monkeypatch, routing)
     values = [{"_id": "1", "log": "a"}, {"_id": "1", "log": None}, None, "", {"post_id": None}]

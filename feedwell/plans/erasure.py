erase_customer_records: clean each raw table in one pass

Symptom: Removing people's rows took three passes over each raw table, two of which wrote it in full.
Evidence: With 2.35 million raw rows, a count read all of them, the spill read them again, and copying the spill back read and wrote 2.19 million more. Every zone was counted by a job of its own.
Fix: Staging and quarantine are counted together, and the raw table is searched only if they hold no match. Removed rows are counted while the rest is spilled, and the spill's folder becomes the table's only load. Object stores, other file systems and connectors still get a copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 1149 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 9.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 5378 -> 4014 s, shuffle 6.78 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 65.26 -> 56.65 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1443 -> 949 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 9.41 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from feedwell.feeds import LOGS, POSTS, TRANSACTIONS, Feed
 from feedwell.operators.frames import broadcast_if_small, single_row, union_all
 from feedwell.plans.curation import Curation
-from feedwell.session import checkpoint, counted, side_by_side, spill
+from feedwell.session import checkpoint, counted, measured, side_by_side
+from feedwell.sources.lake import AnyTable
 
 log = logging.getLogger(__name__)
 
@@ -42,17 +43,30 @@ def _owner(feed: Feed) -> Column:
     return F.col("user_id" if feed is POSTS else "customer_id")
 
 
+def _remove(raw: AnyTable, people: DataFrame, is_theirs: Column) -> int:
+    """Write a raw table anew without the people's rows, and count those in the same pass."""
+
+    def keep_others(marked: DataFrame) -> None:
+        raw.rewrite(marked.where(F.isnull("_person")).drop("_person"))
+
+    marked = raw.read_all_columns().join(people, is_theirs, "left")
+    return measured(keep_others, marked, removed=F.count("_person"))[1]["removed"]
+
+
 def _erase_feed(curation: Curation, feed: Feed, people: DataFrame) -> Erased:
     lake, is_theirs = curation.lake, _folded(_owner(feed)) == F.col("_person")
-    tables = (lake.raw(feed), lake.staging(feed), lake.quarantine(feed))
-    counts = [table.read_or_empty().join(people, is_theirs, "left_semi").count for table in tables]
-    in_raw, *curated = side_by_side(lake.spark, counts)
-    if in_raw:
-        rest = spill(lake.raw(feed).read_all_columns().join(people, is_theirs, "left_anti"))
-        lake.raw(feed).overwrite(rest)
-    if in_raw or any(curated):
+
+    def theirs(table: AnyTable) -> DataFrame:
+        return table.read_or_empty().join(people, is_theirs, "left_semi")
+
+    zones = {"staged": lake.staging(feed), "quarantined": lake.quarantine(feed)}
+    found = union_all(theirs(table).select(F.lit(1).alias(zone)) for zone, table in zones.items())
+    curated = found.agg(*map(F.count, zones)).first()
+    # Curated records come from the raw table, so it needs a search only if there are none.
+    if any(curated) or theirs(lake.raw(feed)).count():
+        removed = _remove(lake.raw(feed), people, is_theirs)
         curation.refresh(feed)
-        log.info("%s: erased %d raw rows", feed.name, in_raw)
+        log.info("%s: erased %d raw rows", feed.name, removed)
     return Erased(feed.name, *curated)
 
 

@@ -1,10 +1,14 @@
-"""Look at folders on any file system that Spark can reach."""
+"""Look at and rename folders on any file system that Spark can reach."""
 
 import re
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Object stores rename a folder by copying its files one by one, and may stop halfway.
+_ATOMIC_RENAME_SCHEMES = ("file", "hdfs")
+
 
 def _locate(spark: SparkSession, text: str):
     """Hadoop's file system for a path, and the path."""
@@ -48,3 +52,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has finished."""
     return sorted(marker.split("/")[-2] for marker in _glob(spark, f"{literal(folder)}/*/_SUCCESS"))
+
+
+def try_rename(spark: SparkSession, folder: str, new_path: str) -> bool:
+    """Give a folder an unused path if that takes just one step; return whether it was done."""
+    (files, source), (other, target) = _locate(spark, folder), _locate(spark, new_path)
+    store = files.getUri()
+    if store.getScheme() not in _ATOMIC_RENAME_SCHEMES or not store.equals(other.getUri()):
+        return False
+    try:
+        return files.rename(source, target)
+    except Py4JJavaError:
+        # HDFS refuses some renames, such as those between encryption zones.
+        return False

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,19 @@ class Table:
         """Replace the table, even with no rows. The rows must not be read from it."""
         rows.write.save(self.path, self.format, "overwrite", **self.options)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table with rows that may be read from it, by way of a spill.
+
+        If it can, the spill's folder becomes the table's only load, which saves a second copy.
+        """
+        spilled = spill(rows)
+        if self.format == "parquet" and not self.options:
+            folder = unquote(spilled.inputFiles()[0]).rpartition("/")[0]
+            self.overwrite(spilled.limit(0))
+            if folders.try_rename(self.spark, folder, self._load_folder("rewritten")):
+                return
+        self.overwrite(spilled)
+
     def create(self) -> None:
         """Make the table, empty, unless it exists. Needs a schema."""
         if not self.exists():
@@ -172,6 +186,10 @@ class ConnectorTable:
         """Replace the table."""
         rows.write.save(format=self.format, mode="overwrite", **self.options)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table with rows that may be read from it, by way of a spill."""
+        self.overwrite(spill(rows))
+
     def create(self) -> None:
         """Make the table, empty, unless it exists. Needs a schema."""
         self.append(no_rows(self.spark, self.schema))
